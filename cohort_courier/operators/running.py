@@ -1,0 +1,29 @@
+"""Running totals and row numbers over groups that are too large for one window partition."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+
+def with_total_before(
+    rows: DataFrame, name: str, amount: Column, group: str, block: str, order: Sequence[str]
+) -> DataFrame:
+    """Add the sum of `amount` over the earlier rows of the group, ordered by `block` and then `order`.
+
+    Each block is summed by a task of its own; only the blocks' totals meet in one place.
+    Neither `group` nor `block` may be null.
+    """
+    starts = (
+        rows.groupBy(group, block)
+        .agg(F.sum(amount).alias("_amount"))
+        .select(group, block, _sum_before(F.col("_amount"), Window.partitionBy(group).orderBy(block)).alias("_start"))
+    )
+    within_block = _sum_before(amount, Window.partitionBy(group, block).orderBy(*order))
+    return rows.join(starts, [group, block]).withColumn(name, F.col("_start") + within_block).drop("_start")
+
+
+def _sum_before(amount: Column, window: WindowSpec) -> Column:
+    return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - amount
