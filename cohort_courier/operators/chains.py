@@ -61,7 +61,7 @@ def _extend(walks: DataFrame, rests: DataFrame) -> DataFrame:
     extended = onward.attach(walks.where("open")).selectExpr(
         "id",
         "IF(rest_open IS NULL, last, rest_last) AS last",
-        "steps + coalesce(rest_steps, 0) AS steps",
+        "steps + coalesce(1 + rest_steps, 0) AS steps",
         "IF(rest_open IS NULL, link, rest_link) AS link",
         "coalesce(rest_open, false) AS open",
     )

@@ -40,6 +40,7 @@ def _contract(edges: DataFrame, chunk_rows: int, scratch: str, level: int) -> Da
     stars = ordered.distinct().repartitionByRange("high", "low").sortWithinPartitions("high")
     roots = map_batches(stars, partial(label_components, chunk_rows), "node long, root long")
     # A node has at most one root per chunk, so even a hub's window is small.
+    roots = roots.repartition("node").distinct()
     tally = Tally(roots.withColumn("label", F.min("root").over(Window.partitionBy("node"))), "root != label")
     merged = store(tally.rows, f"{scratch}/roots-{level}")
     nodes = merged.where("root = label").select("node", F.lit(level).alias("level"), "label")

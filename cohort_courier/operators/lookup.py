@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,8 @@ from cohort_courier.sources.workspace import small_table
 
 BROADCAST_BYTES = 64 << 20
 
-_SLOTS = 1 << 14
-_SPLITS_PER_PARTITION = 4
+_SLOTS = 1 << 16
+_PIECES_PER_TASK = 16
 _WORD_BYTES = 8
 _ARRAY_ELEMENT_BYTES = 32
 
@@ -66,15 +67,16 @@ class Lookup:
 
 
 def hot_slots(rows: DataFrame, keys: list[str]) -> dict[int, int]:
-    """The hash slots of the keys that would overload a task, each with the number of tasks it needs.
+    """The hash slots that hold more than one task's fair share of the rows, each with a number of pieces.
 
     Counting by slot rather than by key keeps every task's table, and the answer, within a fixed size.
+    Pieces land on tasks at random, so they are much smaller than a fair share; yet all pieces together
+    never outnumber the slots, which keeps the copies of a lookup's rows below its own size.
     """
-    loads = dict(rows.groupBy(_slot(keys)).count().collect())
-    total = sum(loads.values())
-    shares = min(_SPLITS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _SLOTS // 2)
-    splits = {slot: -(-load * shares // total) for slot, load in loads.items()}
-    return {slot: count for slot, count in splits.items() if count > 1}
+    loads = dict(zip(*rows.groupBy(_slot(keys)).count().toArrow().to_pydict().values()))
+    total, tasks = sum(loads.values()), shuffle_partitions(rows.sparkSession)
+    shares, pieces = (min(count, _SLOTS // 2) for count in (tasks, tasks * _PIECES_PER_TASK))
+    return {slot: math.ceil(load * pieces / total) for slot, load in loads.items() if load * shares > total}
 
 
 def with_splits(rows: DataFrame, keys: list[str], hot: dict[int, int]) -> DataFrame:

@@ -3,37 +3,40 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_VIEWS_IN_USE = threading.Lock()
+_TIME_ZONE = "spark.sql.session.timeZone"
+_SESSION_ON_LOAN = threading.Lock()
 
 
 def run_statement(
     spark: SparkSession, sql: str, tables: Mapping[str, DataFrame], parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """The result of a statement that reads `tables` by their plain names.
+    """The result of a statement that reads `tables` by their plain names and means UTC by its times.
 
     Parameters are bound to `:name` markers as values, never pasted in as text; `IDENTIFIER(:name)`
-    makes one a table or column name. The session's own views are as before when this returns.
+    makes one a table or column name. A bare NULL becomes a text column. The session's views and time
+    zone are as before when this returns.
     """
-    with _VIEWS_IN_USE:
-        hidden = {name: _lend_name(spark, name, rows) for name, rows in tables.items()}
-        try:
-            return spark.sql(sql, args=dict(parameters or {}))
-        finally:
-            for name, earlier in hidden.items():
-                if earlier is None:
-                    spark.catalog.dropTempView(name)
-                else:
-                    earlier.createOrReplaceTempView(name)
-
-
-def _lend_name(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame | None:
-    """Make the rows a view, and return the view that had the name, if any."""
+    with _SESSION_ON_LOAN, ExitStack() as undo:
+        undo.callback(spark.conf.set, _TIME_ZONE, spark.conf.get(_TIME_ZONE))
+        spark.conf.set(_TIME_ZONE, "UTC")
+        for name, rows in tables.items():
+            undo.enter_context(_as_view(spark, name, rows))
+        result = spark.sql(sql, args=dict(parameters or {}))
+    untyped = {name: F.lit(None).cast("string") for name, kind in result.dtypes if kind == "void"}
+    return result.withColumns(untyped) if untyped else result
+
+
+@contextmanager
+def _as_view(spark: SparkSession, name: str, rows: DataFrame) -> Iterator[None]:
+    earlier = None
     try:
         rows.createTempView(name)
     except AnalysisException as error:
@@ -41,5 +44,9 @@ def _lend_name(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame | N
             raise
         earlier = spark.table(name)
         rows.createOrReplaceTempView(name)
-        return earlier
-    return None
+    try:
+        yield
+    finally:
+        spark.catalog.dropTempView(name)
+        if earlier is not None:
+            earlier.createTempView(name)

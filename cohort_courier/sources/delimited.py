@@ -35,7 +35,6 @@ _FLAT_TYPES = (
     T.TimestampNTZType,
     T.DayTimeIntervalType,
     T.YearMonthIntervalType,
-    T.NullType,
 )
 
 
@@ -96,8 +95,6 @@ def check_writable(table: str, schema: T.StructType) -> None:
 
 def writer(rows: DataFrame, dialect: Dialect, records_per_file: int = _RECORDS_PER_PIECE) -> DataFrameWriter:
     """A writer whose output takes the place of whatever an earlier attempt left at the same path."""
-    untyped = {field.name: F.lit(None).cast("string") for field in rows.schema if field.dataType == T.NullType()}
-    rows = rows.withColumns(untyped) if untyped else rows
     return rows.write.format("csv").mode("overwrite").options(
         **dialect.options,
         quoteAll=True,
