@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType
@@ -14,6 +16,11 @@ _CLOCK_TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
 _NAMES_A_ZONE = r":[0-9]+(\.[0-9]*)? *[A-Za-z+-]"
 
 
+def date_literal(day: date) -> Column:
+    """A date by way of its text, so that the machine's time zone cannot move it."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def utc_timestamp(value: Column, data_type: DataType, name: str, on_bad_time: BadTimePolicy = "fail") -> Column:
     """A date, a zoneless datetime or a text as a timestamp; `name` is the column to blame for bad text."""
     if isinstance(data_type, DateType):

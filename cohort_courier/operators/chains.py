@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from cohort_courier.functions.graphs import CHUNK_ROWS, follow_links
 from cohort_courier.operators.lookup import Lookup
 from cohort_courier.session import map_batches
-from cohort_courier.sources.workspace import Tally, materialise, scratch_folder, store
+from cohort_courier.sources.workspace import Tally, intermediate_path, materialise, store, temporary_tables
 
 
 def trace_visits(visits: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -29,8 +28,9 @@ def trace_visits(visits: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     walks = materialise(local, "walks")
 
     entries = walks.join(walks.select(F.col("link").alias("id")).distinct(), "id", "left_semi")
-    with scratch_folder(visits.sparkSession) as scratch:
-        rests = materialise(_walk_to_the_end(entries, scratch), "rests")
+    path = intermediate_path(visits.sparkSession, "rests")
+    with temporary_tables(visits.sparkSession):
+        rests = store(_walk_to_the_end(entries), path)
     whole = _extend(walks.withColumn("open", F.col("link").isNotNull()), rests)
     ends = F.col("last").isNotNull() & ~F.col("open")
     return whole.select(
@@ -41,24 +41,24 @@ def trace_visits(visits: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     )
 
 
-def _walk_to_the_end(walks: DataFrame, scratch: str) -> DataFrame:
+def _walk_to_the_end(walks: DataFrame) -> DataFrame:
     """Double the length of the open walks until none of them ends any more; those left open are circular.
 
     As long as any open walk has an end, the one nearest to its end reaches it in the next pass.
     """
     walks, open_before = walks.withColumn("open", F.col("link").isNotNull()), None
-    for doubling in count():
-        tally = Tally(walks, "open")
-        walks = store(tally.rows, f"{scratch}/{doubling}")
-        if tally.count in (0, open_before):
+    while True:
+        still_open = Tally(walks, F.col("open"))
+        walks = materialise(still_open.rows, "walks")
+        if still_open.total in (0, open_before):
             return walks
-        walks, open_before = _extend(walks, walks), tally.count
+        walks, open_before = _extend(walks, walks), still_open.total
 
 
 def _extend(walks: DataFrame, rests: DataFrame) -> DataFrame:
     """Continue each open walk with the one that starts at its link. Without such a one, it is broken."""
-    onward = Lookup(rests.toDF(*(f"rest_{name}" for name in rests.columns)).withColumnRenamed("rest_id", "link"), "link")
-    extended = onward.attach(walks.where("open")).selectExpr(
+    renamed = rests.toDF(*("link" if name == "id" else f"rest_{name}" for name in rests.columns))
+    extended = Lookup(renamed, "link").attach(walks.where("open")).selectExpr(
         "id",
         "IF(rest_open IS NULL, last, rest_last) AS last",
         "steps + coalesce(1 + rest_steps, 0) AS steps",

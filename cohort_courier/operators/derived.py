@@ -60,8 +60,8 @@ def condition_eras(conditions: DataFrame, gap_days: int = ERA_GAP_DAYS) -> DataF
 def _eras(rows: DataFrame, event: EventTable, gap_days: int) -> DataFrame:
     """Merge the mapped events of each person and concept that lie at most `gap_days` apart.
 
-    Ordinary groups are shuffled once, after which every step is local. Hot groups are left to the
-    steps' own shuffles, which shrink them to the size of a calendar before they meet in one task.
+    Ordinary groups are shuffled once, after which every step is local. Hot groups are first shrunk
+    to the days on which their events start, so that little of them has to meet in one task.
     """
     spans = rows.where(F.col(event.concept) != model.UNMAPPED).select(
         "person_id",
@@ -72,30 +72,40 @@ def _eras(rows: DataFrame, event: EventTable, gap_days: int) -> DataFrame:
     )
     hot = hot_slots(spans, _ERA_KEYS)
     if not hot:
-        return _merge_spans(spans.repartition(*_ERA_KEYS), gap_days)
+        return _merge_spans(_one_by_one(spans), gap_days)
     marked = with_splits(spans, _ERA_KEYS, hot)
-    ordinary = _merge_spans(marked.where("_splits = 1").repartition(*_ERA_KEYS), gap_days)
-    return ordinary.unionByName(_merge_spans(marked.where("_splits > 1"), gap_days))
+    ordinary, crowded = _one_by_one(marked.where("_splits = 1")), _day_by_day(marked.where("_splits > 1"))
+    return _merge_spans(ordinary, gap_days).unionByName(_merge_spans(crowded, gap_days))
 
 
-def _merge_spans(spans: DataFrame, gap_days: int) -> DataFrame:
-    # A corrected event has several starts. It counts once in an era: at the start whose predecessor lies outside.
-    versions = Window.partitionBy(*_ERA_KEYS, "id").orderBy("start")
-    days = (
-        spans.groupBy(*_ERA_KEYS, "id", "start")
-        .agg(F.max("end").alias("end"))
-        .withColumn("earlier_start", F.lag("start").over(versions))
+def _one_by_one(spans: DataFrame) -> DataFrame:
+    return _with_earlier_start(spans.repartition(*_ERA_KEYS)).withColumn("events", F.lit(1))
+
+
+def _day_by_day(spans: DataFrame) -> DataFrame:
+    distinct = spans.groupBy(*_ERA_KEYS, "id", "start").agg(F.max("end").alias("end"))
+    return (
+        _with_earlier_start(distinct)
         .groupBy(*_ERA_KEYS, "start", "earlier_start")
         .agg(F.max("end").alias("end"), F.min("id").alias("id"), F.count("*").alias("events"))
     )
-    in_order = Window.partitionBy(*_ERA_KEYS).orderBy("start", "earlier_start")
+
+
+def _with_earlier_start(spans: DataFrame) -> DataFrame:
+    """A copied or corrected event counts once in an era: in the row whose predecessor lies outside that era."""
+    versions = Window.partitionBy(*_ERA_KEYS, "id").orderBy("start")
+    return spans.withColumn("earlier_start", F.lag("start").over(versions))
+
+
+def _merge_spans(spans: DataFrame, gap_days: int) -> DataFrame:
+    in_order = Window.partitionBy(*_ERA_KEYS).orderBy("start")
     distance = F.datediff("start", F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
     continues = F.col("distance") <= gap_days
     opening = F.when(continues, None).otherwise(F.col("start"))
     counted_already = F.col("earlier_start") >= F.col("era_start")
     return (
-        days.withColumn("distance", distance)
-        .withColumn("era_start", F.max(opening).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        spans.withColumn("distance", distance)
+        .withColumn("era_start", F.max(opening).over(in_order))
         .groupBy(*_ERA_KEYS, "era_start")
         .agg(
             F.min("id").alias("id"),

@@ -11,7 +11,7 @@ from cohort_courier.functions.graphs import CHUNK_ROWS, label_components
 from cohort_courier.operators.cohort import roles
 from cohort_courier.operators.lookup import Lookup
 from cohort_courier.session import map_batches
-from cohort_courier.sources.workspace import Tally, materialise, scratch_folder, store
+from cohort_courier.sources.workspace import Tally, intermediate_path, materialise, store, temporary_tables
 
 
 def tied_groups(control_map: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -20,15 +20,18 @@ def tied_groups(control_map: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFra
         "CAST(case_person_id AS long) AS one", "CAST(control_person_id AS long) AS other"
     )
     people = roles(control_map).withColumns({"level": F.lit(0), "label": F.col("person_id").cast("long")})
-    with scratch_folder(control_map.sparkSession) as scratch:
-        labelled = materialise(_relabel(people, _contract(ties, chunk_rows, scratch, 1)), "groups")
+    path = intermediate_path(control_map.sparkSession, "groups")
+    with temporary_tables(control_map.sparkSession):
+        labelled = store(_relabel(people, _contract(ties, chunk_rows, level=1)), path)
     groups = labelled.groupBy("level", "label").agg(
-        F.min("person_id").alias("group_id"), F.count("*").alias("group_size"), F.count_if("is_case").alias("case_count")
+        F.min("person_id").alias("group_id"),
+        F.count("*").alias("group_size"),
+        F.count_if("is_case").alias("case_count"),
     )
     return Lookup(groups, "level", "label").attach(labelled).drop("is_case", "level", "label")
 
 
-def _contract(edges: DataFrame, chunk_rows: int, scratch: str, level: int) -> DataFrame:
+def _contract(edges: DataFrame, chunk_rows: int, level: int) -> DataFrame:
     """Each hashed end of an edge, as `node`, with the `level` and `label` that stand for its component.
 
     Tasks merge what their edges connect. Where two tasks give one node different roots, these roots
@@ -41,13 +44,14 @@ def _contract(edges: DataFrame, chunk_rows: int, scratch: str, level: int) -> Da
     roots = map_batches(stars, partial(label_components, chunk_rows), "node long, root long")
     # A node has at most one root per chunk, so even a hub's window is small.
     roots = roots.repartition("node").distinct()
-    tally = Tally(roots.withColumn("label", F.min("root").over(Window.partitionBy("node"))), "root != label")
-    merged = store(tally.rows, f"{scratch}/roots-{level}")
+    labelled = roots.withColumn("label", F.min("root").over(Window.partitionBy("node")))
+    disagreements = Tally(labelled, F.col("root") != F.col("label"))
+    merged = materialise(disagreements.rows, "roots")
     nodes = merged.where("root = label").select("node", F.lit(level).alias("level"), "label")
-    if not tally.count:
+    if not disagreements.total:
         return nodes
-    above = _contract(merged.selectExpr("root AS one", "label AS other"), chunk_rows, scratch, level + 1)
-    return store(_relabel(nodes, above), f"{scratch}/labels-{level}")
+    above = _contract(merged.selectExpr("root AS one", "label AS other"), chunk_rows, level + 1)
+    return materialise(_relabel(nodes, above), "labels")
 
 
 def _relabel(rows: DataFrame, above: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_courier.functions.text import trimmed_or_null
-from cohort_courier.functions.times import at_seconds, clock_seconds, under_policy
+from cohort_courier.functions.times import at_seconds, clock_seconds, date_literal, under_policy
 from cohort_courier.model import EVENT_TABLES
+from cohort_courier.operators.id_sets import IdSet
 from cohort_courier.operators.lookup import Lookup
 from cohort_courier.operators.tables import per_table, stack_events, union_all
 from cohort_courier.session import in_parallel
@@ -26,118 +27,129 @@ LINKS = {
 }
 
 
-def repeated_ids(rows: DataFrame, key: str) -> Lookup:
-    """The ids that have more than one row. Finding them reads and shuffles the id alone."""
-    return Lookup(materialise(rows.groupBy(key).count().where("count > 1").select(key), "repeated-ids"), key)
-
-
 def versions(rows: DataFrame) -> DataFrame:
     """Each distinct row with its number of `copies`. Nulls are equal and text is compared exactly."""
     return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
 
 
 def duplicate_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each table's repeated ids, with their rows and how many different versions are among these."""
+    """Each table's repeated ids, with their rows and how many different versions are among these.
+
+    The ids are searched first, so that whole rows are shuffled only where an id repeats.
+    """
 
     def report(name: str) -> DataFrame:
         rows, key = tables[name], f"{name}_id"
         return (
-            versions(repeated_ids(rows, key).matching(rows))
-            .groupBy(F.col(key).alias("row_id"))
-            .agg(F.sum("copies").alias("row_count"), F.count("*").alias("version_count"))
+            versions(IdSet.repeated_in(rows, key).matching(rows))
+            .select(F.lit(name.upper()).alias("table_name"), F.col(key).alias("row_id"), "copies")
         )
 
     spark = next(iter(tables.values())).sparkSession
-    return per_table(dict(zip(tables, in_parallel(spark, report, tables))), lambda _, rows: rows)
+    return (
+        union_all(in_parallel(spark, report, tables))
+        .groupBy("table_name", "row_id")
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("version_count"))
+        .where("row_count > 1")
+    )
 
 
 def dangling_links(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each column of LINKS, its rows, its nulls and the values that name no row.
 
-    Values are counted before they are looked up, so a hot person or visit is a single row in the join.
+    Each table is read once. Its links and its own ids meet in one aggregation rather than in joins,
+    so a hot person or visit is down to one row per task before anything is shuffled.
     """
+    targets = sorted({target for links in LINKS.values() for target in links.values()})
+    links = [(table, column, target) for table, columns in LINKS.items() for column, target in columns.items()]
+    referrers = {table: number for number, table in enumerate(LINKS)}
 
-    def named_rows(name: str, rows: DataFrame) -> DataFrame:
-        return union_all(
-            rows.groupBy(F.col(column).alias("id"))
-            .count()
-            .selectExpr(f"'{column}' AS column_name", f"'{target}' AS target", "id", "count")
-            for column, target in LINKS[name].items()
-        )
+    def mentions(table: str) -> DataFrame:
+        """A row for each id in the table, with the number of its `target`; a row's own id has no `referrer`."""
+        named = [(targets.index(target), column, referrers[table]) for column, target in LINKS.get(table, {}).items()]
+        own = [(targets.index(table), f"{table}_id", "NULL")] if table in targets else []
+        values = [f"{target}, CAST({column} AS long), CAST({who} AS int)" for target, column, who in named + own]
+        return tables[table].selectExpr(f"stack({len(values)}, {', '.join(values)}) AS (target, id, referrer)")
 
-    targets = sorted({target for links in LINKS.values() for target in links.values()})
-    known = union_all(tables[name].selectExpr(f"'{name}' AS target", f"{name}_id AS id") for name in targets).distinct()
+    rows_by_referrer = F.array(*(F.count_if(F.col("referrer") == number) for number in referrers.values()))
     found = (
-        per_table({name: tables[name] for name in LINKS}, named_rows)
-        .join(known.withColumn("known", F.lit(True)), ["target", "id"], "left")
-        .selectExpr("table_name", "column_name", "count", "id IS NULL AS unset", "id IS NOT NULL AND known IS NULL AS orphan")
-    )
-    zeros = [(name.upper(), column, 0, False, False) for name, links in LINKS.items() for column in links]
-    return (
-        found.unionByName(small_table(found.sparkSession, zeros, found.schema))
-        .groupBy("table_name", "column_name")
+        union_all(map(mentions, dict.fromkeys([*LINKS, *targets])))
+        .groupBy("target", "id")
+        .agg(F.max(F.isnull("referrer")).alias("known"), rows_by_referrer.alias("rows"))
+        .select("target", "id", F.expr("id IS NOT NULL AND NOT known AS orphan"), F.posexplode("rows"))
+        .where("col > 0")
+        .groupBy(F.col("pos").alias("referrer"), "target")
         .agg(
-            F.sum("count").alias("row_count"),
-            F.expr("sum(IF(unset, count, 0))").alias("null_count"),
-            F.expr("sum(IF(orphan, count, 0))").alias("orphan_count"),
+            F.sum("col").alias("row_count"),
+            F.expr("sum(col) FILTER (WHERE id IS NULL)").alias("null_count"),
+            F.expr("sum(col) FILTER (WHERE orphan)").alias("orphan_count"),
             F.count_if("orphan").alias("orphan_ids"),
         )
     )
+    every_link = small_table(
+        found.sparkSession,
+        [(referrers[table], targets.index(target), table.upper(), column) for table, column, target in links],
+        "referrer int, target int, table_name string, column_name string",
+    )
+    return every_link.join(found, ["referrer", "target"], "left").drop("referrer", "target").fillna(0)
 
 
 def date_problems(tables: Mapping[str, DataFrame], person: DataFrame, run_date: date) -> DataFrame:
-    """For each event table, its rows dated before birth, after the run, or against their own time or end."""
-    births = Lookup(person.select("person_id", "year_of_birth"), "person_id")
-
-    def report(name: str, rows: DataFrame) -> DataFrame:
-        backwards = "count_if(end_date < event_date)" if EVENT_TABLES[name].end_date else "CAST(NULL AS bigint)"
-        return births.attach(stack_events({name: rows})).selectExpr(
-            "count(1) AS row_count",
-            "count_if(year(event_date) < year_of_birth) AS before_birth",
-            f"count_if(event_date > DATE '{run_date}') AS after_run",
-            "count_if(to_date(event_time) != event_date) AS time_mismatch",
-            f"{backwards} AS end_before_start",
-        )
+    """For each event table, its rows dated before birth, after the run, or against their own time or end.
 
-    return per_table(tables, report)
+    Events are counted by person and year before they meet the birth years, so no person is hot in the join.
+    """
+    problems = {
+        "after_run": F.col("event_date") > date_literal(run_date),
+        "time_mismatch": F.to_date("event_time") != F.col("event_date"),
+        "end_before_start": F.col("end_date") < F.col("event_date"),
+    }
+    found = (
+        stack_events(tables)
+        .groupBy("table_name", "person_id", F.year("event_date").alias("year"))
+        .agg(F.count("*").alias("rows"), *(F.count_if(problem).alias(name) for name, problem in problems.items()))
+        .join(person.select("person_id", "year_of_birth"), "person_id", "left")
+        .groupBy("table_name")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.expr("sum(rows) FILTER (WHERE year < year_of_birth)").alias("before_birth"),
+            *(F.sum(name).alias(name) for name in problems),
+        )
+    )
+    every_table = small_table(
+        person.sparkSession,
+        [(name.upper(), EVENT_TABLES[name].end_date is not None) for name in tables],
+        "table_name string, has_end boolean",
+    )
+    counts = every_table.join(found, "table_name", "left").fillna(0)
+    return counts.withColumn("end_before_start", F.when(F.col("has_end"), F.col("end_before_start"))).drop("has_end")
 
 
 def misplaced_events(events: DataFrame, visits: DataFrame) -> DataFrame:
     """The stacked events whose visit is known but belongs to another person or doesn't span their date.
 
-    A visit may have many versions. One lookup clears the events that fit its latest one, which is nearly
-    all of them; only the rest are compared with every version, by sorting rather than by pairing.
+    A visit may have many versions and many events, so the two are not paired. Both are reduced to the
+    days on which something starts or happens, at most a calendar per visit and person, and then sorted.
     """
-    keys = ["visit_occurrence_id", "person_id"]
-    spans = visits.select(
-        *keys, F.col("visit_start_date").alias("day"), F.expr("coalesce(unix_date(visit_end_date), 2147483647) AS until")
-    )
-    common_days = spans.groupBy(keys).agg(F.max("day").alias("since"), F.min("until").alias("until"))
-    linked = events.where("visit_occurrence_id IS NOT NULL").select("table_name", "row_id", "person_id", keys[0], "event_date")
-    fits = F.expr("event_date >= since AND unix_date(event_date) <= until")
-    suspects = Lookup(materialise(common_days, "visit-days"), *keys).attach(linked).where(~fits.eqNullSafe(True))
-    suspects = materialise(suspects.select(linked.columns), "suspects")
-
-    questions = suspects.select(*keys, F.col("event_date").alias("day"), F.lit(True).alias("asked"))
-    timeline = (
-        Lookup(questions.select(keys[0]).distinct(), keys[0]).matching(spans)
-        .unionByName(questions, allowMissingColumns=True)
-        .groupBy(*keys, "day")
-        .agg(F.max("until").alias("until"), F.max("asked").alias("asked"))
-    )
-    timeline = materialise(timeline, "timeline")
-    stay = Window.partitionBy(keys)
-    reach = F.max("until").over(stay.orderBy("day"))
-    problem = F.when(F.max("until").over(stay).isNull(), "other_person").when(
-        reach.isNull() | (reach < F.unix_date("day")), "outside_visit"
-    )
-    verdicts = (
-        timeline.withColumn("problem", problem)
-        .where("asked AND problem IS NOT NULL")
-        .join(timeline.where("until IS NOT NULL").select(keys[0]).distinct(), keys[0], "left_semi")
-        .select(*keys, F.col("day").alias("event_date"), "problem")
+    keys = ["visit_occurrence_id", "person_id", "event_date"]
+    linked = events.where("visit_occurrence_id IS NOT NULL")
+    end = F.coalesce("visit_end_date", date_literal(date.max))
+    starts = visits.select(*keys[:2], F.col("visit_start_date").alias("event_date"), end.alias("end"))
+    days = (
+        starts.unionByName(linked.select(*keys, F.lit(True).alias("has_events")), allowMissingColumns=True)
+        .groupBy(keys)
+        .agg(F.max("end").alias("end"), F.max("has_events").alias("has_events"))
     )
-    return Lookup(verdicts, *keys, "event_date").attach(suspects, "inner")
+    in_order = Window.partitionBy(keys[:2]).orderBy("event_date")
+    end_so_far = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    any_end = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    covered = (end_so_far >= F.col("event_date")).eqNullSafe(True)
+    problem = F.when(any_end.isNull(), "other_person").when(~covered, "outside_visit")
+    faulty = days.withColumn("problem", problem).where("has_events AND problem IS NOT NULL").select(*keys, "problem")
+
+    of_known_visits = IdSet.of(visits, "visit_occurrence_id").matching(materialise(faulty, "faulty-days"))
+    found = Lookup(of_known_visits, *keys).attach(linked, "inner")
+    return found.select("table_name", "row_id", "person_id", "visit_occurrence_id", "event_date", "problem")
 
 
 def with_clock_time(rows: DataFrame, day: str, text: str, name: str, on_bad_time: BadTimePolicy) -> DataFrame:

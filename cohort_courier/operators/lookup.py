@@ -3,98 +3,100 @@
 from __future__ import annotations
 
 import math
-from functools import cached_property
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
+from cohort_courier.functions.text import named
 from cohort_courier.session import shuffle_partitions
-from cohort_courier.sources.workspace import small_table
+from cohort_courier.sources.workspace import Tally, materialise, small_table
 
 BROADCAST_BYTES = 64 << 20
 
 _SLOTS = 1 << 16
 _PIECES_PER_TASK = 16
-_WORD_BYTES = 8
-_ARRAY_ELEMENT_BYTES = 32
+_FIELD_BYTES = 8
 
 
 class Lookup:
-    """Rows to look up by key, such as a cohort. For `attach`, no key may occur twice.
+    """Flat rows to look up by key. No key may occur twice.
 
     The rows are measured once. Up to BROADCAST_BYTES they are broadcast and the large side is not
     shuffled at all. Beyond that, or where the cluster forbids broadcasts, both sides are shuffled
     and each hot key is divided among as many tasks as its weight calls for.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str) -> None:
+    def __init__(self, rows: DataFrame, *keys: str, byte_count: int | None = None) -> None:
         self.rows = rows
         self._keys = list(keys)
+        self._byte_count = byte_count
 
-    def matching(self, facts: DataFrame) -> DataFrame:
-        """The facts whose key is here."""
-        return self._join(facts, "left_semi").select(facts.columns)
+    @classmethod
+    def stored(cls, rows: DataFrame, *keys: str) -> Lookup:
+        """A lookup of rows that are costly to compute. They are stored, and measured on the way."""
+        size = Tally(rows, _row_bytes(rows))
+        return cls(materialise(size.rows, "lookup"), *keys, byte_count=size.total)
 
-    def missing(self, facts: DataFrame) -> DataFrame:
-        """The facts whose key is null or not here."""
-        return self._join(facts, "left_anti").select(facts.columns)
-
-    def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """The facts with the other columns of their key's row."""
-        added = [name for name in self.rows.columns if name not in self._keys]
-        return self._join(facts, how).select(*facts.columns, *added)
-
-    @cached_property
+    @property
     def fits_broadcast(self) -> bool:
         if self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
             return False
-        row_bytes = sum(map(_field_bytes, self.rows.schema), F.lit(_WORD_BYTES))
-        return (self.rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+        if self._byte_count is None:
+            self._byte_count = self.rows.agg(F.sum(_row_bytes(self.rows))).first()[0] or 0
+        return self._byte_count <= BROADCAST_BYTES
 
-    def _join(self, facts: DataFrame, how: str) -> DataFrame:
+    def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        """The facts with the other columns of their key's row; with "inner", only those that have one."""
         if self.fits_broadcast:
-            return facts.join(F.broadcast(self.rows), self._keys, how)
-        hot = hot_slots(facts, self._keys)
+            joined = facts.join(F.broadcast(self.rows), self._keys, how)
+        else:
+            joined = self._shuffled_join(facts, how)
+        added = [name for name in self.rows.columns if name not in self._keys]
+        return joined.select([named(name) for name in facts.columns + added])
+
+    def _shuffled_join(self, facts: DataFrame, how: str) -> DataFrame:
+        # Cast to one type, an id hashes alike whether a side stores it as int, bigint or decimal.
+        keys = [F.col(field.name).try_cast(field.dataType) for field in self.rows.select(self._keys).schema]
+        hot = hot_slots(facts, keys)
         if not hot:
             return facts.join(self.rows, self._keys, how)
         # The input partition divides even identical rows, and is the same when a lost task runs again.
         salt = F.pmod(F.spark_partition_id(), F.col("_splits"))
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_splits") - 1))
-        divided = with_splits(facts, self._keys, hot).withColumn("_salt", salt)
-        copied = with_splits(self.rows, self._keys, hot).withColumn("_salt", every_salt)
+        divided = with_splits(facts, keys, hot).withColumn("_salt", salt)
+        copied = with_splits(self.rows, keys, hot).withColumn("_salt", every_salt)
         return divided.join(copied, [*self._keys, "_salt"], how)
 
 
-def hot_slots(rows: DataFrame, keys: list[str]) -> dict[int, int]:
+def hot_slots(rows: DataFrame, keys: Sequence[Column | str]) -> dict[int, int]:
     """The hash slots that hold more than one task's fair share of the rows, each with a number of pieces.
 
     Counting by slot rather than by key keeps every task's table, and the answer, within a fixed size.
     Pieces land on tasks at random, so they are much smaller than a fair share; yet all pieces together
     never outnumber the slots, which keeps the copies of a lookup's rows below its own size.
     """
-    loads = dict(zip(*rows.groupBy(_slot(keys)).count().toArrow().to_pydict().values()))
+    counted = rows.groupBy(_slot(keys).alias("slot")).count().toArrow()
+    loads = dict(zip(counted["slot"].to_pylist(), counted["count"].to_pylist()))
     total, tasks = sum(loads.values()), shuffle_partitions(rows.sparkSession)
-    shares, pieces = (min(count, _SLOTS // 2) for count in (tasks, tasks * _PIECES_PER_TASK))
+    shares = min(tasks, _SLOTS // 2)
+    pieces = min(tasks * _PIECES_PER_TASK, _SLOTS // 2)
     return {slot: math.ceil(load * pieces / total) for slot, load in loads.items() if load * shares > total}
 
 
-def with_splits(rows: DataFrame, keys: list[str], hot: dict[int, int]) -> DataFrame:
+def with_splits(rows: DataFrame, keys: Sequence[Column | str], hot: dict[int, int]) -> DataFrame:
     """The rows with the column `_splits`, which is above 1 where the key falls in a hot slot."""
-    slots = small_table(rows.sparkSession, hot.items(), "_slot long, _splits int")
-    return rows.withColumn("_slot", _slot(keys)).join(F.broadcast(slots), "_slot", "left").fillna(1, "_splits").drop("_slot")
+    at_most_all_slots = F.broadcast(small_table(rows.sparkSession, hot.items(), "_slot long, _splits int"))
+    marked = rows.withColumn("_slot", _slot(keys)).join(at_most_all_slots, "_slot", "left")
+    return marked.withColumn("_splits", F.coalesce("_splits", F.lit(1))).drop("_slot")
 
 
-def _slot(keys: list[str]) -> Column:
-    # As text, the same id hashes alike whether a side stores it as int, bigint or decimal.
-    return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), F.lit(_SLOTS))
+def _slot(keys: Sequence[Column | str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
 
 
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        content = F.octet_length(field.name)
-    elif isinstance(field.dataType, ArrayType):
-        content = F.array_size(field.name) * _ARRAY_ELEMENT_BYTES
-    else:
-        content = F.lit(0)
-    return _WORD_BYTES + F.coalesce(content, F.lit(0)).cast("long")
+def _row_bytes(rows: DataFrame) -> Column:
+    """A row's size in Spark's own layout: a word for its nulls, a word for each field, and its texts."""
+    texts = [named(name) for name, kind in rows.dtypes if kind.startswith(("string", "binary"))]
+    fixed = F.lit(_FIELD_BYTES * (1 + len(rows.columns))).cast("long")
+    return sum((F.coalesce(F.octet_length(text), F.lit(0)) for text in texts), fixed)

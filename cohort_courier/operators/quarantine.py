@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohort_courier.functions.times import date_literal
 from cohort_courier.model import EventTable
-from cohort_courier.operators.integrity import repeated_ids, versions
-from cohort_courier.operators.lookup import Lookup
+from cohort_courier.operators.id_sets import IdSet
+from cohort_courier.operators.integrity import versions
 from cohort_courier.session import shuffle_partitions
 from cohort_courier.sources.workspace import materialise
 
@@ -18,26 +20,37 @@ EXPORTED = "exported"
 _COPIES_PER_BLOCK = 100_000
 
 
-def triage(rows: DataFrame, event: EventTable, person: DataFrame, run_date: date) -> DataFrame:
-    """Every row with its `status`.
+class Triage(NamedTuple):
+    """Each row of a table is in exactly one of the two, with its `status`."""
+
+    fit: DataFrame
+    held: DataFrame
+
+
+def triage(rows: DataFrame, event: EventTable, person: DataFrame, run_date: date) -> Triage:
+    """Sort the rows into those that can be submitted and those that are held back.
 
     Of identical rows all but one are a repeat. Each other row gets the first that applies of
-    conflicting_id, unknown_person and future_date, or else EXPORTED. Only the rows of repeated ids
-    are compared with each other.
+    conflicting_id, unknown_person and future_date, or else EXPORTED. One pass sets the few suspect
+    rows aside; only those are shuffled and compared with each other.
     """
-    repeated = repeated_ids(rows, event.id)
-    distinct = materialise(versions(repeated.matching(rows)), "versions")
-    conflicts = distinct.groupBy(event.id).agg((F.count("*") > 1).alias("conflicting"))
-    originals = Lookup(conflicts, event.id).attach(distinct).unionByName(repeated.missing(rows), allowMissingColumns=True)
+    flagged = IdSet.of(person, "person_id").flag(IdSet.repeated_in(rows, event.id).flag(rows, "_repeated"), "_known")
+    future = (F.col(event.date).try_cast("date") > date_literal(run_date)).eqNullSafe(True)
+    suspect = F.col("_repeated") | ~F.col("_known") | future
+
+    suspects = materialise(versions(flagged.where(suspect)), "suspects")
+    conflicts = IdSet.of(suspects.groupBy(event.id).count().where("count > 1"), event.id)
     status = (
-        F.when(F.col("conflicting"), "conflicting_id")
-        .when(F.col("known").isNull(), "unknown_person")
-        .when(F.expr(f"{event.date} > DATE '{run_date}'"), "future_date")
+        F.when(F.col("_conflicting"), "conflicting_id")
+        .when(~F.col("_known"), "unknown_person")
+        .when(future, "future_date")
         .otherwise(EXPORTED)
     )
-    people = Lookup(person.select("person_id", F.lit(True).alias("known")), "person_id")
-    judged = people.attach(originals).select(*rows.columns, status.alias("status"))
-    return judged.unionByName(_further_copies(distinct).select(*rows.columns, F.lit("repeat").alias("status")))
+    judged = conflicts.flag(suspects, "_conflicting").select(*rows.columns, status.alias("status"))
+    sound = flagged.where(~suspect).select(*rows.columns, F.lit(EXPORTED).alias("status"))
+    repeats = _further_copies(suspects).select(*rows.columns, F.lit("repeat").alias("status"))
+    cleared = F.col("status") == EXPORTED
+    return Triage(fit=sound.unionByName(judged.where(cleared)), held=judged.where(~cleared).unionByName(repeats))
 
 
 def _further_copies(distinct: DataFrame) -> DataFrame:

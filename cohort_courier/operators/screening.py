@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_courier.operators.running import with_total_before
+from cohort_courier.functions.running import with_total_before
+from cohort_courier.functions.times import date_literal
 from cohort_courier.operators.tables import union_all
 from cohort_courier.settings import Screening
 from cohort_courier.sources.workspace import materialise
@@ -28,7 +29,7 @@ def screen(
     suggestive diagnoses on one day. A possible control, whose evidence is null, was tested, has none of
     the study's diagnoses, and has visits that span the least number of days in care.
     """
-    start = F.lit(rules.start_date.isoformat()).cast("date")
+    start = date_literal(rules.start_date)
     tests = measurements.where(
         F.col("measurement_concept_id").isin(*rules.tests) & (F.col("measurement_date") >= start)
     ).select("person_id", F.col("value_as_concept_id").isin(*rules.positive_results).alias("positive"))

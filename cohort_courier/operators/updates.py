@@ -1,4 +1,7 @@
-"""Changing a stored table. Each change can be applied twice, so a stopped one is simply run again."""
+"""Changing a stored table. Each change can be applied twice, so a stopped one is simply run again.
+
+Stored rows are shuffled only if the change concerns their id.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohort_courier.operators.lookup import Lookup
+from cohort_courier.operators.id_sets import IdSet
 from cohort_courier.sources.bucketed import BucketedTable
 
 # Which version of a measurement counts: the one that is greatest in these columns, in this order.
@@ -26,11 +29,12 @@ def merge_load(table: BucketedTable, load: DataFrame, precedence: Sequence[str])
     Null ranks lowest and the other columns settle ties, so neither the order nor the division of the
     loads matters, and an old version that arrives late replaces nothing.
     """
-    if table.is_empty():
-        table.append(_greatest_rows(load, table.key, precedence))
-        return
     touched = table.buckets_of(load)
-    table.replace(touched, _greatest_rows(table.read(touched).unionByName(load), table.key, precedence))
+    stored = table.read(touched)
+    versions = stored.unionByName(load)
+    contested = IdSet.repeated_in(versions, table.key)
+    winners = _greatest_rows(contested.matching(versions), table.key, precedence)
+    table.replace(touched, contested.missing(load).unionByName(winners), kept=contested.missing(stored))
 
 
 def _greatest_rows(rows: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
@@ -42,37 +46,33 @@ def _greatest_rows(rows: DataFrame, key: str, precedence: Sequence[str]) -> Data
 
 def append_unseen(table: BucketedTable, rows: DataFrame) -> None:
     """Add each row that the table doesn't have yet, once. Only the partitions of the rows' ids are searched."""
-    if table.is_empty():
-        table.append(rows.distinct())
-    else:
-        table.append(rows.distinct().subtract(table.read(table.buckets_of(rows)).select(rows.columns)))
+    unseen = rows.distinct()
+    if not table.is_empty():
+        namesakes = IdSet.of(rows, table.key).matching(table.read(table.buckets_of(rows)))
+        unseen = unseen.subtract(namesakes.select(rows.columns))
+    table.append(unseen)
 
 
 def membership_changes(old: DataFrame, new: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each person of either cohort with their `change_kind` (joined, left or stayed) and `rows_before`.
+    """Each person of either cohort with their `change_kind` (joined, left or stayed) and stored `rows_before`.
 
-    `stored` has the latter by person. Whoever has stored rows counts as an old member, so the rows
-    that a stopped refresh added are neither doubled nor left behind by the next.
+    Whoever has stored rows counts as an old member, so the rows that a stopped refresh added are
+    neither doubled nor left behind by the next.
     """
     sides = (
-        old.select("person_id", F.lit(0).cast("long").alias("rows_before"), F.lit(False).alias("new"))
-        .union(stored.select("person_id", "rows_before", F.lit(False)))
-        .union(new.select("person_id", F.lit(0), F.lit(True)))
+        old.selectExpr("person_id", "0 AS rows", "false AS new")
+        .unionByName(stored.selectExpr("person_id", "1 AS rows", "false AS new"))
+        .unionByName(new.selectExpr("person_id", "0 AS rows", "true AS new"))
     )
     kind = F.when(F.min("new"), "joined").when(~F.max("new"), "left").otherwise("stayed")
-    return sides.groupBy("person_id").agg(kind.alias("change_kind"), F.sum("rows_before").alias("rows_before"))
+    return sides.groupBy("person_id").agg(kind.alias("change_kind"), F.sum("rows").alias("rows_before"))
 
 
 def follow_membership(subset: BucketedTable, source: DataFrame, changes: DataFrame) -> None:
     """Delete the rows of the people who left, and add the whole history of the members who have none stored."""
     lacking = changes.where("change_kind != 'left' AND rows_before = 0").select("person_id")
     leavers = changes.where("change_kind = 'left' AND rows_before > 0").select("person_id")
-    histories = Lookup(lacking, "person_id").matching(source)
-    touched = subset.buckets_of(leavers.union(histories.select("person_id")))
-    subset.replace(touched, Lookup(leavers, "person_id").missing(subset.read(touched)).unionByName(histories))
-
-
-def record_membership(members: BucketedTable, changes: DataFrame) -> None:
-    """Make the stored list of members that of the new cohort."""
-    touched = members.buckets_of(changes)
-    members.replace(touched, changes.where("change_kind != 'left'"))
+    histories = IdSet.of(lacking, "person_id").matching(source)
+    touched = subset.buckets_of(leavers.unionByName(histories.select("person_id")))
+    kept = None if subset.is_empty() else IdSet.of(leavers, "person_id").missing(subset.read(touched))
+    subset.replace(touched, histories, kept)

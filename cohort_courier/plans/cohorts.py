@@ -10,7 +10,7 @@ from cohort_courier.errors import SchemaError
 from cohort_courier.model import EVENT_TABLES
 from cohort_courier.operators import balance, cohort, screening
 from cohort_courier.operators.groups import tied_groups
-from cohort_courier.operators.lookup import Lookup
+from cohort_courier.operators.id_sets import IdSet
 from cohort_courier.operators.tables import per_table, row_counts
 from cohort_courier.plans.exporting import listed_tables, run_export
 from cohort_courier.plans.inspection import delivered_text, people_in_files
@@ -130,7 +130,7 @@ def store_subset(run: Run, members: DataFrame, names: list[str], dataset: str) -
     Places and providers are kept where a kept row names them. Any other table without person_id
     follows the table that it points to, as the terms found in a note follow the note.
     """
-    sources, people, kept = run.tables(names), Lookup(members, "person_id"), {}
+    sources, people, kept = run.tables(names), IdSet.of(members, "person_id"), {}
 
     def cut(name: str) -> DataFrame:
         rows = sources[name]
@@ -140,7 +140,7 @@ def store_subset(run: Run, members: DataFrame, names: list[str], dataset: str) -
             return cohort.named_by(rows, f"{name}_id", kept.values())
         for parent in personal:
             if _has(rows, key := f"{parent}_id"):
-                return Lookup(kept[parent].select(key).distinct(), key).matching(rows)
+                return IdSet.of(kept[parent], key).matching(rows)
         raise SchemaError(f"{name} cannot be cut to the cohort: it names neither a person nor a person's row")
 
     def keep(name: str) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_courier import examples
-from cohort_courier.functions.times import utc_date
+from cohort_courier.functions.times import date_literal, utc_date
 from cohort_courier.model import EVENT_TABLES
 from cohort_courier.operators.extracts import EXTRACTS
 from cohort_courier.operators.privacy import shift_dates
-from cohort_courier.operators.quarantine import EXPORTED, triage
+from cohort_courier.operators.quarantine import triage
 from cohort_courier.operators.tables import per_table, row_counts
 from cohort_courier.plans.exporting import deliver, listed_tables, plan_table, plan_tables, run_export
 from cohort_courier.plans.inspection import delivered_text, inventory
@@ -35,7 +35,8 @@ def export_with_added_tables(
         (position, name.upper(), "built_in" if name in EXTRACTS else "added", table.declared_count, table.record_count)
         for position, (name, table) in enumerate(written.items(), start=1)
     ]
-    return small_table(spark, rows, "position int, table_name string, origin string, declared_count long, record_count long")
+    schema = "position int, table_name string, origin string, declared_count long, record_count long"
+    return small_table(spark, rows, schema)
 
 
 def export_fitting_tables(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
@@ -55,7 +56,7 @@ def export_to_update_date(spark: SparkSession, source: Input, settings: Settings
     """Export events only up to the manifest's update date, and count those held back for the next submission."""
     run = Run(spark, source, settings)
     events = run.tables(name for name in listed_tables(settings) if name in EVENT_TABLES)
-    update_date = F.lit(settings.schedule.update_date.isoformat()).cast("date")
+    update_date = date_literal(settings.schedule.update_date)
     late = {name: F.col(EVENT_TABLES[name].date).try_cast("date") > update_date for name in events}
     run_export(run.with_tables({name: rows.where(~late[name] | late[name].isNull()) for name, rows in events.items()}))
 
@@ -94,13 +95,7 @@ def export_with_quarantine(
 ) -> DataFrame:
     """Export only an event table's sound rows; the others go, with their status, to the site's quarantine."""
     run, event = Run(spark, source, settings), EVENT_TABLES[table]
-    judged = triage(run.table(table), event, run.table("person"), settings.schedule.run_date)
-    fit = F.col("status") == EXPORTED
-    quarantine = store(judged.where(~fit), run.site_path(f"quarantine/{table}.parquet"))
-    export = plan_table(run.with_tables({table: judged.where(fit)}), table)
-    deliver(run, [export])
-
-    delivered = run.delivery.file(table).rows(export.rows.schema)
-    exported = delivered.withColumns({event.date: utc_date(F.col(event.date)), "status": F.lit(EXPORTED)})
-    columns = [event.id, "person_id", event.date, "status"]
-    return exported.select(columns).unionByName(quarantine.select(columns))
+    fit, held = triage(run.table(table), event, run.table("person"), settings.schedule.run_date)
+    quarantine = store(held, run.site_path(f"quarantine/{table}.parquet"))
+    deliver(run, [plan_table(run.with_tables({table: fit}), table)])
+    return fit.unionByName(quarantine).select(event.id, "person_id", event.date, "status")

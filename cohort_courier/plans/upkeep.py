@@ -11,7 +11,7 @@ from cohort_courier.plans.exporting import plan_table
 from cohort_courier.plans.run import Input, Run
 from cohort_courier.settings import Settings
 from cohort_courier.sources.delimited import as_read_back
-from cohort_courier.sources.workspace import materialise
+from cohort_courier.sources.workspace import materialise, store, stored_or_empty, temporary_tables
 
 
 def merge_measurements(spark: SparkSession, source: Input, settings: Settings) -> DataFrame:
@@ -19,7 +19,8 @@ def merge_measurements(spark: SparkSession, source: Input, settings: Settings) -
     run = Run(spark, source, settings)
     load = run.table("measurement")
     current = run.site_table("current/measurement.parquet", load.schema, "measurement_id")
-    updates.merge_load(current, load, updates.MEASUREMENT_PRECEDENCE)
+    with temporary_tables(spark):
+        updates.merge_load(current, load, updates.MEASUREMENT_PRECEDENCE)
     return current.read()
 
 
@@ -35,15 +36,16 @@ def refresh_subset(
     if members is None:
         members = cohort.members(run.table("control_map"), settings.cohort.include_controls)
     subset = run.site_table(f"standing_subset/{table}.parquet", rows.schema, "person_id")
-    roll = run.site_table(f"standing_members/{table}.parquet", members.schema, "person_id")
+    roll = run.site_path(f"standing_members/{table}.parquet")
+    old_members = stored_or_empty(spark, roll, rows.select("person_id").schema)
 
-    def stored_rows(name: str) -> DataFrame:
-        return subset.read().groupBy("person_id").agg(F.count("*").alias(name))
+    changes = materialise(updates.membership_changes(old_members, members, subset.read()), "changes")
+    with temporary_tables(spark):
+        updates.follow_membership(subset, rows, changes)
+    store(changes.where("change_kind != 'left'").to(old_members.schema), roll)
 
-    changes = materialise(updates.membership_changes(roll.read(), members, stored_rows("rows_before")), "changes")
-    updates.follow_membership(subset, rows, changes)
-    updates.record_membership(roll, changes)
-    return changes.join(stored_rows("rows_after"), "person_id", "left").fillna(0, "rows_after")
+    rows_after = subset.read().groupBy("person_id").agg(F.count("*").alias("rows_after"))
+    return changes.join(rows_after, "person_id", "left").fillna(0, "rows_after")
 
 
 def changes_since_delivery(spark: SparkSession, source: Input, settings: Settings, table: str) -> DataFrame:

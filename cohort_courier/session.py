@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -25,8 +26,11 @@ _PREFERRED = {
 
 
 def start_session(name: str) -> SparkSession:
-    """A session for the command line. Master, memory and jars are left to spark-submit."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
+    """A session for the command line. Master, memory and jars are left to spark-submit.
+
+    Spark's web page stays off, as it would show the plans and paths of patient data to the network.
+    """
+    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
     given = spark.sparkContext.getConf()
     for key, value in _PREFERRED.items():
         if not given.contains(key):
@@ -52,7 +56,7 @@ def in_parallel(
         return [action(item) for item in items]
     pool = ThreadPoolExecutor(threads)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

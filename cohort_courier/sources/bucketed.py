@@ -17,12 +17,16 @@ from cohort_courier.sources.workspace import shared_folder, small_table
 
 log = logging.getLogger(__name__)
 
+# The new rows of one partition are spread over this many tasks; Spark merges small ones and divides large ones.
+_WRITERS_PER_BUCKET = 8
+
 
 class BucketedTable:
     """Rows partitioned by an id, so that all rows of one id share a partition.
 
     Neighbouring ids share one too: new and corrected rows have recent ids, and so touch few
-    partitions. The layout is fixed when the table is made. It takes one writer at a time.
+    partitions. The layout is fixed when the table is made. It takes one writer at a time, and any
+    Parquet reader can read it between updates.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, buckets: Buckets) -> None:
@@ -32,75 +36,94 @@ class BucketedTable:
         self.key = key
         self._schema = schema.toNullable()
         self._state_path = f"{path}/_state.json"
-        state = self._state()
+        state = json.loads(self._storage.read_text(self._state_path) or "{}")
         self._buckets = Buckets(**state["layout"]) if state else buckets
+        self._pending = state.get("pending")
         if not state:
             self._note_pending(None)
-        elif state["pending"]:
-            self._swap_in(**state["pending"])
-            log.warning("finished a stopped update of %s; %s can be removed", path, state["pending"]["staged"])
+        elif self._pending:
+            log.warning("settling a stopped update of %s: %s", path, self._pending)
+            self._swap_in(**self._pending)
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The stored rows as they are now, or those of some partitions."""
-        if not self._present(self.path):
+        if self.is_empty():
             return self._no_rows()
         rows = self._partitioned(self.path)
         return (rows if buckets is None else rows.where(F.col("bucket").isin(*buckets))).drop("bucket")
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that hold, or would hold, the rows' ids; at most as many as the layout has."""
+        """The partitions that an update of the rows' ids concerns; in an empty table, simply all."""
+        if self.is_empty():
+            return list(range(self._buckets.count))
         return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
 
     def is_empty(self) -> bool:
         return not self._present(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").save(self.path)
+        _by_bucket(self._placed(rows)).mode("append").save(self.path)
+
+    def replace(self, buckets: Collection[int], rows: DataFrame, kept: DataFrame | None = None) -> None:
+        """Make `rows` and `kept` the whole content of these partitions; both may be computed from the table.
 
-    def replace(self, buckets: Collection[int], rows: DataFrame) -> None:
-        """Make `rows`, which may be computed from the table, the whole content of these partitions.
+        `kept` is for stored rows that stay. They lie together already, so they are not shuffled.
 
-        Spark swaps partitions one by one. The rows are therefore staged first: if the swap is cut
-        short, whoever opens the table next repeats it, and nothing is lost.
+        Spark swaps partitions one by one. Where stored rows are at stake, the new content is therefore
+        staged first: if the swap is cut short, whoever opens the table next repeats it.
         """
         if not buckets:
             return
-        with self._storage.scratch_folder(shared_folder(self._spark), lambda: bool(self._state()["pending"])) as scratch:
-            pending = {"staged": f"{scratch}/rows", "buckets": sorted(buckets)}
-            self._writer(rows).save(pending["staged"])
-            self._note_pending(pending)
-            self._swap_in(**pending)
-
-    def _swap_in(self, staged: str, buckets: list[int]) -> None:
-        # Reading fails if the staged rows have gone, where a listing would pass for "no rows left".
-        rows, filled = self._partitioned(staged), self._present(staged)
-        if filled:
-            rows.write.partitionBy("bucket").option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+        content = self._placed(rows)
+        if self._present(self.path).isdisjoint(buckets):
+            self._note_pending({"staged": None, "buckets": sorted(buckets)})
+            _by_bucket(content).mode("append").save(self.path)
+            self._note_pending(None)
+            return
+        if kept is not None:
+            content = content.unionByName(kept.select(*self._schema.names, self._bucket()))
+        with self._storage.scratch_folder(shared_folder(self._spark), lambda: bool(self._pending)) as scratch:
+            _by_bucket(content).save(f"{scratch}/rows")
+            self._note_pending({"staged": f"{scratch}/rows", "buckets": sorted(buckets)})
+            self._swap_in(**self._pending)
+
+    def _swap_in(self, staged: str | None, buckets: list[int]) -> None:
+        """Give the partitions their staged content. With nothing staged, a stopped first filling is undone."""
+        filled = set()
+        if staged:
+            # Reading fails if the staged rows have gone, where a listing would pass for "no rows left".
+            rows, filled = self._partitioned(staged), self._present(staged)
+            if filled:
+                _by_bucket(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
         for bucket in self._present(self.path).intersection(buckets) - filled:
-            self._no_rows().write.parquet(f"{self.path}/bucket={bucket}", "overwrite")
+            self._no_rows().write.mode("overwrite").parquet(f"{self.path}/bucket={bucket}")
         self._note_pending(None)
 
-    def _state(self) -> dict:
-        return json.loads(self._storage.read_text(self._state_path) or "{}")
-
     def _note_pending(self, pending: dict | None) -> None:
+        self._pending = pending or self._pending
         state = {"layout": dataclasses.asdict(self._buckets), "pending": pending}
         self._storage.write_text(self._state_path, json.dumps(state))
+        self._pending = pending
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives each partition few files, and divides one that holds a hot id among tasks.
-        placed = rows.select(*self._schema.names, self._bucket()).hint("rebalance", "bucket")
-        return placed.write.format("parquet").partitionBy("bucket")
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition, brought together so that each partition gets few files."""
+        writer = F.pmod(F.xxhash64(self.key), F.lit(_WRITERS_PER_BUCKET)).alias("writer")
+        placed = rows.select(*self._schema.names, self._bucket(), writer)
+        return placed.hint("rebalance", "bucket", "writer").drop("writer")
 
     def _bucket(self) -> Column:
-        run = F.expr(f"`{self.key}` DIV {self._buckets.ids_per_run}")
+        run = F.expr(f"coalesce(`{self.key}` DIV {self._buckets.ids_per_run}, 0)")
         return F.pmod(run, F.lit(self._buckets.count)).cast("int").alias("bucket")
 
     def _partitioned(self, path: str) -> DataFrame:
         return self._spark.read.schema(StructType([*self._schema, StructField("bucket", IntegerType())])).parquet(path)
 
     def _present(self, path: str) -> set[int]:
-        return {int(entry.name.removeprefix("bucket=")) for entry in self._storage.entries(path) if entry.is_folder}
+        return {int(name.removeprefix("bucket=")) for name in self._storage.names(path, "bucket=*")}
 
     def _no_rows(self) -> DataFrame:
         return small_table(self._spark, [], self._schema)
+
+
+def _by_bucket(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.format("parquet").partitionBy("bucket")

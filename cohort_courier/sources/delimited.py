@@ -116,7 +116,7 @@ def write_pieces(rows: DataFrame, path: str, dialect: Dialect) -> int:
     tally = Tally(rows)
     writer(tally.rows, dialect).save(path)
     write_header(rows, path, dialect)
-    return tally.count
+    return tally.total
 
 
 def write_header(rows: DataFrame, path: str, dialect: Dialect) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cohort_courier.errors import DeliveryError
-from cohort_courier.operators.running import with_total_before
+from cohort_courier.functions.running import with_total_before
 from cohort_courier.sources.delimited import BACKSLASH, HEADER_PIECE, MALFORMED, RECORD_PIECES, Dialect, reader
 from cohort_courier.sources.storage import Storage
 

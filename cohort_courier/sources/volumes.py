@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_courier.operators.running import with_total_before
+from cohort_courier.functions.running import with_total_before
 from cohort_courier.session import shuffle_partitions
 from cohort_courier.sources import delimited
 from cohort_courier.sources.delivery import DATA_FOLDER, Delivery

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from cohort_courier.errors import SettingsError
 from cohort_courier.sources.storage import Storage
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The library's part of `spark.checkpoint.dir`. Only a local session can do without that setting."""
@@ -29,9 +32,14 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{folder.rstrip('/')}/cohort_courier"
 
 
-def unused_path(spark: SparkSession, label: str, parent: str | None = None) -> str:
-    """A path that nothing has used yet, by default in the shared folder."""
-    return f"{parent or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def unused_path(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def intermediate_path(spark: SparkSession, label: str) -> str:
+    """A new path for a table that may go when the surrounding `temporary_tables` block ends."""
+    return f"{_temporary_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession, parent: str | None = None) -> AbstractContextManager[str]:
@@ -39,28 +47,50 @@ def scratch_folder(spark: SparkSession, parent: str | None = None) -> AbstractCo
     return Storage(spark).scratch_folder(parent or shared_folder(spark))
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the intermediate tables that were made within it.
+
+    Outside such a block they stay, because a lazy report may still read them.
+    """
+    with scratch_folder(spark) as folder:
+        token = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(token)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a Parquet table, in place of an earlier one, and continue from that table."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that an earlier run may have stored."""
+    return spark.read.schema(schema).parquet(path) if Storage(spark).exists(path) else small_table(spark, [], schema)
+
+
 def materialise(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once for several readers. The table stays, as a lazy result may still need it."""
-    return store(rows, unused_path(rows.sparkSession, label))
+    """Compute rows once, as an intermediate table, for several readers."""
+    return store(rows, intermediate_path(rows.sparkSession, label))
 
 
 class Tally:
-    """Counts rows while they are written, which saves a pass over them."""
+    """Counts rows while they are written, which saves a pass over them.
+
+    With an `amount` it adds that up instead; a condition counts the rows that meet it.
+    """
 
-    def __init__(self, rows: DataFrame, where: str = "true") -> None:
+    def __init__(self, rows: DataFrame, amount: Column | int = 1) -> None:
         self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.count_if(F.expr(where)).alias("count"))
+        self.rows = rows.observe(self._observation, F.sum(F.lit(amount).cast("long")).alias("total"))
 
     @property
-    def count(self) -> int:
+    def total(self) -> int:
         """Known once an action on `rows` has ended."""
-        return self._observation.get["count"]
+        return self._observation.get["total"] or 0
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_courier import examples
+from cohort_courier.model import EVENT_TABLES
 from cohort_courier.operators import cohort
-from cohort_courier.operators.lookup import Lookup
+from cohort_courier.operators.id_sets import IdSet
 from cohort_courier.operators.updates import append_unseen
 from cohort_courier.plans.run import Input, Run
 from cohort_courier.settings import Settings
+from cohort_courier.sources.workspace import temporary_tables
 from cohort_courier.streaming.feed import arriving, follow
 
 
@@ -43,14 +45,15 @@ def stream_subset(spark: SparkSession, source: Input, settings: Settings, table:
     """Store a table's arriving rows of cohort members, dropping re-sent copies however late they come."""
     run = Run(spark, source, settings)
     rows = arriving(run, table)
-    members = Lookup(cohort.members(run.table("control_map"), settings.cohort.include_controls), "person_id")
+    members = cohort.members(run.table("control_map"), settings.cohort.include_controls)
     subset = run.site_table(f"streamed/{table}.parquet", rows.schema, rows.columns[0])
-    follow(run, f"subset_{table}", rows, lambda batch, _: append_unseen(subset, members.matching(batch)))
+    with temporary_tables(spark):
+        people = IdSet.of(members, "person_id")
+        follow(run, f"subset_{table}", rows, lambda batch, _: append_unseen(subset, people.matching(batch)))
     return subset.read()
 
 
 def stream_cohort_subset(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
     """Feed the subset with the cohort's arriving observations, and show what was observed of whom."""
-    return stream_subset(spark, source, settings, "observation").select(
-        "observation_id", "person_id", "observation_concept_id", "observation_date", "value_as_number", "value_as_string"
-    )
+    stored, event = stream_subset(spark, source, settings, "observation"), EVENT_TABLES["observation"]
+    return stored.select(event.id, "person_id", event.concept, event.date, "value_as_number", "value_as_string")

@@ -13,6 +13,7 @@ from cohort_courier.operators.tables import stack_events
 from cohort_courier.plans.run import Input, Run
 from cohort_courier.settings import Settings
 from cohort_courier.sources import delimited
+from cohort_courier.sources.workspace import stored_or_empty
 from cohort_courier.streaming.feed import arriving, follow
 
 
@@ -24,7 +25,7 @@ def stream_export(spark: SparkSession, source: Input, settings: Settings, table:
     run = Run(spark, source, settings)
     delivery, path, name = run.delivery, run.delivery.path(table), f"export_{table}"
     rows = EXTRACTS[table].apply(arriving(run, table), settings.tables.on_bad_time)
-    has_records = any(entry.name != delimited.HEADER_PIECE for entry in delivery.storage.entries(path))
+    has_records = any(name != delimited.HEADER_PIECE for name in delivery.storage.names(path))
     if has_records and not delivery.storage.exists(run.site_path(f"progress/{name}")):
         raise DeliveryError(f"{path} holds records that this stream did not write")
     delimited.write_header(rows, path, delivery.dialect)
@@ -50,6 +51,5 @@ def stream_data_counts(spark: SparkSession, source: Input, settings: Settings =
     path = run.site_path("daily_counts.parquet")
     events = stack_events({table: arriving(run, table) for table in EVENT_TABLES})
     counts = events.groupBy("table_name", "event_date").agg(F.count("*").alias("row_count"))
-    run.delivery.storage.make_folder(path)
     follow(run, "daily_counts", counts, lambda batch, _: batch.write.parquet(path, "overwrite"), "complete")
-    return spark.read.schema(counts.schema).parquet(path)
+    return stored_or_empty(spark, path, counts.schema)

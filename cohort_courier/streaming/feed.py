@@ -7,21 +7,30 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from cohort_courier.plans.run import Run
+from cohort_courier.sources.workspace import temporary_tables
+
+Absorb = Callable[[DataFrame, int], None]
 
 
 def arriving(run: Run, table: str) -> DataFrame:
+    """A source table as a stream of its files."""
     return run.dataset.stream(table, run.settings.stream.files_per_batch)
 
 
-def follow(run: Run, name: str, rows: DataFrame, absorb: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+def follow(run: Run, name: str, rows: DataFrame, absorb: Absorb, mode: str = "append") -> None:
     """Hand each batch to `absorb` until the input is used up or, with `stream.interval`, the stream is stopped.
 
     After a stop Spark hands over the unfinished batch again, so absorbing a batch twice must change nothing.
     """
+
+    def absorb_and_tidy_up(batch: DataFrame, number: int) -> None:
+        with temporary_tables(run.spark):
+            absorb(batch, number)
+
     interval = run.settings.stream.interval
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", run.site_path(f"progress/{name}"))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    query = writer.foreachBatch(absorb).start()
+    query = writer.foreachBatch(absorb_and_tidy_up).start()
     try:
         query.awaitTermination()
     finally:

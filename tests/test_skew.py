@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohort_courier.operators import lookup
 from cohort_courier.operators.derived import condition_eras, drug_eras
 from cohort_courier.operators.lookup import Lookup, hot_slots
-from cohort_courier.operators.running import with_total_before
+from cohort_courier.functions.running import with_total_before
 from tests.support import bag, plan_of, tuples
 from tests.warehouse import frame
 
