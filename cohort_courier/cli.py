@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,58 +15,89 @@ from cohort_courier.errors import CourierError
 from cohort_courier.plans import cohorts, extracts, files, privacy, publishing, quality, statements, submissions, upkeep
 from cohort_courier.session import start_session
 from cohort_courier.settings import load_settings
+from cohort_courier.sources.workspace import temporary_tables
 from cohort_courier.streaming import cohorts as streamed_cohorts
 from cohort_courier.streaming import exports as streamed_exports
 
 log = logging.getLogger("cohort_courier")
 
-_MODULES = (
-    *(submissions, publishing, extracts, statements, files, cohorts, quality, privacy, upkeep),
-    *(streamed_exports, streamed_cohorts),
-)
-
-# A job is a function of these modules whose arguments begin with spark, source and settings.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and list(inspect.signature(function).parameters)[:3] == ["spark", "source", "settings"]
+Job = Callable[..., DataFrame]
+
+
+def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """A job is a function whose arguments begin with spark, source and settings."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:3] == ["spark", "source", "settings"]
+    }
+
+
+_JOBS_BY_TOPIC = {
+    "whole submissions": _jobs_in(submissions, publishing),
+    "parts of a submission": _jobs_in(extracts, statements),
+    "delivered files": _jobs_in(files),
+    "the cohort": _jobs_in(cohorts),
+    "data quality": _jobs_in(quality),
+    "privacy": _jobs_in(privacy),
+    "between submissions": _jobs_in(upkeep, streamed_exports, streamed_cohorts),
 }
+JOBS = {name: job for jobs in _JOBS_BY_TOPIC.values() for name, job in jobs.items()}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name. The exit status is 0 only if all of it succeeded."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    job = JOBS[options.job]
     table = {"table": options.table} if options.table else {}
     try:
-        inspect.signature(job).bind("spark", "source", "settings", **table)
+        inspect.signature(JOBS[options.job]).bind("spark", "source", "settings", **table)
     except TypeError:
         parser.error(f"{options.job} {'takes no' if table else 'needs'} --table")
 
     logging.basicConfig(filename=options.log_file, format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    began = time.monotonic()
     try:
-        settings = load_settings(*options.settings)
-        report = job(start_session(f"cohort-courier {options.job}"), options.source, settings, **table)
+        _run(options, table)
     except (CourierError, OSError) as error:
         log.error("%s failed: %s", options.job, error)
         return 1
-    if options.report:
-        report.write.parquet(options.report)
-    if options.show:
-        report.show(options.show, truncate=60)
+    except Exception:
+        log.exception("%s failed", options.job)
+        return 1
+    log.info("%s finished after %.0f seconds", options.job, time.monotonic() - began)
     return 0
 
 
+def _run(options: argparse.Namespace, table: dict[str, str]) -> None:
+    settings = load_settings(*options.settings)
+    spark = start_session(f"cohort-courier {options.job}")
+    with temporary_tables(spark):
+        report = JOBS[options.job](spark, options.source, settings, **table)
+        if options.report:
+            report.write.parquet(options.report)
+            report = spark.read.parquet(options.report)
+        if options.show:
+            report.show(options.show, truncate=60)
+        if options.fail_if and (offending := report.where(options.fail_if).count()):
+            raise CourierError(f"{options.fail_if} holds for {offending} of the report's rows")
+        if not (options.report or options.show or options.fail_if):
+            log.info("the job's report is discarded; ask for it with --report, --show or --fail-if")
+
+
 def _parser() -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+    listing = []
+    for topic, jobs in _JOBS_BY_TOPIC.items():
+        listing.append(f"\n{topic}:")
+        listing += [f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()]
     parser = argparse.ArgumentParser(
         prog="cohort-courier",
         description="Prepare, check and deliver de-identified OMOP cohort submissions.",
-        epilog=f"jobs:\n{listing}",
+        epilog="\n".join(listing).lstrip(),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
@@ -73,5 +106,6 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--table", help="the table, for a job that works on any one")
     parser.add_argument("--report", metavar="FOLDER", help="store the job's report as Parquet in this new folder")
     parser.add_argument("--show", type=int, metavar="ROWS", help="print the report's first rows, patient data included")
+    parser.add_argument("--fail-if", metavar="CONDITION", help="exit with 1 if a row of the report meets this SQL")
     parser.add_argument("--log-file", help="log to this file instead of the terminal")
     return parser

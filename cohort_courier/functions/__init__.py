@@ -1 +1,6 @@
-"""Column expressions, and the few array routines that run inside Spark tasks."""
+"""Expressions that several operators share, and the few array routines that run inside Spark tasks.
+
+The functions in `text`, `times`, `hashing` and `bitsets` take and return Spark SQL text, for use in
+`selectExpr` or `expr`. They are applied to every column of every table, and each operation on a Column
+object costs a dozen calls into the JVM: seconds for one submission. Names go in through `text.quoted`.
+"""

@@ -1,29 +1,31 @@
-"""Sets of ids as words of 64 bits.
+"""SQL for sets of ids that are kept as words of 64 bits.
 
 Warehouses hand out ids more or less in sequence, so many ids share a word. Grouping by the word
 instead of by the id is just as exact, and leaves up to 64 times fewer rows to shuffle or broadcast.
+Spark's own bitmap functions do the same with 4 KB per bucket, which scattered ids would blow up.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
+from cohort_courier.functions.text import quoted
+
 
 class BitPlace(NamedTuple):
     """The number of an id's `word`, and the `mask` in which only the id's own bit is set. Both are null for null."""
 
-    word: Column
-    mask: Column
+    word: str
+    mask: str
 
 
 def bit_place(rows: DataFrame, column: str) -> BitPlace:
     """Where the ids of a column lie in a set. An id that is no whole number has a word to itself."""
-    value, one = F.col(column), F.lit(1).cast("long")
-    if not isinstance(rows.select(value).schema[0].dataType, IntegralType):
-        return BitPlace(value, F.when(value.isNotNull(), one))
-    number = value.cast("long")
-    return BitPlace(F.shiftright(number, 6), F.call_function("shiftleft", one, number.bitwiseAND(63).cast("int")))
+    value = quoted(column)
+    if not isinstance(rows.selectExpr(value).schema[0].dataType, IntegralType):
+        return BitPlace(value, f"IF({value} IS NULL, NULL, 1L)")
+    number = f"CAST({value} AS bigint)"
+    return BitPlace(f"shiftright({number}, 6)", f"shiftleft(1L, CAST({number} & 63 AS int))")

@@ -1,13 +1,11 @@
-"""Hashes of rows, for comparing tables, and keyed hashes of ids, for repeatable random choices."""
+"""SQL for hashes of rows, to compare tables, and for keyed hashes of ids, to make repeatable random choices."""
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+_PART_BITS = 22
 _HEX_DIGITS = 15
 KEYED_RANGE = 16**_HEX_DIGITS
 
@@ -15,18 +13,21 @@ KEYED_RANGE = 16**_HEX_DIGITS
 KEY_PATTERN = r"key-[0-9a-f]{32}"
 
 
-def row_hash(columns: Iterable[Column]) -> Column:
+def row_hash(values: Iterable[str]) -> str:
     """A 64-bit hash of the values. Spark's hash skips nulls, so their positions are hashed as well."""
-    return F.xxhash64(*(part for column in columns for part in (column, column.isNull())))
+    return "xxhash64(" + ", ".join(f"{value}, {value} IS NULL" for value in values) + ")"
+
 
+def summable_parts(hashed: str) -> list[str]:
+    """A hash in parts so small that trillions of them add up in a bigint, which is far cheaper than a decimal.
 
-def hash_total(hashes: Column) -> Column:
-    """A checksum of rows that ignores their order but, unlike an exclusive or, not their repeats."""
-    return F.coalesce(F.sum(hashes.cast("decimal(20,0)")), F.lit(0))
+    The sums are a checksum that ignores the order of rows but, unlike an exclusive or, not their repeats.
+    """
+    return [f"(shiftrightunsigned({hashed}, {start}) & {2**_PART_BITS - 1})" for start in range(0, 64, _PART_BITS)]
 
 
-def keyed_number(key: str, value: Column) -> Column:
+def keyed_number(key: str, value: str) -> str:
     """A number below KEYED_RANGE that looks random without the key and depends on key and value alone."""
     prefix = f"key-{hashlib.sha256(key.encode()).hexdigest()[:32]}:"
-    digest = F.sha2(F.concat(F.lit(prefix), value.cast("string")), 256)
-    return F.conv(F.substring(digest, 1, _HEX_DIGITS), 16, 10).cast("long")
+    digest = f"sha2(concat('{prefix}', CAST({value} AS string)), 256)"
+    return f"CAST(conv(substr({digest}, 1, {_HEX_DIGITS}), 16, 10) AS bigint)"

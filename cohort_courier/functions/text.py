@@ -1,53 +1,50 @@
-"""Expressions on text. Only ASCII letters change case, so results don't depend on a locale."""
+"""SQL expressions on text. Only ASCII letters change case, so results don't depend on a locale."""
 
 from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+# Padding is every character up to the space, U+0020; the exclamation mark is the first that is not.
+_PADDING = f"CAST(X'{bytes(range(ord('!'))).hex()}' AS string)"
 
-_SPACE = 0x20
-_PADDING = "".join(map(chr, range(_SPACE + 1)))
 
+def quoted(name: str) -> str:
+    """The column of exactly this name, even if the name holds dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
-def named(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
 
+def literal(text: str) -> str:
+    """A name or label as a string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def strip_padding(text: Column) -> Column:
+
+def strip_padding(text: str) -> str:
     """The text without characters up to U+0020 at either end."""
-    return F.btrim(text, F.lit(_PADDING))
+    return f"btrim({text}, {_PADDING})"
 
 
-def is_blank(text: Column) -> Column:
-    """Whether the text is empty or all padding. Its first character settles nearly every row."""
-    return (F.ascii(text) <= _SPACE) & (strip_padding(text) == "")
+def is_blank(text: str) -> str:
+    """Whether the text is empty or all padding. The comparison settles nearly every row without copying it."""
+    return f"({text} < '!' AND {strip_padding(text)} = '')"
 
 
-def is_padded(text: Column) -> Column:
+def is_padded(text: str) -> str:
     """Whether text that is not blank begins or ends with padding."""
-    return (F.least(F.ascii(text), F.ascii(F.substring(text, -1, 1))) <= _SPACE) & ~is_blank(text)
-
-
-def empty_as_null(text: Column) -> Column:
-    return F.nullif(text, F.lit(""))
+    return f"(({text} < '!' OR right({text}, 1) < '!') AND NOT {is_blank(text)})"
 
 
-def trimmed_or_null(text: Column) -> Column:
+def trimmed_or_null(text: str) -> str:
     """The text without spaces at either end; null if nothing remains."""
-    return empty_as_null(F.trim(text))
+    return f"nullif(trim({text}), '')"
 
 
-def ascii_upper(text: Column) -> Column:
-    return F.translate(text, ascii_lowercase, ascii_uppercase)
+def ascii_upper(text: str) -> str:
+    return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
 
 
-def contains_ignoring_case(text: Column, wanted: Column) -> Column:
+def contains_ignoring_case(text: str, wanted: str) -> str:
     """Whether the text holds `wanted` literally, in any case of its ASCII letters.
 
     A quoted pattern searches a long text in place, where folding its case would copy it first.
     """
-    quoted = F.replace(wanted, F.lit(r"\E"), F.lit(r"\E\\E\Q"))
-    return F.rlike(text, F.concat(F.lit(r"(?i)\Q"), quoted, F.lit(r"\E")))
+    return rf"regexp_like({text}, concat(r'(?i)\Q', replace({wanted}, r'\E', r'\E\\E\Q'), r'\E'))"

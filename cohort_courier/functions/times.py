@@ -1,14 +1,10 @@
-"""Expressions on dates and times. All of them mean UTC, whatever the session's time zone is."""
+"""SQL expressions on dates and times. All of them mean UTC, whatever the session's time zone is."""
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType
 
-from cohort_courier.functions.text import trimmed_or_null
+from cohort_courier.functions.text import literal
 from cohort_courier.settings import BadTimePolicy
 
 _SECONDS_PER_DAY = 86_400
@@ -16,53 +12,51 @@ _CLOCK_TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
 _NAMES_A_ZONE = r":[0-9]+(\.[0-9]*)? *[A-Za-z+-]"
 
 
-def date_literal(day: date) -> Column:
-    """A date by way of its text, so that the machine's time zone cannot move it."""
-    return F.lit(day.isoformat()).cast("date")
-
-
-def utc_timestamp(value: Column, data_type: DataType, name: str, on_bad_time: BadTimePolicy = "fail") -> Column:
+def utc_timestamp(value: str, data_type: DataType, name: str, on_bad_time: BadTimePolicy = "fail") -> str:
     """A date, a zoneless datetime or a text as a timestamp; `name` is the column to blame for bad text."""
     if isinstance(data_type, DateType):
-        return at_seconds(value, F.lit(0))
+        return at_seconds(value)
     if isinstance(data_type, TimestampNTZType):
         return _read_as_utc(value)
     if isinstance(data_type, StringType):
-        zoneless = _read_as_utc(value.try_cast("timestamp_ntz"))
-        parsed = F.when(value.rlike(_NAMES_A_ZONE), value.try_cast("timestamp")).otherwise(zoneless)
+        zoneless = _read_as_utc(f"try_cast({value} AS timestamp_ntz)")
+        parsed = f"IF({value} RLIKE r'{_NAMES_A_ZONE}', try_cast({value} AS timestamp), {zoneless})"
         return under_policy(parsed, value, name, on_bad_time)
-    return value.cast("timestamp")
+    return f"CAST({value} AS timestamp)"
+
 
+def under_policy(parsed: str, text: str, name: str, on_bad_time: BadTimePolicy) -> str:
+    """`parsed`, which is null for malformed text. Under the policy "fail" such text stops the job.
 
-def under_policy(parsed: Column, text: Column, name: str, on_bad_time: BadTimePolicy) -> Column:
-    """`parsed`, which is null for malformed text; under the policy "fail" such text stops the job."""
+    The error names the column but, unlike that of a failed cast, not the value.
+    """
     if on_bad_time == "null":
         return parsed
-    failure = F.raise_error(F.lit(f"column {name} holds a malformed time"))
-    return F.coalesce(parsed, F.when(trimmed_or_null(text).isNotNull(), failure))
+    message = literal(f"column {name} holds a malformed time")
+    return f"coalesce({parsed}, IF(trim({text}) != '', raise_error({message}), NULL))"
 
 
-def clock_seconds(text: Column) -> Column:
+def clock_seconds(text: str) -> str:
     """Seconds since midnight of a text that is exactly HH:mm or HH:mm:ss; null for any other."""
-    hours, minutes, seconds = (F.substring(F.concat(text, F.lit(":00")), start, 2).cast("int") for start in (1, 4, 7))
-    return F.when(text.rlike(_CLOCK_TIME), hours * 3600 + minutes * 60 + seconds)
+    hours, minutes, seconds = (f"CAST(substr({text}, {start}, 2) AS int)" for start in (1, 4, 7))
+    total = f"{hours} * 3600 + {minutes} * 60 + IF(octet_length({text}) > 5, {seconds}, 0)"
+    return f"IF({text} RLIKE r'{_CLOCK_TIME}', {total}, NULL)"
 
 
-def at_seconds(day: Column, seconds: Column) -> Column:
+def at_seconds(day: str, seconds: str = "0") -> str:
     """The timestamp that many seconds after the date's midnight."""
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * _SECONDS_PER_DAY + seconds)
+    return f"timestamp_seconds(unix_date({day}) * {_SECONDS_PER_DAY}L + {seconds})"
 
 
-def plus_days(timestamp: Column, days: Column) -> Column:
+def plus_days(timestamp: str, days: str) -> str:
     """The timestamp moved by days of exactly 24 hours."""
-    return F.timestamp_micros(F.unix_micros(timestamp) + days.cast("long") * (_SECONDS_PER_DAY * 1_000_000))
+    return f"timestamp_micros(unix_micros({timestamp}) + ({days}) * {_SECONDS_PER_DAY * 1_000_000}L)"
 
 
-def utc_date(timestamp: Column) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
+def utc_date(timestamp: str) -> str:
+    return f"date_from_unix_date(CAST(floor(unix_seconds({timestamp}) / {_SECONDS_PER_DAY}) AS int))"
 
 
-def _read_as_utc(clock_reading: Column) -> Column:
+def _read_as_utc(clock_reading: str) -> str:
     # A cast would read the clock in the session's zone; the distance from the epoch knows no zone.
-    since_epoch = clock_reading - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
+    return f"timestamp_seconds(CAST({clock_reading} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(18, 6)))"

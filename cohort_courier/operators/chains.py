@@ -48,7 +48,7 @@ def _walk_to_the_end(walks: DataFrame) -> DataFrame:
     """
     walks, open_before = walks.withColumn("open", F.col("link").isNotNull()), None
     while True:
-        still_open = Tally(walks, F.col("open"))
+        still_open = Tally(walks, "open")
         walks = materialise(still_open.rows, "walks")
         if still_open.total in (0, open_before):
             return walks

@@ -43,7 +43,7 @@ def named_by(rows: DataFrame, key: str, referrers: Iterable[DataFrame]) -> DataF
 
 def draw(people: DataFrame, share: float, key: str) -> DataFrame:
     """A random sample that depends on person_id and the key alone, so every rerun draws the same people."""
-    return people.where(keyed_number(key, F.col("person_id")) < int(share * KEYED_RANGE))
+    return people.where(f"{keyed_number(key, 'person_id')} < {int(share * KEYED_RANGE)}")
 
 
 def coverage(tables: Mapping[str, DataFrame], control_map: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_courier.functions.hashing import hash_total, row_hash
-from cohort_courier.functions.text import named
+from cohort_courier.functions.hashing import row_hash, summable_parts
+from cohort_courier.functions.text import quoted
 from cohort_courier.sources.delimited import MALFORMED, as_read_back
 from cohort_courier.sources.records import DeliveredFile
 
@@ -24,29 +24,33 @@ def verify_file(extract: DataFrame, file: DeliveredFile) -> DataFrame:
 
 
 def damaged_records(extract: DataFrame, file: DeliveredFile, key: str) -> DataFrame:
-    """The ids whose records the file has lost, has too many of, or has altered."""
-    problem = (
-        F.when(F.expr("found_count < expected_count"), "lost")
-        .when(F.expr("found_count > expected_count"), "extra")
-        .when(~F.col("same_content"), "altered")
-    )
-    return _balance(extract, file, [key]).withColumn("problem", problem).where("problem IS NOT NULL").drop("same_content")
+    """The ids whose records the file has lost, has too many of, or has altered. Only ids and hashes are shuffled."""
+    problem = """
+        CASE WHEN found_count < expected_count THEN 'lost'
+             WHEN found_count > expected_count THEN 'extra'
+             WHEN NOT same_content THEN 'altered' END"""
+    judged = _balance(extract, file, [quoted(key)]).selectExpr("* EXCEPT (same_content)", f"{problem} AS problem")
+    return judged.where("problem IS NOT NULL")
 
 
 def _balance(extract: DataFrame, file: DeliveredFile, keys: list[str]) -> DataFrame:
     """Counts and checksums of both sides. What the format loses is no difference; a malformed record is one."""
 
-    def hashed(rows: DataFrame, found: bool) -> DataFrame:
-        return rows.select(*keys, row_hash(map(named, rows.columns)).alias("hash"), F.lit(found).alias("found"))
+    def hashed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.selectExpr(*keys, f"{row_hash(map(quoted, rows.columns))} AS _hash", f"{sign} AS _sign")
 
-    expected = as_read_back(extract, file.dialect)
-    reread = file.rows(expected.schema, keep_malformed=True)
-    sides = hashed(expected.withColumn(MALFORMED, F.lit(None).cast("string")), False).unionByName(hashed(reread, True))
-    found, hashes = F.col("found"), F.col("hash")
-    return sides.groupBy(keys).agg(
-        F.count_if(~found).alias("expected_count"),
-        F.count_if(found).alias("found_count"),
-        (hash_total(F.when(~found, hashes)) == hash_total(F.when(found, hashes))).alias("same_content"),
+    expected = as_read_back(extract, file.dialect).selectExpr("*", f"CAST(NULL AS string) AS {MALFORMED}")
+    reread = file.rows(extract.schema, keep_malformed=True)
+    hashes_cancel = " AND ".join(f"sum(_sign * {part}) = 0" for part in summable_parts("_hash"))
+    return (
+        hashed(expected, -1)
+        .unionByName(hashed(reread, 1))
+        .groupBy(keys)
+        .agg(
+            F.expr("count_if(_sign < 0) AS expected_count"),
+            F.expr("count_if(_sign > 0) AS found_count"),
+            F.expr(f"coalesce({hashes_cancel}, true) AS same_content"),
+        )
     )
 
 
@@ -55,14 +59,14 @@ def changed_records(previous: DataFrame, current: DataFrame, key: str) -> DataFr
     sides = previous.withColumn("_current", F.lit(False)).unionByName(current.withColumn("_current", F.lit(True)))
     kind = F.when(F.col("previous_versions") == 0, "added").when(F.col("current_versions") == 0, "removed")
     return (
-        sides.groupBy(previous.columns)
+        sides.groupBy(*map(quoted, previous.columns))
         .agg((~F.min("_current")).alias("_before"), F.max("_current").alias("_now"))
-        .groupBy(key)
+        .groupBy(quoted(key))
         .agg(
             F.count_if("_before").alias("previous_versions"),
             F.count_if("_now").alias("current_versions"),
             F.count("*").alias("all_versions"),
         )
         .where("least(previous_versions, current_versions) < all_versions")
-        .select(key, kind.otherwise("changed").alias("change_kind"), "previous_versions", "current_versions")
+        .select(quoted(key), kind.otherwise("changed").alias("change_kind"), "previous_versions", "current_versions")
     )

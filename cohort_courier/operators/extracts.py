@@ -10,11 +10,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from cohort_courier.errors import SchemaError
+from cohort_courier.functions.text import quoted
 from cohort_courier.functions.times import utc_timestamp
 from cohort_courier.model import column_types
 from cohort_courier.settings import BadTimePolicy
@@ -58,21 +58,20 @@ class Extract:
             raise SchemaError(f"{self.table}: " + ", ".join(f"{problem} {column}" for problem, column in misfits))
         found = _by_name(source.schema)
 
-        def value(name: str, model_type: str) -> Column:
+        def value(name: str, model_type: str) -> str:
             if name in self.blanked:
-                return F.lit(None).cast(self.blank_types.get(name, model_type))
-            stored = F.col(found[name].name)
+                return f"CAST(NULL AS {self.blank_types.get(name, model_type)})"
+            stored = quoted(found[name].name)
             if model_type in ("date", "timestamp_ntz"):
                 return utc_timestamp(stored, found[name].dataType, f"{self.table}.{name}", on_bad_time)
             return stored
 
-        return source.select(
-            [
-                value(name, model_type).alias(name.upper() if self.upper_case else name)
-                for name, model_type in column_types(self.table).items()
-                if name not in self.dropped
-            ]
-        )
+        delivered = [
+            f"{value(name, model_type)} AS {quoted(name.upper() if self.upper_case else name)}"
+            for name, model_type in column_types(self.table).items()
+            if name not in self.dropped
+        ]
+        return source.selectExpr(*delivered)
 
 
 def _by_name(schema: StructType) -> dict[str, StructField]:

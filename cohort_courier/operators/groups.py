@@ -45,7 +45,7 @@ def _contract(edges: DataFrame, chunk_rows: int, level: int) -> DataFrame:
     # A node has at most one root per chunk, so even a hub's window is small.
     roots = roots.repartition("node").distinct()
     labelled = roots.withColumn("label", F.min("root").over(Window.partitionBy("node")))
-    disagreements = Tally(labelled, F.col("root") != F.col("label"))
+    disagreements = Tally(labelled, "root != label")
     merged = materialise(disagreements.rows, "roots")
     nodes = merged.where("root = label").select("node", F.lit(level).alias("level"), "label")
     if not disagreements.total:

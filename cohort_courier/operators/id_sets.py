@@ -1,11 +1,12 @@
-"""Filtering a large table by a set of ids, such as a cohort, without shuffling the table."""
+"""Filtering a large table by a set of ids, such as a cohort, without shuffling the table; and counting ids."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_courier.functions.bitsets import BitPlace, bit_place
+from cohort_courier.functions.text import quoted
 from cohort_courier.operators.lookup import Lookup
 
 
@@ -16,9 +17,9 @@ class IdSet:
     ids; for a wider or more scattered set the table is shuffled after all, with hot ids divided.
     """
 
-    def __init__(self, rows: DataFrame, place: BitPlace, bits: Column) -> None:
+    def __init__(self, rows: DataFrame, place: BitPlace, bits: str) -> None:
         """`bits` is the aggregate that gives the members of one word; use `of` or `repeated_in`."""
-        words = rows.groupBy(place.word.alias("_word")).agg(bits.alias("_bits"))
+        words = rows.groupBy(F.expr(f"{place.word} AS _word")).agg(F.expr(f"{bits} AS _bits"))
         self._words = Lookup.stored(words.where("_bits != 0"), "_word")
         self._place = place
 
@@ -26,7 +27,7 @@ class IdSet:
     def of(cls, rows: DataFrame, column: str) -> IdSet:
         """The ids in a column. Tables are then filtered by their column of the same name."""
         place = bit_place(rows, column)
-        return cls(rows, place, F.bit_or(place.mask))
+        return cls(rows, place, f"bit_or({place.mask})")
 
     @classmethod
     def repeated_in(cls, rows: DataFrame, column: str) -> IdSet:
@@ -36,10 +37,9 @@ class IdSet:
         of a word, some id occurs more often still, and the whole word is taken.
         """
         place = bit_place(rows, column)
-        present = F.bit_or(place.mask)
-        twice = present.bitwiseXOR(F.bit_xor(place.mask))
-        accounted_for = F.count("*") == F.bit_count(present) + F.bit_count(twice)
-        return cls(rows, place, F.when(accounted_for, twice).otherwise(present))
+        present = f"bit_or({place.mask})"
+        twice = f"({present} ^ bit_xor({place.mask}))"
+        return cls(rows, place, f"IF(count(*) = bit_count({present}) + bit_count({twice}), {twice}, {present})")
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose id is in the set."""
@@ -51,7 +51,27 @@ class IdSet:
 
     def flag(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows with a column that says whether their id is in the set."""
-        bits = F.col("_bits")
-        found = bits.isNotNull() & (bits.bitwiseAND(self._place.mask) != 0)
-        with_bits = self._words.attach(rows.withColumn("_word", self._place.word))
-        return with_bits.withColumn(name, found).drop("_word", "_bits")
+        with_bits = self._words.attach(rows.selectExpr("*", f"{self._place.word} AS _word"))
+        found = f"_bits IS NOT NULL AND (_bits & {self._place.mask}) != 0"
+        return with_bits.selectExpr("* EXCEPT (_word, _bits)", f"{found} AS {quoted(name)}")
+
+
+def id_counts(rows: DataFrame, column: str, **conditions: str) -> DataFrame:
+    """One row with the table's `row_count` and the column's exact `id_count`, `lowest_id` and `highest_id`.
+
+    Each named condition adds a count of the rows that meet it. A plain count of distinct ids would
+    shuffle every one of them; this shuffles their words.
+    """
+    place, value, conditions = bit_place(rows, column), quoted(column), {"row_count": "true", **conditions}
+    per_word = [f"count_if({condition}) AS {name}" for name, condition in conditions.items()]
+    per_word += [f"bit_or({place.mask}) AS bits", f"min({value}) AS lowest", f"max({value}) AS highest"]
+    return (
+        rows.groupBy(F.expr(place.word))
+        .agg(*map(F.expr, per_word))
+        .selectExpr(
+            *(f"coalesce(sum({name}), 0) AS {name}" for name in conditions),
+            "coalesce(sum(bit_count(bits)), 0) AS id_count",
+            "min(lowest) AS lowest_id",
+            "max(highest) AS highest_id",
+        )
+    )

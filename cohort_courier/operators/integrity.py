@@ -8,12 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohort_courier.functions.text import trimmed_or_null
-from cohort_courier.functions.times import at_seconds, clock_seconds, date_literal, under_policy
+from cohort_courier.functions.text import quoted, trimmed_or_null
+from cohort_courier.functions.times import at_seconds, clock_seconds, under_policy
 from cohort_courier.model import EVENT_TABLES
 from cohort_courier.operators.id_sets import IdSet
 from cohort_courier.operators.lookup import Lookup
-from cohort_courier.operators.tables import per_table, stack_events, union_all
+from cohort_courier.operators.tables import labelled, stack_events, union_all
 from cohort_courier.session import in_parallel
 from cohort_courier.settings import BadTimePolicy
 from cohort_courier.sources.workspace import materialise, small_table
@@ -29,7 +29,7 @@ LINKS = {
 
 def versions(rows: DataFrame) -> DataFrame:
     """Each distinct row with its number of `copies`. Nulls are equal and text is compared exactly."""
-    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("copies"))
 
 
 def duplicate_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -40,10 +40,8 @@ def duplicate_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def report(name: str) -> DataFrame:
         rows, key = tables[name], f"{name}_id"
-        return (
-            versions(IdSet.repeated_in(rows, key).matching(rows))
-            .select(F.lit(name.upper()).alias("table_name"), F.col(key).alias("row_id"), "copies")
-        )
+        suspects = IdSet.repeated_in(rows, key).matching(rows)
+        return labelled(name, versions(suspects).selectExpr(f"{key} AS row_id", "copies"))
 
     spark = next(iter(tables.values())).sparkSession
     return (
@@ -100,7 +98,7 @@ def date_problems(tables: Mapping[str, DataFrame], person: DataFrame, run_date:
     Events are counted by person and year before they meet the birth years, so no person is hot in the join.
     """
     problems = {
-        "after_run": F.col("event_date") > date_literal(run_date),
+        "after_run": F.col("event_date") > F.lit(run_date),
         "time_mismatch": F.to_date("event_time") != F.col("event_date"),
         "end_before_start": F.col("end_date") < F.col("event_date"),
     }
@@ -133,7 +131,7 @@ def misplaced_events(events: DataFrame, visits: DataFrame) -> DataFrame:
     """
     keys = ["visit_occurrence_id", "person_id", "event_date"]
     linked = events.where("visit_occurrence_id IS NOT NULL")
-    end = F.coalesce("visit_end_date", date_literal(date.max))
+    end = F.coalesce("visit_end_date", F.lit(date.max))
     starts = visits.select(*keys[:2], F.col("visit_start_date").alias("event_date"), end.alias("end"))
     days = (
         starts.unionByName(linked.select(*keys, F.lit(True).alias("has_events")), allowMissingColumns=True)
@@ -154,7 +152,11 @@ def misplaced_events(events: DataFrame, visits: DataFrame) -> DataFrame:
 
 def with_clock_time(rows: DataFrame, day: str, text: str, name: str, on_bad_time: BadTimePolicy) -> DataFrame:
     """Add the timestamp `name` from a date and a time kept as text, and its `status`: ok, missing or malformed."""
-    clock = trimmed_or_null(F.col(text))
-    timed = rows.withColumn(name, under_policy(at_seconds(F.col(day), clock_seconds(clock)), clock, text, on_bad_time))
-    status = F.when(clock.isNull(), "missing").when(F.col(name).isNull(), "malformed").otherwise("ok")
-    return timed.withColumn("status", status)
+    moment = under_policy(at_seconds(quoted(day), clock_seconds("_clock")), "_clock", text, on_bad_time)
+    status = f"CASE WHEN _clock IS NULL THEN 'missing' WHEN {quoted(name)} IS NULL THEN 'malformed' ELSE 'ok' END"
+    return (
+        rows.withColumn("_clock", F.expr(trimmed_or_null(quoted(text))))
+        .withColumn(name, F.expr(moment))
+        .withColumn("status", F.expr(status))
+        .drop("_clock")
+    )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_courier.functions.text import named
+from cohort_courier.functions.text import quoted
 from cohort_courier.session import shuffle_partitions
 from cohort_courier.sources.workspace import Tally, materialise, small_table
 
@@ -43,7 +43,7 @@ class Lookup:
         if self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
             return False
         if self._byte_count is None:
-            self._byte_count = self.rows.agg(F.sum(_row_bytes(self.rows))).first()[0] or 0
+            self._byte_count = self.rows.selectExpr(f"sum({_row_bytes(self.rows)})").first()[0] or 0
         return self._byte_count <= BROADCAST_BYTES
 
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
@@ -53,7 +53,7 @@ class Lookup:
         else:
             joined = self._shuffled_join(facts, how)
         added = [name for name in self.rows.columns if name not in self._keys]
-        return joined.select([named(name) for name in facts.columns + added])
+        return joined.selectExpr(*map(quoted, facts.columns + added))
 
     def _shuffled_join(self, facts: DataFrame, how: str) -> DataFrame:
         # Cast to one type, an id hashes alike whether a side stores it as int, bigint or decimal.
@@ -95,8 +95,8 @@ def _slot(keys: Sequence[Column | str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    """A row's size in Spark's own layout: a word for its nulls, a word for each field, and its texts."""
-    texts = [named(name) for name, kind in rows.dtypes if kind.startswith(("string", "binary"))]
-    fixed = F.lit(_FIELD_BYTES * (1 + len(rows.columns))).cast("long")
-    return sum((F.coalesce(F.octet_length(text), F.lit(0)) for text in texts), fixed)
+def _row_bytes(rows: DataFrame) -> str:
+    """SQL for a row's size in Spark's own layout: a word for its nulls, a word for each field, and its texts."""
+    texts = [quoted(name) for name, kind in rows.dtypes if kind.startswith(("string", "binary"))]
+    fixed = f"{_FIELD_BYTES * (1 + len(rows.columns))}L"
+    return " + ".join([fixed, *(f"coalesce(octet_length({text}), 0)" for text in texts)])

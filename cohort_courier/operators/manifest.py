@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_courier.functions.times import at_seconds, date_literal
+from cohort_courier.functions.times import at_seconds
 from cohort_courier.settings import Schedule, Site
 
 
@@ -15,7 +15,7 @@ def build_manifest(pre_cohort: DataFrame, site: Site, schedule: Schedule) -> Dat
     """Exactly one row. Where the screened people disagree on a version, the greatest is taken."""
 
     def midnight(day: date) -> Column:
-        return at_seconds(date_literal(day), F.lit(0))
+        return F.expr(at_seconds(f"DATE '{day}'"))
 
     # The fields that the receiver expects, in its order.
     fields = {

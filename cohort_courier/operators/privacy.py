@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_courier.errors import SchemaError
 from cohort_courier.functions.hashing import keyed_number
-from cohort_courier.functions.text import contains_ignoring_case, named, trimmed_or_null
+from cohort_courier.functions.text import contains_ignoring_case, quoted, trimmed_or_null
 from cohort_courier.functions.times import plus_days
 from cohort_courier.model import column_types
 from cohort_courier.operators.extracts import Extract
 from cohort_courier.operators.lookup import Lookup
-from cohort_courier.operators.tables import per_column, per_table
+from cohort_courier.operators.tables import per_table
 
 # The free text that an export passes on untouched.
 FREE_TEXT = {"observation": "value_as_string", "note": "note_text"}
@@ -26,57 +27,60 @@ def shift_dates(rows: DataFrame, secret: str, max_days: int, keep: tuple[str, ..
     That number lies between -max_days and max_days, each as likely as the others. It depends on the
     secret and person_id alone, so it needs no table of shifts and is the same in every table and run.
     """
-    days = F.col("_days")
     movers = {
-        "date": lambda value: F.date_add(value, days),
-        "timestamp": lambda value: plus_days(value, days),
-        "timestamp_ntz": lambda value: value + F.make_dt_interval(days),
+        "date": lambda value: f"date_add({value}, _days)",
+        "timestamp": lambda value: plus_days(value, "_days"),
+        "timestamp_ntz": lambda value: f"{value} + make_dt_interval(_days)",
     }
-    moved = {name: movers[kind](named(name)) for name, kind in rows.dtypes if kind in movers and name not in keep}
-    if not moved:
+    times = {name: kind for name, kind in rows.dtypes if kind in movers and name not in keep}
+    if not times:
         return rows
     if "person_id" not in map(str.lower, rows.columns):
-        raise SchemaError(f"{', '.join(moved)} cannot be shifted in a table without person_id")
-    shift = keyed_number(secret, F.col("person_id")) % (2 * max_days + 1) - max_days
-    return rows.withColumn("_days", shift.cast("int")).withColumns(moved).drop("_days")
+        raise SchemaError(f"{', '.join(times)} cannot be shifted in a table without person_id")
+    shift = f"CAST({keyed_number(secret, 'person_id')} % {2 * max_days + 1} - {max_days} AS int)"
+    moved = {name: F.expr(movers[kind](quoted(name))) for name, kind in times.items()}
+    return rows.withColumn("_days", F.expr(shift)).withColumns(moved).drop("_days")
 
 
-def withheld_columns(extract: Extract, source: DataFrame, delivered: DataFrame) -> DataFrame:
-    """For each column that the extract must not pass on, its values in the source and in the delivered text.
+class Withheld(NamedTuple):
+    """A column that must not reach the receiver, with its values in the source and in the delivered file."""
 
-    That includes source columns which the model doesn't know.
-    """
-    passed = set(column_types(extract.table)) - set(extract.withheld)
-    names = list(dict.fromkeys([*extract.withheld, *(name for name in map(str.lower, source.columns) if name not in passed)]))
+    column_name: str
+    in_header: bool
+    source_values: int
+    delivered_values: int
 
-    def filled(rows: DataFrame, label: str) -> DataFrame:
-        present = {name.lower(): named(name) for name in rows.columns}
-        return per_column(rows, {name: [F.count(present.get(name, F.lit(None))).alias(label)] for name in names})
 
-    in_header = F.col("column_name").isin(*map(str.lower, delivered.columns))
-    return (
-        filled(source, "source_values")
-        .join(filled(delivered, "delivered_values"), "column_name")
-        .select("column_name", in_header.alias("in_header"), "source_values", "delivered_values")
-    )
+def withheld_columns(extract: Extract, source: DataFrame, delivered: DataFrame) -> list[Withheld]:
+    """Count the values of each column that the extract doesn't pass on, also of those that the model doesn't know."""
+    unknown = [name for name in map(str.lower, source.columns) if name not in column_types(extract.table)]
+    names = [*extract.withheld, *unknown]
+
+    def values_in(rows: DataFrame) -> dict[str, int]:
+        present = [name for name in rows.columns if name.lower() in names]
+        counts = rows.selectExpr(*(f"count({quoted(name)})" for name in present)).first() if present else ()
+        return dict(zip(map(str.lower, present), counts))
+
+    stored, sent = values_in(source), values_in(delivered)
+    return [Withheld(name, name in sent, stored.get(name, 0), sent.get(name, 0)) for name in names]
 
 
 def leaked_identifiers(tables: Mapping[str, DataFrame], person: DataFrame, location: DataFrame) -> DataFrame:
     """The rows whose FREE_TEXT holds their own person's record number or street address, and which of the two."""
     streets = Lookup(location.select("location_id", "address_1"), "location_id")
-    identifiers = streets.attach(person.select("person_id", "person_source_value", "location_id")).select(
+    identifiers = streets.attach(person.select("person_id", "person_source_value", "location_id")).selectExpr(
         "person_id",
-        trimmed_or_null(F.col("person_source_value")).alias("record_number"),
-        trimmed_or_null(F.col("address_1")).alias("street_address"),
+        f"{trimmed_or_null('person_source_value')} AS record_number",
+        f"{trimmed_or_null('address_1')} AS street_address",
     )
     texts = per_table(
         tables, lambda name, rows: rows.selectExpr(f"{name}_id AS row_id", "person_id", f"{FREE_TEXT[name]} AS text")
     )
-    kinds = [F.when(contains_ignoring_case(F.col("text"), F.col(kind)), kind) for kind in identifiers.columns[1:]]
+    kinds = [f"IF({contains_ignoring_case('text', kind)}, '{kind}', NULL)" for kind in identifiers.columns[1:]]
     return (
-        Lookup(identifiers, "person_id")
+        Lookup.stored(identifiers, "person_id")
         .attach(texts.where("text IS NOT NULL"), "inner")
-        .select("table_name", "row_id", "person_id", F.explode(F.array(kinds)).alias("kind"))
+        .selectExpr("table_name", "row_id", "person_id", f"explode(array({', '.join(kinds)})) AS kind")
         .where("kind IS NOT NULL")
         .distinct()
     )
@@ -84,7 +88,7 @@ def leaked_identifiers(tables: Mapping[str, DataFrame], person: DataFrame, locat
 
 def lookalike_groups(people: DataFrame, location: DataFrame, smallest_safe_group: int) -> DataFrame:
     """How many of the people share each gender, birth year and zip, and whether that is too few."""
-    zips = Lookup(location.select("location_id", trimmed_or_null(F.col("zip")).alias("zip")), "location_id")
+    zips = Lookup(location.selectExpr("location_id", f"{trimmed_or_null('zip')} AS zip"), "location_id")
     return (
         zips.attach(people.select("gender_concept_id", "year_of_birth", "location_id"))
         .groupBy("gender_concept_id", "year_of_birth", "zip")

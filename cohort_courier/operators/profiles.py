@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohort_courier.functions.text import ascii_upper, is_blank, is_padded, named, trimmed_or_null
+from cohort_courier.functions.bitsets import bit_place
+from cohort_courier.functions.text import ascii_upper, is_blank, is_padded, quoted, trimmed_or_null
 from cohort_courier.model import UNMAPPED
 from cohort_courier.operators.tables import per_column, row_counts, stack_events
 
@@ -20,33 +21,33 @@ _QUANTILE_ACCURACY = 2000
 def completeness(rows: DataFrame) -> DataFrame:
     """For each column, how many rows are null, how many hold blank text, and the share that is filled."""
 
-    def measures(name: str, kind: str) -> list[Column]:
-        blanks = F.count_if(is_blank(named(name))) if kind == "string" else F.lit(0).cast("long")
-        return [F.count("*").alias("rows"), F.count(named(name)).alias("values"), blanks.alias("blanks")]
+    def measures(value: str, kind: str) -> list[str]:
+        blanks = f"count_if({is_blank(value)})" if kind == "string" else "0L"
+        return ["count(*) AS row_count", f"count({value}) AS value_count", f"{blanks} AS blank_count"]
 
-    return per_column(rows, {name: measures(name, kind) for name, kind in rows.dtypes}).selectExpr(
+    return per_column(rows, {name: measures(quoted(name), kind) for name, kind in rows.dtypes}).selectExpr(
         "column_name",
-        "rows AS row_count",
-        "rows - values AS null_count",
-        "blanks AS blank_count",
-        "try_divide(values - blanks, rows) AS filled_share",
+        "row_count",
+        "row_count - value_count AS null_count",
+        "blank_count",
+        "try_divide(value_count - blank_count, row_count) AS filled_share",
     )
 
 
 def format_losses(extract: DataFrame) -> DataFrame:
     """For each text and timestamp column, the values that the trimming format will null, trim or cut."""
 
-    def measures(name: str, kind: str) -> list[Column]:
-        value, never = named(name), F.lit(False)
-        return [
-            F.count(value).alias("value_count"),
-            F.count_if(is_blank(value) if kind == "string" else never).alias("nulled_count"),
-            F.count_if(is_padded(value) if kind == "string" else never).alias("trimmed_count"),
-            F.count_if(never if kind == "string" else F.unix_micros(value) % 1_000_000 != 0).alias("cut_count"),
-        ]
+    def measures(value: str, kind: str) -> list[str]:
+        nulled = trimmed = cut = "0L"
+        if kind == "string":
+            nulled, trimmed = f"count_if({is_blank(value)})", f"count_if({is_padded(value)})"
+        else:
+            cut = f"count_if(unix_micros({value}) % 1000000 != 0)"
+        counts = {"value": f"count({value})", "nulled": nulled, "trimmed": trimmed, "cut": cut}
+        return [f"{count} AS {name}_count" for name, count in counts.items()]
 
     affected = [(name, kind) for name, kind in extract.dtypes if kind in ("string", "timestamp")]
-    return per_column(extract, {name: measures(name, kind) for name, kind in affected})
+    return per_column(extract, {name: measures(quoted(name), kind) for name, kind in affected})
 
 
 def unmapped_source_codes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -54,7 +55,7 @@ def unmapped_source_codes(tables: Mapping[str, DataFrame]) -> DataFrame:
     codes = (
         stack_events(tables)
         .where(F.col("concept_id") == UNMAPPED)
-        .groupBy("table_name", ascii_upper(trimmed_or_null(F.col("source_value"))).alias("source_code"))
+        .groupBy("table_name", F.expr(ascii_upper(trimmed_or_null("source_value"))).alias("source_code"))
         .agg(F.count("*").alias("row_count"), F.count_distinct("person_id").alias("person_count"))
     )
     one_row_per_table = F.broadcast(row_counts(tables, "table_rows"))
@@ -62,15 +63,24 @@ def unmapped_source_codes(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def monthly_counts(events: DataFrame) -> DataFrame:
-    """Rows, ids and people of the stacked events for each table and month, beside the month before."""
+    """Rows, ids and people of the stacked events for each table and month, beside the month before.
+
+    Ids and people are counted exactly as the set bits of words, so far fewer rows than events are shuffled.
+    """
+    ids, people = bit_place(events, "row_id"), bit_place(events, "person_id")
+    both_words = f"stack(2, true, {ids.word}, {ids.mask}, false, {people.word}, {people.mask}) AS (of_ids, word, mask)"
     months = Window.partitionBy("table_name").orderBy("month_start")
     follows = F.lag("month_start").over(months) == F.add_months("month_start", -1)
     return (
-        events.groupBy("table_name", F.trunc("event_date", "month").alias("month_start"))
+        events.withColumn("month_start", F.trunc("event_date", "month"))
+        .selectExpr("table_name", "month_start", both_words)
+        .groupBy("table_name", "month_start", "of_ids", "word")
+        .agg(F.count("*").alias("rows"), F.bit_count(F.bit_or("mask")).alias("members"))
+        .groupBy("table_name", "month_start")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("row_id").alias("id_count"),
-            F.count_distinct("person_id").alias("person_count"),
+            F.expr("sum(rows) FILTER (WHERE of_ids) AS row_count"),
+            F.expr("coalesce(sum(members) FILTER (WHERE of_ids), 0) AS id_count"),
+            F.expr("coalesce(sum(members) FILTER (WHERE NOT of_ids), 0) AS person_count"),
         )
         .withColumn("previous_count", F.when(follows, F.lag("row_count").over(months)).otherwise(0))
     )

@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_courier.functions.times import date_literal
 from cohort_courier.model import EventTable
 from cohort_courier.operators.id_sets import IdSet
 from cohort_courier.operators.integrity import versions
@@ -35,7 +34,7 @@ def triage(rows: DataFrame, event: EventTable, person: DataFrame, run_date: date
     rows aside; only those are shuffled and compared with each other.
     """
     flagged = IdSet.of(person, "person_id").flag(IdSet.repeated_in(rows, event.id).flag(rows, "_repeated"), "_known")
-    future = (F.col(event.date).try_cast("date") > date_literal(run_date)).eqNullSafe(True)
+    future = (F.col(event.date).try_cast("date") > F.lit(run_date)).eqNullSafe(True)
     suspect = F.col("_repeated") | ~F.col("_known") | future
 
     suspects = materialise(versions(flagged.where(suspect)), "suspects")

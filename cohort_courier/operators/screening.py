@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_courier.functions.running import with_total_before
-from cohort_courier.functions.times import date_literal
 from cohort_courier.operators.tables import union_all
 from cohort_courier.settings import Screening
 from cohort_courier.sources.workspace import materialise
@@ -29,7 +28,7 @@ def screen(
     suggestive diagnoses on one day. A possible control, whose evidence is null, was tested, has none of
     the study's diagnoses, and has visits that span the least number of days in care.
     """
-    start = date_literal(rules.start_date)
+    start = F.lit(rules.start_date)
     tests = measurements.where(
         F.col("measurement_concept_id").isin(*rules.tests) & (F.col("measurement_date") >= start)
     ).select("person_id", F.col("value_as_concept_id").isin(*rules.positive_results).alias("positive"))
@@ -73,30 +72,33 @@ def match_controls(screened: DataFrame, controls_per_case: int) -> DataFrame:
     People who are alike queue up in a repeatable random order, and the n-th open place goes to the
     n-th free control, so no pairs are ever listed. First places are filled before second ones.
     """
-    place_numbers = F.explode(F.sequence(F.lit(1), F.lit(controls_per_case)))
-    places = screened.where("evidence IS NOT NULL").withColumn("control_no", place_numbers)
-    free = screened.where("evidence IS NULL").withColumn("control_no", F.lit(0))
-    open_places, matches = places, []
+    # A free control has a row with the number 0, and a case has one for each of its places.
+    numbers = f"explode(IF(evidence IS NULL, array(0), sequence(1, {controls_per_case}))) AS control_no"
+    waiting = screened.selectExpr("*", numbers)
+    results = []
     for level, traits in MATCH_LEVELS.items():
-        waiting = _queue(free, traits).select("stratum", "turn", F.col("person_id").alias("control_person_id"))
-        paired = _queue(open_places, traits).join(waiting, ["stratum", "turn"])
-        found = materialise(paired.select("person_id", "control_no", "control_person_id"), "matches")
-        matches.append(found.withColumn("matched_on", F.lit(level)))
-        open_places = open_places.join(found, ["person_id", "control_no"], "left_anti")
-        free = free.join(found.select(F.col("control_person_id").alias("person_id")), "person_id", "left_anti")
-    return places.join(union_all(matches), ["person_id", "control_no"], "left").select(
-        F.col("person_id").alias("case_person_id"), "control_person_id", "control_no", "evidence", "matched_on"
+        paired = materialise(_pair_up(waiting, traits), "pairs")
+        results.append(paired.where("partner_id IS NOT NULL").withColumn("matched_on", F.lit(level)))
+        waiting = paired.where("partner_id IS NULL").drop("partner_id")
+    results.append(waiting.selectExpr("*", "NULL AS partner_id", "NULL AS matched_on"))
+    places = union_all(results).where("control_no > 0")
+    return places.selectExpr(
+        "person_id AS case_person_id", "partner_id AS control_person_id", "control_no", "evidence", "matched_on"
     )
 
 
-def _queue(people: DataFrame, traits: tuple[str, ...]) -> DataFrame:
-    """Number the people of each stratum. There are few strata, so each is counted in blocks of lots."""
-    lot = F.xxhash64("person_id")
-    drawn = people.select(
-        "person_id",
-        "control_no",
-        lot.alias("lot"),
-        F.struct(*traits).alias("stratum"),
-        F.struct("control_no", F.shiftright(lot, 64 - _LOTTERY_BLOCK_BITS).alias("lots")).alias("block"),
+def _pair_up(waiting: DataFrame, traits: tuple[str, ...]) -> DataFrame:
+    """Add `partner_id`: whoever has the same turn in the stratum's other queue, if that is long enough.
+
+    There are few strata and one may hold most people, so each queue is numbered in blocks of lots.
+    """
+    queued = waiting.selectExpr(
+        "*",
+        "xxhash64(person_id) AS lot",
+        f"struct({', '.join(traits)}, control_no > 0 AS of_places) AS queue",
+        f"struct(control_no, shiftright(xxhash64(person_id), {64 - _LOTTERY_BLOCK_BITS}) AS lots) AS block",
     )
-    return with_total_before(drawn, "turn", F.lit(1), "stratum", "block", ["lot", "person_id"])
+    numbered = with_total_before(queued, "turn", F.lit(1), "queue", "block", ["lot", "person_id"])
+    pair = Window.partitionBy(*traits, "turn").orderBy("control_no")
+    partner = F.coalesce(F.lag("person_id").over(pair), F.lead("person_id").over(pair))
+    return numbered.select(*waiting.columns, partner.alias("partner_id"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from cohort_courier.functions.text import literal
 from cohort_courier.model import EVENT_TABLES
 
 
@@ -15,11 +15,14 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def labelled(table: str, rows: DataFrame) -> DataFrame:
+    """The rows with the table's name in capitals in front, as `table_name`."""
+    return rows.selectExpr(f"{literal(table.upper())} AS table_name", "*")
+
+
 def per_table(tables: Mapping[str, DataFrame], report: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
-    """One report for each table, stacked, with the table's name in capitals in front."""
-    return union_all(
-        report(name, rows).select(F.lit(name.upper()).alias("table_name"), "*") for name, rows in tables.items()
-    )
+    """One report for each table, labelled and stacked."""
+    return union_all(labelled(name, report(name, rows)) for name, rows in tables.items())
 
 
 def row_counts(tables: Mapping[str, DataFrame], name: str = "row_count") -> DataFrame:
@@ -27,10 +30,10 @@ def row_counts(tables: Mapping[str, DataFrame], name: str = "row_count") -> Data
     return per_table(tables, lambda _, rows: rows.selectExpr(f"count(1) AS {name}"))
 
 
-def per_column(rows: DataFrame, measures: Mapping[str, list[Column]]) -> DataFrame:
-    """One row of named aggregates for each column name, all from a single pass over the table."""
-    records = [F.struct(F.lit(name.lower()).alias("column_name"), *found) for name, found in measures.items()]
-    return rows.agg(F.array(records).alias("records")).select(F.inline("records"))
+def per_column(rows: DataFrame, measures: Mapping[str, list[str]]) -> DataFrame:
+    """One row for each column name with its named SQL aggregates, all from a single pass over the table."""
+    records = [f"struct({literal(name.lower())} AS column_name, {', '.join(sql)})" for name, sql in measures.items()]
+    return rows.selectExpr(f"array({', '.join(records)}) AS records").selectExpr("inline(records)")
 
 
 def stack_events(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -47,7 +47,7 @@ def _greatest_rows(rows: DataFrame, key: str, precedence: Sequence[str]) -> Data
 def append_unseen(table: BucketedTable, rows: DataFrame) -> None:
     """Add each row that the table doesn't have yet, once. Only the partitions of the rows' ids are searched."""
     unseen = rows.distinct()
-    if not table.is_empty():
+    if not table.is_new():
         namesakes = IdSet.of(rows, table.key).matching(table.read(table.buckets_of(rows)))
         unseen = unseen.subtract(namesakes.select(rows.columns))
     table.append(unseen)
@@ -74,5 +74,5 @@ def follow_membership(subset: BucketedTable, source: DataFrame, changes: DataFra
     leavers = changes.where("change_kind = 'left' AND rows_before > 0").select("person_id")
     histories = IdSet.of(lacking, "person_id").matching(source)
     touched = subset.buckets_of(leavers.unionByName(histories.select("person_id")))
-    kept = None if subset.is_empty() else IdSet.of(leavers, "person_id").missing(subset.read(touched))
+    kept = None if subset.is_new() else IdSet.of(leavers, "person_id").missing(subset.read(touched))
     subset.replace(touched, histories, kept)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import operator
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -92,20 +94,32 @@ def run_export(run: Run, with_manifest: bool = True) -> dict[str, Written]:
 def deliver(
     run: Run, exports: Sequence[TableExport], manifest: DataFrame | None = None, journal: Journal | None = None
 ) -> dict[str, Written]:
-    """Write the files, the manifest if there is one, and finally the counts."""
+    """Write a whole delivery: the files, the manifest if there is one, and finally the counts."""
     delivery = run.delivery
     for export in exports:
         check_writable(export.name, export.rows.schema)
-    names = [export.name for export in exports]
-    delivery.begin(names)
-    results = in_parallel(run.spark, lambda export: _write(run, export, journal), exports, run.settings.output.parallel_tables)
+    steps = [partial(_write, run, export, journal) for export in exports]
     if manifest is not None:
-        delivery.write_manifest(manifest)
+        steps.append(partial(delivery.write_manifest, manifest))
+
+    delivery.begin(export.name for export in exports)
+    results = in_parallel(run.spark, operator.call, steps, run.settings.output.parallel_tables)
+    written = {export.name: result for export, result in zip(exports, results)}
     if journal:
         journal.close()
-    delivery.finish({name: written.declared_count for name, written in zip(names, results)})
+    delivery.declare({name: table.declared_count for name, table in written.items()})
     log.info("delivery %s is complete", delivery.folder)
-    return dict(zip(names, results))
+    return written
+
+
+def deliver_table(run: Run, name: str) -> DataFrame:
+    """Add one table and its count to the delivery, or replace them there, and return the table's rows."""
+    export = plan_table(run, name)
+    check_writable(name, export.rows.schema)
+    counts = run.delivery.begin_table(name)
+    written = _write(run, export, journal=None)
+    run.delivery.declare(counts | {name: written.declared_count})
+    return export.rows
 
 
 def _write(run: Run, export: TableExport, journal: Journal | None) -> Written:
@@ -117,6 +131,7 @@ def _write(run: Run, export: TableExport, journal: Journal | None) -> Written:
     log.info("writing %s with the schema %s", export.name, export.rows.schema.simpleString())
     records = run.delivery.write_table(export.name, export.rows)
     declared = records if export.counted is None else export.counted.count()
+    log.info("wrote %d records to %s", records, run.delivery.path(export.name))
     if recipe:
         journal.record(export.name, recipe, [records, declared])
     return Written(records, declared)

@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohort_courier import examples
+from cohort_courier.errors import DeliveryError
 from cohort_courier.operators.tables import row_counts
-from cohort_courier.plans.exporting import deliver, listed_tables, plan_table, plan_tables
+from cohort_courier.plans.exporting import deliver_table, listed_tables, plan_tables
 from cohort_courier.plans.run import Input, Run
 from cohort_courier.settings import Settings
-from cohort_courier.sources.delivery import MANIFEST
+from cohort_courier.sources.delivery import MANIFEST, data_path
 from cohort_courier.sources.workspace import materialise, small_table
 
 
 def extract_table(spark: SparkSession, source: Input, settings: Settings, table: str) -> DataFrame:
-    """Deliver one built-in or added table with its row count, and return its rows as they were before writing."""
+    """Deliver one built-in or added table with its row count, and return its rows as they were before writing.
+
+    The delivery's other tables and their counts stay, so one table can be sent again after a repair.
+    """
     run = Run(spark, source, settings)
     if run.is_derived(table):
         run = run.with_tables({table: materialise(run.table(table), table)})
-    export = plan_table(run, table)
-    deliver(run, [export])
-    return export.rows
+    return deliver_table(run, table)
 
 
 def extract_person(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
@@ -117,9 +119,12 @@ def manifest_text(spark: SparkSession, source: Input, settings: Settings = examp
 def data_counts(spark: SparkSession, source: Input, settings: Settings = examples.NOTES) -> DataFrame:
     """Write DATA_COUNTS.csv: all rows of each listed table's source, whatever its statement lets through."""
     run = Run(spark, source, settings)
+    unfinished = [data_path(table) for table in run.delivery.tables() if not run.delivery.is_finished(table)]
+    if unfinished:
+        raise DeliveryError(f"counts would make a stopped export look complete: {', '.join(unfinished)} is unfinished")
     counts = row_counts(run.tables(listed_tables(settings)))
     found = counts.collect()
-    run.delivery.finish(dict(found))
+    run.delivery.declare(dict(found))
     return small_table(spark, found, counts.schema)
 
 

@@ -2,53 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_courier import examples
 from cohort_courier.model import SCHEMAS, column_types
 from cohort_courier.operators.comparison import damaged_records, verify_file
 from cohort_courier.operators.extracts import EXTRACTS
+from cohort_courier.operators.id_sets import id_counts
 from cohort_courier.operators.profiles import format_losses
 from cohort_courier.operators.tables import per_table
-from cohort_courier.plans.exporting import TableExport, deliver, plan_table, plan_tables
-from cohort_courier.plans.inspection import by_table
+from cohort_courier.plans.exporting import TableExport, deliver, deliver_table, plan_table, plan_tables
 from cohort_courier.plans.run import Input, Run
 from cohort_courier.session import in_parallel
 from cohort_courier.settings import Settings
 from cohort_courier.sources.delivery import data_path
 from cohort_courier.sources.loading import load_file
-from cohort_courier.sources.records import DeliveredFile
 from cohort_courier.sources.volumes import write_volumes
 from cohort_courier.sources.workspace import small_table
 
-
-def _export_one(run: Run, table: str) -> tuple[DataFrame, DeliveredFile]:
-    export = plan_table(run, table)
-    deliver(run, [export])
-    return export.rows, run.delivery.file(table)
-
-
-def _leading_id() -> Column:
-    """The id in the first field of the column `record`."""
-    return F.substring(F.substring_index("record", '"', 2), 2, 20).try_cast("long")
+log = logging.getLogger(__name__)
 
 
 def compose_measurement_file(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
     """Deliver the largest table as one single file, joined from pieces, and describe it from that file alone."""
     run = Run(spark, source, settings.changed("output", single_files=True))
-    _, file = _export_one(run, "measurement")
-    (stored,) = run.delivery.storage.files(file.path)
-    stray_header = F.col("record") == file.header
-    return file.records().agg(
+    deliver_table(run, "measurement")
+    file = run.delivery.file("measurement")
+    records = file.records_with_ids("id").withColumn("is_header", F.col("record") == file.header)
+    return id_counts(records, "id", stray_headers="is_header").select(
         F.lit(data_path("measurement")).alias("path"),
         F.lit(file.header).alias("header"),
-        (F.count_if(stray_header) + 1).alias("header_count"),
-        F.count_if(~stray_header).alias("record_count"),
-        F.count_distinct(_leading_id()).alias("id_count"),
-        F.min(_leading_id()).alias("lowest_id"),
-        F.max(_leading_id()).alias("highest_id"),
-        F.lit(stored.size).cast("long").alias("byte_count"),
+        F.expr("1 + stray_headers AS header_count"),
+        F.expr("row_count - stray_headers AS record_count"),
+        "id_count",
+        "lowest_id",
+        "highest_id",
+        F.lit(run.delivery.storage.summary(file.path).byte_count).cast("long").alias("byte_count"),
     )
 
 
@@ -63,14 +55,16 @@ def export_bounded_files(
 
 def visit_record_text(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
     """Deliver the visits and return the exact text of each record."""
-    _, file = _export_one(Run(spark, source, settings), "visit_occurrence")
-    return file.records().select(_leading_id().alias("visit_occurrence_id"), "record")
+    run = Run(spark, source, settings)
+    deliver_table(run, "visit_occurrence")
+    return run.delivery.file("visit_occurrence").records_with_ids("visit_occurrence_id")
 
 
 def roundtrip_table(spark: SparkSession, source: Input, settings: Settings, table: str) -> DataFrame:
     """Deliver a table and read it back as typed rows, as the receiver will see them."""
-    rows, file = _export_one(Run(spark, source, settings), table)
-    return file.rows(rows.schema)
+    run = Run(spark, source, settings)
+    rows = deliver_table(run, table)
+    return run.delivery.file(table).rows(rows.schema)
 
 
 def roundtrip_observation(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
@@ -94,7 +88,7 @@ def format_loss_report(
 
     def report(table: str, _: DataFrame) -> DataFrame:
         exposed = [name for name, kind in column_types(table).items() if kind in ("string", "timestamp_ntz")]
-        return format_losses(run.extract(table).select([name for name in exposed if name not in EXTRACTS[table].withheld]))
+        return format_losses(run.extract(table).select([n for n in exposed if n not in EXTRACTS[table].withheld]))
 
     return per_table(run.tables(tables), report)
 
@@ -114,10 +108,14 @@ def recheck_delivery(spark: SparkSession, source: Input, settings: Settings) ->
 
 
 def _verify(run: Run, exports: list[TableExport]) -> DataFrame:
-    checks = in_parallel(run.spark, lambda table: verify_file(table.rows, run.delivery.file(table.name)), exports)
-    report = per_table({table.name: check for table, check in zip(exports, checks)}, lambda _, check: check)
-    source_count = by_table(run.delivery.declared_counts()).cast("long").alias("source_count")
-    return report.select("table_name", source_count, *report.columns[1:])
+    def check(export: TableExport) -> tuple:
+        comparison = verify_file(export.rows, run.delivery.file(export.name)).first()
+        if not comparison.content_match:
+            log.warning("%s differs from its extract", run.delivery.path(export.name))
+        return export.name.upper(), run.table(export.name).count(), *comparison
+
+    schema = "table_name string, source_count long, extracted_count long, reread_count long, content_match boolean"
+    return small_table(run.spark, in_parallel(run.spark, check, exports, run.settings.output.parallel_tables), schema)
 
 
 def locate_damage(spark: SparkSession, source: Input, settings: Settings, table: str) -> DataFrame:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cohort_courier.operators.tables import per_table, union_all
 from cohort_courier.session import in_parallel
@@ -16,24 +15,20 @@ from cohort_courier.sources.workspace import small_table
 
 def inventory(delivery: Delivery) -> DataFrame:
     """Each file's path, header and records, beside the count that the delivery declares for it."""
-    declared = delivery.declared_counts()
-
-    def describe(table: str) -> DataFrame:
-        file = delivery.file(table)
-        return file.records().agg(
-            F.lit(data_path(table)).alias("path"),
-            F.lit(file.header).alias("header"),
-            F.count("*").alias("record_count"),
-            F.lit(declared.get(table)).cast("long").alias("declared_count"),
-        )
-
-    texts = {name: delivery.top_file(name) for name in (MANIFEST, DATA_COUNTS)}
-    top_files = small_table(
-        delivery.spark,
-        [(name, text.partition("\n")[0], len(DOUBLED.fields(text)) - 1, None) for name, text in texts.items() if text],
-        "path string, header string, record_count long, declared_count long",
+    spark, tables, declared = delivery.spark, delivery.tables(), delivery.declared_counts()
+    files = [delivery.file(table) for table in tables]
+    texts = {name: text for name in (MANIFEST, DATA_COUNTS) if (text := delivery.top_file(name))}
+    data_files = [(n, data_path(table), files[n].header, 0, declared.get(table)) for n, table in enumerate(tables)]
+    top_files = [(None, name, text.split("\n")[0], len(DOUBLED.fields(text)) - 1, None) for name, text in texts.items()]
+    schema = "file_no int, path string, header string, record_count long, declared_count long"
+    listed = small_table(spark, data_files + top_files, schema)
+    if not files:
+        return listed.drop("file_no")
+
+    records = in_parallel(spark, lambda n: files[n].records().selectExpr(f"{n} AS file_no"), range(len(files)))
+    return listed.join(union_all(records).groupBy("file_no").count(), "file_no", "left").selectExpr(
+        "path", "header", "coalesce(count, record_count) AS record_count", "declared_count"
     )
-    return union_all([top_files, *in_parallel(delivery.spark, describe, delivery.tables())])
 
 
 def delivered_text(delivery: Delivery, tables: Iterable[str]) -> dict[str, DataFrame]:
@@ -50,9 +45,3 @@ def people_in_files(delivery: Delivery, tables: Iterable[str]) -> DataFrame:
         return rows.selectExpr("count(1) AS record_count", f"{people} AS person_count")
 
     return per_table(delivered_text(delivery, tables), count)
-
-
-def by_table(values: Mapping[str, object]) -> Column:
-    """The value that belongs to a report row's `table_name`."""
-    pairs = [F.lit(part) for table, value in values.items() for part in (table.upper(), value)]
-    return F.create_map(*pairs)[F.col("table_name")]

@@ -8,10 +8,10 @@ from cohort_courier import examples
 from cohort_courier.errors import DeliveryError
 from cohort_courier.operators import cohort, privacy
 from cohort_courier.operators.extracts import EXTRACTS
-from cohort_courier.operators.tables import per_table
 from cohort_courier.plans.exporting import deliver, plan_tables
 from cohort_courier.plans.inspection import delivered_text
 from cohort_courier.plans.run import Input, Run
+from cohort_courier.session import in_parallel
 from cohort_courier.settings import Settings
 from cohort_courier.sources.workspace import small_table
 
@@ -33,12 +33,17 @@ def _audit(run: Run) -> DataFrame:
     files = delivered_text(run.delivery, [name for name in run.delivery.tables() if name in EXTRACTS])
     if not files:
         raise DeliveryError(f"{run.delivery.folder} holds no built-in table")
-    report = per_table(files, lambda name, rows: privacy.withheld_columns(EXTRACTS[name], run.table(name), rows))
-    columns = report.collect()
-    leaks = [f"{column.table_name}.{column.column_name}" for column in columns if column.delivered_values]
+
+    def audit(table: str) -> list[privacy.Withheld]:
+        return privacy.withheld_columns(EXTRACTS[table], run.table(table), files[table])
+
+    audits = in_parallel(run.spark, audit, files, run.settings.output.parallel_tables)
+    found = [(table.upper(), column) for table, columns in zip(files, audits) for column in columns]
+    leaks = [f"{table}.{column.column_name}" for table, column in found if column.delivered_values]
     if leaks:
         raise DeliveryError(f"{run.delivery.folder} must not be sent: it has values in {', '.join(leaks)}")
-    return small_table(run.spark, columns, report.schema)
+    schema = "table_name string, column_name string, in_header boolean, source_values long, delivered_values long"
+    return small_table(run.spark, [(table, *column) for table, column in found], schema)
 
 
 def identifier_leaks(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:

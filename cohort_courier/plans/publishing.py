@@ -36,7 +36,7 @@ def publish_with_checksums(
     run, staging = Run(spark, source, settings), settings.staging
     exports = plan_tables(run)
     _check_room(run.delivery, [table.name for table in exports])
-    with run.delivery.storage.scratch_folder(staging.folder or shared_folder(spark), lambda: staging.keep) as folder:
+    with run.delivery.storage.scratch_folder(staging.folder or shared_folder(spark), staging.keep) as folder:
         staged = Delivery(spark, folder, run.delivery.dialect)
         deliver(run.with_delivery(staged), exports, run.manifest())
         published = publish(staged, run.delivery, staging.verify_checksums)
@@ -45,34 +45,32 @@ def publish_with_checksums(
 
 
 def publish(staged: Delivery, delivery: Delivery, verify_checksums: bool = True) -> list[Published]:
-    """Copy a complete delivery. The counts go last, so a copy that fails or differs never looks complete."""
-    tables = list(staged.declared_counts())
-    if not tables:
+    """Copy a complete delivery. The counts are named last, so a failed or differing copy never looks complete."""
+    if not staged.is_complete():
         raise DeliveryError(f"{staged.folder} holds no complete export")
+    tables = list(staged.declared_counts())
     _check_room(delivery, tables)
     delivery.begin(tables)
-    paths = [data_path(table) for table in tables] + ([MANIFEST] if staged.top_file(MANIFEST) else [])
-    published = _copy(staged, delivery, paths, verify_checksums) + _copy(staged, delivery, [DATA_COUNTS], verify_checksums)
+    paths = [*map(data_path, tables), *([MANIFEST] if staged.top_file(MANIFEST) else []), DATA_COUNTS]
+    waiting_counts = f"{delivery.folder}/{DATA_COUNTS}.unverified"
+    targets = {f"{staged.folder}/{path}": f"{delivery.folder}/{path}" for path in paths}
+    targets[f"{staged.folder}/{DATA_COUNTS}"] = waiting_counts
+
+    sent = transfer.copy_files(staged.spark, targets, delivery.single_files, verify_checksums).values()
+    if verify_checksums:
+        arrived = transfer.checksums(staged.spark, targets.values()).values()
+        published = [Published(path, *found, found == expected) for path, expected, found in zip(paths, sent, arrived)]
+        if differing := [file.path for file in published if not file.matches]:
+            raise DeliveryError(f"checksum mismatch in {', '.join(differing)}")
+    else:
+        published = [Published(path, *checksum, None) for path, checksum in zip(paths, sent)]
+    delivery.storage.put_in_place(waiting_counts, f"{delivery.folder}/{DATA_COUNTS}")
     log.info("published %s as %s", staged.folder, delivery.folder)
     return published
 
 
 def _check_room(delivery: Delivery, tables: list[str]) -> None:
     """Copies take the place of earlier files, but would mix with earlier pieces."""
-    for table in set(tables) & set(delivery.tables()):
-        if not delivery.single_files:
-            raise DeliveryError(f"{delivery.path(table)} exists; pieces are only published to a new folder")
-        delivery.refuse_pieces(table)
-
-
-def _copy(staged: Delivery, delivery: Delivery, paths: list[str], verify: bool) -> list[Published]:
-    targets = {f"{staged.folder}/{path}": f"{delivery.folder}/{path}" for path in paths}
-    sent = transfer.copy_files(staged.spark, targets, delivery.single_files, verify).values()
-    if not verify:
-        return [Published(path, *checksum, None) for path, checksum in zip(paths, sent)]
-    arrived = transfer.checksums(staged.spark, targets.values()).values()
-    published = [Published(path, *found, found == expected) for path, expected, found in zip(paths, sent, arrived)]
-    differing = [file.path for file in published if not file.matches]
-    if differing:
-        raise DeliveryError(f"checksum mismatch in {', '.join(differing)}")
-    return published
+    delivery.check_room(tables)
+    if delivery.tables() and not delivery.single_files:
+        raise DeliveryError(f"{delivery.folder} holds a delivery; pieces are only published to a new folder")

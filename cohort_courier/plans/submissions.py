@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_courier import examples
-from cohort_courier.functions.times import date_literal, utc_date
+from cohort_courier.functions.times import utc_date
 from cohort_courier.model import EVENT_TABLES
 from cohort_courier.operators.extracts import EXTRACTS
 from cohort_courier.operators.privacy import shift_dates
 from cohort_courier.operators.quarantine import triage
 from cohort_courier.operators.tables import per_table, row_counts
-from cohort_courier.plans.exporting import deliver, listed_tables, plan_table, plan_tables, run_export
+from cohort_courier.plans.exporting import deliver, deliver_table, listed_tables, plan_table, plan_tables, run_export
 from cohort_courier.plans.inspection import delivered_text, inventory
 from cohort_courier.plans.run import Input, Run
 from cohort_courier.settings import Settings
@@ -44,7 +44,7 @@ def export_fitting_tables(spark: SparkSession, source: Input, settings: Settings
     run = Run(spark, source, settings)
     sources = run.tables(settings.tables.built_in)
     misfits = {name: EXTRACTS[name].misfits(rows.schema) for name, rows in sources.items()}
-    written = deliver(run, [plan_table(run.with_tables(sources), name) for name in sources if not misfits[name]])
+    written = deliver(run, [plan_table(run, name) for name in sources if not misfits[name]])
     rows = [
         (name.upper(), *found[0], None) if found else (name.upper(), "exported", None, written[name].record_count)
         for name, found in misfits.items()
@@ -56,7 +56,7 @@ def export_to_update_date(spark: SparkSession, source: Input, settings: Settings
     """Export events only up to the manifest's update date, and count those held back for the next submission."""
     run = Run(spark, source, settings)
     events = run.tables(name for name in listed_tables(settings) if name in EVENT_TABLES)
-    update_date = date_literal(settings.schedule.update_date)
+    update_date = F.lit(settings.schedule.update_date)
     late = {name: F.col(EVENT_TABLES[name].date).try_cast("date") > update_date for name in events}
     run_export(run.with_tables({name: rows.where(~late[name] | late[name].isNull()) for name, rows in events.items()}))
 
@@ -83,7 +83,7 @@ def export_date_shifted(spark: SparkSession, source: Input, settings: Settings =
 
     def both_dates(name: str, rows: DataFrame) -> DataFrame:
         event = EVENT_TABLES[name]
-        day = utc_date(F.col(event.date))
+        day = F.expr(utc_date(event.date))
         shifted = shift_dates(rows.withColumn("source_date", day), secret, max_days, keep=("source_date",))
         return shifted.select(F.col(event.id).alias("row_id"), "person_id", "source_date", day.alias("shifted_date"))
 
@@ -97,5 +97,5 @@ def export_with_quarantine(
     run, event = Run(spark, source, settings), EVENT_TABLES[table]
     fit, held = triage(run.table(table), event, run.table("person"), settings.schedule.run_date)
     quarantine = store(held, run.site_path(f"quarantine/{table}.parquet"))
-    deliver(run, [plan_table(run.with_tables({table: fit}), table)])
+    deliver_table(run.with_tables({table: fit}), table)
     return fit.unionByName(quarantine).select(event.id, "person_id", event.date, "status")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
@@ -16,8 +16,16 @@ from cohort_courier.functions.hashing import KEY_PATTERN
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Used only where the cluster says nothing. No job's result depends on them.
-_PREFERRED = {
+# No job's result depends on any of these settings. The first must be given before Spark starts.
+_AT_START = {
+    # Spark's web page would show the plans and paths of patient data to the network.
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every column costs more than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The application runs one job. Isolating its sessions would compile generated code anew for each of them.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+_UNLESS_SET_BY_THE_CLUSTER = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.redaction.string.regex": KEY_PATTERN,
     # Sketches are kept per vocabulary code; at Spark's 128 groups each task would sort its input instead.
@@ -25,14 +33,11 @@ _PREFERRED = {
 }
 
 
-def start_session(name: str) -> SparkSession:
-    """A session for the command line. Master, memory and jars are left to spark-submit.
-
-    Spark's web page stays off, as it would show the plans and paths of patient data to the network.
-    """
-    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+def start_session(name: str, config: Mapping[str, str] | None = None) -> SparkSession:
+    """A session that suits the jobs. Master, memory and jars come from spark-submit or from `config`."""
+    spark = SparkSession.builder.appName(name).config(map={**_AT_START, **(config or {})}).getOrCreate()
     given = spark.sparkContext.getConf()
-    for key, value in _PREFERRED.items():
+    for key, value in _UNLESS_SET_BY_THE_CLUSTER.items():
         if not given.contains(key):
             spark.conf.set(key, value)
     return spark

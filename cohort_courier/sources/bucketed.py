@@ -1,32 +1,41 @@
-"""A Parquet table that is kept current between submissions by overwriting only some partitions."""
+"""A partitioned Parquet table that is kept current between submissions by rewriting only some partitions.
+
+Spark's own partition overwrite removes a partition before it moves the new one in, so a run that is
+stopped between the two loses rows. Here each bucket has two folders, `side=0` and `side=1`, of which
+one is empty. An update fills the empty side, records that in `_state.json`, and then empties the other.
+"""
 
 from __future__ import annotations
 
 import dataclasses
 import json
 import logging
-from collections.abc import Collection
+import secrets
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from cohort_courier.functions.text import quoted
+from cohort_courier.session import in_parallel
 from cohort_courier.settings import Buckets
 from cohort_courier.sources.storage import Storage
-from cohort_courier.sources.workspace import shared_folder, small_table
+from cohort_courier.sources.workspace import small_table
 
 log = logging.getLogger(__name__)
 
-# The new rows of one partition are spread over this many tasks; Spark merges small ones and divides large ones.
+_PARTITION_COLUMNS = ("bucket", "side")
+# The new rows of one bucket are spread over this many tasks; Spark merges small ones and divides large ones.
 _WRITERS_PER_BUCKET = 8
 
 
 class BucketedTable:
-    """Rows partitioned by an id, so that all rows of one id share a partition.
+    """Rows partitioned by an id, so that all rows of one id share a bucket.
 
-    Neighbouring ids share one too: new and corrected rows have recent ids, and so touch few
-    partitions. The layout is fixed when the table is made. It takes one writer at a time, and any
-    Parquet reader can read it between updates.
+    Neighbouring ids share one too: new and corrected rows have recent ids, and so touch few buckets.
+    The layout is fixed when the table is made. It takes one writer at a time, and any Parquet reader
+    can read it between updates.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, buckets: Buckets) -> None:
@@ -38,92 +47,91 @@ class BucketedTable:
         self._state_path = f"{path}/_state.json"
         state = json.loads(self._storage.read_text(self._state_path) or "{}")
         self._buckets = Buckets(**state["layout"]) if state else buckets
-        self._pending = state.get("pending")
+        self._on_side_one = set(state.get("on_side_one", ()))
         if not state:
-            self._note_pending(None)
-        elif self._pending:
-            log.warning("settling a stopped update of %s: %s", path, self._pending)
-            self._swap_in(**self._pending)
+            self._record(obsolete=[])
+        elif state["obsolete"]:
+            log.warning("tidying up after a stopped update of %s", path)
+            self._empty(state["obsolete"])
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The stored rows as they are now, or those of some partitions."""
-        if self.is_empty():
+        """The stored rows as they are now, or those of some buckets."""
+        if self.is_new():
             return self._no_rows()
-        rows = self._partitioned(self.path)
-        return (rows if buckets is None else rows.where(F.col("bucket").isin(*buckets))).drop("bucket")
+        partitioned = StructType([*self._schema, *(StructField(name, IntegerType()) for name in _PARTITION_COLUMNS)])
+        rows = self._spark.read.schema(partitioned).parquet(self.path)
+        return (rows if buckets is None else rows.where(_is_among(buckets))).drop(*_PARTITION_COLUMNS)
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that an update of the rows' ids concerns; in an empty table, simply all."""
-        if self.is_empty():
+        """The buckets that an update of the rows' ids concerns; in a new table, simply all."""
+        if self.is_new():
             return list(range(self._buckets.count))
-        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+        return [bucket for (bucket,) in self._with_bucket(rows).select("bucket").distinct().collect()]
 
-    def is_empty(self) -> bool:
-        return not self._present(self.path)
+    def is_new(self) -> bool:
+        """Whether no row has been written yet."""
+        return not self._storage.names(self.path, "bucket=*")
 
     def append(self, rows: DataFrame) -> None:
-        _by_bucket(self._placed(rows)).mode("append").save(self.path)
+        """Add rows. A stopped call may have added some of them."""
+        # Under a shared attempt number, Spark would also commit the files that a killed run had left unfinished.
+        own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        _writer(self._gathered(rows), self._on_side_one).options(**own_attempt).mode("append").save(self.path)
 
     def replace(self, buckets: Collection[int], rows: DataFrame, kept: DataFrame | None = None) -> None:
-        """Make `rows` and `kept` the whole content of these partitions; both may be computed from the table.
-
-        `kept` is for stored rows that stay. They lie together already, so they are not shuffled.
+        """Make `rows` and `kept` the whole content of these buckets: of all or, after a stop, of none.
 
-        Spark swaps partitions one by one. Where stored rows are at stake, the new content is therefore
-        staged first: if the swap is cut short, whoever opens the table next repeats it.
+        Both may be computed from the table. `kept` is for stored rows that stay; they lie together
+        already, so they are not shuffled.
         """
         if not buckets:
             return
-        content = self._placed(rows)
-        if self._present(self.path).isdisjoint(buckets):
-            self._note_pending({"staged": None, "buckets": sorted(buckets)})
-            _by_bucket(content).mode("append").save(self.path)
-            self._note_pending(None)
-            return
+        content = self._gathered(rows)
         if kept is not None:
-            content = content.unionByName(kept.select(*self._schema.names, self._bucket()))
-        with self._storage.scratch_folder(shared_folder(self._spark), lambda: bool(self._pending)) as scratch:
-            _by_bucket(content).save(f"{scratch}/rows")
-            self._note_pending({"staged": f"{scratch}/rows", "buckets": sorted(buckets)})
-            self._swap_in(**self._pending)
-
-    def _swap_in(self, staged: str | None, buckets: list[int]) -> None:
-        """Give the partitions their staged content. With nothing staged, a stopped first filling is undone."""
-        filled = set()
-        if staged:
-            # Reading fails if the staged rows have gone, where a listing would pass for "no rows left".
-            rows, filled = self._partitioned(staged), self._present(staged)
-            if filled:
-                _by_bucket(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
-        for bucket in self._present(self.path).intersection(buckets) - filled:
-            self._no_rows().write.mode("overwrite").parquet(f"{self.path}/bucket={bucket}")
-        self._note_pending(None)
-
-    def _note_pending(self, pending: dict | None) -> None:
-        self._pending = pending or self._pending
-        state = {"layout": dataclasses.asdict(self._buckets), "pending": pending}
+            content = content.unionByName(self._with_bucket(kept))
+        switched = self._on_side_one ^ set(buckets)
+        old_folders = [] if self.is_new() else _folders(buckets, self._on_side_one)
+
+        self._record(obsolete=_folders(buckets, switched))
+        _writer(content, switched).option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
+        self._on_side_one = switched
+        self._record(obsolete=old_folders)
+        self._empty(old_folders)
+
+    def _empty(self, folders: list[str]) -> None:
+        paths = filter(self._storage.exists, (f"{self.path}/{folder}" for folder in folders))
+        no_rows = self._no_rows()
+        in_parallel(self._spark, lambda path: no_rows.write.mode("overwrite").parquet(path), paths)
+        self._record(obsolete=[])
+
+    def _record(self, obsolete: list[str]) -> None:
+        """Note which sides count, and which folders must be emptied before the table is read."""
+        layout = dataclasses.asdict(self._buckets)
+        state = {"layout": layout, "on_side_one": sorted(self._on_side_one), "obsolete": obsolete}
         self._storage.write_text(self._state_path, json.dumps(state))
-        self._pending = pending
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        """The rows with their partition, brought together so that each partition gets few files."""
-        writer = F.pmod(F.xxhash64(self.key), F.lit(_WRITERS_PER_BUCKET)).alias("writer")
-        placed = rows.select(*self._schema.names, self._bucket(), writer)
-        return placed.hint("rebalance", "bucket", "writer").drop("writer")
-
-    def _bucket(self) -> Column:
-        run = F.expr(f"coalesce(`{self.key}` DIV {self._buckets.ids_per_run}, 0)")
-        return F.pmod(run, F.lit(self._buckets.count)).cast("int").alias("bucket")
 
-    def _partitioned(self, path: str) -> DataFrame:
-        return self._spark.read.schema(StructType([*self._schema, StructField("bucket", IntegerType())])).parquet(path)
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows with their bucket, brought together so that each bucket gets few files."""
+        writer = F.pmod(F.xxhash64(quoted(self.key)), F.lit(_WRITERS_PER_BUCKET))
+        placed = self._with_bucket(rows.selectExpr(*map(quoted, self._schema.names))).withColumn("_writer", writer)
+        return placed.hint("rebalance", "bucket", "_writer").drop("_writer")
 
-    def _present(self, path: str) -> set[int]:
-        return {int(name.removeprefix("bucket=")) for name in self._storage.names(path, "bucket=*")}
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        run = f"coalesce({quoted(self.key)} DIV {self._buckets.ids_per_run}, 0)"
+        return rows.selectExpr("*", f"CAST(pmod({run}, {self._buckets.count}) AS int) AS bucket")
 
     def _no_rows(self) -> DataFrame:
         return small_table(self._spark, [], self._schema)
 
 
-def _by_bucket(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.format("parquet").partitionBy("bucket")
+def _is_among(buckets: Collection[int]) -> Column:
+    return F.expr(f"bucket IN ({', '.join(map(str, buckets))})" if buckets else "false")
+
+
+def _folders(buckets: Iterable[int], on_side_one: Collection[int]) -> list[str]:
+    return [f"bucket={bucket}/side={int(bucket in on_side_one)}" for bucket in buckets]
+
+
+def _writer(rows: DataFrame, on_side_one: Collection[int]) -> DataFrameWriter:
+    sided = rows.withColumn("side", _is_among(on_side_one).cast("int"))
+    return sided.write.format("parquet").partitionBy(*_PARTITION_COLUMNS)

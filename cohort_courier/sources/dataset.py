@@ -67,13 +67,16 @@ class Dataset:
         return self._source_of(table).names.get(table, table)
 
     def version(self, table: str) -> str | None:
-        """Text that changes when a stored table is moved or its files are; None for a caller's DataFrame."""
+        """Text that changes when a stored table is moved or its files are; None for a caller's DataFrame.
+
+        A connector's table has no files, so its version tells only where it lies.
+        """
         if table in self.given:
             return None
         source = self._source_of(table)
         on_files = source.format != CATALOG and source.path
-        files = Storage(self.spark).files(self._fill(source.path, table)) if on_files else None
-        return repr((source, self._options(table), files or sorted(self[table].inputFiles())))
+        summary = Storage(self.spark).summary(self._fill(source.path, table)) if on_files else None
+        return repr((source, self._options(table), summary or sorted(self[table].inputFiles())))
 
     def _open(self, table: str) -> DataFrame:
         source = self._source_of(table)

@@ -11,12 +11,11 @@ import io
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 from cohort_courier.errors import SchemaError
-from cohort_courier.functions.text import empty_as_null, named, strip_padding
+from cohort_courier.functions.text import quoted, strip_padding
 from cohort_courier.sources.storage import Storage
 from cohort_courier.sources.workspace import Tally
 
@@ -85,6 +84,7 @@ def fits_a_field(data_type: T.DataType) -> bool:
 
 
 def check_writable(table: str, schema: T.StructType) -> None:
+    """Raise a SchemaError if the rows could not be written under a header, or not be read back."""
     names = [name.lower() for name in schema.names]
     for field in schema:
         if not fits_a_field(field.dataType):
@@ -95,14 +95,18 @@ def check_writable(table: str, schema: T.StructType) -> None:
 
 def writer(rows: DataFrame, dialect: Dialect, records_per_file: int = _RECORDS_PER_PIECE) -> DataFrameWriter:
     """A writer whose output takes the place of whatever an earlier attempt left at the same path."""
-    return rows.write.format("csv").mode("overwrite").options(
-        **dialect.options,
-        quoteAll=True,
-        ignoreLeadingWhiteSpace=dialect.trims,
-        ignoreTrailingWhiteSpace=dialect.trims,
-        timestampFormat=_TIMESTAMP_FORMAT,
-        timestampNTZFormat=_TIMESTAMP_FORMAT,
-        maxRecordsPerFile=records_per_file,
+    return (
+        rows.write.format("csv")
+        .mode("overwrite")
+        .options(
+            **dialect.options,
+            quoteAll=True,
+            ignoreLeadingWhiteSpace=dialect.trims,
+            ignoreTrailingWhiteSpace=dialect.trims,
+            timestampFormat=_TIMESTAMP_FORMAT,
+            timestampNTZFormat=_TIMESTAMP_FORMAT,
+            maxRecordsPerFile=records_per_file,
+        )
     )
 
 
@@ -126,14 +130,14 @@ def write_header(rows: DataFrame, path: str, dialect: Dialect) -> None:
 def as_read_back(rows: DataFrame, dialect: Dialect) -> DataFrame:
     """Rows without what the format loses: fractions of a second, padding, and empty text as against null."""
 
-    def remainder(field: T.StructField) -> Column:
-        value = named(field.name)
-        if isinstance(field.dataType, T.StringType):
-            return empty_as_null(strip_padding(value) if dialect.trims else value)
-        if isinstance(field.dataType, T.TimestampType):
-            return F.timestamp_seconds(F.unix_seconds(value))
-        if isinstance(field.dataType, T.TimestampNTZType):
-            return F.substring_index(value.cast("string"), ".", 1).cast(field.dataType)
+    def remainder(value: str, data_type: T.DataType) -> str:
+        if isinstance(data_type, T.StringType):
+            return f"nullif({strip_padding(value) if dialect.trims else value}, '')"
+        if isinstance(data_type, T.TimestampType):
+            return f"timestamp_seconds(unix_seconds({value}))"
+        if isinstance(data_type, T.TimestampNTZType):
+            return f"CAST(substring_index(CAST({value} AS string), '.', 1) AS timestamp_ntz)"
         return value
 
-    return rows.select([remainder(field).alias(field.name) for field in rows.schema])
+    columns = {quoted(field.name): field.dataType for field in rows.schema}
+    return rows.selectExpr(*(f"{remainder(name, data_type)} AS {name}" for name, data_type in columns.items()))

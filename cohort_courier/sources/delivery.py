@@ -1,7 +1,7 @@
 """The folder that goes to the receiver: MANIFEST.csv, DATA_COUNTS.csv and DATAFILES/<TABLE>.csv.
 
-The counts are emptied before the first table is touched and filled after the last is finished, so a
-delivery is complete exactly when DATA_COUNTS.csv lists its tables.
+A table's count is withdrawn before its file is touched and declared after the file is finished. So a
+delivery is complete exactly when DATA_COUNTS.csv has a count for every data file.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from cohort_courier.errors import DeliveryError
-from cohort_courier.functions.text import named
+from cohort_courier.functions.text import quoted
 from cohort_courier.functions.times import utc_date
 from cohort_courier.sources import delimited
-from cohort_courier.sources.delimited import BACKSLASH, DOUBLED, Dialect
+from cohort_courier.sources.delimited import BACKSLASH, DOUBLED, HEADER_PIECE, Dialect
 from cohort_courier.sources.records import DeliveredFile
 from cohort_courier.sources.storage import Storage
 from cohort_courier.sources.transfer import single_file
@@ -44,49 +44,64 @@ class Delivery:
     def path(self, table: str) -> str:
         return f"{self.folder}/{data_path(table)}"
 
-    def begin(self, tables: Iterable[str]) -> None:
-        """Mark the delivery as unfinished before these tables are written.
+    def check_room(self, tables: Iterable[str]) -> None:
+        """Fail unless a delivery of these tables would replace all of an earlier one.
 
-        An earlier delivery's table that is not written again would be sent along unnoticed. It isn't
-        this run's to remove, so the run refuses to start.
+        A table that is not written again would be sent along unnoticed, and it isn't this run's to remove.
         """
-        left_over = sorted(set(self.tables()) - set(tables))
+        present = self.tables()
+        left_over = sorted(set(present) - set(tables))
         if left_over:
             names = ", ".join(map(data_path, left_over))
             raise DeliveryError(f"{self.folder} holds {names}, which this export would not replace")
-        if self.is_complete():
-            self.finish({})
+        self._check_replaceable(present)
+
+    def begin(self, tables: Iterable[str]) -> None:
+        """Withdraw all counts before the delivery is written anew with these tables."""
+        self.check_room(tables)
+        if self.declared_counts():
+            self.declare({})
+
+    def begin_table(self, table: str) -> dict[str, int | None]:
+        """Withdraw one table's count before it alone is written, and return the counts that remain."""
+        self._check_replaceable([table])
+        counts = self.declared_counts()
+        counts |= {name: None for name in self.tables() if name not in counts}
+        if counts:
+            self.declare(counts | {table: None})
+        return counts
 
     def write_table(self, table: str, rows: DataFrame) -> int:
         """Write a table's file in place of an earlier one, and return the number of its records."""
         if not self.single_files:
             return delimited.write_pieces(rows, self.path(table), self.dialect)
-        self.refuse_pieces(table)
         with single_file(self.spark, self.path(table)) as pieces:
             return delimited.write_pieces(rows, pieces, self.dialect)
 
-    def refuse_pieces(self, table: str) -> None:
-        """Fail early where a finished file could not take the place of an earlier folder."""
-        path = self.path(table)
-        if self.storage.exists(path) and not self.storage.is_file(path):
-            raise DeliveryError(f"{path} holds pieces of an earlier delivery; only an export in pieces replaces them")
-
     def write_manifest(self, manifest: DataFrame) -> None:
         """Write the one manifest row, with its timestamps as plain dates."""
-        values = [utc_date(named(name)) if kind == "timestamp" else named(name) for name, kind in manifest.dtypes]
-        row = manifest.select(values).first()
+        values = [utc_date(quoted(name)) if kind == "timestamp" else quoted(name) for name, kind in manifest.dtypes]
+        row = manifest.selectExpr(*values).first()
         self.storage.write_text(f"{self.folder}/{MANIFEST}", DOUBLED.lines([manifest.columns, row]))
 
-    def finish(self, counts: Mapping[str, int]) -> None:
-        """Declare the tables' row counts, which makes the delivery complete."""
+    def declare(self, counts: Mapping[str, int | None]) -> None:
+        """Write DATA_COUNTS.csv. A table that is not finished has no count."""
         rows = [("table_name", "row_count"), *((table.upper(), count) for table, count in counts.items())]
         self.storage.write_text(f"{self.folder}/{DATA_COUNTS}", DOUBLED.lines(rows))
 
+    def declared_counts(self) -> dict[str, int | None]:
+        records = DOUBLED.fields(self.top_file(DATA_COUNTS) or "")[1:]
+        return {table.lower(): int(count) if count else None for table, count in records}
+
     def is_complete(self) -> bool:
-        return bool(self.declared_counts())
+        """Whether the counted tables, the finished files and all data files are the same, and not none."""
+        counts, tables = self.declared_counts(), self.tables()
+        counted = bool(counts) and None not in counts.values() and set(counts) == set(tables)
+        return counted and all(map(self.is_finished, tables))
 
-    def declared_counts(self) -> dict[str, int]:
-        return {table.lower(): int(count) for table, count in DOUBLED.fields(self.top_file(DATA_COUNTS) or "")[1:]}
+    def is_finished(self, table: str) -> bool:
+        """A single file gets its name, and a folder of pieces its header, only when all records are written."""
+        return self.storage.is_file(self.path(table)) or self.storage.exists(f"{self.path(table)}/{HEADER_PIECE}")
 
     def top_file(self, name: str) -> str | None:
         """The text of the manifest or of the counts, if the file exists."""
@@ -94,9 +109,14 @@ class Delivery:
 
     def tables(self) -> list[str]:
         """The tables that have a file in the folder, finished or not."""
-        names = [entry.name for entry in self.storage.entries(f"{self.folder}/{DATA_FOLDER}")]
-        stems = [name.removesuffix(".csv") for name in names if name.endswith(".csv")]
+        stems = [name.removesuffix(".csv") for name in self.storage.names(f"{self.folder}/{DATA_FOLDER}", "[A-Z]*.csv")]
         return [stem.lower() for stem in stems if stem.isupper()]
 
     def file(self, table: str) -> DeliveredFile:
         return DeliveredFile(self.spark, self.path(table), self.dialect)
+
+    def _check_replaceable(self, tables: Iterable[str]) -> None:
+        """Fail early where a finished single file could not take the place of an earlier folder."""
+        for path in map(self.path, tables if self.single_files else ()):
+            if self.storage.exists(path) and not self.storage.is_file(path):
+                raise DeliveryError(f"{path} holds pieces of an earlier delivery, which a single file cannot replace")

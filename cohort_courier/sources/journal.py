@@ -42,7 +42,7 @@ class Journal:
             self._save({})
 
     def _seal(self, table: str, recipe: str) -> str:
-        return _digest(recipe, self._delivery.storage.files(self._delivery.path(table)))
+        return _digest(recipe, self._delivery.storage.summary(self._delivery.path(table)))
 
     def _save(self, receipts: dict) -> None:
         self._delivery.storage.write_text(self._path, json.dumps(receipts))

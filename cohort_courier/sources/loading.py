@@ -32,5 +32,5 @@ def load_file(file: DeliveredFile, schema: StructType, table_path: str, quaranti
 
     reason = F.when(file.quote_count() == 2 * len(schema), "bad_value").otherwise("wrong_field_count")
     row_id = row[schema.names[0]].alias(schema.names[0])
-    rejected = judged.where("NOT sound" if rejects.count else "false").select(row_id, reason.alias("reason"), "record")
+    rejected = judged.where("NOT sound" if rejects.total else "false").select(row_id, reason.alias("reason"), "record")
     return Loaded(rows, store(rejected, quarantine_path))

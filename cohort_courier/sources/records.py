@@ -60,6 +60,11 @@ class DeliveredFile:
             found = _join_open_lines(lines.text(self.path, lineSep="\n"))
         return (found.where("NOT opens_file") if self._whole else found).select("record")
 
+    def records_with_ids(self, name: str) -> DataFrame:
+        """The raw records, each after the number in its first field; the other fields are not parsed."""
+        first_field = """substr(substring_index(record, '"', 2), 2)"""
+        return self.records().selectExpr(f"try_cast({first_field} AS bigint) AS {name}", "record")
+
     def parse(self, schema: StructType, keep_malformed: bool) -> Column:
         """The column `record` as a struct of typed fields."""
         schema, options = _leniency(schema, keep_malformed)
@@ -67,10 +72,9 @@ class DeliveredFile:
 
     def quote_count(self) -> Column:
         """How many quotes in the column `record` open or close a field: two for each field."""
-        record = F.col("record")
         if self.dialect == BACKSLASH:
-            return _unescaped_quotes(record)
-        return _quotes(F.regexp_replace(record, '(?:"[^"]*+")++', '""'))
+            return F.expr(_unescaped_quotes("record"))
+        return F.expr(_quotes("""regexp_replace(record, '(?:"[^"]*+")++', '""')"""))
 
 
 def _leniency(schema: StructType, keep_malformed: bool) -> tuple[StructType, dict[str, str]]:
@@ -80,12 +84,12 @@ def _leniency(schema: StructType, keep_malformed: bool) -> tuple[StructType, dic
     return StructType([*schema, StructField(MALFORMED, StringType())]), options
 
 
-def _quotes(text: Column) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+def _quotes(text: str) -> str:
+    return f"""(octet_length({text}) - octet_length(replace({text}, '"')))"""
 
 
-def _unescaped_quotes(text: Column) -> Column:
-    return _quotes(F.regexp_replace(text, r"(?s)\\.", ""))
+def _unescaped_quotes(text: str) -> str:
+    return _quotes(rf"regexp_replace({text}, r'(?s)\\.', '')")
 
 
 def _cut_before_quotes(fragments: DataFrame) -> DataFrame:
@@ -94,24 +98,24 @@ def _cut_before_quotes(fragments: DataFrame) -> DataFrame:
     With trimmed text and backslashes before inner quotes, that pair occurs only between records.
     The cut takes the opening quote from all records but a file's first, and leaves the last its line end.
     """
-    text = F.col("value")
-    opens_file = text.startswith('"') & (_unescaped_quotes(text) % 2 == 0)
-    body = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
-    record = F.when(opens_file, body).otherwise(F.concat(F.lit('"'), body))
-    return fragments.select(record.alias("record"), opens_file.alias("opens_file"))
+    return fragments.selectExpr(
+        f"""startswith(value, '"') AND {_unescaped_quotes("value")} % 2 = 0 AS opens_file""",
+        "IF(endswith(value, chr(10)), left(value, length(value) - 1), value) AS body",
+    ).selectExpr("""IF(opens_file, body, concat('"', body)) AS record""", "opens_file")
 
 
 def _join_open_lines(lines: DataFrame) -> DataFrame:
     """Put together the records of a file with doubled quotes, which no local sign separates.
 
     Lines with an odd number of quotes come in pairs: a record runs from the first to the second.
+    A group is thus the lines of one record.
     """
-    placed = lines.select(
+    placed = lines.selectExpr(
         "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        (_quotes(F.col("value")) % 2).alias("odd"),
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS position",
+        f"{_quotes('value')} % 2 AS odd",
     )
     counted = with_total_before(placed, "odd_before", F.col("odd"), "file", "block", ["position"])
     first_of_block = F.row_number().over(Window.partitionBy("file", "block").orderBy("position")) == 1

@@ -6,24 +6,21 @@ Table data never passes through here; tasks read and write it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_NO_MARKERS = "[!_.]*"
 
-class Entry(NamedTuple):
-    """A file or folder in a listing."""
 
-    path: str
-    size: int
-    modified: int
-    is_folder: bool
+class Summary(NamedTuple):
+    """What lies at or below a path, and when the path itself last changed."""
 
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
+    byte_count: int
+    file_count: int
+    modified: int
 
 
 class Storage:
@@ -31,8 +28,8 @@ class Storage:
 
     def __init__(self, spark: SparkSession) -> None:
         self._context = spark.sparkContext
-        self._hadoop = self._context._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path
+        self._path = self._hadoop_class("Path")
+        self._local_system = self._hadoop_class("LocalFileSystem")._java_lang_class
         self._configuration = self._context._jsc.hadoopConfiguration()
 
     def qualified(self, path: str) -> str:
@@ -52,39 +49,36 @@ class Storage:
         system, located = self._locate(path)
         return system.isFile(located)
 
-    def entries(self, path: str) -> list[Entry]:
-        """What a folder holds, in name order, without Spark's markers. A file lists itself."""
-        system, located = self._locate(path)
+    def names(self, folder: str, pattern: str = _NO_MARKERS) -> list[str]:
+        """The sorted names in a folder that match a pattern; by default, all but Spark's markers."""
+        system, located = self._locate(folder)
         if not system.exists(located):
             return []
-        listed = (
-            Entry(status.getPath().toString(), status.getLen(), status.getModificationTime(), status.isDirectory())
-            for status in system.listStatus(located, self._hadoop.fs.GlobFilter("[!_.]*"))
-        )
-        return sorted(listed)
-
-    def files(self, path: str) -> list[Entry]:
-        """The files at or below a path, in name order."""
-        return [file for entry in self.entries(path) for file in (self.files(entry.path) if entry.is_folder else [entry])]
+        listed = system.listStatus(located, self._hadoop_class("GlobFilter")(pattern))
+        return sorted(status.getPath().getName() for status in listed)
 
-    def make_folder(self, path: str) -> None:
+    def summary(self, path: str) -> Summary | None:
+        """The totals of a file or folder, added up by the file system; None if there is no such path."""
         system, located = self._locate(path)
-        if not system.mkdirs(located):
-            raise OSError(f"cannot create {path}")
+        if not system.exists(located):
+            return None
+        totals = system.getContentSummary(located)
+        return Summary(totals.getLength(), totals.getFileCount(), system.getFileStatus(located).getModificationTime())
 
     @contextmanager
-    def scratch_folder(self, parent: str, still_needed: Callable[[], bool] = lambda: False) -> Iterator[str]:
-        """A new folder that is removed when the block ends, unless it is `still_needed` then.
+    def scratch_folder(self, parent: str, keep: bool = False) -> Iterator[str]:
+        """A new folder that is removed when the block ends, unless it is to be kept.
 
         This is the only place where the library removes anything.
         """
         path = f"{parent}/scratch-{uuid.uuid4().hex}"
-        self.make_folder(path)
+        system, located = self._locate(path)
+        if not system.mkdirs(located):
+            raise OSError(f"cannot create {path}")
         try:
             yield path
         finally:
-            if not still_needed():
-                system, located = self._locate(path)
+            if not keep:
                 system.delete(located, True)
 
     def read_text(self, path: str) -> str | None:
@@ -118,8 +112,8 @@ class Storage:
         if system.isDirectory(target):
             raise IsADirectoryError(path)
         if system.exists(target) and not self.is_mounted(path):
-            modes = getattr(self._hadoop.fs, "Options$Rename")
-            context = self._hadoop.fs.FileContext.getFileContext(system.getUri(), self._configuration)
+            modes = self._hadoop_class("Options$Rename")
+            context = self._hadoop_class("FileContext").getFileContext(system.getUri(), self._configuration)
             context.rename(self._path(draft), target, self._array(modes, [modes.OVERWRITE]))
         elif not system.rename(self._path(draft), target):
             raise OSError(f"cannot write {path}")
@@ -128,20 +122,27 @@ class Storage:
         system, located = self._locate(path)
         return system.hasPathCapability(located, "fs.capability.paths.concat")
 
-    def concatenate(self, pieces: list[str], path: str) -> None:
-        """Have the file system itself join files of one folder into a new file in that folder."""
-        system, target = self._locate(path)
-        system.create(target, False).close()
-        system.concat(target, self._array(self._path, [self._path(piece) for piece in pieces]))
+    def concatenate(self, folder: str) -> str:
+        """Have the file system itself join a folder's files, in name order, and return the new file's path."""
+        system, located = self._locate(folder)
+        listed = system.listStatus(located, self._hadoop_class("GlobFilter")(_NO_MARKERS))
+        pieces = sorted((status.getPath() for status in listed if status.getLen()), key=lambda piece: piece.getName())
+        whole = self._path(located, "whole")
+        system.create(whole, False).close()
+        system.concat(whole, self._array(self._path, pieces))
+        return whole.toString()
 
     def _locate(self, path: str):
         located = self._path(path)
         system = located.getFileSystem(self._configuration)
-        if self._hadoop.fs.LocalFileSystem._java_lang_class.isInstance(system):
-            # The raw system leaves no hidden checksum files, which go stale when a task rewrites a file.
+        if self._local_system.isInstance(system):
+            # The raw local system leaves no hidden checksum files, which go stale when a task rewrites a file.
             system = system.getRawFileSystem()
         return system, located
 
+    def _hadoop_class(self, name: str):
+        return getattr(self._context._jvm, f"org.apache.hadoop.fs.{name}")
+
     def _array(self, kind, items: list):
         array = self._context._gateway.new_array(kind, len(items))
         for position, item in enumerate(items):

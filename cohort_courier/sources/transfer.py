@@ -14,14 +14,15 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_courier.errors import DeliveryError
 from cohort_courier.functions.crc32c import advance, crc32c
-from cohort_courier.session import map_batches
-from cohort_courier.sources.storage import Entry, Storage
-from cohort_courier.sources.workspace import scratch_folder, small_table
+from cohort_courier.functions.text import literal
+from cohort_courier.session import map_batches, shuffle_partitions
+from cohort_courier.sources.storage import Storage
+from cohort_courier.sources.workspace import scratch_folder
 
 RANGE_BYTES = 64 << 20
 _BLOCK_BYTES = 1 << 20
@@ -34,49 +35,46 @@ class Checksum(NamedTuple):
     crc32c: str | None
 
 
+class _Route(NamedTuple):
+    """A file or folder of pieces, and where its bytes go: into one file `at_offsets`, piece by piece, or nowhere."""
+
+    source: str
+    target: str | None = None
+    at_offsets: bool = True
+
+
 class _Range(NamedTuple):
-    """Bytes of a piece of `file`. They go to `position` in `target`, or fill `target`, or are only read."""
+    """Bytes of one piece, and where they lie in the file that the pieces make up."""
 
-    file: str
+    route: int
     piece: str
     start: int
     length: int
+    position: int
     bytes_after: int
-    position: int | None
-    target: str | None = None
-
-
-_RANGE_SCHEMA = "file string, piece string, start long, length long, bytes_after long, position long, target string"
 
 
 def checksums(spark: SparkSession, paths: Iterable[str]) -> dict[str, Checksum]:
     """Size and CRC of each file; a folder of pieces counts as the file that they make up."""
     storage, paths = Storage(spark), list(paths)
-    return _carry_out(spark, paths, [part for path in paths for part in _ranges(path, storage.files(path))], True)
+    return dict(zip(paths, _transfer(spark, [_Route(storage.qualified(path)) for path in paths], with_crc=True)))
 
 
 def copy_files(
     spark: SparkSession, targets: Mapping[str, str], single_files: bool, with_crc: bool = False
 ) -> dict[str, Checksum]:
     """Copy each file or folder of pieces to its target in one job, and return what was read from each."""
-    storage = Storage(spark)
-    ranges: list[_Range] = []
+    storage, routes = Storage(spark), []
     with ExitStack() as unfinished:
         for source, target in targets.items():
-            pieces, target = storage.files(source), storage.qualified(target)
-            whole = storage.is_file(source)
-            if (single_files or whole) and storage.is_mounted(target):
-                draft = unfinished.enter_context(_mounted_draft(storage, target))
-                ranges += [part._replace(target=draft) for part in _ranges(source, pieces)]
-                continue
-            if single_files and not whole:
+            whole, target = storage.is_file(source), storage.qualified(target)
+            at_offsets = (single_files or whole) and storage.is_mounted(target)
+            if at_offsets:
+                target = unfinished.enter_context(_mounted_draft(storage, target))
+            elif single_files and not whole:
                 target = unfinished.enter_context(_concatenated(storage, target))
-            root = storage.qualified(source)
-            ranges += [
-                part._replace(position=None, target=target + part.piece.removeprefix(root))
-                for part in _ranges(source, pieces, divide=False)
-            ]
-        return _carry_out(spark, targets, ranges, with_crc)
+            routes.append(_Route(storage.qualified(source), target, at_offsets))
+        return dict(zip(targets, _transfer(spark, routes, with_crc)))
 
 
 @contextmanager
@@ -107,42 +105,63 @@ def _concatenated(storage: Storage, target: str) -> Iterator[str]:
     if not storage.can_concatenate(target):
         raise DeliveryError(f"the file system of {target} cannot join files; deliver pieces or use a mounted folder")
     with storage.scratch_folder(target.rpartition("/")[0]) as scratch:
-        folder = f"{scratch}/pieces"
-        yield folder
-        storage.concatenate([piece.path for piece in storage.files(folder) if piece.size], f"{folder}/whole")
-        storage.put_in_place(f"{folder}/whole", target)
-
-
-def _ranges(file: str, pieces: list[Entry], divide: bool = True) -> Iterator[_Range]:
-    position, total = 0, sum(piece.size for piece in pieces)
-    for piece in pieces:
-        step = RANGE_BYTES if divide else max(piece.size, 1)
-        for start in range(0, piece.size, step):
-            length = min(step, piece.size - start)
-            yield _Range(file, piece.path, start, length, total - position - length, position)
-            position += length
+        yield f"{scratch}/pieces"
+        storage.put_in_place(storage.concatenate(f"{scratch}/pieces"), target)
 
 
-def _carry_out(spark: SparkSession, files: Iterable[str], ranges: list[_Range], with_crc: bool) -> dict[str, Checksum]:
-    tasks = sum(part.length for part in ranges) // RANGE_BYTES + 1
-    work = small_table(spark, ranges, _RANGE_SCHEMA).repartition(tasks)
-    shares = map_batches(work, partial(_move_ranges, with_crc), "file string, length long, crc long")
-    totals = {file: (size, crc) for file, size, crc in shares.groupBy("file").agg(F.sum("length"), F.bit_xor("crc")).collect()}
-    found = {file: totals.get(file, (0, 0)) for file in files}
-    return {file: Checksum(size, f"{crc:08x}" if with_crc else None) for file, (size, crc) in found.items()}
-
-
-def _move_ranges(with_crc: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _transfer(spark: SparkSession, routes: list[_Route], with_crc: bool) -> list[Checksum]:
+    """Send every range along its route, and add up the sizes and CRC shares of each route's ranges."""
+    storage = Storage(spark)
+    ranges = _ranges(spark, routes)
+    tasks = sum(storage.summary(route.source).byte_count for route in routes) // RANGE_BYTES + 1
+    move = partial(_move_ranges, routes, with_crc)
+    shares = map_batches(ranges.repartition(tasks), move, "route int, length long, crc long")
+    totals = [(0, 0)] * len(routes)
+    for route, size, crc in shares.groupBy("route").agg(F.sum("length"), F.bit_xor("crc")).collect():
+        totals[route] = size, crc
+    return [Checksum(size, f"{crc:08x}" if with_crc else None) for size, crc in totals]
+
+
+def _ranges(spark: SparkSession, routes: list[_Route]) -> DataFrame:
+    """The sources' pieces in name order, cut into rows of _Range. Only their names and sizes are read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    cases = " ".join(
+        f"WHEN startswith(concat(path, '/'), {literal(route.source + '/')}) "
+        f"THEN struct({number} AS route, {f'{RANGE_BYTES}L' if route.at_offsets else 'length'} AS step)"
+        for number, route in enumerate(routes)
+    )
+    pieces = (
+        listing.load([route.source for route in routes])
+        .where("length > 0")
+        .selectExpr("path AS piece", "length AS size", f"inline(array(CASE {cases} END))")
+        .coalesce(shuffle_partitions(spark))
+    )
+    placed = pieces.selectExpr(
+        "*",
+        "sum(size) OVER (PARTITION BY route ORDER BY piece) - size AS bytes_before",
+        "sum(size) OVER (PARTITION BY route) AS total",
+    )
+    return placed.selectExpr("*", "explode(sequence(0L, size - 1, step)) AS start").selectExpr(
+        "route",
+        "piece",
+        "start",
+        "least(step, size - start) AS length",
+        "bytes_before + start AS position",
+        "total - bytes_before - least(start + step, size) AS bytes_after",
+    )
+
+
+def _move_ranges(routes: list[_Route], with_crc: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shares = [_move(_Range(**fields), with_crc) for fields in batch.to_pylist()]
-        yield batch.select(["file", "length"]).append_column("crc", pa.array(shares, pa.int64()))
+        shares = [_move(_Range(**fields), routes[fields["route"]], with_crc) for fields in batch.to_pylist()]
+        yield batch.select(["route", "length"]).append_column("crc", pa.array(shares, pa.int64()))
 
 
-def _move(part: _Range, with_crc: bool) -> int:
+def _move(part: _Range, route: _Route, with_crc: bool) -> int:
     """Stream one range and return its share of the file's CRC. A second attempt writes the same bytes."""
     crc = 0
     system, path = _file_system(part.piece)
-    with system.open_input_file(path) as piece, _sink(part) as write:
+    with system.open_input_file(path) as piece, _sink(part, route) as write:
         piece.seek(part.start)
         for remaining in range(part.length, 0, -_BLOCK_BYTES):
             wanted = min(remaining, _BLOCK_BYTES)
@@ -156,18 +175,17 @@ def _move(part: _Range, with_crc: bool) -> int:
 
 
 @contextmanager
-def _sink(part: _Range) -> Iterator[Callable[[bytes], object]]:
-    if part.target is None:
+def _sink(part: _Range, route: _Route) -> Iterator[Callable[[bytes], object]]:
+    if route.target is None:
         yield lambda block: None
-        return
-    system, path = _file_system(part.target)
-    if part.position is None:
-        system.create_dir(path.rpartition("/")[0])
-        with system.open_output_stream(path, compression=None) as stream:
+    elif route.at_offsets:
+        with open(_file_system(route.target)[1], "r+b") as stream:
+            stream.seek(part.position)
             yield stream.write
     else:
-        with open(path, "r+b") as stream:
-            stream.seek(part.position)
+        system, path = _file_system(route.target + part.piece.removeprefix(route.source))
+        system.create_dir(path.rpartition("/")[0])
+        with system.open_output_stream(path, compression=None) as stream:
             yield stream.write
 
 

@@ -9,7 +9,7 @@ from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -80,12 +80,13 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
 class Tally:
     """Counts rows while they are written, which saves a pass over them.
 
-    With an `amount` it adds that up instead; a condition counts the rows that meet it.
+    With an `amount`, given as SQL, it adds that up instead; a condition counts the rows that meet it.
+    Write `rows` without shuffling them again: in a job's last stage, a task that runs twice counts once.
     """
 
-    def __init__(self, rows: DataFrame, amount: Column | int = 1) -> None:
+    def __init__(self, rows: DataFrame, amount: str = "1") -> None:
         self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.sum(F.lit(amount).cast("long")).alias("total"))
+        self.rows = rows.observe(self._observation, F.expr(f"sum(CAST({amount} AS bigint)) AS total"))
 
     @property
     def total(self) -> int:

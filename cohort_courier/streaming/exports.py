@@ -25,7 +25,7 @@ def stream_export(spark: SparkSession, source: Input, settings: Settings, table:
     run = Run(spark, source, settings)
     delivery, path, name = run.delivery, run.delivery.path(table), f"export_{table}"
     rows = EXTRACTS[table].apply(arriving(run, table), settings.tables.on_bad_time)
-    has_records = any(name != delimited.HEADER_PIECE for name in delivery.storage.names(path))
+    has_records = any(piece != delimited.HEADER_PIECE for piece in delivery.storage.names(path))
     if has_records and not delivery.storage.exists(run.site_path(f"progress/{name}")):
         raise DeliveryError(f"{path} holds records that this stream did not write")
     delimited.write_header(rows, path, delivery.dialect)

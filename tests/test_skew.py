@@ -7,10 +7,12 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from cohort_courier.functions.running import with_total_before
 from cohort_courier.operators import lookup
 from cohort_courier.operators.derived import condition_eras, drug_eras
+from cohort_courier.operators.id_sets import IdSet, id_counts
 from cohort_courier.operators.lookup import Lookup, hot_slots
-from cohort_courier.functions.running import with_total_before
+from cohort_courier.sources.workspace import small_table
 from tests.support import bag, plan_of, tuples
 from tests.warehouse import frame
 
@@ -30,12 +32,34 @@ def people(spark):
 @pytest.mark.parametrize("broadcasts", ["10MB", "-1"])
 def test_a_lookup_gives_what_a_plain_join_gives(facts, people, configure, broadcasts):
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcasts})
-    known = Lookup(people, "person_id")
-    for found, how in [(known.matching(facts), "left_semi"), (known.missing(facts), "left_anti"), (known.attach(facts), "left")]:
+    known, ids = Lookup(people, "person_id"), IdSet.of(people, "person_id")
+    joins = {
+        "left": known.attach(facts),
+        "inner": known.attach(facts, "inner"),
+        "left_semi": ids.matching(facts),
+        "left_anti": ids.missing(facts),
+    }
+    for how, found in joins.items():
         assert found.columns[:2] == facts.columns
         assert bag(found) == bag(facts.join(people, "person_id", how).select(found.columns))
 
 
+@pytest.mark.parametrize("kind", ["bigint", "decimal(20, 0)", "string"])
+def test_sets_of_negative_extreme_and_repeated_ids_of_any_type(spark, kind):
+    copies = {-(2**63): 2, -65: 1, -1: 3, 0: 1, 63: 2, 64: 4, 65: 1, 128: 1, 2**63 - 1: 1, None: 2}
+    rows = small_table(spark, [(key,) for key, count in copies.items() for _ in range(count)], "id long")
+    rows = rows.selectExpr(f"CAST(id AS {kind}) AS id")
+
+    def ids(found):
+        return {key for (key,) in bag(found.selectExpr("CAST(id AS bigint)"))}
+
+    nearby = spark.range(-70, 140).selectExpr(f"CAST(id AS {kind}) AS id")
+    assert ids(IdSet.of(rows, "id").matching(nearby)) == {-65, -1, 0, 63, 64, 65, 128}
+    assert ids(IdSet.of(rows, "id").missing(rows)) == {None}
+    assert ids(IdSet.repeated_in(rows, "id").matching(rows)) - {65} == {-(2**63), -1, 63, 64}
+    assert tuples(id_counts(rows, "id", nulls="id IS NULL"))[0][:3] == (sum(copies.values()), 2, len(copies) - 1)
+
+
 def test_a_lookup_is_broadcast_only_up_to_its_measured_size(facts, people, monkeypatch):
     assert "Exchange hashpartitioning" not in plan_of(Lookup(people, "person_id").attach(facts))
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 1_000_000)

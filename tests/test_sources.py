@@ -10,6 +10,7 @@ from cohort_courier import SettingsError
 from cohort_courier.cli import JOBS, main
 from cohort_courier.settings import Source
 from cohort_courier.sources.dataset import Dataset
+from cohort_courier.sources.storage import Storage
 from cohort_courier.sources.workspace import materialise, scratch_folder, shared_folder
 from tests.support import file_records, tuples
 from tests.warehouse import odd_rows
@@ -69,6 +70,15 @@ def test_a_failure_shows_in_the_exit_status(spark, odd, tmp_path, caplog):
             main(arguments)
 
 
+def test_a_condition_on_the_report_decides_the_exit_status_and_no_intermediate_table_stays(spark, odd, caplog):
+    before = Storage(spark).names(shared_folder(spark))
+    arguments = ["control_map_audit", SITE_FILE, "--source", odd, "--fail-if"]
+    assert main([*arguments, "row_count = 0"]) == 0
+    assert main([*arguments, "row_count > 0"]) == 1
+    assert "row_count > 0 holds for" in caplog.text
+    assert Storage(spark).names(shared_folder(spark)) == before
+
+
 def test_the_readme_names_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in JOBS if f"`{name}`" not in readme] == []

@@ -12,7 +12,7 @@ from cohort_courier import DeliveryError, SchemaError, SettingsError, examples
 from cohort_courier.model import EVENT_TABLES
 from cohort_courier.operators import quarantine
 from cohort_courier.plans import extracts, files, submissions
-from cohort_courier.plans.exporting import run_export
+from cohort_courier.plans.exporting import deliver_table, run_export
 from cohort_courier.plans.run import Run
 from cohort_courier.sources.delivery import Delivery
 from tests.support import bag, file_bytes, file_records, tuples
@@ -79,6 +79,25 @@ def test_a_rerun_that_would_send_an_old_table_along_is_refused(spark, odd, place
     assert list(run.delivery.declared_counts()) == run.delivery.tables() == ["person", "provider"]
 
 
+def test_single_tables_add_up_to_a_delivery_that_is_complete_only_when_all_are(spark, odd, placed):
+    run = Run(spark, odd, placed(tables=("person", "provider")))
+    run_export(run)
+    with pytest.raises(KeyboardInterrupt):
+        deliver_table(run.with_delivery(StopsInMeasurement(spark, run.delivery.folder)), "measurement")
+    extracts.extract_person(spark, odd, run.settings)
+    assert not run.delivery.is_complete()
+
+    extracts.extract_measurement(spark, odd, run.settings)
+    assert run.delivery.is_complete()
+    assert run.delivery.declared_counts() == {name: len(odd_rows(name)) for name in ("person", "provider", "measurement")}
+
+
+def test_counts_are_not_written_beside_an_unfinished_file(spark, odd, placed, tmp_path):
+    (tmp_path / "delivery/DATAFILES/PERSON.csv").mkdir(parents=True)
+    with pytest.raises(DeliveryError, match="PERSON.csv is unfinished"):
+        extracts.data_counts(spark, odd, placed(tables=("person",)))
+
+
 def test_a_restart_keeps_the_finished_tables_and_the_next_export_does_not(spark, odd, placed, tmp_path):
     run = Run(spark, odd, placed(tables=FOUR_TABLES, parallel_tables=1))
     run_export(run)
@@ -179,9 +198,10 @@ def test_a_great_many_copies_are_each_quarantined(spark, monkeypatch):
     monkeypatch.setattr(quarantine, "_COPIES_PER_BLOCK", 4)
     copies = [(count, 1, date(2020, 1, 1)) for count in range(1, 12) for _ in range(count)]
     rows = frame(spark, "measurement", "measurement_id person_id measurement_date", *copies)
-    judged = quarantine.triage(rows, EVENT_TABLES["measurement"], frame(spark, "person", "person_id", (1,)), date.max)
-    expected = Counter({(count, "exported"): 1 for count in range(1, 12)} | {(count, "repeat"): count - 1 for count in range(12)[2:]})
-    assert bag(judged.select("measurement_id", "status")) == expected
+    person = frame(spark, "person", "person_id", (1,))
+    fit, held = quarantine.triage(rows, EVENT_TABLES["measurement"], person, date.max)
+    assert bag(fit.select("measurement_id", "status")) == {(count, "exported"): 1 for count in range(1, 12)}
+    assert bag(held.select("measurement_id", "status")) == {(count, "repeat"): count - 1 for count in range(2, 12)}
 
 
 def test_a_delivery_can_be_checked_and_loaded_later(spark, odd, placed, tmp_path):

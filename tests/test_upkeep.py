@@ -1,12 +1,13 @@
 """Stored tables that are updated in place, also when an update is repeated or cut short."""
 
+import itertools
 import random
-import shutil
 from datetime import date
 
 import pytest
 
 from cohort_courier.plans import extracts, upkeep
+from cohort_courier.settings import Buckets
 from cohort_courier.sources.bucketed import BucketedTable
 from cohort_courier.sources.workspace import small_table
 from tests.support import bag, query, tuples
@@ -49,20 +50,38 @@ def test_a_load_rewrites_only_the_partitions_of_its_ids(merge, tmp_path):
     merge(values(*((key, 1.0) for key in range(8))))
     before = set((tmp_path / "site").rglob("part-*"))
     merge(values((2, 5.0)))
-    assert {path.parent.name for path in before ^ set((tmp_path / "site").rglob("part-*"))} == {"bucket=1"}
+    changed = before ^ set((tmp_path / "site").rglob("part-*"))
+    assert {path.parents[1].name for path in changed} == {"bucket=1"}
 
 
-def test_a_load_that_stops_while_partitions_are_swapped_loses_nothing(merge, tmp_path, monkeypatch):
-    merge(values((2, 1.0), (3, 1.0), (4, 1.0)))
+@pytest.mark.parametrize("steps_done", range(3))
+def test_a_load_that_stops_after_any_step_is_all_or_nothing_and_can_be_repeated(merge, monkeypatch, steps_done):
+    def merged(*pairs):
+        return tuples(merge(values(*pairs)).select("measurement_id", "value_as_number"))
 
-    def stop_between_removing_and_renaming(*_, **__):
-        shutil.rmtree(tmp_path / "site/current/measurement.parquet/bucket=1")
-        raise KeyboardInterrupt
+    before, after = [(2, 1.0), (3, 1.0), (4, 1.0)], [(2, 5.0), (3, 1.0), (4, 5.0), (6, 5.0)]
+    load = [(2, 5.0), (4, 5.0), (6, 5.0)]
+    merged(*before)
+    record, steps = BucketedTable._record, itertools.count()
+
+    def record_or_stop(table, obsolete):
+        if next(steps) == steps_done:
+            raise KeyboardInterrupt
+        record(table, obsolete)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(BucketedTable, "_swap_in", stop_between_removing_and_renaming)
-        merge(values((2, 5.0)))
-    assert tuples(merge(values((2, 5.0))).select("measurement_id", "value_as_number")) == [(2, 5.0), (3, 1.0), (4, 1.0)]
+        patch.setattr(BucketedTable, "_record", record_or_stop)
+        merged(*load)
+    assert merged() == (after if steps_done == 2 else before)
+    assert merged(*load) == after
+
+
+def test_an_append_does_not_adopt_the_files_of_a_killed_one(spark, tmp_path):
+    rows = spark.range(3)
+    table = BucketedTable(spark, str(tmp_path), rows.schema, "id", Buckets())
+    rows.write.parquet(f"{tmp_path}/_temporary/0/task_200001010000_0001_m_000000/bucket=0/side=0")
+    table.append(rows)
+    assert tuples(table.read()) == [(0,), (1,), (2,)]
 
 
 @pytest.fixture
@@ -94,7 +113,7 @@ def test_a_stopped_refresh_neither_doubles_nor_strands_rows(refresh, monkeypatch
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(upkeep.updates, "record_membership", stop)
+        patch.setattr(upkeep, "store", stop)
         refresh(2, 3)
     assert {person: rows for person, _, _, rows in refresh(1, 2)} == {1: 1, 2: 2, 3: 0}
 
