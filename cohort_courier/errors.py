@@ -10,7 +10,7 @@ class SettingsError(CourierError):
 
 
 class SchemaError(CourierError):
-    """A table lacks a needed column, or has one that a delimited file cannot hold."""
+    """A table is missing, lacks a needed column, or has one that a delimited file cannot hold."""
 
 
 class DeliveryError(CourierError):

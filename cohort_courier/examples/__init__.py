@@ -16,8 +16,10 @@ SITE = _site_with()
 ACTIVITY_TEMPLATE = _site_with("activity_template")
 ADDED_TABLES = _site_with("added_tables")
 ALL_TABLES = _site_with("all_tables")
+CONNECTOR = _site_with("connector")
 DATE_SHIFT = _site_with("date_shift")
 EVENTS_ONLY = _site_with("events_only")
+FREE_TEXT = _site_with("notes", "free_text")
 NOTES = _site_with("notes")
 NOTE_TERMS = _site_with("notes", "note_terms")
 SHIFTED_UPSTREAM = _site_with("shifted_upstream")

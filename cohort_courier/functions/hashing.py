@@ -6,8 +6,7 @@ import hashlib
 from collections.abc import Iterable
 
 _PART_BITS = 22
-_HEX_DIGITS = 15
-KEYED_RANGE = 16**_HEX_DIGITS
+KEYED_RANGE = 2**62
 
 # How a key appears in a query plan; as spark.sql.redaction.string.regex it keeps keys out of logged plans.
 KEY_PATTERN = r"key-[0-9a-f]{32}"
@@ -29,5 +28,4 @@ def summable_parts(hashed: str) -> list[str]:
 def keyed_number(key: str, value: str) -> str:
     """A number below KEYED_RANGE that looks random without the key and depends on key and value alone."""
     prefix = f"key-{hashlib.sha256(key.encode()).hexdigest()[:32]}:"
-    digest = f"sha2(concat('{prefix}', CAST({value} AS string)), 256)"
-    return f"CAST(conv(substr({digest}, 1, {_HEX_DIGITS}), 16, 10) AS bigint)"
+    return f"shiftrightunsigned(xxhash64(sha2(concat('{prefix}', CAST({value} AS string)), 256)), 2)"

@@ -123,6 +123,20 @@ def date_problems(tables: Mapping[str, DataFrame], person: DataFrame, run_date:
     return counts.withColumn("end_before_start", F.when(F.col("has_end"), F.col("end_before_start"))).drop("has_end")
 
 
+def events_after_death(events: DataFrame, deaths: DataFrame, days_allowed: int) -> DataFrame:
+    """For each table and dead person, the stacked events that lie more than `days_allowed` after the death.
+
+    Of several death dates the latest counts.
+    """
+    died = Lookup.stored(deaths.groupBy("person_id").agg(F.max("death_date").alias("death_date")), "person_id")
+    return (
+        died.attach(events.select("table_name", "person_id", "event_date"), "inner")
+        .where(F.datediff("event_date", "death_date") > days_allowed)
+        .groupBy("table_name", "person_id", "death_date")
+        .agg(F.count("*").alias("row_count"), F.max("event_date").alias("last_date"))
+    )
+
+
 def misplaced_events(events: DataFrame, visits: DataFrame) -> DataFrame:
     """The stacked events whose visit is known but belongs to another person or doesn't span their date.
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_courier.functions.text import quoted
@@ -22,9 +23,10 @@ _FIELD_BYTES = 8
 class Lookup:
     """Flat rows to look up by key. No key may occur twice.
 
-    The rows are measured once. Up to BROADCAST_BYTES they are broadcast and the large side is not
-    shuffled at all. Beyond that, or where the cluster forbids broadcasts, both sides are shuffled
-    and each hot key is divided among as many tasks as its weight calls for.
+    The rows are measured once. Up to BROADCAST_BYTES, or the session's broadcast threshold if that is
+    higher, they are broadcast and the large side is not shuffled at all. Beyond that, or where the
+    session forbids broadcasts, both sides are shuffled and each hot key is salted: it is divided among
+    as many tasks as its weight calls for.
     """
 
     def __init__(self, rows: DataFrame, *keys: str, byte_count: int | None = None) -> None:
@@ -40,11 +42,10 @@ class Lookup:
 
     @property
     def fits_broadcast(self) -> bool:
-        if self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-            return False
-        if self._byte_count is None:
+        limit = _broadcast_limit(self.rows.sparkSession)
+        if limit and self._byte_count is None:
             self._byte_count = self.rows.selectExpr(f"sum({_row_bytes(self.rows)})").first()[0] or 0
-        return self._byte_count <= BROADCAST_BYTES
+        return bool(limit) and self._byte_count <= limit
 
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """The facts with the other columns of their key's row; with "inner", only those that have one."""
@@ -91,6 +92,13 @@ def with_splits(rows: DataFrame, keys: Sequence[Column | str], hot: dict[int, in
     return marked.withColumn("_splits", F.coalesce("_splits", F.lit(1))).drop("_slot")
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
+    allowed = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    return max(allowed, BROADCAST_BYTES) if allowed > 0 else 0
+
+
 def _slot(keys: Sequence[Column | str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
 

@@ -14,6 +14,7 @@ from cohort_courier.functions.text import contains_ignoring_case, quoted, trimme
 from cohort_courier.functions.times import plus_days
 from cohort_courier.model import column_types
 from cohort_courier.operators.extracts import Extract
+from cohort_courier.operators.id_sets import IdSet
 from cohort_courier.operators.lookup import Lookup
 from cohort_courier.operators.tables import per_table
 
@@ -86,6 +87,18 @@ def leaked_identifiers(tables: Mapping[str, DataFrame], person: DataFrame, locat
     )
 
 
+def flag_leaks(table: str, rows: DataFrame, leaks: DataFrame) -> DataFrame:
+    """The table's rows with `leaks`: whether they have FREE_TEXT and any version of their id is among the leaks."""
+    key = f"{table}_id"
+    ids = IdSet.of(leaks.where(F.col("table_name") == table.upper()).selectExpr(f"row_id AS {key}"), key)
+    return ids.flag(rows, "leaks").withColumn("leaks", F.col("leaks") & F.col(FREE_TEXT[table]).isNotNull())
+
+
+def blank_leaks(table: str, flagged: DataFrame) -> DataFrame:
+    """The flagged rows in their old shape, without the texts that leak."""
+    return flagged.withColumn(FREE_TEXT[table], F.when(~F.col("leaks"), F.col(FREE_TEXT[table]))).drop("leaks")
+
+
 def lookalike_groups(people: DataFrame, location: DataFrame, smallest_safe_group: int) -> DataFrame:
     """How many of the people share each gender, birth year and zip, and whether that is too few."""
     zips = Lookup(location.selectExpr("location_id", f"{trimmed_or_null('zip')} AS zip"), "location_id")

@@ -28,6 +28,34 @@ def screen(
     suggestive diagnoses on one day. A possible control, whose evidence is null, was tested, has none of
     the study's diagnoses, and has visits that span the least number of days in care.
     """
+    return (
+        _findings(visits, conditions, measurements, rules)
+        .where("exclusion IS NULL")
+        .join(person.withColumn("birth_decade", F.expr("year_of_birth DIV 10")), "person_id")
+        .select("person_id", "evidence", *MATCH_LEVELS["demographics"])
+    )
+
+
+def attrition(
+    person: DataFrame, visits: DataFrame, conditions: DataFrame, measurements: DataFrame, rules: Screening
+) -> DataFrame:
+    """How many of all patients the screening makes a case or a possible control or excludes, and for which reason."""
+    findings = _findings(visits, conditions, measurements, rules).withColumn("seen", F.lit(True))
+    return (
+        person.select("person_id")
+        .join(findings, "person_id", "left")
+        .selectExpr(
+            "CASE WHEN evidence IS NOT NULL THEN 'case' WHEN seen AND exclusion IS NULL THEN 'possible_control' "
+            "ELSE 'excluded' END AS outcome",
+            "coalesce(evidence, exclusion, IF(seen, 'no_positive_test', 'never_tested')) AS reason",
+        )
+        .groupBy("outcome", "reason")
+        .agg(F.count("*").alias("person_count"))
+    )
+
+
+def _findings(visits: DataFrame, conditions: DataFrame, measurements: DataFrame, rules: Screening) -> DataFrame:
+    """Everyone who was tested or diagnosed, with the `evidence` for a case or else the `exclusion` as a control."""
     start = F.lit(rules.start_date)
     tests = measurements.where(
         F.col("measurement_concept_id").isin(*rules.tests) & (F.col("measurement_date") >= start)
@@ -57,13 +85,13 @@ def screen(
     care = visits.groupBy("person_id").agg(
         F.datediff(F.max("visit_start_date"), F.min("visit_start_date")).alias("days_in_care")
     )
-    comparable = (F.col("days_diagnosed") == 0) & (F.col("days_in_care") >= rules.least_days_in_care)
-    return (
-        findings.join(care, "person_id", "left")
-        .where(F.col("evidence").isNotNull() | comparable)
-        .join(person.withColumn("birth_decade", F.expr("year_of_birth DIV 10")), "person_id")
-        .select("person_id", "evidence", *MATCH_LEVELS["demographics"])
+    exclusion = (
+        F.when(F.col("evidence").isNotNull(), None)
+        .when(F.col("days_diagnosed") > 0, "inconclusive_diagnosis")
+        .when(F.col("days_in_care") >= rules.least_days_in_care, None)
+        .otherwise("too_short_in_care")
     )
+    return findings.join(care, "person_id", "left").select("person_id", "evidence", exclusion.alias("exclusion"))
 
 
 def match_controls(screened: DataFrame, controls_per_case: int) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_TIME_ZONE = "spark.sql.session.timeZone"
-_SESSION_ON_LOAN = threading.Lock()
+from cohort_courier.session import session_setting
+
+# Views and the time zone belong to the whole session, so statements are planned one at a time.
+_PLANNING = threading.Lock()
 
 
 def run_statement(
@@ -24,11 +26,9 @@ def run_statement(
     makes one a table or column name. A bare NULL becomes a text column. The session's views and time
     zone are as before when this returns.
     """
-    with _SESSION_ON_LOAN, ExitStack() as undo:
-        undo.callback(spark.conf.set, _TIME_ZONE, spark.conf.get(_TIME_ZONE))
-        spark.conf.set(_TIME_ZONE, "UTC")
+    with _PLANNING, session_setting(spark, "spark.sql.session.timeZone", "UTC"), ExitStack() as views:
         for name, rows in tables.items():
-            undo.enter_context(_as_view(spark, name, rows))
+            views.enter_context(_as_view(spark, name, rows))
         result = spark.sql(sql, args=dict(parameters or {}))
     untyped = {name: F.lit(None).cast("string") for name, kind in result.dtypes if kind == "void"}
     return result.withColumns(untyped) if untyped else result

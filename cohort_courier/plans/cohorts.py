@@ -21,6 +21,7 @@ from cohort_courier.sources.workspace import materialise, store
 
 # Tables whose rows belong to nobody, in an order in which each can be named by those before it.
 _SHARED_TABLES = (("location", "provider"), ("care_site",))
+_SCREENED_TABLES = ("person", "visit_occurrence", "condition_occurrence", "measurement")
 
 
 def build_cohort(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
@@ -90,13 +91,18 @@ def select_cases_and_controls(spark: SparkSession, source: Input, settings: Sett
     The report is the map, with the reason for each case and the closeness of each match.
     """
     run, rules = Run(spark, source, settings), settings.required("screening")
-    tables = run.tables(["person", "visit_occurrence", "condition_occurrence", "measurement"])
-    screened = materialise(screening.screen(*tables.values(), rules), "screened")
+    screened = materialise(screening.screen(*run.tables(_SCREENED_TABLES).values(), rules), "screened")
     versions = [F.lit(getattr(rules, name)).alias(name) for name in ("vocabulary_version", "phenotype_version")]
     store(screened.select("person_id", *versions), run.site_path("pre_cohort.parquet"))
     return store(screening.match_controls(screened, rules.controls_per_case), run.site_path("control_map.parquet"))
 
 
+def screening_attrition(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
+    """Count the patients whom each rule of the screening admits or excludes, to try out the study's codes."""
+    tables = Run(spark, source, settings).tables(_SCREENED_TABLES)
+    return screening.attrition(*tables.values(), settings.required("screening"))
+
+
 def cohort_coverage(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
     """How each event table divides among cases, controls and everyone else, to size a submission."""
     run = Run(spark, source, settings)

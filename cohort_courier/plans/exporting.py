@@ -88,7 +88,8 @@ def site_statement(
 
 def run_export(run: Run, with_manifest: bool = True) -> dict[str, Written]:
     """Export the listed tables. Started again after a stop, it keeps the tables that were finished."""
-    return deliver(run, plan_tables(run), run.manifest() if with_manifest else None, Journal(run.delivery))
+    journal = Journal(run.delivery) if run.settings.output.folder else None
+    return deliver(run, plan_tables(run), run.manifest() if with_manifest else None, journal)
 
 
 def deliver(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_courier import examples
+from cohort_courier.errors import DeliveryError
 from cohort_courier.model import SCHEMAS, column_types
 from cohort_courier.operators.comparison import damaged_records, verify_file
 from cohort_courier.operators.extracts import EXTRACTS
@@ -15,6 +16,7 @@ from cohort_courier.operators.id_sets import id_counts
 from cohort_courier.operators.profiles import format_losses
 from cohort_courier.operators.tables import per_table
 from cohort_courier.plans.exporting import TableExport, deliver, deliver_table, plan_table, plan_tables
+from cohort_courier.plans.inspection import inventory
 from cohort_courier.plans.run import Input, Run
 from cohort_courier.session import in_parallel
 from cohort_courier.settings import Settings
@@ -101,6 +103,14 @@ def verify_delivery(spark: SparkSession, source: Input, settings: Settings = exa
     return _verify(run, exports)
 
 
+def describe_delivery(spark: SparkSession, source: Input, settings: Settings) -> DataFrame:
+    """Fail unless `output.folder` holds a complete delivery, and list its files with their found and declared rows."""
+    delivery = Run(spark, source, settings).delivery
+    if not delivery.is_complete():
+        raise DeliveryError(f"{delivery.folder} holds no complete delivery")
+    return inventory(delivery)
+
+
 def recheck_delivery(spark: SparkSession, source: Input, settings: Settings) -> DataFrame:
     """Compare the delivery that already lies in `output.folder` with the sources, without writing."""
     run = Run(spark, source, settings)

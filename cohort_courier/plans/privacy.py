@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohort_courier import examples
-from cohort_courier.errors import DeliveryError
+from cohort_courier.errors import DeliveryError, SettingsError
 from cohort_courier.operators import cohort, privacy
 from cohort_courier.operators.extracts import EXTRACTS
-from cohort_courier.plans.exporting import deliver, plan_tables
+from cohort_courier.operators.tables import per_table
+from cohort_courier.plans.exporting import deliver, listed_tables, plan_tables, run_export
 from cohort_courier.plans.inspection import delivered_text
 from cohort_courier.plans.run import Input, Run
 from cohort_courier.session import in_parallel
 from cohort_courier.settings import Settings
-from cohort_courier.sources.workspace import small_table
+from cohort_courier.sources.workspace import materialise, small_table
 
 
 def deidentification_audit(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
@@ -53,6 +54,22 @@ def identifier_leaks(spark: SparkSession, source: Input, settings: Settings = ex
     return privacy.leaked_identifiers(tables, person, location)
 
 
+def export_without_leaks(spark: SparkSession, source: Input, settings: Settings = examples.FREE_TEXT) -> DataFrame:
+    """Export the listed tables with every free text blanked that `identifier_leaks` would find, and count those."""
+    run = Run(spark, source, settings)
+    texts = run.tables(name for name in listed_tables(settings) if name in privacy.FREE_TEXT)
+    if not texts:
+        raise SettingsError(f"this job needs one of {', '.join(privacy.FREE_TEXT)} among the listed tables")
+    leaks = materialise(privacy.leaked_identifiers(texts, **run.tables(["person", "location"])), "leaks")
+    flagged = {name: privacy.flag_leaks(name, rows, leaks) for name, rows in texts.items()}
+    run_export(run.with_tables({name: privacy.blank_leaks(name, rows) for name, rows in flagged.items()}))
+
+    def count(name: str, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(f"count({privacy.FREE_TEXT[name]}) AS text_count", "count_if(leaks) AS blanked_count")
+
+    return per_table(flagged, count)
+
+
 def reidentification_risk(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
     """Count the cohort members who share each gender, birth year and zip that the export passes on."""
     tables = Run(spark, source, settings).tables(["person", "location", "control_map"])

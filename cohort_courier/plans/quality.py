@@ -12,7 +12,12 @@ from cohort_courier.operators.tables import per_table, stack_events
 from cohort_courier.operators.units import propose_units
 from cohort_courier.plans.exporting import listed_tables
 from cohort_courier.plans.run import Input, Run
+from cohort_courier.session import session_setting
 from cohort_courier.settings import Settings
+from cohort_courier.sources.workspace import materialise
+
+_SKETCH_LIMIT = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+_SKETCHES_PER_TASK = 8192
 
 
 def check_duplicate_ids(
@@ -36,6 +41,13 @@ def check_dates(spark: SparkSession, source: Input, settings: Settings = example
     return integrity.date_problems(run.tables(EVENT_TABLES), run.table("person"), settings.schedule.run_date)
 
 
+def check_events_after_death(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
+    """List the people whose records go on after their death: either the death or the events are someone else's."""
+    run = Run(spark, source, settings)
+    events = stack_events(run.tables(EVENT_TABLES))
+    return integrity.events_after_death(events, run.table("death"), settings.checks.days_after_death)
+
+
 def check_visit_links(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
     """List the events that are attached to another person's visit or dated outside their visit."""
     tables = Run(spark, source, settings).tables(EVENT_TABLES)
@@ -75,14 +87,21 @@ def monthly_volume(spark: SparkSession, source: Input, settings: Settings = exam
 
 def approx_person_counts(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
     """Estimate how many patients stand behind each concept and each event table."""
-    return profiles.person_estimates(stack_events(Run(spark, source, settings).tables(EVENT_TABLES)))
+    return _sketched(profiles.person_estimates(stack_events(Run(spark, source, settings).tables(EVENT_TABLES))))
 
 
 def approx_value_quantiles(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
     """Summarise the values of each test and unit, to spot wrong units and stray values."""
-    return profiles.value_quantiles(Run(spark, source, settings).table("measurement"))
+    return _sketched(profiles.value_quantiles(Run(spark, source, settings).table("measurement")))
 
 
 def infer_missing_units(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
     """Learn each test's units from its values, and propose one for every result."""
     return propose_units(Run(spark, source, settings).table("measurement"))
+
+
+def _sketched(report: DataFrame) -> DataFrame:
+    """Compute a report with one sketch per code. Beyond Spark's 128 sketches, each task would sort its input."""
+    spark = report.sparkSession
+    with session_setting(spark, _SKETCH_LIMIT, max(int(spark.conf.get(_SKETCH_LIMIT)), _SKETCHES_PER_TASK)):
+        return materialise(report, "sketched")

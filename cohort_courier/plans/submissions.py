@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,7 +79,7 @@ def export_date_shifted(spark: SparkSession, source: Input, settings: Settings =
     The report pairs each event's true and exported date. It reveals the shifts and must stay at the site.
     """
     secret, max_days = settings.date_shift.reveal_secret(), settings.date_shift.max_days
-    run = Run(spark, source, settings.changed("site", dates_shifted=True, max_shift_days=str(max_days)))
+    run = Run(spark, source, dataclasses.replace(settings, site=settings.site.shifted_by(max_days)))
     exports = plan_tables(run)
     deliver(run, [table._replace(rows=shift_dates(table.rows, secret, max_days)) for table in exports], run.manifest())
 

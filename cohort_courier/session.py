@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -16,7 +17,7 @@ from cohort_courier.functions.hashing import KEY_PATTERN
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No job's result depends on any of these settings. The first must be given before Spark starts.
+# No job's result depends on any of these settings.
 _AT_START = {
     # Spark's web page would show the plans and paths of patient data to the network.
     "spark.ui.enabled": "false",
@@ -28,8 +29,6 @@ _AT_START = {
 _UNLESS_SET_BY_THE_CLUSTER = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.redaction.string.regex": KEY_PATTERN,
-    # Sketches are kept per vocabulary code; at Spark's 128 groups each task would sort its input instead.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
 }
 
 
@@ -43,6 +42,17 @@ def start_session(name: str, config: Mapping[str, str] | None = None) -> SparkSe
     return spark
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change one of the session's settings for the length of a `with` block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over before Spark merges the small ones."""
     configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -43,6 +43,12 @@ class Site:
     max_shift_days: str = "NA"
     phenotype_column_prefix: str = ""
 
+    def shifted_by(self, max_days: int) -> Site:
+        """What the manifest must say after a shift that comes on top of the warehouse's own, if it has one."""
+        before = self.max_shift_days if self.dates_shifted else "0"
+        total = str(int(before) + max_days) if before.isdecimal() else "UNKNOWN"
+        return dataclasses.replace(self, dates_shifted=True, max_shift_days=total)
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -63,12 +69,17 @@ class Schedule:
 
 @dataclass(frozen=True)
 class Source:
-    """Where a set of tables lies. `names` maps a table of the model to its stored name."""
+    """Where a set of tables lies.
+
+    `options` go to Spark's reader, and `table_options` add to them for single tables. `names` maps a
+    table of the model to its stored name.
+    """
 
     location: str = ""
     format: str = "parquet"
     path: str = "{location}/{table}.{format}"
     options: dict[str, str] = field(default_factory=dict, repr=False)
+    table_options: dict[str, dict[str, str]] = field(default_factory=dict, repr=False)
     names: dict[str, str] = field(default_factory=dict)
 
 
@@ -140,6 +151,16 @@ class Screening:
         _require(self.controls_per_case > 0, "screening.controls_per_case must be positive")
 
 
+@dataclass(frozen=True)
+class Checks:
+    """Results and bills are still recorded for some days after a death; later events are suspect."""
+
+    days_after_death: int = 60
+
+    def __post_init__(self) -> None:
+        _require(self.days_after_death >= 0, "checks.days_after_death must not be negative")
+
+
 @dataclass(frozen=True)
 class DateShift:
     """How far dates move. The secret is given as text or as the name of an environment variable."""
@@ -197,6 +218,9 @@ class Stream:
     interval: str | None = None
     files_per_batch: int = 10_000
 
+    def __post_init__(self) -> None:
+        _require(self.files_per_batch > 0, "stream.files_per_batch must be positive")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -214,6 +238,7 @@ class Settings:
     staging: Staging = Staging()
     cohort: Cohort = Cohort()
     screening: Screening | None = None
+    checks: Checks = Checks()
     date_shift: DateShift = DateShift()
     trial: Trial = Trial()
     buckets: Buckets = Buckets()

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from cohort_courier.errors import SchemaError
 from cohort_courier.model import COHORT_TABLES, SCHEMAS
 from cohort_courier.session import in_parallel
 from cohort_courier.settings import Source
@@ -81,9 +83,14 @@ class Dataset:
     def _open(self, table: str) -> DataFrame:
         source = self._source_of(table)
         reader = self.spark.read.options(**self._options(table))
-        if source.format == CATALOG:
-            return reader.table(self._catalog_name(table))
-        return reader.format(source.format).load(self._fill(source.path, table) or None)
+        try:
+            if source.format == CATALOG:
+                return reader.table(self._catalog_name(table))
+            return reader.format(source.format).load(self._fill(source.path, table) or None)
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise
+            raise SchemaError(f"{source.location} has no table {self.stored_name(table)}") from error
 
     def _source_of(self, table: str) -> Source:
         return self._cohort_source if table in COHORT_TABLES else self._source
@@ -92,7 +99,9 @@ class Dataset:
         return self._fill("{location}.{table}", table).lstrip(".")
 
     def _options(self, table: str) -> dict[str, str]:
-        return {key: self._fill(value, table) for key, value in self._source_of(table).options.items()}
+        source = self._source_of(table)
+        options = source.options | source.table_options.get(table, {})
+        return {key: self._fill(value, table) for key, value in options.items()}
 
     def _fill(self, pattern: str, table: str) -> str:
         source = self._source_of(table)

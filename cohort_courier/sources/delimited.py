@@ -25,6 +25,12 @@ MALFORMED = "_malformed"
 
 _TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _RECORDS_PER_PIECE = 1_000_000
+# A delivery is sent away as it lies, so it gets no _SUCCESS and, in a mounted folder, no hidden checksum files.
+_WITHOUT_MARKERS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _FLAT_TYPES = (
     T.NumericType,
     T.StringType,
@@ -100,6 +106,7 @@ def writer(rows: DataFrame, dialect: Dialect, records_per_file: int = _RECORDS_P
         .mode("overwrite")
         .options(
             **dialect.options,
+            **_WITHOUT_MARKERS,
             quoteAll=True,
             ignoreLeadingWhiteSpace=dialect.trims,
             ignoreTrailingWhiteSpace=dialect.trims,

@@ -22,6 +22,7 @@ from cohort_courier.sources.transfer import single_file
 MANIFEST = "MANIFEST.csv"
 DATA_COUNTS = "DATA_COUNTS.csv"
 DATA_FOLDER = "DATAFILES"
+VOLUME_INDEX = "_INDEX.csv"
 
 
 def data_path(table: str) -> str:
@@ -50,10 +51,9 @@ class Delivery:
         A table that is not written again would be sent along unnoticed, and it isn't this run's to remove.
         """
         present = self.tables()
-        left_over = sorted(set(present) - set(tables))
+        left_over = [*map(data_path, sorted(set(present) - set(tables))), *self._volume_folders()]
         if left_over:
-            names = ", ".join(map(data_path, left_over))
-            raise DeliveryError(f"{self.folder} holds {names}, which this export would not replace")
+            raise DeliveryError(f"{self.folder} holds {', '.join(left_over)}, which this export would not replace")
         self._check_replaceable(present)
 
     def begin(self, tables: Iterable[str]) -> None:
@@ -115,6 +115,10 @@ class Delivery:
     def file(self, table: str) -> DeliveredFile:
         return DeliveredFile(self.spark, self.path(table), self.dialect)
 
+    def _volume_folders(self) -> list[str]:
+        places = [f"{DATA_FOLDER}/{name}" for name in self.storage.names(f"{self.folder}/{DATA_FOLDER}")]
+        return [place for place in places if self.storage.exists(f"{self.folder}/{place}/{VOLUME_INDEX}")]
+
     def _check_replaceable(self, tables: Iterable[str]) -> None:
         """Fail early where a finished single file could not take the place of an earlier folder."""
         for path in map(self.path, tables if self.single_files else ()):

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from cohort_courier.functions.running import with_total_before
 from cohort_courier.session import shuffle_partitions
 from cohort_courier.sources import delimited
-from cohort_courier.sources.delivery import DATA_FOLDER, Delivery
+from cohort_courier.sources.delivery import DATA_FOLDER, VOLUME_INDEX, Delivery
 from cohort_courier.sources.workspace import materialise
 
-INDEX = "_INDEX.csv"
-
 _ROWS_PER_TASK = 2_000_000
 
 
@@ -36,7 +34,7 @@ def write_volumes(delivery: Delivery, table: str, rows: DataFrame, key: str, max
 
     written = delimited.reader(delivery.spark, rows.schema, delivery.dialect).option("header", True).load(folder)
     index = materialise(_index(written, key, place), "index")
-    delimited.write_pieces(index.orderBy("file_no"), f"{folder}/{INDEX}", delivery.dialect)
+    delimited.write_pieces(index.orderBy("file_no"), f"{folder}/{VOLUME_INDEX}", delivery.dialect)
     return index
 
 

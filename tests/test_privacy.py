@@ -12,7 +12,7 @@ from cohort_courier.operators.privacy import shift_dates
 from cohort_courier.plans import privacy, submissions
 from cohort_courier.plans.run import Run
 from tests.support import file_bytes, file_records, tuples
-from tests.warehouse import odd_rows
+from tests.warehouse import named_rows, odd_rows, write_warehouse
 
 
 def shifts(spark, secret, people):
@@ -51,6 +51,30 @@ def test_every_time_in_every_file_moves_by_its_persons_shift(spark, odd, placed,
     assert examples.DATE_SHIFT.date_shift.secret.encode() not in file_bytes(tmp_path / "delivery")
 
 
+@pytest.mark.parametrize(("upstream", "declared"), [("NA", "30"), ("7", "37"), ("UNKNOWN", "UNKNOWN")])
+def test_the_declared_shift_includes_that_of_the_warehouse(upstream, declared):
+    site = examples.SITE.changed("site", dates_shifted=upstream != "NA", max_shift_days=upstream).site
+    assert site.shifted_by(30).max_shift_days == declared
+
+
+def test_leaking_texts_are_blanked_and_all_others_are_delivered(spark, placed, tmp_path):
+    texts = [(1, 1, "see mrn-1"), (2, 1, "lives at 1 ELM ST."), (3, 1, "fine"), (4, 2, "not my MRN-1")]
+    warehouse = write_warehouse(
+        tmp_path / "in",
+        person=named_rows("person_id person_source_value location_id", (1, "MRN-1", 5), (2, "MRN-2", None)),
+        location=named_rows("location_id address_1", (5, " 1 Elm St ")),
+        pre_cohort=named_rows("person_id", (1,), (2,)),
+        observation=named_rows("observation_id person_id value_as_string", *texts),
+        note=named_rows("note_id person_id note_text", *texts),
+    )
+    report = privacy.export_without_leaks(spark, warehouse, placed(examples.FREE_TEXT))
+    assert tuples(report) == [("NOTE", 4, 2), ("OBSERVATION", 4, 2)]
+    observations = file_records(tmp_path / "delivery/DATAFILES/OBSERVATION.csv")
+    assert sorted(record["value_as_string"] for record in observations) == ["", "", "fine", "not my MRN-1"]
+    notes = file_records(tmp_path / "delivery/DATAFILES/NOTE.csv")
+    assert sorted(record["note_text"] for record in notes) == ["fine", "not my MRN-1"]
+
+
 def test_the_key_can_be_kept_out_of_logged_plans(spark, configure, capsys):
     configure({"spark.sql.redaction.string.regex": KEY_PATTERN})
     shift_dates(spark.range(1).selectExpr("id AS person_id", "current_date() AS day"), "hush", 30).explain("formatted")

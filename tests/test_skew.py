@@ -60,11 +60,14 @@ def test_sets_of_negative_extreme_and_repeated_ids_of_any_type(spark, kind):
     assert tuples(id_counts(rows, "id", nulls="id IS NULL"))[0][:3] == (sum(copies.values()), 2, len(copies) - 1)
 
 
-def test_a_lookup_is_broadcast_only_up_to_its_measured_size(facts, people, monkeypatch):
+@pytest.mark.parametrize(("own_limit", "threshold"), [(1_000_000, "1kb"), (1000, "1M")])
+def test_a_lookup_is_broadcast_only_up_to_the_higher_limit(facts, people, monkeypatch, configure, own_limit, threshold):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", own_limit)
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
     assert "Exchange hashpartitioning" not in plan_of(Lookup(people, "person_id").attach(facts))
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 1_000_000)
-    assert Lookup(people, "person_id").fits_broadcast
-    assert not Lookup(people.withColumn("name", F.repeat("name", 20)), "person_id").fits_broadcast
+    for measured in (Lookup, Lookup.stored):
+        assert measured(people, "person_id").fits_broadcast
+        assert not measured(people.withColumn("name", F.repeat("name", 20)), "person_id").fits_broadcast
 
 
 def test_a_hot_key_is_divided_among_tasks(facts, people, as_if_large):

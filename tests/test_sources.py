@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from cohort_courier import SettingsError
+from cohort_courier import SchemaError, SettingsError
 from cohort_courier.cli import JOBS, main
 from cohort_courier.settings import Source
 from cohort_courier.sources.dataset import Dataset
@@ -33,6 +33,15 @@ def test_tables_from_files_a_connectors_option_and_a_catalog(spark, tmp_path):
         spark.sql("DROP TABLE default.screened")
 
 
+def test_one_table_can_have_reader_options_of_its_own_and_a_missing_one_is_named(spark, tmp_path):
+    (tmp_path / "person.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "death.csv").write_text("a;b\n1;2\n")
+    dataset = Dataset(spark, Source(str(tmp_path), "csv", options={"header": "true"}, table_options={"death": {"sep": ";"}}))
+    assert dataset["person"].columns == dataset["death"].columns == ["a", "b"]
+    with pytest.raises(SchemaError, match="has no table provider"):
+        dataset["provider"]
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_cluster_names(spark):
     def session(master, setting):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

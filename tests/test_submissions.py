@@ -14,7 +14,7 @@ from cohort_courier.operators import quarantine
 from cohort_courier.plans import extracts, files, submissions
 from cohort_courier.plans.exporting import deliver_table, run_export
 from cohort_courier.plans.run import Run
-from cohort_courier.sources.delivery import Delivery
+from cohort_courier.sources.delivery import Delivery, data_path
 from tests.support import bag, file_bytes, file_records, tuples
 from tests.warehouse import STORED_TABLES, frame, odd_rows, write_warehouse
 
@@ -85,11 +85,19 @@ def test_single_tables_add_up_to_a_delivery_that_is_complete_only_when_all_are(s
     with pytest.raises(KeyboardInterrupt):
         deliver_table(run.with_delivery(StopsInMeasurement(spark, run.delivery.folder)), "measurement")
     extracts.extract_person(spark, odd, run.settings)
-    assert not run.delivery.is_complete()
+    with pytest.raises(DeliveryError, match="no complete delivery"):
+        files.describe_delivery(spark, odd, run.settings)
 
     extracts.extract_measurement(spark, odd, run.settings)
-    assert run.delivery.is_complete()
-    assert run.delivery.declared_counts() == {name: len(odd_rows(name)) for name in ("person", "provider", "measurement")}
+    described = files.describe_delivery(spark, odd, run.settings).where("record_count = declared_count")
+    expected = [(data_path(name), len(odd_rows(name))) for name in ("measurement", "person", "provider")]
+    assert tuples(described.select("path", "record_count")) == expected
+
+
+def test_size_limited_files_of_an_earlier_run_are_not_sent_along(spark, odd, placed):
+    files.export_bounded_files(spark, odd, placed(), "person")
+    with pytest.raises(DeliveryError, match="DATAFILES/PERSON,"):
+        run_export(Run(spark, odd, placed(tables=("person",))))
 
 
 def test_counts_are_not_written_beside_an_unfinished_file(spark, odd, placed, tmp_path):
