@@ -22,8 +22,10 @@ EVENTS_ONLY = _site_with("events_only")
 FREE_TEXT = _site_with("notes", "free_text")
 NOTES = _site_with("notes")
 NOTE_TERMS = _site_with("notes", "note_terms")
+REHEARSAL = _site_with("without_manifest")
 SHIFTED_UPSTREAM = _site_with("shifted_upstream")
 SINGLE_FILES = _site_with("single_files")
-TRIAL = _site_with("trial")
+TRIAL = _site_with("trial", "without_manifest")
 VERBATIM_NOTES = _site_with("verbatim_notes")
 WARD_STAYS = _site_with("ward_stays")
+WITHHOLDING = _site_with("withholding_tables", "without_manifest")

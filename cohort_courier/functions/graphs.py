@@ -38,7 +38,8 @@ def follow_links(chunk_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 def label_components(chunk_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For edges (high, low), each `node` with the lowest node, its `root`, that the chunk connects it to."""
     for chunk in _chunks(batches, chunk_rows):
-        nodes, places = np.unique(np.concatenate([chunk["high"].to_numpy(), chunk["low"].to_numpy()]), return_inverse=True)
+        ends = np.concatenate([chunk["high"].to_numpy(), chunk["low"].to_numpy()])
+        nodes, places = np.unique(ends, return_inverse=True)
         one, other = np.split(places, 2)
         root = np.arange(len(nodes))
         while (apart := one != other).any():

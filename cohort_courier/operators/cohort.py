@@ -84,11 +84,12 @@ def audit_pairs(control_map: DataFrame, person: DataFrame, pre_cohort: DataFrame
 
 
 def _facts_about_people(control_map: DataFrame, person: DataFrame, pre_cohort: DataFrame) -> DataFrame:
+    traits = person.selectExpr("person_id", "gender_concept_id AS gender", "year_of_birth AS born")
     return (
         mentions(control_map.select("case_person_id", "control_person_id").distinct())
         .groupBy("person_id")
         .agg(F.max("is_case").alias("is_case"), F.count_if(~F.col("is_case")).alias("cases_of_control"))
-        .join(person.selectExpr("person_id", "gender_concept_id AS gender", "year_of_birth AS born"), "person_id", "left")
+        .join(traits, "person_id", "left")
         .join(pre_cohort.select("person_id").distinct().withColumn("screened", F.lit(True)), "person_id", "left")
         .fillna(False, "screened")
     )

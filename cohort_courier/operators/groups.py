@@ -22,7 +22,7 @@ def tied_groups(control_map: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFra
     people = roles(control_map).withColumns({"level": F.lit(0), "label": F.col("person_id").cast("long")})
     path = intermediate_path(control_map.sparkSession, "groups")
     with temporary_tables(control_map.sparkSession):
-        labelled = store(_relabel(people, _contract(ties, chunk_rows, level=1)), path)
+        labelled = store(_relabel(people, _components(ties, chunk_rows, level=1)), path)
     groups = labelled.groupBy("level", "label").agg(
         F.min("person_id").alias("group_id"),
         F.count("*").alias("group_size"),
@@ -31,7 +31,7 @@ def tied_groups(control_map: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFra
     return Lookup(groups, "level", "label").attach(labelled).drop("is_case", "level", "label")
 
 
-def _contract(edges: DataFrame, chunk_rows: int, level: int) -> DataFrame:
+def _components(edges: DataFrame, chunk_rows: int, level: int) -> DataFrame:
     """Each hashed end of an edge, as `node`, with the `level` and `label` that stand for its component.
 
     Tasks merge what their edges connect. Where two tasks give one node different roots, these roots
@@ -50,7 +50,7 @@ def _contract(edges: DataFrame, chunk_rows: int, level: int) -> DataFrame:
     nodes = merged.where("root = label").select("node", F.lit(level).alias("level"), "label")
     if not disagreements.total:
         return nodes
-    above = _contract(merged.selectExpr("root AS one", "label AS other"), chunk_rows, level + 1)
+    above = _components(merged.selectExpr("root AS one", "label AS other"), chunk_rows, level + 1)
     return materialise(_relabel(nodes, above), "labels")
 
 

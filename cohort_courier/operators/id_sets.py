@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohort_courier.functions.bitsets import BitPlace, bit_place
 from cohort_courier.functions.text import quoted
 from cohort_courier.operators.lookup import Lookup
+from cohort_courier.sources.workspace import materialise
 
 
 class IdSet:
@@ -41,6 +42,11 @@ class IdSet:
         twice = f"({present} ^ bit_xor({place.mask}))"
         return cls(rows, place, f"IF(count(*) = bit_count({present}) + bit_count({twice}), {twice}, {present})")
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether filtered rows stay in their partitions."""
+        return self._words.fits_broadcast
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose id is in the set."""
         return self.flag(rows, "_found").where("_found").drop("_found")
@@ -49,6 +55,13 @@ class IdSet:
         """All other rows."""
         return self.flag(rows, "_found").where("NOT _found").drop("_found")
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The matching and the missing rows. If that takes a shuffle, it is done once for both and stored."""
+        flagged = self.flag(rows, "_found")
+        if not self.fits_broadcast:
+            flagged = materialise(flagged, "split")
+        return flagged.where("_found").drop("_found"), flagged.where("NOT _found").drop("_found")
+
     def flag(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows with a column that says whether their id is in the set."""
         with_bits = self._words.attach(rows.selectExpr("*", f"{self._place.word} AS _word"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohort_courier.functions.text import quoted
 from cohort_courier.model import EventTable
 from cohort_courier.operators.id_sets import IdSet
 from cohort_courier.operators.integrity import versions
@@ -30,26 +31,36 @@ def triage(rows: DataFrame, event: EventTable, person: DataFrame, run_date: date
     """Sort the rows into those that can be submitted and those that are held back.
 
     Of identical rows all but one are a repeat. Each other row gets the first that applies of
-    conflicting_id, unknown_person and future_date, or else EXPORTED. One pass sets the few suspect
-    rows aside; only those are shuffled and compared with each other.
+    conflicting_id, unknown_person and future_date, or else EXPORTED. The suspect ids are found from
+    three columns; only their rows are compared with each other.
     """
-    flagged = IdSet.of(person, "person_id").flag(IdSet.repeated_in(rows, event.id).flag(rows, "_repeated"), "_known")
+    known = IdSet.of(person, "person_id")
     future = (F.col(event.date).try_cast("date") > F.lit(run_date)).eqNullSafe(True)
-    suspect = F.col("_repeated") | ~F.col("_known") | future
+    faulty = known.flag(rows.select(event.id, "person_id", event.date), "_known").where(~F.col("_known") | future)
+    # Listing the faulty rows' ids a second time puts them in one set with the ids that really repeat.
+    suspect_ids = IdSet.repeated_in(rows.select(event.id).unionByName(faulty.select(event.id)), event.id)
+    has_id = F.col(event.id).isNotNull()
+    suspects, sound = suspect_ids.split(rows.where(has_id))
+    suspects = suspects.unionByName(rows.where(~has_id))
 
-    suspects = materialise(versions(flagged.where(suspect)), "suspects")
-    conflicts = IdSet.of(suspects.groupBy(event.id).count().where("count > 1"), event.id)
+    distinct = materialise(versions(known.flag(suspects, "_known")), "suspects")
+    conflicts = IdSet.of(distinct.groupBy(event.id).count().where("count > 1"), event.id)
     status = (
         F.when(F.col("_conflicting"), "conflicting_id")
         .when(~F.col("_known"), "unknown_person")
         .when(future, "future_date")
         .otherwise(EXPORTED)
     )
-    judged = conflicts.flag(suspects, "_conflicting").select(*rows.columns, status.alias("status"))
-    sound = flagged.where(~suspect).select(*rows.columns, F.lit(EXPORTED).alias("status"))
-    repeats = _further_copies(suspects).select(*rows.columns, F.lit("repeat").alias("status"))
+
+    def with_status(part: DataFrame, value: Column | str) -> DataFrame:
+        return part.select(*map(quoted, rows.columns), F.lit(value).alias("status"))
+
+    judged = with_status(conflicts.flag(distinct, "_conflicting"), status)
     cleared = F.col("status") == EXPORTED
-    return Triage(fit=sound.unionByName(judged.where(cleared)), held=judged.where(~cleared).unionByName(repeats))
+    return Triage(
+        fit=with_status(sound, EXPORTED).unionByName(judged.where(cleared)),
+        held=with_status(_further_copies(distinct), "repeat").unionByName(judged.where(~cleared)),
+    )
 
 
 def _further_copies(distinct: DataFrame) -> DataFrame:
@@ -57,6 +68,6 @@ def _further_copies(distinct: DataFrame) -> DataFrame:
     return (
         distinct.where("copies > 1")
         .selectExpr("*", f"explode(sequence(2, copies, {_COPIES_PER_BLOCK})) AS first_copy")
-        .repartition(shuffle_partitions(distinct.sparkSession), *distinct.columns, "first_copy")
+        .repartition(shuffle_partitions(distinct.sparkSession), *map(quoted, distinct.columns), "first_copy")
         .selectExpr("*", f"explode(sequence(first_copy, least(copies, first_copy + {_COPIES_PER_BLOCK} - 1))) AS copy")
     )

@@ -1,6 +1,6 @@
 """Changing a stored table. Each change can be applied twice, so a stopped one is simply run again.
 
-Stored rows are shuffled only if the change concerns their id.
+Stored rows whose ids the change doesn't concern are not shuffled, as long as the other ids can be broadcast.
 """
 
 from __future__ import annotations
@@ -27,14 +27,18 @@ def merge_load(table: BucketedTable, load: DataFrame, precedence: Sequence[str])
     """Insert new ids and update known ones, keeping each id's greatest row by `precedence`.
 
     Null ranks lowest and the other columns settle ties, so neither the order nor the division of the
-    loads matters, and an old version that arrives late replaces nothing.
+    loads matters, and an old version that arrives late replaces nothing. Every row must have an id.
     """
     touched = table.buckets_of(load)
     stored = table.read(touched)
     versions = stored.unionByName(load)
     contested = IdSet.repeated_in(versions, table.key)
-    winners = _greatest_rows(contested.matching(versions), table.key, precedence)
-    table.replace(touched, contested.missing(load).unionByName(winners), kept=contested.missing(stored))
+    if contested.fits_broadcast:
+        winners = _greatest_rows(contested.matching(versions), table.key, precedence)
+        table.replace(touched, contested.missing(load).unionByName(winners), kept=contested.missing(stored))
+    else:
+        # Picking out so many ids would shuffle every row anyway.
+        table.replace(touched, _greatest_rows(versions, table.key, precedence))
 
 
 def _greatest_rows(rows: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
@@ -74,5 +78,12 @@ def follow_membership(subset: BucketedTable, source: DataFrame, changes: DataFra
     leavers = changes.where("change_kind = 'left' AND rows_before > 0").select("person_id")
     histories = IdSet.of(lacking, "person_id").matching(source)
     touched = subset.buckets_of(leavers.unionByName(histories.select("person_id")))
-    kept = None if subset.is_new() else IdSet.of(leavers, "person_id").missing(subset.read(touched))
-    subset.replace(touched, histories, kept)
+    if subset.is_new():
+        subset.replace(touched, histories)
+        return
+    leaving = IdSet.of(leavers, "person_id")
+    staying = leaving.missing(subset.read(touched))
+    if leaving.fits_broadcast:
+        subset.replace(touched, histories, kept=staying)
+    else:
+        subset.replace(touched, histories.unionByName(staying))

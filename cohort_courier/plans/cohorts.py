@@ -73,7 +73,7 @@ def sample_trial_submission(spark: SparkSession, source: Input, settings: Settin
     run, names = Run(spark, source, settings), listed_tables(settings)
     members = cohort.members(run.table("control_map"), settings.cohort.include_controls)
     drawn = store(cohort.draw(members, settings.trial.share, settings.trial.key), run.site_path("trial_cohort.parquet"))
-    run_export(run.with_tables(store_subset(run, drawn, names, "trial")), with_manifest=False)
+    run_export(run.with_tables(store_subset(run, drawn, names, "trial")))
 
     files = {name: rows for name, rows in delivered_text(run.delivery, names).items() if _has(rows, "person_id")}
     labels = {name: f"{EVENT_TABLES[name].prefix if name in EVENT_TABLES else name}_rows" for name in files}

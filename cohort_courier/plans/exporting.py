@@ -11,13 +11,14 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from cohort_courier.errors import SettingsError
+from cohort_courier.errors import DeliveryError, SettingsError
 from cohort_courier.operators.extracts import EXTRACTS
 from cohort_courier.operators.statements import run_statement
 from cohort_courier.plans.run import Run
 from cohort_courier.session import in_parallel
 from cohort_courier.settings import Settings
 from cohort_courier.sources.delimited import check_writable
+from cohort_courier.sources.delivery import MANIFEST
 from cohort_courier.sources.journal import Journal
 
 log = logging.getLogger(__name__)
@@ -86,22 +87,21 @@ def site_statement(
     return run_statement(run.spark, sql, {view: tables[name] for view, name in views.items()}, parameters), list(tables)
 
 
-def run_export(run: Run, with_manifest: bool = True) -> dict[str, Written]:
+def run_export(run: Run) -> dict[str, Written]:
     """Export the listed tables. Started again after a stop, it keeps the tables that were finished."""
-    journal = Journal(run.delivery) if run.settings.output.folder else None
-    return deliver(run, plan_tables(run), run.manifest() if with_manifest else None, journal)
+    return deliver(run, plan_tables(run), Journal(run.delivery) if run.settings.output.folder else None)
 
 
-def deliver(
-    run: Run, exports: Sequence[TableExport], manifest: DataFrame | None = None, journal: Journal | None = None
-) -> dict[str, Written]:
-    """Write a whole delivery: the files, the manifest if there is one, and finally the counts."""
+def deliver(run: Run, exports: Sequence[TableExport], journal: Journal | None = None) -> dict[str, Written]:
+    """Write a whole delivery: the files and the manifest side by side, and then the counts."""
     delivery = run.delivery
     for export in exports:
         check_writable(export.name, export.rows.schema)
     steps = [partial(_write, run, export, journal) for export in exports]
-    if manifest is not None:
-        steps.append(partial(delivery.write_manifest, manifest))
+    if run.settings.output.manifest:
+        steps.append(partial(delivery.write_manifest, run.manifest()))
+    elif delivery.top_file(MANIFEST):
+        raise DeliveryError(f"{delivery.folder} holds {MANIFEST}, which this export would not replace")
 
     delivery.begin(export.name for export in exports)
     results = in_parallel(run.spark, operator.call, steps, run.settings.output.parallel_tables)

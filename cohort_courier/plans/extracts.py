@@ -103,7 +103,7 @@ def extract_condition_era(spark: SparkSession, source: Input, settings: Settings
 def manifest(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
     """Write MANIFEST.csv and return its one row."""
     run = Run(spark, source, settings)
-    row = run.manifest()
+    row = spark.createDataFrame(run.manifest().toArrow())
     run.delivery.write_manifest(row)
     return row
 

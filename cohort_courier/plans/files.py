@@ -95,7 +95,7 @@ def format_loss_report(
     return per_table(run.tables(tables), report)
 
 
-def verify_delivery(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
+def verify_delivery(spark: SparkSession, source: Input, settings: Settings = examples.REHEARSAL) -> DataFrame:
     """Export the listed tables, then read every file back and compare its records with the extract."""
     run = Run(spark, source, settings)
     exports = plan_tables(run)

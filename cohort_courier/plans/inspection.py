@@ -25,7 +25,7 @@ def inventory(delivery: Delivery) -> DataFrame:
     if not files:
         return listed.drop("file_no")
 
-    records = in_parallel(spark, lambda n: files[n].records().selectExpr(f"{n} AS file_no"), range(len(files)))
+    records = in_parallel(spark, lambda n: files[n].record_marks().selectExpr(f"{n} AS file_no"), range(len(files)))
     return listed.join(union_all(records).groupBy("file_no").count(), "file_no", "left").selectExpr(
         "path", "header", "coalesce(count, record_count) AS record_count", "declared_count"
     )

@@ -9,7 +9,7 @@ from cohort_courier.errors import DeliveryError, SettingsError
 from cohort_courier.operators import cohort, privacy
 from cohort_courier.operators.extracts import EXTRACTS
 from cohort_courier.operators.tables import per_table
-from cohort_courier.plans.exporting import deliver, listed_tables, plan_tables, run_export
+from cohort_courier.plans.exporting import listed_tables, run_export
 from cohort_courier.plans.inspection import delivered_text
 from cohort_courier.plans.run import Input, Run
 from cohort_courier.session import in_parallel
@@ -17,11 +17,10 @@ from cohort_courier.settings import Settings
 from cohort_courier.sources.workspace import materialise, small_table
 
 
-def deidentification_audit(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
-    """Export the listed tables that withhold columns, and prove from the files that they did."""
-    names = tuple(name for name in settings.tables.built_in if EXTRACTS[name].withheld)
-    run = Run(spark, source, settings.changed("tables", built_in=names, added=()))
-    deliver(run, plan_tables(run))
+def deidentification_audit(spark: SparkSession, source: Input, settings: Settings = examples.WITHHOLDING) -> DataFrame:
+    """Export the listed tables, and prove from the files that every withheld column is absent or empty."""
+    run = Run(spark, source, settings)
+    run_export(run)
     return _audit(run)
 
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from cohort_courier import examples
-from cohort_courier.errors import DeliveryError
+from cohort_courier.errors import DeliveryError, SettingsError
 from cohort_courier.plans.exporting import deliver, plan_tables
 from cohort_courier.plans.inspection import inventory
 from cohort_courier.plans.run import Input, Run
@@ -38,10 +38,17 @@ def publish_with_checksums(
     _check_room(run.delivery, [table.name for table in exports])
     with run.delivery.storage.scratch_folder(staging.folder or shared_folder(spark), staging.keep) as folder:
         staged = Delivery(spark, folder, run.delivery.dialect)
-        deliver(run.with_delivery(staged), exports, run.manifest())
-        published = publish(staged, run.delivery, staging.verify_checksums)
-    sums = small_table(spark, published, "path string, byte_count long, crc32c string, matches boolean")
-    return inventory(run.delivery).select("path", "record_count").join(sums, "path")
+        deliver(run.with_delivery(staged), exports)
+        return _report(run.delivery, publish(staged, run.delivery, staging.verify_checksums))
+
+
+def publish_staged(spark: SparkSession, source: Input, settings: Settings) -> DataFrame:
+    """Publish the complete export that already lies in `staging.folder`, and leave that folder as it is."""
+    delivery, staging = Run(spark, source, settings).delivery, settings.staging
+    staged = Delivery(spark, staging.folder or delivery.folder, delivery.dialect)
+    if staged.folder == delivery.folder:
+        raise SettingsError("this job needs a staging.folder that is not output.folder")
+    return _report(delivery, publish(staged, delivery, staging.verify_checksums))
 
 
 def publish(staged: Delivery, delivery: Delivery, verify_checksums: bool = True) -> list[Published]:
@@ -69,6 +76,11 @@ def publish(staged: Delivery, delivery: Delivery, verify_checksums: bool = True)
     return published
 
 
+def _report(delivery: Delivery, published: list[Published]) -> DataFrame:
+    sums = small_table(delivery.spark, published, "path string, byte_count long, crc32c string, matches boolean")
+    return inventory(delivery).select("path", "record_count").join(sums, "path")
+
+
 def _check_room(delivery: Delivery, tables: list[str]) -> None:
     """Copies take the place of earlier files, but would mix with earlier pieces."""
     delivery.check_room(tables)

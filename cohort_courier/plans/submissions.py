@@ -81,7 +81,7 @@ def export_date_shifted(spark: SparkSession, source: Input, settings: Settings =
     secret, max_days = settings.date_shift.reveal_secret(), settings.date_shift.max_days
     run = Run(spark, source, dataclasses.replace(settings, site=settings.site.shifted_by(max_days)))
     exports = plan_tables(run)
-    deliver(run, [table._replace(rows=shift_dates(table.rows, secret, max_days)) for table in exports], run.manifest())
+    deliver(run, [table._replace(rows=shift_dates(table.rows, secret, max_days)) for table in exports])
 
     def both_dates(name: str, rows: DataFrame) -> DataFrame:
         event = EVENT_TABLES[name]

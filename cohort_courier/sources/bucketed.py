@@ -13,14 +13,14 @@ import logging
 import secrets
 from collections.abc import Collection, Iterable
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cohort_courier.functions.text import quoted
 from cohort_courier.session import in_parallel
 from cohort_courier.settings import Buckets
-from cohort_courier.sources.storage import Storage
+from cohort_courier.sources.storage import Storage, Summary
 from cohort_courier.sources.workspace import small_table
 
 log = logging.getLogger(__name__)
@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 _PARTITION_COLUMNS = ("bucket", "side")
 # The new rows of one bucket are spread over this many tasks; Spark merges small ones and divides large ones.
 _WRITERS_PER_BUCKET = 8
+_SPARE_FILES_PER_BUCKET = 100
+_SMALL_FILE_BYTES = 4 << 20
 
 
 class BucketedTable:
@@ -73,10 +75,15 @@ class BucketedTable:
         return not self._storage.names(self.path, "bucket=*")
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows. A stopped call may have added some of them."""
-        # Under a shared attempt number, Spark would also commit the files that a killed run had left unfinished.
-        own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        _writer(self._gathered(rows), self._on_side_one).options(**own_attempt).mode("append").save(self.path)
+        """Add rows, and merge the files of buckets that have many small ones. A stopped call may add some rows."""
+        self._write(self._gathered(rows), self._on_side_one)
+        littered = [
+            int(name.removeprefix("bucket="))
+            for name in self._storage.names(self.path, "bucket=*")
+            if _has_many_small_files(self._storage.summary(f"{self.path}/{name}"))
+        ]
+        if littered:
+            self.replace(littered, self.read(littered))
 
     def replace(self, buckets: Collection[int], rows: DataFrame, kept: DataFrame | None = None) -> None:
         """Make `rows` and `kept` the whole content of these buckets: of all or, after a stop, of none.
@@ -93,11 +100,16 @@ class BucketedTable:
         old_folders = [] if self.is_new() else _folders(buckets, self._on_side_one)
 
         self._record(obsolete=_folders(buckets, switched))
-        _writer(content, switched).option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
+        self._write(content, switched)
         self._on_side_one = switched
         self._record(obsolete=old_folders)
         self._empty(old_folders)
 
+    def _write(self, rows: DataFrame, on_side_one: Collection[int]) -> None:
+        writer = rows.withColumn("side", _is_among(on_side_one).cast("int")).write.partitionBy(*_PARTITION_COLUMNS)
+        # Under a shared attempt number, Spark would also commit the files that a killed run had left unfinished.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).mode("append").parquet(self.path)
+
     def _empty(self, folders: list[str]) -> None:
         paths = filter(self._storage.exists, (f"{self.path}/{folder}" for folder in folders))
         no_rows = self._no_rows()
@@ -132,6 +144,5 @@ def _folders(buckets: Iterable[int], on_side_one: Collection[int]) -> list[str]:
     return [f"bucket={bucket}/side={int(bucket in on_side_one)}" for bucket in buckets]
 
 
-def _writer(rows: DataFrame, on_side_one: Collection[int]) -> DataFrameWriter:
-    sided = rows.withColumn("side", _is_among(on_side_one).cast("int"))
-    return sided.write.format("parquet").partitionBy(*_PARTITION_COLUMNS)
+def _has_many_small_files(bucket: Summary) -> bool:
+    return bucket.file_count > _SPARE_FILES_PER_BUCKET + bucket.byte_count // _SMALL_FILE_BYTES

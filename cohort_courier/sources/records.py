@@ -60,6 +60,11 @@ class DeliveredFile:
             found = _join_open_lines(lines.text(self.path, lineSep="\n"))
         return (found.where("NOT opens_file") if self._whole else found).select("record")
 
+    def record_marks(self) -> DataFrame:
+        """A row without columns for each record, found in the cheapest way. This is for counting them."""
+        needs_parser = self.dialect != BACKSLASH and not self._whole
+        return (self.text_rows() if needs_parser else self.records()).select()
+
     def records_with_ids(self, name: str) -> DataFrame:
         """The raw records, each after the number in its first field; the other fields are not parsed."""
         first_field = """substr(substring_index(record, '"', 2), 2)"""

@@ -6,6 +6,7 @@ import csv
 import inspect
 import io
 import math
+import re
 from collections import Counter
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -44,11 +45,12 @@ def tuples(rows: DataFrame) -> list[tuple]:
 
 
 def assert_agrees_with_sql(job: Callable, result: DataFrame, warehouse: str) -> None:
-    """Compare names, types and rows with the SQL that lies beside the job's module."""
+    """Compare names, types and rows with the SQL beside the job's module, and rule out plans that cannot scale."""
     sql = (Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql").read_text(encoding="utf-8")
     expected, found = query(warehouse, sql), result.toArrow()
     assert _columns(found) == _columns(expected)
     assert bag(found) == bag(expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

@@ -8,7 +8,9 @@ import cohort_courier
 from cohort_courier.cli import JOBS
 from tests.support import assert_agrees_with_sql
 
-each_job = pytest.mark.parametrize("name", sorted(path.stem for path in Path(cohort_courier.__path__[0]).rglob("*.sql")))
+RESTATED_JOBS = sorted(path.stem for path in Path(cohort_courier.__path__[0]).rglob("*.sql"))
+
+each_job = pytest.mark.parametrize("name", RESTATED_JOBS)
 
 
 @each_job

@@ -3,6 +3,7 @@ import math
 import random
 from collections import Counter
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -17,14 +18,24 @@ from tests.support import bag, file_records, query, tuples
 from tests.warehouse import frame
 
 CERTAIN, COUGH, FEVER, TEST, POSITIVE, NEGATIVE = range(1, 7)
-RULES = Screening(date(2020, 1, 1), "v1", "1.0", (CERTAIN,), (COUGH, FEVER), (TEST,), (POSITIVE,), least_days_in_care=10)
+RULES = Screening(
+    start_date=date(2020, 1, 1),
+    vocabulary_version="v1",
+    phenotype_version="1.0",
+    certain_diagnoses=(CERTAIN,),
+    suggestive_diagnoses=(COUGH, FEVER),
+    tests=(TEST,),
+    positive_results=(POSITIVE,),
+    least_days_in_care=10,
+)
 BEFORE, START, LATER = date(2019, 12, 31), date(2020, 1, 1), date(2020, 1, 11)
 MEMBERS = "SELECT case_person_id AS person_id FROM control_map UNION SELECT control_person_id FROM control_map"
 
 
 def test_who_is_a_case_and_who_could_be_a_control(spark):
     person = frame(spark, "person", "person_id", *zip(range(1, 11)))
-    visits = frame(spark, "visit_occurrence", "person_id visit_start_date", (9, START), *((p, d) for p in range(9) for d in (START, LATER)))
+    long_in_care = [(patient, day) for patient in range(9) for day in (START, LATER)]
+    visits = frame(spark, "visit_occurrence", "person_id visit_start_date", *long_in_care, (9, START))
     conditions = frame(
         spark,
         "condition_occurrence",
@@ -36,25 +47,44 @@ def test_who_is_a_case_and_who_could_be_a_control(spark):
         spark,
         "measurement",
         "person_id measurement_concept_id value_as_concept_id measurement_date",
-        *[(1, TEST, NEGATIVE, START), (1, TEST, POSITIVE, LATER), (4, TEST, NEGATIVE, START), (5, TEST, NEGATIVE, START)],
+        *[(1, TEST, NEGATIVE, START), (1, TEST, POSITIVE, LATER)],
+        *[(4, TEST, NEGATIVE, START), (5, TEST, NEGATIVE, START)],
         *[(6, TEST, None, START), (7, TEST, POSITIVE, BEFORE), (8, 0, POSITIVE, START), (9, TEST, NEGATIVE, START)],
         (10, TEST, POSITIVE, START),
     )
-    assert dict(tuples(screening.screen(person, visits, conditions, measurements, RULES).select("person_id", "evidence"))) == {
-        **{1: "positive_test", 2: "certain_diagnosis", 3: "suggestive_diagnoses"},
-        **{5: None, 6: None, 10: "positive_test"},
+    screened = screening.screen(person, visits, conditions, measurements, RULES)
+    assert dict(tuples(screened.select("person_id", "evidence"))) == {
+        1: "positive_test",
+        2: "certain_diagnosis",
+        3: "suggestive_diagnoses",
+        5: None,
+        6: None,
+        10: "positive_test",
     }
+    assert tuples(screening.attrition(person, visits, conditions, measurements, RULES)) == [
+        ("case", "certain_diagnosis", 1),
+        ("case", "positive_test", 2),
+        ("case", "suggestive_diagnoses", 1),
+        ("excluded", "inconclusive_diagnosis", 1),
+        ("excluded", "never_tested", 2),
+        ("excluded", "too_short_in_care", 1),
+        ("possible_control", "no_positive_test", 2),
+    ]
 
 
 def test_matching_fills_as_many_places_as_there_are_like_controls(spark, as_if_large):
     chance = random.Random(3)
-    traits = {person: (chance.choice([1, 2]), chance.choice([195, 195, 200, None]), chance.randrange(3), 0) for person in range(900)}
+    traits = {
+        person: (chance.choice([1, 2]), chance.choice([195, 195, 200, None]), chance.randrange(3), 0)
+        for person in range(900)
+    }
     cases = {person for person in traits if chance.random() < (0.6 if traits[person][1] == 195 else 0.1)}
-    schema = f"person_id long, evidence string, {', '.join(f'{name} long' for name in screening.MATCH_LEVELS['demographics'])}"
-    screened = small_table(spark, [(person, "test" if person in cases else None, *traits[person]) for person in traits], schema)
+    columns = ", ".join(f"{name} long" for name in screening.MATCH_LEVELS["demographics"])
+    people = [(person, "test" if person in cases else None, *traits[person]) for person in traits]
+    screened = small_table(spark, people, f"person_id long, evidence string, {columns}")
 
     places = tuples(screening.match_controls(screened, 2))
-    assert sorted((case, number) for case, _, number, *_ in places) == [(case, n) for case in sorted(cases) for n in (1, 2)]
+    assert sorted((case, number) for case, _, number, *_ in places) == list(product(sorted(cases), (1, 2)))
     pairs = [(case, control, level) for case, control, _, _, level in places if control is not None]
     assert len({control for _, control, _ in pairs} - cases) == len(pairs)
     for case, control, level in pairs:
@@ -68,8 +98,9 @@ def test_matching_fills_as_many_places_as_there_are_like_controls(spark, as_if_l
 
 def test_the_screening_feeds_the_export(spark, sample, placed, tmp_path):
     settings = placed(tables=("person",)).changed("screening", phenotype_version="7.0")
-    pairs = tuples(cohorts.select_cases_and_controls(spark, sample, settings).select("case_person_id", "control_person_id"))
-    cohorts.export_cohort(spark, sample, dataclasses.replace(settings, cohort_source=Source(settings.output.site_folder)))
+    pairs = [row[:2] for row in tuples(cohorts.select_cases_and_controls(spark, sample, settings))]
+    after_screening = dataclasses.replace(settings, cohort_source=Source(settings.output.site_folder))
+    cohorts.export_cohort(spark, sample, after_screening)
     sent = {int(record["person_id"]) for record in file_records(tmp_path / "delivery/DATAFILES/PERSON.csv")}
     assert sent == {person for pair in pairs for person in pair if person} > {case for case, _ in pairs}
     assert file_records(tmp_path / "delivery/MANIFEST.csv")[0]["PHENOTYPE_VERSION"] == "7.0"
@@ -104,7 +135,8 @@ def test_a_trial_has_all_rows_of_the_drawn_members_and_nobody_else(spark, sample
     drawn = {row[0] for row in report}
     assert drawn <= members and abs(len(drawn) - len(members) / 10) <= 1.2 * math.sqrt(len(members)) + 1
     for position, table in enumerate(examples.TRIAL.tables.built_in, start=1):
-        source = Counter(person for (person,) in bag(query(sample, f"SELECT person_id FROM {table}")).elements() if person in drawn)
+        owners = query(sample, f"SELECT person_id FROM {table}")["person_id"].to_pylist()
+        source = Counter(person for person in owners if person in drawn)
         records = file_records(tmp_path / f"delivery/DATAFILES/{table.upper()}.csv")
         assert Counter(int(record["person_id"]) for record in records) == source
         assert Counter({row[0]: row[position] for row in report}) == source
@@ -126,8 +158,10 @@ def test_propensity_scores_are_those_of_the_exact_optimum(spark, request, tables
     people = query(
         warehouse,
         f"""
-        SELECT person_id, person_id IN (SELECT case_person_id FROM control_map), year_of_birth, gender_concept_id = 8532,
-            ln(1 + (SELECT count(DISTINCT visit_occurrence_id) FROM visit_occurrence v WHERE v.person_id = p.person_id)),
+        SELECT person_id, person_id IN (SELECT case_person_id FROM control_map),
+            year_of_birth, gender_concept_id = 8532,
+            ln(1 + (SELECT count(DISTINCT visit_occurrence_id) FROM visit_occurrence v
+                    WHERE v.person_id = p.person_id)),
             ln(1 + (SELECT count(DISTINCT nullif(condition_concept_id, 0)) FROM condition_occurrence c
                     WHERE c.person_id = p.person_id))
         FROM person p WHERE person_id IN ({MEMBERS}) ORDER BY person_id""",
@@ -149,5 +183,6 @@ def test_propensity_scores_are_those_of_the_exact_optimum(spark, request, tables
 
 @pytest.mark.parametrize(("labels", "score"), [([True], 1.0), ([False, False], 0.0), ([True] + [False] * 6, 1 / 7)])
 def test_without_anything_to_learn_the_score_is_the_share_of_cases(spark, labels, score):
-    features = small_table(spark, [(*row, 0.1) for row in enumerate(labels)], "person_id long, is_case boolean, same double")
+    people = [(person, is_case, 0.1) for person, is_case in enumerate(labels)]
+    features = small_table(spark, people, "person_id long, is_case boolean, same double")
     assert [row[2] for row in tuples(balance.propensity_scores(features))] == pytest.approx([score] * len(labels))

@@ -18,7 +18,9 @@ RESULT = "measurement_id measurement_concept_id value_as_number unit_concept_id"
 
 
 def test_people_are_estimated_closely_at_every_size_whatever_the_order_and_repeats(spark):
-    events = spark.range(1, 2**18).selectExpr("'T' AS table_name", "CAST(length(bin(id)) AS long) AS concept_id", "id AS person_id")
+    events = spark.range(1, 2**18).selectExpr(
+        "'T' AS table_name", "CAST(length(bin(id)) AS long) AS concept_id", "id AS person_id"
+    )
     once = tuples(person_estimates(events))
     assert [row[1:3] for row in once] == [(None, 2**18 - 1), *((bits, 2 ** (bits - 1)) for bits in range(1, 19))]
     assert all(abs(estimate - exact) <= max(3, 0.05 * exact) for _, _, exact, estimate in once)
@@ -34,7 +36,8 @@ def test_person_counts_of_the_odd_rows(spark, odd):
 
 def test_quantiles_lie_near_their_ranks_and_ignore_what_is_not_finite(spark):
     chance = random.Random(2)
-    rows = [(0, size, round(chance.lognormvariate(0, 2), 2), None) for size in (1, 2, 3, 50, 101, 60_000) for _ in range(size)]
+    sizes = (1, 2, 3, 50, 101, 60_000)
+    rows = [(0, size, round(chance.lognormvariate(0, 2), 2), None) for size in sizes for _ in range(size)]
     rows += [(0, 3, value, 0) for value in (-1e300, -0.0, math.nan, math.inf, -math.inf, None)] + [(0, 9, math.nan, 1)]
     groups = defaultdict(list)
     for _, concept, value, unit in rows:
@@ -65,7 +68,8 @@ def test_units_that_are_hidden_from_the_model_are_recovered(spark, sample):
     truth = sorted(bag(known).elements())
     hidden = set(random.Random(4).sample(range(len(truth)), len(truth) // 5))
     rows = [(row, concept, value, None if row in hidden else unit) for row, (concept, value, unit) in enumerate(truth)]
-    right = {row[0] for row in tuples(propose_units(frame(spark, "measurement", RESULT, *rows))) if row[4] == truth[row[0]][2]}
+    proposed = tuples(propose_units(frame(spark, "measurement", RESULT, *rows)))
+    right = {row for row, *_, unit in proposed if unit == truth[row][2]}
     assert len(hidden) > 200
     assert len(right & hidden) >= 0.95 * len(hidden)
     assert len(right - hidden) >= 0.97 * (len(truth) - len(hidden))

@@ -26,14 +26,19 @@ def test_the_extracts_have_the_columns_that_the_receiver_expects(spark):
     types = {table: extract.apply(frame(spark, table, "")).dtypes for table, extract in EXTRACTS.items()}
     assert [len(columns) for columns in types.values()] == [15, 5, 17, 15, 22, 15, 14, 20, 18, 7, 8, 6, 13, 7, 6]
     assert sum(kind == "timestamp" for columns in types.values() for _, kind in columns) == 31
-    assert {table for table, columns in types.items() if any(name.isupper() for name, _ in columns)} == {"device_exposure"}
+    in_capitals = {table for table, columns in types.items() if any(name.isupper() for name, _ in columns)}
+    assert in_capitals == {"device_exposure"}
 
 
 @pytest.mark.parametrize(
     ("job", "table", "blank"),
     [
         (extracts.extract_device_exposure, "device_exposure", {"UNIQUE_DEVICE_ID", "VISIT_DETAIL_ID"}),
-        (extracts.extract_care_site, "care_site", {"location_id", "care_site_source_value", "place_of_service_source_value"}),
+        (
+            extracts.extract_care_site,
+            "care_site",
+            {"location_id", "care_site_source_value", "place_of_service_source_value"},
+        ),
         (extracts.extract_death, "death", {"cause_source_value"}),
     ],
 )
@@ -58,7 +63,11 @@ def test_case_order_and_unread_columns_of_the_source_do_not_matter(spark, config
 
 def test_missing_nested_and_binary_columns_are_named(spark):
     source = frame(spark, "location", "").drop("city").withColumns({"zip": F.struct("state"), "county": F.lit(b"x")})
-    expected = [Misfit("missing_column", "city"), Misfit("unsupported_type", "zip"), Misfit("unsupported_type", "county")]
+    expected = [
+        Misfit("missing_column", "city"),
+        Misfit("unsupported_type", "zip"),
+        Misfit("unsupported_type", "county"),
+    ]
     assert EXTRACTS["location"].misfits(source.schema) == expected
     with pytest.raises(SchemaError, match="location: missing_column city"):
         EXTRACTS["location"].apply(source)
@@ -89,7 +98,8 @@ def test_times_kept_as_text_follow_the_policy(spark, configure):
 
 def test_a_malformed_clock_time_stops_the_job_under_the_strict_policy(spark, tmp_path):
     strict = examples.SITE.changed("tables", on_bad_time="fail")
-    rows = named_rows("measurement_date measurement_time", *((date(2020, 1, 1), text) for text in ("08:05", " ", None, "noon")))
+    texts = ("08:05", " ", None, "noon")
+    rows = named_rows("measurement_date measurement_time", *((date(2020, 1, 1), text) for text in texts))
     sound = quality.normalise_text_times(spark, write_warehouse(tmp_path / "sound", measurement=rows[:3]), strict)
     assert tuples(sound.select("status")) == [("missing",), ("missing",), ("ok",)]
     with pytest.raises(PySparkException, match="column measurement_time"):

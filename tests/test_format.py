@@ -46,6 +46,7 @@ def test_every_short_text_survives_wherever_the_file_is_split(spark, tmp_path, c
     records = sorted(f"{field(a, dialect)}|{field(b, dialect)}" for a, b in zip(SHORT_TEXTS, SHORT_TEXTS[::-1]))
     assert tuples(file.records().withColumn("quotes", file.quote_count())) == [(record, 4) for record in records]
     assert bag(file.rows(rows.schema)) == bag(as_read_back(rows, dialect))
+    assert file.record_marks().count() == len(SHORT_TEXTS)
 
 
 @each_dialect
@@ -100,7 +101,8 @@ SOUND = ['"1"|"x"|""', '"1"|"x"|""', '"2"|""|"5"', '"3"|"5"|""']
     ids=["reordered", "copy lost", "pair swapped", "value moved", "junk for null", "null field cut"],
 )
 def test_damage_is_noticed_and_located(spark, tmp_path, records, damage):
-    extract = small_table(spark, [(1, " x", None), (1, "x", None), (2, "", 5), (3, "5", None)], "id long, a string, b long")
+    rows = [(1, " x", None), (1, "x", None), (2, "", 5), (3, "5", None)]
+    extract = small_table(spark, rows, "id long, a string, b long")
     file = file_with(spark, tmp_path, "\n".join(['"id"|"a"|"b"', *records, ""]))
     assert tuples(verify_file(extract, file)) == [(4, len(records), not damage)]
     assert tuples(damaged_records(extract, file, "id")) == damage

@@ -61,7 +61,8 @@ def test_long_forked_broken_and_circular_histories(spark, as_if_large, chunk_row
     links |= {visit: chance.randrange(1290, 1510) for visit in range(1300, 1500)}
     rows = [(visit, link, 1 if visit < 600 else chance.randrange(40)) for visit, link in links.items()]
     other_versions = [(5, None, 9), (6, 99_999, 9), *rows[:10]]
-    visits = frame(spark, "visit_occurrence", "visit_occurrence_id preceding_visit_occurrence_id person_id", *rows, *other_versions)
+    columns = "visit_occurrence_id preceding_visit_occurrence_id person_id"
+    visits = frame(spark, "visit_occurrence", columns, *rows, *other_versions)
     assert tuples(trace_visits(visits, chunk_rows)) == [(visit, *walk(links, visit)) for visit in sorted(links)]
 
 
@@ -73,4 +74,5 @@ def test_a_long_path_a_hub_and_many_small_groups(spark, chunk_rows):
     ties += [(3000, None), (3001, 3001), (5, 4), *ties[:20]]
     cases = {case for case, _ in ties}
     expected = sorted((person, min(group), len(group), len(group & cases)) for person, group in groups_of(ties).items())
-    assert tuples(tied_groups(frame(spark, "control_map", "case_person_id control_person_id", *ties), chunk_rows)) == expected
+    control_map = frame(spark, "control_map", "case_person_id control_person_id", *ties)
+    assert tuples(tied_groups(control_map, chunk_rows)) == expected

@@ -26,7 +26,8 @@ def test_a_site_alone_exports_all_fifteen_tables_today(tmp_path):
 
 
 def test_a_later_file_overrides_single_values(tmp_path):
-    settings = load(tmp_path, SITE + "[schedule]\nrun_date = 2024-03-01", '[site]\nname = "Y"\n[schedule]\nlatency_days = -2')
+    later = '[site]\nname = "Y"\n[schedule]\nlatency_days = -2'
+    settings = load(tmp_path, SITE + "[schedule]\nrun_date = 2024-03-01", later)
     assert (settings.site.abbreviation, settings.site.name) == ("X", "Y")
     assert settings.schedule.update_date == date(2024, 3, 3)
 

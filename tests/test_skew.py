@@ -118,4 +118,5 @@ def test_eras_of_hot_and_ordinary_people_with_corrected_events(spark, as_if_larg
     columns = "drug_exposure_id person_id drug_concept_id drug_exposure_start_date drug_exposure_end_date"
     assert tuples(drug_eras(frame(spark, "drug_exposure", columns, *events, *events[:99]))) == expected
     columns = "condition_occurrence_id person_id condition_concept_id condition_start_date condition_end_date"
-    assert tuples(condition_eras(frame(spark, "condition_occurrence", columns, *events))) == [era[:-1] for era in expected]
+    conditions = frame(spark, "condition_occurrence", columns, *events)
+    assert tuples(condition_eras(conditions)) == [era[:-1] for era in expected]

@@ -36,7 +36,8 @@ def test_tables_from_files_a_connectors_option_and_a_catalog(spark, tmp_path):
 def test_one_table_can_have_reader_options_of_its_own_and_a_missing_one_is_named(spark, tmp_path):
     (tmp_path / "person.csv").write_text("a,b\n1,2\n")
     (tmp_path / "death.csv").write_text("a;b\n1;2\n")
-    dataset = Dataset(spark, Source(str(tmp_path), "csv", options={"header": "true"}, table_options={"death": {"sep": ";"}}))
+    source = Source(str(tmp_path), "csv", options={"header": "true"}, table_options={"death": {"sep": ";"}})
+    dataset = Dataset(spark, source)
     assert dataset["person"].columns == dataset["death"].columns == ["a", "b"]
     with pytest.raises(SchemaError, match="has no table provider"):
         dataset["provider"]
@@ -50,7 +51,8 @@ def test_intermediate_tables_go_to_the_folder_that_the_cluster_names(spark):
     assert shared_folder(session("yarn", "hdfs:///shared/")) == "hdfs:///shared/cohort_courier"
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn", None))
-    assert all(shared_folder(spark).removeprefix("file:") in file for file in materialise(spark.range(3), "ids").inputFiles())
+    stored = materialise(spark.range(3), "ids").inputFiles()
+    assert stored and all(shared_folder(spark).removeprefix("file:") in file for file in stored)
 
 
 def test_a_scratch_folder_goes_even_after_a_failure_and_takes_nothing_along(spark, tmp_path):

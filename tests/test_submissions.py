@@ -46,7 +46,8 @@ def test_a_whole_submission_of_single_files(spark, tmp_path, placed):
     folder = tmp_path / "delivery"
     on_disk = sorted(str(path.relative_to(folder)) for path in folder.rglob("*") if path.is_file())
     assert on_disk == [row[0] for row in report] and len(on_disk) == 17
-    declared = {record["table_name"].lower(): int(record["row_count"]) for record in file_records(folder / "DATA_COUNTS.csv")}
+    counts = file_records(folder / "DATA_COUNTS.csv")
+    declared = {record["table_name"].lower(): int(record["row_count"]) for record in counts}
     assert tuple(declared) == settings.tables.built_in
     assert all(declared[table] == len(stored[table]) for table in declared.keys() & stored.keys())
     for path, header, record_count, declared_count in report:
@@ -56,7 +57,7 @@ def test_a_whole_submission_of_single_files(spark, tmp_path, placed):
 
 
 @pytest.mark.parametrize("single_files", [False, True])
-def test_a_rerun_leaves_nothing_of_the_earlier_files_and_all_of_the_unrelated_ones(spark, odd, placed, tmp_path, single_files):
+def test_a_rerun_replaces_the_earlier_files_and_keeps_unrelated_ones(spark, odd, placed, tmp_path, single_files):
     run = Run(spark, odd, placed(tables=("measurement",), single_files=single_files))
     rows = run.table("measurement")
     run_export(run.with_tables({"measurement": rows.repartition(6)}))
@@ -76,6 +77,8 @@ def test_a_rerun_that_would_send_an_old_table_along_is_refused(spark, odd, place
     run = Run(spark, odd, placed(tables=("person",)))
     with pytest.raises(DeliveryError, match="DATAFILES/PROVIDER.csv"):
         run_export(run)
+    with pytest.raises(DeliveryError, match="MANIFEST.csv"):
+        run_export(Run(spark, odd, placed(tables=("person", "provider"), manifest=False)))
     assert list(run.delivery.declared_counts()) == run.delivery.tables() == ["person", "provider"]
 
 
@@ -153,9 +156,11 @@ def test_a_faulty_statement_fails_before_anything_is_written(spark, odd, placed,
 def test_a_statement_reads_earlier_sources_and_leaves_the_sessions_views_alone(spark, odd, placed, tmp_path):
     sql = """
         WITH streets AS (SELECT count(address_1) AS streets FROM patient_location) -- the stored name works too
-        SELECT count(*) AS notes, (SELECT streets FROM streets) AS streets, :remark AS remark, NULL AS nothing FROM note;
+        SELECT count(*) AS notes, (SELECT streets FROM streets) AS streets, :remark AS remark, NULL AS nothing
+        FROM note;
     """
-    settings = dataclasses.replace(with_statements(placed(tables=("location",)), note=sql), parameters={"remark": "'; --"})
+    settings = with_statements(placed(tables=("location",)), note=sql)
+    settings = dataclasses.replace(settings, parameters={"remark": "'; --"})
     spark.range(3).createTempView("note")
     try:
         report = files.verify_delivery(spark, odd, settings)

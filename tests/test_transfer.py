@@ -8,11 +8,11 @@ from hypothesis import strategies as st
 
 from cohort_courier import DeliveryError, examples
 from cohort_courier.functions.crc32c import advance, crc32c
-from cohort_courier.plans import files, publishing
+from cohort_courier.plans import files, publishing, submissions
 from cohort_courier.sources import transfer
 from cohort_courier.sources.delivery import Delivery
 from cohort_courier.sources.storage import Storage
-from tests.support import file_bytes, file_records, tuples
+from tests.support import bag, file_bytes, file_records, tuples
 from tests.warehouse import named_rows, odd_rows, write_warehouse
 
 
@@ -26,7 +26,8 @@ def bit_by_bit(data: bytes) -> str:
 
 
 def test_the_published_check_values_of_crc32c():
-    assert [crc32c(data) for data in (b"", b"123456789", bytes(32), b"\xff" * 32)] == [0, 0xE3069283, 0x8A9136AA, 0x62A8AB43]
+    published = {b"": 0, b"123456789": 0xE3069283, bytes(32): 0x8A9136AA, b"\xff" * 32: 0x62A8AB43}
+    assert {data: crc32c(data) for data in published} == published
 
 
 @settings(deadline=None, database=None)
@@ -56,7 +57,8 @@ def test_pieces_arrive_in_name_order_with_the_crc_of_the_whole(spark, tmp_path,
     assert file_bytes(target) == whole
     assert target.is_dir() == (way == "as pieces")
     assert list(target.parent.iterdir()) == [target]
-    assert sent[str(pieces)] == transfer.checksums(spark, [str(target)])[str(target)] == (len(whole), f"{crc32c(whole):08x}")
+    arrived = transfer.checksums(spark, [str(target)])
+    assert sent[str(pieces)] == arrived[str(target)] == (len(whole), f"{crc32c(whole):08x}")
 
 
 def test_a_file_system_that_cannot_join_files_is_refused(spark, tmp_path, monkeypatch):
@@ -93,9 +95,11 @@ def test_bounded_files_hold_every_row_once_in_id_order(spark, tmp_path, placed,
     warehouse = write_warehouse(tmp_path / "in", measurement=named_rows("measurement_id", *zip(ids)))
     index = tuples(files.export_bounded_files(spark, warehouse, placed(max_records=limit)))
 
-    found = [[int(record["measurement_id"]) for record in file_records(tmp_path / "delivery" / row[1])] for row in index]
+    volumes = [file_records(tmp_path / "delivery" / path) for _, path, *_ in index]
+    found = [[int(record["measurement_id"]) for record in records] for records in volumes]
     assert sum(found, []) == sorted(ids)
-    assert [row[:1] + row[2:] for row in index] == [(n, len(f), f[0], f[-1], count) for n, f in enumerate(found, start=1)]
+    described = [(number, len(file), file[0], file[-1], count) for number, file in enumerate(found, start=1)]
+    assert [row[:1] + row[2:] for row in index] == described
     assert all(len(file) <= limit for file in found) and len(found) <= 2 * -(-count // limit)
     listed = file_records(tmp_path / "delivery/DATAFILES/MEASUREMENT/_INDEX.csv")
     assert [record["path"] for record in listed] == [row[1] for row in index]
@@ -106,16 +110,28 @@ def test_published_files_have_the_reported_size_and_crc(spark, odd, placed, tmp_
     (tmp_path / "staging").mkdir()
     (tmp_path / "staging/unrelated").write_text("stays")
     site = placed(tables=("person", "observation"), single_files=single_files)
-    report = tuples(publishing.publish_with_checksums(spark, odd, site.changed("staging", folder=f"{tmp_path}/staging", keep=keep)))
+    site = site.changed("staging", folder=f"{tmp_path}/staging", keep=keep)
+    report = tuples(publishing.publish_with_checksums(spark, odd, site))
 
     paths = ["DATAFILES/OBSERVATION.csv", "DATAFILES/PERSON.csv", "DATA_COUNTS.csv", "MANIFEST.csv"]
     contents = [file_bytes(tmp_path / "delivery" / path) for path in paths]
     records = [len(odd_rows("observation")), len(odd_rows("person")), 2, 1]
-    assert report == [(*row, len(content), bit_by_bit(content), True) for *row, content in zip(paths, records, contents)]
+    for row, path, count, content in zip(report, paths, records, contents, strict=True):
+        assert row == (path, count, len(content), bit_by_bit(content), True)
     assert len(list((tmp_path / "staging").iterdir())) == 1 + keep
     assert (tmp_path / "staging/unrelated").exists()
 
 
+def test_an_earlier_export_can_be_published_again_and_again(spark, odd, placed, tmp_path):
+    site = placed(tables=("person",), single_files=True).changed("staging", folder=f"{tmp_path}/staged")
+    with pytest.raises(DeliveryError, match="no complete export"):
+        publishing.publish_staged(spark, None, site)
+    submissions.export_submission(spark, odd, placed(tables=("person",), folder=site.staging.folder))
+    for _ in range(2):
+        assert bag(publishing.publish_staged(spark, None, site).select("matches")) == {(True,): 3}
+    assert file_bytes(tmp_path / "delivery") == file_bytes(tmp_path / "staged")
+
+
 def test_a_copy_that_differs_fails_unless_the_check_is_off(spark, odd, placed, tmp_path, monkeypatch):
     copy_files = transfer.copy_files
 

@@ -8,6 +8,7 @@ import pytest
 
 from cohort_courier.plans import extracts, upkeep
 from cohort_courier.settings import Buckets
+from cohort_courier.sources import bucketed
 from cohort_courier.sources.bucketed import BucketedTable
 from cohort_courier.sources.workspace import small_table
 from tests.support import bag, query, tuples
@@ -29,15 +30,20 @@ def site(placed):
 
 @pytest.fixture
 def merge(spark, site, tmp_path_factory):
-    return lambda rows: upkeep.merge_measurements(spark, write_warehouse(tmp_path_factory.mktemp("load"), measurement=rows), site)
+    def merge_rows(rows):
+        load = write_warehouse(tmp_path_factory.mktemp("load"), measurement=rows)
+        return upkeep.merge_measurements(spark, load, site)
+
+    return merge_rows
 
 
 def values(*pairs):
     return named_rows("measurement_id value_as_number", *pairs)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_the_division_order_and_repetition_of_loads_do_not_matter(merge, odd, seed):
+@pytest.mark.parametrize(("seed", "broadcasts"), [(1, "10MB"), (2, "10MB"), (3, "-1")])
+def test_the_division_order_and_repetition_of_loads_do_not_matter(merge, odd, configure, seed, broadcasts):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcasts})
     rows = odd_rows("measurement")
     random.Random(seed).shuffle(rows)
     for load in (rows[:90], rows[90:], [], rows[:90]):
@@ -84,10 +90,20 @@ def test_an_append_does_not_adopt_the_files_of_a_killed_one(spark, tmp_path):
     assert tuples(table.read()) == [(0,), (1,), (2,)]
 
 
+def test_the_small_files_of_many_appends_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "_SPARE_FILES_PER_BUCKET", 4)
+    table = BucketedTable(spark, str(tmp_path), spark.range(0).schema, "id", Buckets())
+    for number in range(5):
+        table.append(spark.range(number, number + 1))
+    assert tuples(table.read()) == [(number,) for number in range(5)]
+    assert len(bag(table.read().selectExpr("input_file_name()"))) == 1
+
+
 @pytest.fixture
 def refresh(spark, site, tmp_path):
     """Person n has n identical visits."""
-    visits = named_rows("visit_occurrence_id person_id", *((person, person) for person in range(8) for _ in range(person)))
+    copies = [(person, person) for person in range(8) for _ in range(person)]
+    visits = named_rows("visit_occurrence_id person_id", *copies)
     warehouse = write_warehouse(tmp_path / "in", visit_occurrence=visits)
 
     def to(*people):
@@ -99,7 +115,13 @@ def refresh(spark, site, tmp_path):
 
 def test_a_refreshed_subset_equals_a_fresh_cut(spark, refresh, tmp_path):
     assert refresh(0, 2, 3, 4) == [(0, "joined", 0, 0), (2, "joined", 0, 2), (3, "joined", 0, 3), (4, "joined", 0, 4)]
-    assert refresh(3, 7) == [(0, "left", 0, 0), (2, "left", 2, 0), (3, "stayed", 3, 3), (4, "left", 4, 0), (7, "joined", 0, 7)]
+    assert refresh(3, 7) == [
+        (0, "left", 0, 0),
+        (2, "left", 2, 0),
+        (3, "stayed", 3, 3),
+        (4, "left", 4, 0),
+        (7, "joined", 0, 7),
+    ]
     files = set((tmp_path / "site/standing_subset").rglob("part-*"))
     assert bag(spark.read.parquet(*map(str, files)).select("person_id")) == {(3,): 3, (7,): 7}
     assert refresh(3, 7) == [(3, "stayed", 3, 3), (7, "stayed", 7, 7)]
