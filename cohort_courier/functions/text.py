@@ -45,6 +45,9 @@ def ascii_upper(text: str) -> str:
 def contains_ignoring_case(text: str, wanted: str) -> str:
     """Whether the text holds `wanted` literally, in any case of its ASCII letters.
 
-    A quoted pattern searches a long text in place, where folding its case would copy it first.
+    A stretch of `wanted` without letters must occur as it is. That cheap test rules out nearly all texts
+    before a pattern is compiled for them.
     """
-    return rf"regexp_like({text}, concat(r'(?i)\Q', replace({wanted}, r'\E', r'\E\\E\Q'), r'\E'))"
+    caseless_part = f"regexp_extract({wanted}, '[^A-Za-z]+', 0)"
+    pattern = rf"concat(r'(?i)\Q', replace({wanted}, r'\E', r'\E\\E\Q'), r'\E')"
+    return f"(contains({text}, {caseless_part}) AND regexp_like({text}, {pattern}))"

@@ -12,12 +12,12 @@ from cohort_courier.functions.text import quoted
 from cohort_courier.model import EventTable
 from cohort_courier.operators.id_sets import IdSet
 from cohort_courier.operators.integrity import versions
-from cohort_courier.session import shuffle_partitions
-from cohort_courier.sources.workspace import materialise
+from cohort_courier.sources.workspace import Tally, materialise
 
 EXPORTED = "exported"
 
-_COPIES_PER_BLOCK = 100_000
+_COPIES_PER_BLOCK = 50_000
+_COPIES_PER_TASK = 500_000
 
 
 class Triage(NamedTuple):
@@ -43,7 +43,8 @@ def triage(rows: DataFrame, event: EventTable, person: DataFrame, run_date: date
     suspects, sound = suspect_ids.split(rows.where(has_id))
     suspects = suspects.unionByName(rows.where(~has_id))
 
-    distinct = materialise(versions(known.flag(suspects, "_known")), "suspects")
+    repeats = Tally(versions(known.flag(suspects, "_known")), "copies - 1")
+    distinct = materialise(repeats.rows, "suspects")
     conflicts = IdSet.of(distinct.groupBy(event.id).count().where("count > 1"), event.id)
     status = (
         F.when(F.col("_conflicting"), "conflicting_id")
@@ -59,15 +60,15 @@ def triage(rows: DataFrame, event: EventTable, person: DataFrame, run_date: date
     cleared = F.col("status") == EXPORTED
     return Triage(
         fit=with_status(sound, EXPORTED).unionByName(judged.where(cleared)),
-        held=with_status(_further_copies(distinct), "repeat").unionByName(judged.where(~cleared)),
+        held=with_status(_further_copies(distinct, repeats.total), "repeat").unionByName(judged.where(~cleared)),
     )
 
 
-def _further_copies(distinct: DataFrame) -> DataFrame:
+def _further_copies(distinct: DataFrame, total: int) -> DataFrame:
     """Each row once for every copy after its first, dealt out in blocks so that no task makes them all."""
     return (
         distinct.where("copies > 1")
         .selectExpr("*", f"explode(sequence(2, copies, {_COPIES_PER_BLOCK})) AS first_copy")
-        .repartition(shuffle_partitions(distinct.sparkSession), *map(quoted, distinct.columns), "first_copy")
+        .repartition(total // _COPIES_PER_TASK + 1, *map(quoted, distinct.columns), "first_copy")
         .selectExpr("*", f"explode(sequence(first_copy, least(copies, first_copy + {_COPIES_PER_BLOCK} - 1))) AS copy")
     )

@@ -11,14 +11,13 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from cohort_courier.errors import DeliveryError, SettingsError
+from cohort_courier.errors import SettingsError
 from cohort_courier.operators.extracts import EXTRACTS
 from cohort_courier.operators.statements import run_statement
 from cohort_courier.plans.run import Run
 from cohort_courier.session import in_parallel
 from cohort_courier.settings import Settings
 from cohort_courier.sources.delimited import check_writable
-from cohort_courier.sources.delivery import MANIFEST
 from cohort_courier.sources.journal import Journal
 
 log = logging.getLogger(__name__)
@@ -100,10 +99,8 @@ def deliver(run: Run, exports: Sequence[TableExport], journal: Journal | None =
     steps = [partial(_write, run, export, journal) for export in exports]
     if run.settings.output.manifest:
         steps.append(partial(delivery.write_manifest, run.manifest()))
-    elif delivery.top_file(MANIFEST):
-        raise DeliveryError(f"{delivery.folder} holds {MANIFEST}, which this export would not replace")
 
-    delivery.begin(export.name for export in exports)
+    delivery.begin([export.name for export in exports], run.settings.output.manifest)
     results = in_parallel(run.spark, operator.call, steps, run.settings.output.parallel_tables)
     written = {export.name: result for export, result in zip(exports, results)}
     if journal:

@@ -35,9 +35,11 @@ def publish_with_checksums(
     """Export to a new staging folder, publish that, and list each delivered file with its size and CRC-32C."""
     run, staging = Run(spark, source, settings), settings.staging
     exports = plan_tables(run)
-    _check_room(run.delivery, [table.name for table in exports])
     with run.delivery.storage.scratch_folder(staging.folder or shared_folder(spark), staging.keep) as folder:
         staged = Delivery(spark, folder, run.delivery.dialect)
+        # What would stop the copy is better found before the export than after it.
+        run.delivery.check_room([table.name for table in exports], settings.output.manifest)
+        _refuse_other_pieces(staged, run.delivery)
         deliver(run.with_delivery(staged), exports)
         return _report(run.delivery, publish(staged, run.delivery, staging.verify_checksums))
 
@@ -55,10 +57,10 @@ def publish(staged: Delivery, delivery: Delivery, verify_checksums: bool = True)
     """Copy a complete delivery. The counts are named last, so a failed or differing copy never looks complete."""
     if not staged.is_complete():
         raise DeliveryError(f"{staged.folder} holds no complete export")
-    tables = list(staged.declared_counts())
-    _check_room(delivery, tables)
-    delivery.begin(tables)
-    paths = [*map(data_path, tables), *([MANIFEST] if staged.top_file(MANIFEST) else []), DATA_COUNTS]
+    tables, manifest = list(staged.declared_counts()), bool(staged.top_file(MANIFEST))
+    _refuse_other_pieces(staged, delivery)
+    delivery.begin(tables, manifest)
+    paths = [*map(data_path, tables), *([MANIFEST] if manifest else []), DATA_COUNTS]
     waiting_counts = f"{delivery.folder}/{DATA_COUNTS}.unverified"
     targets = {f"{staged.folder}/{path}": f"{delivery.folder}/{path}" for path in paths}
     targets[f"{staged.folder}/{DATA_COUNTS}"] = waiting_counts
@@ -81,8 +83,10 @@ def _report(delivery: Delivery, published: list[Published]) -> DataFrame:
     return inventory(delivery).select("path", "record_count").join(sums, "path")
 
 
-def _check_room(delivery: Delivery, tables: list[str]) -> None:
-    """Copies take the place of earlier files, but would mix with earlier pieces."""
-    delivery.check_room(tables)
-    if delivery.tables() and not delivery.single_files:
-        raise DeliveryError(f"{delivery.folder} holds a delivery; pieces are only published to a new folder")
+def _refuse_other_pieces(staged: Delivery, delivery: Delivery) -> None:
+    """A copied piece replaces one of its own name, as left by a stopped attempt, but would mix with any others."""
+    if delivery.single_files:
+        return
+    for table in delivery.tables():
+        if set(delivery.storage.names(delivery.path(table))) - set(staged.storage.names(staged.path(table))):
+            raise DeliveryError(f"{delivery.path(table)} is from another export; publish pieces to a new folder")

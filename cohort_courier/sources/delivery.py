@@ -45,20 +45,22 @@ class Delivery:
     def path(self, table: str) -> str:
         return f"{self.folder}/{data_path(table)}"
 
-    def check_room(self, tables: Iterable[str]) -> None:
-        """Fail unless a delivery of these tables would replace all of an earlier one.
+    def check_room(self, tables: Iterable[str], manifest: bool) -> None:
+        """Fail unless a delivery of these tables, with or without a manifest, would replace all of an earlier one.
 
-        A table that is not written again would be sent along unnoticed, and it isn't this run's to remove.
+        A file that is not written again would be sent along unnoticed, and it isn't this run's to remove.
         """
         present = self.tables()
         left_over = [*map(data_path, sorted(set(present) - set(tables))), *self._volume_folders()]
+        if not manifest and self.top_file(MANIFEST):
+            left_over.append(MANIFEST)
         if left_over:
             raise DeliveryError(f"{self.folder} holds {', '.join(left_over)}, which this export would not replace")
         self._check_replaceable(present)
 
-    def begin(self, tables: Iterable[str]) -> None:
-        """Withdraw all counts before the delivery is written anew with these tables."""
-        self.check_room(tables)
+    def begin(self, tables: Iterable[str], manifest: bool) -> None:
+        """Withdraw all counts before the delivery is written anew."""
+        self.check_room(tables, manifest)
         if self.declared_counts():
             self.declare({})
 
@@ -116,8 +118,10 @@ class Delivery:
         return DeliveredFile(self.spark, self.path(table), self.dialect)
 
     def _volume_folders(self) -> list[str]:
+        """The folders of size-limited files, which their index gives away."""
         places = [f"{DATA_FOLDER}/{name}" for name in self.storage.names(f"{self.folder}/{DATA_FOLDER}")]
-        return [place for place in places if self.storage.exists(f"{self.folder}/{place}/{VOLUME_INDEX}")]
+        folders = [place for place in places if place.isupper() and not self.storage.is_file(f"{self.folder}/{place}")]
+        return [place for place in folders if self.storage.exists(f"{self.folder}/{place}/{VOLUME_INDEX}")]
 
     def _check_replaceable(self, tables: Iterable[str]) -> None:
         """Fail early where a finished single file could not take the place of an earlier folder."""

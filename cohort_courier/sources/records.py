@@ -94,7 +94,8 @@ def _quotes(text: str) -> str:
 
 
 def _unescaped_quotes(text: str) -> str:
-    return _quotes(rf"regexp_replace({text}, r'(?s)\\.', '')")
+    # Spark computes an expression that occurs twice for every row, even where an AND would skip it.
+    return rf"""octet_length(regexp_replace({text}, r'(?s)\\.?|[^"\\]+', ''))"""
 
 
 def _cut_before_quotes(fragments: DataFrame) -> DataFrame:

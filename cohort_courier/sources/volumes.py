@@ -11,9 +11,10 @@ from cohort_courier.functions.running import with_total_before
 from cohort_courier.session import shuffle_partitions
 from cohort_courier.sources import delimited
 from cohort_courier.sources.delivery import DATA_FOLDER, VOLUME_INDEX, Delivery
-from cohort_courier.sources.workspace import materialise
+from cohort_courier.sources.workspace import Tally, materialise
 
 _ROWS_PER_TASK = 2_000_000
+_FILE_NAME = r"^(.*)/part-(\d+)-[^/]*c(\d+)\.csv$"
 
 
 def write_volumes(delivery: Delivery, table: str, rows: DataFrame, key: str, max_records: int) -> DataFrame:
@@ -39,25 +40,24 @@ def write_volumes(delivery: Delivery, table: str, rows: DataFrame, key: str, max
 
 
 def _index(written: DataFrame, key: str, place: str) -> DataFrame:
-    files = materialise(
-        written.groupBy(F.col("_metadata.file_name").alias("name")).agg(
-            F.count("*").alias("record_count"), F.min(key).alias("first_id"), F.max(key).alias("last_id")
-        ),
-        "files",
+    """One row per file, numbered in id order. Only each task's number of files is added up in one place."""
+    per_file = written.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.count("*").alias("record_count"), F.min(key).alias("first_id"), F.max(key).alias("last_id")
     )
+    records = Tally(per_file, "record_count")
     # Spark names a file after its task, whose ranges ascend, and its place among that task's files.
-    placed = files.withColumns(
+    files = materialise(records.rows, "files").withColumns(
         {
-            "folder": F.lit(place),
-            "task": F.regexp_extract("name", r"^part-(\d+)", 1).cast("int"),
-            "sequence": F.regexp_extract("name", r"c(\d+)\.csv$", 1).cast("int"),
+            "folder": F.regexp_extract("file", _FILE_NAME, 1),
+            "task": F.regexp_extract("file", _FILE_NAME, 2).cast("int"),
+            "sequence": F.regexp_extract("file", _FILE_NAME, 3).cast("int"),
         }
     )
-    return with_total_before(placed, "files_before", F.lit(1), "folder", "task", ["sequence"]).select(
+    return with_total_before(files, "files_before", F.lit(1), "folder", "task", ["sequence"]).select(
         (F.col("files_before") + 1).cast("int").alias("file_no"),
-        F.concat_ws("/", "folder", "name").alias("path"),
+        F.concat_ws("/", F.lit(place), F.substring_index("file", "/", -1)).alias("path"),
         "record_count",
         "first_id",
         "last_id",
-        files.agg(F.sum("record_count")).scalar().alias("total_records"),
+        F.lit(records.total).cast("long").alias("total_records"),
     )

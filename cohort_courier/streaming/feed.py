@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
 from cohort_courier.plans.run import Run
+from cohort_courier.session import session_setting
 from cohort_courier.sources.workspace import temporary_tables
 
 Absorb = Callable[[DataFrame, int], None]
 
+_STATE_STORES = 8
+
 
 def arriving(run: Run, table: str) -> DataFrame:
     """A source table as a stream of its files."""
@@ -21,6 +25,7 @@ def follow(run: Run, name: str, rows: DataFrame, absorb: Absorb, mode: str = "ap
     """Hand each batch to `absorb` until the input is used up or, with `stream.interval`, the stream is stopped.
 
     After a stop Spark hands over the unfinished batch again, so absorbing a batch twice must change nothing.
+    The mode "complete" is for small totals; they get a few state stores instead of one per shuffle partition.
     """
 
     def absorb_and_tidy_up(batch: DataFrame, number: int) -> None:
@@ -30,7 +35,9 @@ def follow(run: Run, name: str, rows: DataFrame, absorb: Absorb, mode: str = "ap
     interval = run.settings.stream.interval
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", run.site_path(f"progress/{name}"))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    query = writer.foreachBatch(absorb_and_tidy_up).start()
+    few_stores = session_setting(run.spark, "spark.sql.shuffle.partitions", _STATE_STORES)
+    with few_stores if mode == "complete" else nullcontext():
+        query = writer.foreachBatch(absorb_and_tidy_up).start()
     try:
         query.awaitTermination()
     finally:

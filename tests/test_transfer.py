@@ -122,8 +122,9 @@ def test_published_files_have_the_reported_size_and_crc(spark, odd, placed, tmp_
     assert (tmp_path / "staging/unrelated").exists()
 
 
-def test_an_earlier_export_can_be_published_again_and_again(spark, odd, placed, tmp_path):
-    site = placed(tables=("person",), single_files=True).changed("staging", folder=f"{tmp_path}/staged")
+@pytest.mark.parametrize("single_files", [True, False])
+def test_an_earlier_export_can_be_published_again_and_again(spark, odd, placed, tmp_path, single_files):
+    site = placed(tables=("person",), single_files=single_files).changed("staging", folder=f"{tmp_path}/staged")
     with pytest.raises(DeliveryError, match="no complete export"):
         publishing.publish_staged(spark, None, site)
     submissions.export_submission(spark, odd, placed(tables=("person",), folder=site.staging.folder))
