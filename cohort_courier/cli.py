@@ -15,6 +15,7 @@ from cohort_courier.errors import CourierError
 from cohort_courier.plans import cohorts, extracts, files, privacy, publishing, quality, statements, submissions, upkeep
 from cohort_courier.session import start_session
 from cohort_courier.settings import load_settings
+from cohort_courier.sources.storage import Storage
 from cohort_courier.sources.workspace import temporary_tables
 from cohort_courier.streaming import cohorts as streamed_cohorts
 from cohort_courier.streaming import exports as streamed_exports
@@ -76,6 +77,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(options: argparse.Namespace, table: dict[str, str]) -> None:
     settings = load_settings(*options.settings)
     spark = start_session(f"cohort-courier {options.job}")
+    if options.report and Storage(spark).exists(options.report):
+        raise FileExistsError(f"{options.report} exists, and a report replaces nothing")
     with temporary_tables(spark):
         report = JOBS[options.job](spark, options.source, settings, **table)
         if options.report:

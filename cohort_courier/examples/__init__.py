@@ -20,11 +20,13 @@ CONNECTOR = _site_with("connector")
 DATE_SHIFT = _site_with("date_shift")
 EVENTS_ONLY = _site_with("events_only")
 FREE_TEXT = _site_with("notes", "free_text")
+LENIENT_TIMES = _site_with("lenient_times")
 NOTES = _site_with("notes")
 NOTE_TERMS = _site_with("notes", "note_terms")
 REHEARSAL = _site_with("without_manifest")
 SHIFTED_UPSTREAM = _site_with("shifted_upstream")
 SINGLE_FILES = _site_with("single_files")
+SMALL_FILES = _site_with("small_files")
 TRIAL = _site_with("trial", "without_manifest")
 VERBATIM_NOTES = _site_with("verbatim_notes")
 WARD_STAYS = _site_with("ward_stays")

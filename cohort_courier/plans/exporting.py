@@ -11,13 +11,14 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from cohort_courier.errors import SettingsError
+from cohort_courier.errors import DeliveryError, SettingsError
 from cohort_courier.operators.extracts import EXTRACTS
 from cohort_courier.operators.statements import run_statement
 from cohort_courier.plans.run import Run
 from cohort_courier.session import in_parallel
 from cohort_courier.settings import Settings
 from cohort_courier.sources.delimited import check_writable
+from cohort_courier.sources.delivery import MANIFEST
 from cohort_courier.sources.journal import Journal
 
 log = logging.getLogger(__name__)
@@ -96,7 +97,7 @@ def deliver(run: Run, exports: Sequence[TableExport], journal: Journal | None =
     delivery = run.delivery
     for export in exports:
         check_writable(export.name, export.rows.schema)
-    steps = [partial(_write, run, export, journal) for export in exports]
+    steps = [partial(_write_or_keep, run, export, journal) for export in exports]
     if run.settings.output.manifest:
         steps.append(partial(delivery.write_manifest, run.manifest()))
 
@@ -111,28 +112,37 @@ def deliver(run: Run, exports: Sequence[TableExport], journal: Journal | None =
 
 
 def deliver_table(run: Run, name: str) -> DataFrame:
-    """Add one table and its count to the delivery, or replace them there, and return the table's rows."""
+    """Add one table and its count to the delivery, or replace them there, and return the table's rows.
+
+    A delivery with a manifest is a finished submission. It may have been cut to a cohort or shifted,
+    which this table would not be, so it is changed only if the settings ask for that.
+    """
+    if run.delivery.top_file(MANIFEST) and not run.settings.output.amend:
+        raise DeliveryError(f"{run.delivery.folder} holds a submission; set output.amend to change one of its tables")
     export = plan_table(run, name)
     check_writable(name, export.rows.schema)
     counts = run.delivery.begin_table(name)
-    written = _write(run, export, journal=None)
-    run.delivery.declare(counts | {name: written.declared_count})
+    run.delivery.declare(counts | {name: _write(run, export).declared_count})
     return export.rows
 
 
-def _write(run: Run, export: TableExport, journal: Journal | None) -> Written:
-    recipe = journal and _recipe(run, export)
-    kept = recipe and journal.counts(export.name, recipe)
-    if kept:
-        log.info("%s is kept from the stopped attempt", export.name)
-        return Written(*kept, reused=True)
+def _write(run: Run, export: TableExport) -> Written:
     log.info("writing %s with the schema %s", export.name, export.rows.schema.simpleString())
     records = run.delivery.write_table(export.name, export.rows)
-    declared = records if export.counted is None else export.counted.count()
     log.info("wrote %d records to %s", records, run.delivery.path(export.name))
-    if recipe:
-        journal.record(export.name, recipe, [records, declared])
-    return Written(records, declared)
+    return Written(records, records if export.counted is None else export.counted.count())
+
+
+def _write_or_keep(run: Run, export: TableExport, journal: Journal | None) -> Written:
+    recipe = _recipe(run, export) if journal else None
+    if recipe is None:
+        return _write(run, export)
+    if kept := journal.counts(export.name, recipe):
+        log.info("%s is kept from the stopped attempt", export.name)
+        return Written(*kept, reused=True)
+    written = _write(run, export)
+    journal.record(export.name, recipe, [written.record_count, written.declared_count])
+    return written
 
 
 def _recipe(run: Run, export: TableExport) -> str | None:

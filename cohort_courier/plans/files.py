@@ -17,7 +17,7 @@ from cohort_courier.operators.profiles import format_losses
 from cohort_courier.operators.tables import per_table
 from cohort_courier.plans.exporting import TableExport, deliver, deliver_table, plan_table, plan_tables
 from cohort_courier.plans.inspection import inventory
-from cohort_courier.plans.run import Input, Run
+from cohort_courier.plans.run import Input, Run, chosen
 from cohort_courier.session import in_parallel
 from cohort_courier.settings import Settings
 from cohort_courier.sources.delivery import data_path
@@ -47,7 +47,7 @@ def compose_measurement_file(spark: SparkSession, source: Input, settings: Setti
 
 
 def export_bounded_files(
-    spark: SparkSession, source: Input, settings: Settings = examples.SITE, table: str = "measurement"
+    spark: SparkSession, source: Input, settings: Settings = examples.SMALL_FILES, table: str = "measurement"
 ) -> DataFrame:
     """Deliver a table as files of at most `output.max_records` records in id order, and return their index."""
     run = Run(spark, source, settings)
@@ -141,7 +141,7 @@ def load_table(spark: SparkSession, source: Input, settings: Settings, table: st
     The report has every record with its `status`; one that was not loaded shows only its id.
     """
     run = Run(spark, source, settings)
-    schema = EXTRACTS[table].apply(small_table(spark, [], SCHEMAS[table])).schema
+    schema = chosen(table, EXTRACTS).apply(small_table(spark, [], SCHEMAS[table])).schema
     paths = (run.site_path(f"{folder}/{table}.parquet") for folder in ("loaded", "malformed"))
     rows, quarantine = load_file(run.delivery.file(table), schema, *paths)
     rejected = quarantine.drop("record").withColumnRenamed("reason", "status")

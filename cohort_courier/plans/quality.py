@@ -60,7 +60,7 @@ def visit_chains(spark: SparkSession, source: Input, settings: Settings = exampl
     return trace_visits(Run(spark, source, settings).table("visit_occurrence"))
 
 
-def normalise_text_times(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
+def normalise_text_times(spark: SparkSession, source: Input, settings: Settings = examples.LENIENT_TIMES) -> DataFrame:
     """Turn the measurements' text times into timestamps, treating malformed ones as `tables.on_bad_time` says."""
     measurements = Run(spark, source, settings).table("measurement")
     timed = integrity.with_clock_time(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import copy
 import dataclasses
 from collections.abc import Iterable, Mapping
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,6 +25,7 @@ from cohort_courier.sources.delivery import Delivery
 from cohort_courier.sources.workspace import unused_path
 
 Input = str | Dataset | None
+Choice = TypeVar("Choice")
 
 # For each table that can be derived, the tables it comes from and how.
 _DERIVATIONS = {
@@ -34,6 +36,13 @@ _DERIVATIONS = {
 }
 
 
+def chosen(table: str, choices: Mapping[str, Choice]) -> Choice:
+    """What a job knows about the table that it was asked to work on."""
+    if table not in choices:
+        raise SettingsError(f"this job cannot work on {table}, only on {', '.join(choices)}")
+    return choices[table]
+
+
 class Run:
     """One execution of a job. Folders that the settings leave open are made in the shared folder."""
 

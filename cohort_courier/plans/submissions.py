@@ -16,7 +16,7 @@ from cohort_courier.operators.quarantine import triage
 from cohort_courier.operators.tables import per_table, row_counts
 from cohort_courier.plans.exporting import deliver, deliver_table, listed_tables, plan_table, plan_tables, run_export
 from cohort_courier.plans.inspection import delivered_text, inventory
-from cohort_courier.plans.run import Input, Run
+from cohort_courier.plans.run import Input, Run, chosen
 from cohort_courier.settings import Settings
 from cohort_courier.sources.workspace import small_table, store
 
@@ -96,7 +96,7 @@ def export_with_quarantine(
     spark: SparkSession, source: Input, settings: Settings = examples.SITE, table: str = "measurement"
 ) -> DataFrame:
     """Export only an event table's sound rows; the others go, with their status, to the site's quarantine."""
-    run, event = Run(spark, source, settings), EVENT_TABLES[table]
+    run, event = Run(spark, source, settings), chosen(table, EVENT_TABLES)
     fit, held = triage(run.table(table), event, run.table("person"), settings.schedule.run_date)
     quarantine = store(held, run.site_path(f"quarantine/{table}.parquet"))
     deliver_table(run.with_tables({table: fit}), table)

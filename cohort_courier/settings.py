@@ -107,6 +107,7 @@ class Output:
     folder: str | None = None
     site_folder: str | None = None
     manifest: bool = True
+    amend: bool = False
     quoting: Literal["backslash", "doubled"] = "backslash"
     single_files: bool = False
     max_records: int = 1_000_000

@@ -11,20 +11,23 @@ import dataclasses
 import json
 import logging
 import secrets
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from cohort_courier.errors import CourierError, SchemaError
 from cohort_courier.functions.text import quoted
 from cohort_courier.session import in_parallel
 from cohort_courier.settings import Buckets
 from cohort_courier.sources.storage import Storage, Summary
-from cohort_courier.sources.workspace import small_table
+from cohort_courier.sources.workspace import small_table, store
 
 log = logging.getLogger(__name__)
 
+_STATE = "_state.json"
 _PARTITION_COLUMNS = ("bucket", "side")
 # The new rows of one bucket are spread over this many tasks; Spark merges small ones and divides large ones.
 _WRITERS_PER_BUCKET = 8
@@ -36,8 +39,8 @@ class BucketedTable:
     """Rows partitioned by an id, so that all rows of one id share a bucket.
 
     Neighbouring ids share one too: new and corrected rows have recent ids, and so touch few buckets.
-    The layout is fixed when the table is made. It takes one writer at a time, and any Parquet reader
-    can read it between updates.
+    Layout and columns are fixed when the table is made. It takes one writer at a time, and any Parquet
+    reader can read it between updates.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, buckets: Buckets) -> None:
@@ -46,15 +49,20 @@ class BucketedTable:
         self.path = path
         self.key = key
         self._schema = schema.toNullable()
-        self._state_path = f"{path}/_state.json"
+        self._state_path = f"{path}/{_STATE}"
         state = json.loads(self._storage.read_text(self._state_path) or "{}")
-        self._buckets = Buckets(**state["layout"]) if state else buckets
-        self._on_side_one = set(state.get("on_side_one", ()))
         if not state:
-            self._record(obsolete=[])
-        elif state["obsolete"]:
+            if self._storage.names(path):
+                raise CourierError(f"{path} has files but no {_STATE}, so it cannot be updated safely")
+            self._buckets, self._on_side_one = buckets, set()
+            self._record(unsettled=())
+            return
+        if differing := sorted({name for name, _ in self._columns().items() ^ state["columns"].items()}):
+            raise SchemaError(f"{path} and its update differ in {', '.join(differing)}")
+        self._buckets, self._on_side_one = Buckets(**state["layout"]), set(state["on_side_one"])
+        if state["unsettled"]:
             log.warning("tidying up after a stopped update of %s", path)
-            self._empty(state["obsolete"])
+            self._settle(state["unsettled"])
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The stored rows as they are now, or those of some buckets."""
@@ -96,32 +104,40 @@ class BucketedTable:
         content = self._gathered(rows)
         if kept is not None:
             content = content.unionByName(self._with_bucket(kept))
-        switched = self._on_side_one ^ set(buckets)
-        old_folders = [] if self.is_new() else _folders(buckets, self._on_side_one)
+        was_new, switched = self.is_new(), self._on_side_one ^ set(buckets)
 
-        self._record(obsolete=_folders(buckets, switched))
+        self._record(unsettled=buckets)
         self._write(content, switched)
         self._on_side_one = switched
-        self._record(obsolete=old_folders)
-        self._empty(old_folders)
+        # The update takes effect with this record: the sides that were spare now count.
+        self._record(unsettled=buckets)
+        self._settle(() if was_new else buckets)
 
     def _write(self, rows: DataFrame, on_side_one: Collection[int]) -> None:
         writer = rows.withColumn("side", _is_among(on_side_one).cast("int")).write.partitionBy(*_PARTITION_COLUMNS)
         # Under a shared attempt number, Spark would also commit the files that a killed run had left unfinished.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).mode("append").parquet(self.path)
 
-    def _empty(self, folders: list[str]) -> None:
-        paths = filter(self._storage.exists, (f"{self.path}/{folder}" for folder in folders))
+    def _settle(self, buckets: Collection[int]) -> None:
+        """Empty the side of each bucket that doesn't count."""
+        spare = [f"{self.path}/bucket={bucket:d}/side={int(bucket not in self._on_side_one)}" for bucket in buckets]
         no_rows = self._no_rows()
-        in_parallel(self._spark, lambda path: no_rows.write.mode("overwrite").parquet(path), paths)
-        self._record(obsolete=[])
-
-    def _record(self, obsolete: list[str]) -> None:
-        """Note which sides count, and which folders must be emptied before the table is read."""
-        layout = dataclasses.asdict(self._buckets)
-        state = {"layout": layout, "on_side_one": sorted(self._on_side_one), "obsolete": obsolete}
+        in_parallel(self._spark, partial(store, no_rows), filter(self._storage.exists, spare))
+        self._record(unsettled=())
+
+    def _record(self, unsettled: Collection[int]) -> None:
+        """Note which sides count, and which buckets may have rows on their other side too."""
+        state = {
+            "columns": self._columns(),
+            "layout": dataclasses.asdict(self._buckets),
+            "on_side_one": sorted(self._on_side_one),
+            "unsettled": sorted(unsettled),
+        }
         self._storage.write_text(self._state_path, json.dumps(state))
 
+    def _columns(self) -> dict[str, str]:
+        return {field.name.lower(): field.dataType.simpleString() for field in self._schema}
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """The rows with their bucket, brought together so that each bucket gets few files."""
         writer = F.pmod(F.xxhash64(quoted(self.key)), F.lit(_WRITERS_PER_BUCKET))
@@ -140,9 +156,5 @@ def _is_among(buckets: Collection[int]) -> Column:
     return F.expr(f"bucket IN ({', '.join(map(str, buckets))})" if buckets else "false")
 
 
-def _folders(buckets: Iterable[int], on_side_one: Collection[int]) -> list[str]:
-    return [f"bucket={bucket}/side={int(bucket in on_side_one)}" for bucket in buckets]
-
-
 def _has_many_small_files(bucket: Summary) -> bool:
     return bucket.file_count > _SPARE_FILES_PER_BUCKET + bucket.byte_count // _SMALL_FILE_BYTES

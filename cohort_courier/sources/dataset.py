@@ -54,7 +54,7 @@ class Dataset:
         return Dataset(self.spark, self._source, self._cohort_source, self.given | dict(tables))
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
-        """The table's files as they arrive, read with the model's schema."""
+        """The table's files as they arrive, read with the model's schema or, for an added table, its present one."""
         source = self._source_of(table)
         reader = self.spark.readStream.options(**self._options(table)).option("maxFilesPerTrigger", files_per_batch)
         if source.format == CATALOG:
@@ -63,7 +63,7 @@ class Dataset:
         if Storage(self.spark).is_file(path):
             # A stream watches a folder or a pattern, so a table of one file is named by a pattern.
             path = re.sub(r"(.)\Z", r"[\1]", path)
-        return reader.schema(SCHEMAS[table]).format(source.format).load(path)
+        return reader.schema(SCHEMAS.get(table) or self[table].schema).format(source.format).load(path)
 
     def stored_name(self, table: str) -> str:
         return self._source_of(table).names.get(table, table)

@@ -10,7 +10,7 @@ from cohort_courier.errors import DeliveryError
 from cohort_courier.model import EVENT_TABLES
 from cohort_courier.operators.extracts import EXTRACTS
 from cohort_courier.operators.tables import stack_events
-from cohort_courier.plans.run import Input, Run
+from cohort_courier.plans.run import Input, Run, chosen
 from cohort_courier.settings import Settings
 from cohort_courier.sources import delimited
 from cohort_courier.sources.workspace import stored_or_empty
@@ -24,7 +24,7 @@ def stream_export(spark: SparkSession, source: Input, settings: Settings, table:
     """
     run = Run(spark, source, settings)
     delivery, path, name = run.delivery, run.delivery.path(table), f"export_{table}"
-    rows = EXTRACTS[table].apply(arriving(run, table), settings.tables.on_bad_time)
+    rows = chosen(table, EXTRACTS).apply(arriving(run, table), settings.tables.on_bad_time)
     has_records = any(piece != delimited.HEADER_PIECE for piece in delivery.storage.names(path))
     if has_records and not delivery.storage.exists(run.site_path(f"progress/{name}")):
         raise DeliveryError(f"{path} holds records that this stream did not write")

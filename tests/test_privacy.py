@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohort_courier import DeliveryError, SchemaError, SettingsError, examples
 from cohort_courier.functions.hashing import KEY_PATTERN
 from cohort_courier.operators.privacy import shift_dates
-from cohort_courier.plans import privacy, submissions
+from cohort_courier.plans import extracts, privacy, submissions
 from cohort_courier.plans.run import Run
 from tests.support import file_bytes, file_records, tuples
 from tests.warehouse import named_rows, odd_rows, write_warehouse
@@ -82,6 +82,13 @@ def test_the_key_can_be_kept_out_of_logged_plans(spark, configure, capsys):
     assert "sha2" in plan and "key-" not in plan and "hush" not in plan
 
 
+def test_true_dates_cannot_slip_into_a_shifted_submission(spark, odd, placed):
+    settings = placed(examples.DATE_SHIFT, tables=("measurement",))
+    submissions.export_date_shifted(spark, odd, settings)
+    with pytest.raises(DeliveryError, match="output.amend"):
+        extracts.extract_measurement(spark, odd, settings)
+
+
 def test_shifting_needs_a_secret_and_a_person(spark, odd, placed):
     with pytest.raises(SettingsError, match="secret"):
         submissions.export_date_shifted(spark, odd, placed())

@@ -1,7 +1,10 @@
+import dataclasses
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 
+import cohort_courier.settings
 from cohort_courier import SettingsError, examples, load_settings
 from cohort_courier.plans.exporting import listed_tables
 from cohort_courier.settings import DateShift
@@ -68,6 +71,13 @@ def test_faulty_settings_are_named(tmp_path, text, complaint):
         load(tmp_path, text)
 
 
+def test_every_setting_is_documented():
+    documented = (Path(__file__).parents[1] / "docs/settings.md").read_text(encoding="utf-8")
+    sections = [kind for kind in vars(cohort_courier.settings).values() if dataclasses.is_dataclass(kind)]
+    names = {field.name for section in sections for field in dataclasses.fields(section)}
+    assert {name for name in names if f"`{name}`" not in documented} == set()
+
+
 def test_the_secret_comes_from_the_environment_and_is_never_printed(monkeypatch):
     assert "hush" not in repr(DateShift(secret="hush"))
     shift = DateShift(secret="hush", secret_variable="SHIFT_SECRET")

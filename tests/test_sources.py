@@ -70,11 +70,14 @@ def test_an_export_from_the_command_line(spark, odd, tmp_path):
     assert len(file_records(tmp_path / "out/DATAFILES/PERSON.csv")) == len(odd_rows("person"))
     paths = tuples(spark.read.parquet(f"{tmp_path}/report").select("path"))
     assert paths == [("DATAFILES/PERSON.csv",), ("DATA_COUNTS.csv",), ("MANIFEST.csv",)]
+    assert main(["export_submission", SITE_FILE, str(own), "--report", f"{tmp_path}/report"]) == 1
 
 
 def test_a_failure_shows_in_the_exit_status(spark, odd, tmp_path, caplog):
     assert main(["export_date_shifted", SITE_FILE, "--source", odd]) == 1
     assert "needs a secret" in caplog.text
+    assert main(["export_with_quarantine", SITE_FILE, "--source", odd, "--table", "person"]) == 1
+    assert "cannot work on person" in caplog.text
     assert main(["manifest", f"{tmp_path}/absent.toml"]) == 1
     for arguments in (["extract_table", SITE_FILE], ["manifest", SITE_FILE, "--table", "person"]):
         with pytest.raises(SystemExit):

@@ -6,7 +6,7 @@ from cohort_courier import DeliveryError
 from cohort_courier.model import EVENT_TABLES
 from cohort_courier.plans import extracts
 from cohort_courier.streaming import cohorts, exports, feed
-from tests.support import assert_agrees_with_sql, file_records
+from tests.support import assert_agrees_with_sql, bag, file_records, query
 from tests.warehouse import arrive, odd_rows
 
 
@@ -63,6 +63,12 @@ def test_streamed_pieces_make_up_one_file_with_one_header(spark, tmp_path, place
     assert sorted(int(record["measurement_id"]) for record in records) == sorted(row["measurement_id"] for row in rows)
 
 
+def test_an_added_table_is_streamed_with_its_own_schema(spark, odd, placed):
+    members = "SELECT unnest([case_person_id, control_person_id]) FROM control_map"
+    expected = query(odd, f"SELECT DISTINCT * FROM note WHERE person_id IN ({members})")
+    assert bag(cohorts.stream_subset(spark, odd, placed(), "note")) == bag(expected)
+
+
 def test_a_stream_does_not_append_to_the_file_of_a_batch_export(spark, odd, placed):
     extracts.extract_measurement(spark, odd, placed())
     with pytest.raises(DeliveryError, match="did not write"):

@@ -83,7 +83,7 @@ def test_a_rerun_that_would_send_an_old_table_along_is_refused(spark, odd, place
 
 
 def test_single_tables_add_up_to_a_delivery_that_is_complete_only_when_all_are(spark, odd, placed):
-    run = Run(spark, odd, placed(tables=("person", "provider")))
+    run = Run(spark, odd, placed(tables=("person", "provider"), amend=True))
     run_export(run)
     with pytest.raises(KeyboardInterrupt):
         deliver_table(run.with_delivery(StopsInMeasurement(spark, run.delivery.folder)), "measurement")

@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from cohort_courier import CourierError, SchemaError
 from cohort_courier.plans import extracts, upkeep
 from cohort_courier.settings import Buckets
 from cohort_courier.sources import bucketed
@@ -70,10 +71,10 @@ def test_a_load_that_stops_after_any_step_is_all_or_nothing_and_can_be_repeated(
     merged(*before)
     record, steps = BucketedTable._record, itertools.count()
 
-    def record_or_stop(table, obsolete):
+    def record_or_stop(table, unsettled):
         if next(steps) == steps_done:
             raise KeyboardInterrupt
-        record(table, obsolete)
+        record(table, unsettled)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(BucketedTable, "_record", record_or_stop)
@@ -82,6 +83,16 @@ def test_a_load_that_stops_after_any_step_is_all_or_nothing_and_can_be_repeated(
     assert merged(*load) == after
 
 
+def test_neither_other_columns_nor_a_folder_of_unknown_origin_are_accepted(spark, tmp_path):
+    rows = spark.range(3).selectExpr("id", "'kept' AS remark")
+    BucketedTable(spark, f"{tmp_path}/own", rows.schema, "id", Buckets())
+    with pytest.raises(SchemaError, match="differ in remark"):
+        BucketedTable(spark, f"{tmp_path}/own", rows.drop("remark").schema, "id", Buckets())
+    rows.write.parquet(f"{tmp_path}/foreign")
+    with pytest.raises(CourierError, match="no _state.json"):
+        BucketedTable(spark, f"{tmp_path}/foreign", rows.schema, "id", Buckets())
+
+
 def test_an_append_does_not_adopt_the_files_of_a_killed_one(spark, tmp_path):
     rows = spark.range(3)
     table = BucketedTable(spark, str(tmp_path), rows.schema, "id", Buckets())
