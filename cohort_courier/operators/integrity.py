@@ -56,7 +56,8 @@ def dangling_links(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each column of LINKS, its rows, its nulls and the values that name no row.
 
     Each table is read once. Its links and its own ids meet in one aggregation rather than in joins,
-    so a hot person or visit is down to one row per task before anything is shuffled.
+    so a hot person or visit is down to one row per task before anything is shuffled. Tables go by
+    number there, as `target` where they are named and as `referrer` where they name.
     """
     targets = sorted({target for links in LINKS.values() for target in links.values()})
     links = [(table, column, target) for table, columns in LINKS.items() for column, target in columns.items()]
@@ -74,13 +75,14 @@ def dangling_links(tables: Mapping[str, DataFrame]) -> DataFrame:
         union_all(map(mentions, dict.fromkeys([*LINKS, *targets])))
         .groupBy("target", "id")
         .agg(F.max(F.isnull("referrer")).alias("known"), rows_by_referrer.alias("rows"))
-        .select("target", "id", F.expr("id IS NOT NULL AND NOT known AS orphan"), F.posexplode("rows"))
-        .where("col > 0")
-        .groupBy(F.col("pos").alias("referrer"), "target")
+        .withColumn("orphan", F.expr("id IS NOT NULL AND NOT known"))
+        .select("target", "id", "orphan", F.posexplode("rows").alias("referrer", "rows"))
+        .where("rows > 0")
+        .groupBy("referrer", "target")
         .agg(
-            F.sum("col").alias("row_count"),
-            F.expr("sum(col) FILTER (WHERE id IS NULL)").alias("null_count"),
-            F.expr("sum(col) FILTER (WHERE orphan)").alias("orphan_count"),
+            F.sum("rows").alias("row_count"),
+            F.expr("sum(rows) FILTER (WHERE id IS NULL)").alias("null_count"),
+            F.expr("sum(rows) FILTER (WHERE orphan)").alias("orphan_count"),
             F.count_if("orphan").alias("orphan_ids"),
         )
     )

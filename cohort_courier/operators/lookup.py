@@ -15,6 +15,7 @@ from cohort_courier.sources.workspace import Tally, materialise, small_table
 
 BROADCAST_BYTES = 64 << 20
 
+_HASH_TABLE_BYTES = 32 << 20
 _SLOTS = 1 << 16
 _PIECES_PER_TASK = 16
 _FIELD_BYTES = 8
@@ -41,11 +42,14 @@ class Lookup:
         return cls(materialise(size.rows, "lookup"), *keys, byte_count=size.total)
 
     @property
-    def fits_broadcast(self) -> bool:
-        limit = _broadcast_limit(self.rows.sparkSession)
-        if limit and self._byte_count is None:
+    def byte_count(self) -> int:
+        if self._byte_count is None:
             self._byte_count = self.rows.selectExpr(f"sum({_row_bytes(self.rows)})").first()[0] or 0
-        return bool(limit) and self._byte_count <= limit
+        return self._byte_count
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.byte_count <= _broadcast_limit(self.rows.sparkSession)
 
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """The facts with the other columns of their key's row; with "inner", only those that have one."""
@@ -59,15 +63,18 @@ class Lookup:
     def _shuffled_join(self, facts: DataFrame, how: str) -> DataFrame:
         # Cast to one type, an id hashes alike whether a side stores it as int, bigint or decimal.
         keys = [F.col(field.name).try_cast(field.dataType) for field in self.rows.select(self._keys).schema]
+        # Where a task's share of these rows fits in memory, the facts need not be sorted.
+        share = self.byte_count / shuffle_partitions(facts.sparkSession)
+        method = "shuffle_hash" if share <= _HASH_TABLE_BYTES else "merge"
         hot = hot_slots(facts, keys)
         if not hot:
-            return facts.join(self.rows, self._keys, how)
+            return facts.join(self.rows.hint(method), self._keys, how)
         # The input partition divides even identical rows, and is the same when a lost task runs again.
         salt = F.pmod(F.spark_partition_id(), F.col("_splits"))
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_splits") - 1))
         divided = with_splits(facts, keys, hot).withColumn("_salt", salt)
         copied = with_splits(self.rows, keys, hot).withColumn("_salt", every_salt)
-        return divided.join(copied, [*self._keys, "_salt"], how)
+        return divided.join(copied.hint(method), [*self._keys, "_salt"], how)
 
 
 def hot_slots(rows: DataFrame, keys: Sequence[Column | str]) -> dict[int, int]:
@@ -93,10 +100,11 @@ def with_splits(rows: DataFrame, keys: Sequence[Column | str], hot: dict[int, in
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast; negative if the session forbids broadcasts."""
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
     allowed = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
-    return max(allowed, BROADCAST_BYTES) if allowed > 0 else 0
+    return max(allowed, BROADCAST_BYTES) if allowed > 0 else -1
 
 
 def _slot(keys: Sequence[Column | str]) -> Column:

@@ -70,6 +70,14 @@ def test_a_lookup_is_broadcast_only_up_to_the_higher_limit(facts, people, monkey
         assert not measured(people.withColumn("name", F.repeat("name", 20)), "person_id").fits_broadcast
 
 
+def test_facts_are_sorted_only_if_a_tasks_share_of_the_lookup_is_large(facts, people, as_if_large, monkeypatch):
+    hashed = Lookup(people, "person_id").attach(facts)
+    monkeypatch.setattr(lookup, "_HASH_TABLE_BYTES", 1000)
+    merged = Lookup(people, "person_id").attach(facts)
+    assert "ShuffledHashJoin" in plan_of(hashed) and "SortMergeJoin" in plan_of(merged)
+    assert bag(hashed) == bag(merged)
+
+
 def test_a_hot_key_is_divided_among_tasks(facts, people, as_if_large):
     def largest_share(rows):
         loads = [count for _, count in rows.groupBy(F.spark_partition_id()).agg(F.count("name")).collect()]
