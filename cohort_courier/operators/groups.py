@@ -40,7 +40,8 @@ def _components(edges: DataFrame, chunk_rows: int, level: int) -> DataFrame:
     """
     ends = F.xxhash64("one"), F.xxhash64("other")
     ordered = edges.where("one != other").select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    stars = ordered.distinct().repartitionByRange("high", "low").sortWithinPartitions("high")
+    # The order is total, so a task that runs again cuts the same chunks as the attempt that others have read from.
+    stars = ordered.distinct().repartitionByRange("high", "low").sortWithinPartitions("high", "low")
     roots = map_batches(stars, partial(label_components, chunk_rows), "node long, root long")
     # A node has at most one root per chunk, so even a hub's window is small.
     roots = roots.repartition("node").distinct()

@@ -1,4 +1,4 @@
-"""Date shifting and the audit of delivered files. The secrets and the leak are made up for the tests."""
+"""Date shifting, leaks and the audit of delivered files. All secrets and identifiers are made up for the tests."""
 
 from collections import Counter
 from datetime import date, datetime, timedelta
