@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohort_courier.errors import SchemaError
 from cohort_courier.functions.hashing import KEYED_RANGE, keyed_number
 from cohort_courier.operators.lookup import Lookup
 from cohort_courier.operators.tables import per_table, union_all
@@ -37,7 +38,7 @@ def named_by(rows: DataFrame, key: str, referrers: Iterable[DataFrame]) -> DataF
     """The rows of a table of places or providers whose id some row of the other tables names."""
     ids = [table.select(F.col(key).alias(key)) for table in referrers if key in map(str.lower, table.columns)]
     if not ids:
-        return rows.limit(0)
+        raise SchemaError(f"rows cannot be cut to the cohort by {key}: none of the tables cut with them names it")
     return rows.join(union_all(ids).distinct(), key, "left_semi").select(rows.columns)
 
 

@@ -51,6 +51,15 @@ def subset_measurement(spark: SparkSession, source: Input, settings: Settings =
     return subset_table(spark, source, settings, "measurement")
 
 
+def subset_warehouse(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
+    """Store all listed tables cut to the cohort, with pre_cohort, as a source for any of the exports."""
+    run, names = Run(spark, source, settings), listed_tables(settings)
+    kept = store_subset(run, _store_cohort(run), names, "subset")
+    if "pre_cohort" not in kept:
+        store(run.table("pre_cohort"), run.site_path(f"subset/{run.dataset.stored_name('pre_cohort')}.parquet"))
+    return row_counts(run.tables(names), "source_count").join(row_counts(kept, "kept_count"), "table_name")
+
+
 def export_cohort(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
     """Go from the case-control map to a submission: store the cohort, store the tables cut to it, export those."""
     run, names = Run(spark, source, settings), listed_tables(settings)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import operator
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -54,6 +54,14 @@ def listed_tables(settings: Settings) -> list[str]:
     return [name for name in names if name not in undefined]
 
 
+def listed_among(settings: Settings, choices: Collection[str]) -> list[str]:
+    """The listed tables that a job treats specially. Without any, the job would be pointless."""
+    names = [name for name in listed_tables(settings) if name in choices]
+    if not names:
+        raise SettingsError(f"this job needs one of {', '.join(choices)} among the listed tables")
+    return names
+
+
 def plan_tables(run: Run) -> list[TableExport]:
     """Plan all listed tables, so that a missing column or a faulty statement shows before anything is written."""
     names = listed_tables(run.settings)
@@ -111,14 +119,19 @@ def deliver(run: Run, exports: Sequence[TableExport], journal: Journal | None =
     return written
 
 
-def deliver_table(run: Run, name: str) -> DataFrame:
-    """Add one table and its count to the delivery, or replace them there, and return the table's rows.
+def check_amendable(run: Run) -> None:
+    """Fail unless a single table may be put into the delivery.
 
     A delivery with a manifest is a finished submission. It may have been cut to a cohort or shifted,
-    which this table would not be, so it is changed only if the settings ask for that.
+    which the new table would not be, so it is changed only if the settings ask for that.
     """
     if run.delivery.top_file(MANIFEST) and not run.settings.output.amend:
         raise DeliveryError(f"{run.delivery.folder} holds a submission; set output.amend to change one of its tables")
+
+
+def deliver_table(run: Run, name: str) -> DataFrame:
+    """Add one table and its count to the delivery, or replace them there, and return the table's rows."""
+    check_amendable(run)
     export = plan_table(run, name)
     check_writable(name, export.rows.schema)
     counts = run.delivery.begin_table(name)

@@ -15,7 +15,7 @@ from cohort_courier.operators.extracts import EXTRACTS
 from cohort_courier.operators.id_sets import id_counts
 from cohort_courier.operators.profiles import format_losses
 from cohort_courier.operators.tables import per_table
-from cohort_courier.plans.exporting import TableExport, deliver, deliver_table, plan_table, plan_tables
+from cohort_courier.plans.exporting import TableExport, check_amendable, deliver, deliver_table, plan_table, plan_tables
 from cohort_courier.plans.inspection import inventory
 from cohort_courier.plans.run import Input, Run, chosen
 from cohort_courier.session import in_parallel
@@ -51,6 +51,7 @@ def export_bounded_files(
 ) -> DataFrame:
     """Deliver a table as files of at most `output.max_records` records in id order, and return their index."""
     run = Run(spark, source, settings)
+    check_amendable(run)
     rows = plan_table(run, table).rows
     return write_volumes(run.delivery, table, rows, rows.columns[0], settings.output.max_records)
 

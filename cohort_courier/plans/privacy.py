@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohort_courier import examples
-from cohort_courier.errors import DeliveryError, SettingsError
+from cohort_courier.errors import DeliveryError
 from cohort_courier.operators import cohort, privacy
 from cohort_courier.operators.extracts import EXTRACTS
 from cohort_courier.operators.tables import per_table
-from cohort_courier.plans.exporting import listed_tables, run_export
+from cohort_courier.plans.exporting import listed_among, run_export
 from cohort_courier.plans.inspection import delivered_text
 from cohort_courier.plans.run import Input, Run
 from cohort_courier.session import in_parallel
@@ -56,9 +56,7 @@ def identifier_leaks(spark: SparkSession, source: Input, settings: Settings = ex
 def export_without_leaks(spark: SparkSession, source: Input, settings: Settings = examples.FREE_TEXT) -> DataFrame:
     """Export the listed tables with every free text blanked that `identifier_leaks` would find, and count those."""
     run = Run(spark, source, settings)
-    texts = run.tables(name for name in listed_tables(settings) if name in privacy.FREE_TEXT)
-    if not texts:
-        raise SettingsError(f"this job needs one of {', '.join(privacy.FREE_TEXT)} among the listed tables")
+    texts = run.tables(listed_among(settings, privacy.FREE_TEXT))
     leaks = materialise(privacy.leaked_identifiers(texts, **run.tables(["person", "location"])), "leaks")
     flagged = {name: privacy.flag_leaks(name, rows, leaks) for name, rows in texts.items()}
     run_export(run.with_tables({name: privacy.blank_leaks(name, rows) for name, rows in flagged.items()}))

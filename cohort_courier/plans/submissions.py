@@ -14,7 +14,7 @@ from cohort_courier.operators.extracts import EXTRACTS
 from cohort_courier.operators.privacy import shift_dates
 from cohort_courier.operators.quarantine import triage
 from cohort_courier.operators.tables import per_table, row_counts
-from cohort_courier.plans.exporting import deliver, deliver_table, listed_tables, plan_table, plan_tables, run_export
+from cohort_courier.plans.exporting import deliver, deliver_table, listed_among, plan_table, plan_tables, run_export
 from cohort_courier.plans.inspection import delivered_text, inventory
 from cohort_courier.plans.run import Input, Run, chosen
 from cohort_courier.settings import Settings
@@ -57,7 +57,7 @@ def export_fitting_tables(spark: SparkSession, source: Input, settings: Settings
 def export_to_update_date(spark: SparkSession, source: Input, settings: Settings = examples.EVENTS_ONLY) -> DataFrame:
     """Export events only up to the manifest's update date, and count those held back for the next submission."""
     run = Run(spark, source, settings)
-    events = run.tables(name for name in listed_tables(settings) if name in EVENT_TABLES)
+    events = run.tables(listed_among(settings, EVENT_TABLES))
     update_date = F.lit(settings.schedule.update_date)
     late = {name: F.col(EVENT_TABLES[name].date).try_cast("date") > update_date for name in events}
     run_export(run.with_tables({name: rows.where(~late[name] | late[name].isNull()) for name, rows in events.items()}))
@@ -80,7 +80,7 @@ def export_date_shifted(spark: SparkSession, source: Input, settings: Settings =
     """
     secret, max_days = settings.date_shift.reveal_secret(), settings.date_shift.max_days
     run = Run(spark, source, dataclasses.replace(settings, site=settings.site.shifted_by(max_days)))
-    exports = plan_tables(run)
+    events, exports = listed_among(settings, EVENT_TABLES), plan_tables(run)
     deliver(run, [table._replace(rows=shift_dates(table.rows, secret, max_days)) for table in exports])
 
     def both_dates(name: str, rows: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def export_date_shifted(spark: SparkSession, source: Input, settings: Settings =
         shifted = shift_dates(rows.withColumn("source_date", day), secret, max_days, keep=("source_date",))
         return shifted.select(F.col(event.id).alias("row_id"), "person_id", "source_date", day.alias("shifted_date"))
 
-    return per_table({table.name: table.rows for table in exports if table.name in EVENT_TABLES}, both_dates)
+    return per_table({table.name: table.rows for table in exports if table.name in events}, both_dates)
 
 
 def export_with_quarantine(

@@ -10,12 +10,12 @@ import pytest
 
 from cohort_courier import SchemaError, examples
 from cohort_courier.operators import balance, cohort, screening
-from cohort_courier.plans import cohorts
+from cohort_courier.plans import cohorts, submissions
 from cohort_courier.plans.run import Run
 from cohort_courier.settings import Screening, Source
 from cohort_courier.sources.workspace import small_table
 from tests.support import bag, file_records, query, tuples
-from tests.warehouse import frame
+from tests.warehouse import frame, odd_rows
 
 CERTAIN, COUGH, FEVER, TEST, POSITIVE, NEGATIVE = range(1, 7)
 RULES = Screening(
@@ -120,6 +120,18 @@ def test_tables_without_people_follow_the_rows_that_are_kept(spark, empty, place
     assert ids == {"person": [1], "note": [10, 10], "provider": [5], "care_site": [1, 2], "note_nlp": [10, 10]}
     with pytest.raises(SchemaError, match="control_map cannot be cut"):
         cohorts.store_subset(run, members, ["control_map"], "subset")
+    with pytest.raises(SchemaError, match="cannot be cut to the cohort by provider_id"):
+        cohorts.store_subset(run, members, ["provider"], "subset")
+
+
+def test_the_stored_subset_is_a_source_for_other_exports(spark, odd, placed, tmp_path):
+    settings = placed(examples.DATE_SHIFT, tables=("measurement",))
+    expected = bag(query(odd, f"SELECT person_id FROM measurement WHERE person_id IN ({MEMBERS})"))
+    report = cohorts.subset_warehouse(spark, odd, settings)
+    assert tuples(report) == [("MEASUREMENT", len(odd_rows("measurement")), expected.total())]
+    submissions.export_date_shifted(spark, f"{tmp_path}/site/subset", settings)
+    records = file_records(tmp_path / "delivery/DATAFILES/MEASUREMENT.csv")
+    assert Counter((int(record["person_id"]),) for record in records) == expected
 
 
 def test_a_new_subset_replaces_the_stored_one(spark, sample, placed, tmp_path):
