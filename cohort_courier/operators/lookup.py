@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from cohort_courier.functions.text import quoted
 from cohort_courier.session import shuffle_partitions
@@ -22,7 +23,7 @@ _FIELD_BYTES = 8
 
 
 class Lookup:
-    """Flat rows to look up by key. No key may occur twice.
+    """Rows to look up by key. No key may occur twice.
 
     The rows are measured once. Up to BROADCAST_BYTES, or the session's broadcast threshold if that is
     higher, they are broadcast and the large side is not shuffled at all. Beyond that, or where the
@@ -112,7 +113,18 @@ def _slot(keys: Sequence[Column | str]) -> Column:
 
 
 def _row_bytes(rows: DataFrame) -> str:
-    """SQL for a row's size in Spark's own layout: a word for its nulls, a word for each field, and its texts."""
-    texts = [quoted(name) for name, kind in rows.dtypes if kind.startswith(("string", "binary"))]
-    fixed = f"{_FIELD_BYTES * (1 + len(rows.columns))}L"
-    return " + ".join([fixed, *(f"coalesce(octet_length({text}), 0)" for text in texts)])
+    """SQL for a row's size in Spark's own layout: a word for its nulls, and each of its fields."""
+    return " + ".join([f"{_FIELD_BYTES}L", *(_bytes(quoted(field.name), field.dataType) for field in rows.schema)])
+
+
+def _bytes(value: str, kind: DataType) -> str:
+    """SQL for a value's size: a word, and whatever that word points to."""
+    if isinstance(kind, StringType | BinaryType):
+        content = f"octet_length({value})"
+    elif isinstance(kind, ArrayType):
+        content = f"aggregate({value}, 16L, (total, item) -> total + {_bytes('item', kind.elementType)})"
+    elif isinstance(kind, StructType):
+        content = " + ".join(_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
+    else:
+        return f"{_FIELD_BYTES}L"
+    return f"{_FIELD_BYTES}L + coalesce({content}, 0)"

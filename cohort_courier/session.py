@@ -10,6 +10,7 @@ from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import cohort_courier
 from cohort_courier.functions.hashing import KEY_PATTERN
@@ -77,7 +78,12 @@ def in_parallel(
         pool.shutdown(cancel_futures=True)
 
 
-def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """`mapInArrow` with the function's code sent along, so that executors don't need this package."""
+def send_code_along() -> None:
+    """Have tasks carry the code of this package that they run, so that executors don't need it installed."""
     cloudpickle.register_pickle_by_value(cohort_courier)
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+    """`mapInArrow` with the function's code sent along."""
+    send_code_along()
     return rows.mapInArrow(function, schema)

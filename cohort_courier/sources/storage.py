@@ -81,13 +81,17 @@ class Storage:
             if not keep:
                 system.delete(located, True)
 
-    def read_text(self, path: str) -> str | None:
-        """A small file's text; None if there is no such file."""
+    def read_bytes(self, path: str) -> bytes | None:
+        """A small file's content; None if there is no such file."""
         system, located = self._locate(path)
         if not system.exists(located):
             return None
         with closing(system.open(located)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
+
+    def read_text(self, path: str) -> str | None:
+        content = self.read_bytes(path)
+        return None if content is None else content.decode()
 
     def first_line(self, path: str) -> str:
         """A file's text up to its first line feed."""

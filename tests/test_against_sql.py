@@ -8,7 +8,8 @@ import cohort_courier
 from cohort_courier.cli import JOBS
 from tests.support import assert_agrees_with_sql
 
-RESTATED_JOBS = sorted(path.stem for path in Path(cohort_courier.__path__[0]).rglob("*.sql"))
+PACKAGE = Path(cohort_courier.__path__[0])
+RESTATED_JOBS = sorted(path.stem for folder in ("plans", "streaming") for path in (PACKAGE / folder).glob("sql/*.sql"))
 
 each_job = pytest.mark.parametrize("name", RESTATED_JOBS)
 
