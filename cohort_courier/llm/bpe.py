@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +35,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     tokens. The time is linear in a text's length, even for one endless word. Each row is encoded on its own, so
     repeated rows and null ids make no difference, and an empty table stays empty.
     """
-    return docs.withColumn("token_ids", of_texts(Encoder(vocabulary), "array<int>"))
+    return docs.withColumn("token_ids", of_texts(Encoder(vocabulary, split_pattern()), "array<int>"))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -43,7 +46,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`encode_documents` and then `decode_documents`, with one trip to Python instead of two."""
-    encode, decode = Encoder(vocabulary), Decoder(vocabulary)
+    encode, decode = Encoder(vocabulary, split_pattern()), Decoder(vocabulary)
 
     def both(texts: pa.Array) -> pa.Array:
         ids = encode(texts)
@@ -52,11 +55,34 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_fields(docs, of_texts(both, "token_ids array<int>, decoded binary"))
 
 
+@cache
+def split_pattern() -> regex.Pattern:
+    """SPLIT_PATTERN, with only those letters and numbers that tiktoken knows as such.
+
+    The two regex engines follow different versions of Unicode. Models are served through tiktoken, so it is asked
+    which characters are too new for it. It takes no part in the encoding.
+    """
+    letter_or_number = r"[\p{L}\p{N}]"
+    known = regex.findall(letter_or_number, "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000)))))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding("sieve", pat_str=letter_or_number, mergeable_ranks=ranks, special_tokens={})
+    too_new = sorted(set(known) - set(sieve.decode(sieve.encode_ordinary("".join(known)))))
+    runs = (list(run) for _, run in groupby(enumerate(too_new), lambda pair: ord(pair[1]) - pair[0]))
+    ranges = "".join(f"{run[0][1]}-{run[-1][1]}" for run in runs)
+    pattern = SPLIT_PATTERN
+    if ranges:
+        # ASCII comes first in each class, so that most characters never meet the long list of ranges.
+        for kind, common in ((r"\p{L}", "a-zA-Z"), (r"\p{N}", "0-9")):
+            pattern = pattern.replace(kind, f"[{common}[{kind}--[{ranges}]]]")
+    return regex.compile(pattern, regex.VERSION1)
+
+
 class Encoder:
     """Encodes batches of texts. New words come in sorted order, so each reuses most of its predecessor's table."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
+    def __init__(self, vocabulary: Vocabulary, pattern: regex.Pattern) -> None:
         self._table = PrefixTable(vocabulary)
+        self._pattern = pattern
         self._memo = WordMemo(self._packed_ids)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -65,7 +91,7 @@ class Encoder:
         return pa.ListArray.from_arrays(word_bounds[bounds] // _ID_BYTES, packed.view(np.int32))
 
     def _packed_ids(self, words: list[bytes]) -> Iterator[bytes]:
-        table, split = self._table, regex.compile(SPLIT_PATTERN).findall
+        table, split = self._table, self._pattern.findall
         for word in words:
             ids = []
             for piece in split(word.decode()):
