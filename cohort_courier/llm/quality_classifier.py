@@ -27,11 +27,10 @@ _BYTE_KINDS = np.array(
     [_SPACE if bytes([byte]).isspace() else _WORD if byte > 127 or chr(byte).isalnum() else _MARK for byte in range(256)],
     np.uint8,
 )
-# Slots after the hashed ones: the intercept, the class of a text's length and the class of its variety.
-_LENGTH_CLASSES = 128
-_VARIETY_CLASSES = 10
-_SHAPE_SLOTS = 1 + _LENGTH_CLASSES + _VARIETY_CLASSES + 1
-_SHAPE_VALUE = 0.2
+# After the hashed slots come the intercept, and a flag for each of these marks that a text stays below.
+_LENGTH_MARKS = (16, 64, 256, 1024, 4096)
+_VARIETY_MARKS = (0.05, 0.1, 0.2, 0.3, 0.4, 0.5)
+_FLAG_VALUE = 0.5
 
 
 class SparseRows(NamedTuple):
@@ -48,7 +47,7 @@ class Features:
 
     Case is kept and a run of punctuation is a word of its own, since both say much about quality. An n-gram's value
     is the root of its share of the text, so texts of every length have vectors of length one. What that hides, the
-    number of n-grams and the share of distinct ones, goes into two more slots.
+    number of n-grams and the share of distinct ones, goes into a few flags.
     """
 
     hash_bits: int = 20
@@ -60,20 +59,19 @@ class Features:
 
     @property
     def width(self) -> int:
-        return 2**self.hash_bits + _SHAPE_SLOTS
+        return 2**self.hash_bits + 1 + len(_LENGTH_MARKS) + len(_VARIETY_MARKS)
 
     def of(self, texts: pa.Array) -> SparseRows:
         cells, counts = np.unique(self._ngram_cells(texts), return_counts=True)
         rows, slots = cells >> self.hash_bits, cells & (2**self.hash_bits - 1)
         totals, distinct = np.bincount(rows, counts, len(texts)), np.bincount(rows, minlength=len(texts))
-        length = 1 + 3 * np.log2(1 + totals)
-        variety = 1 + _LENGTH_CLASSES + _VARIETY_CLASSES * distinct / np.maximum(totals, 1)
-        shapes = 2**self.hash_bits + np.column_stack([np.zeros(len(texts)), length, variety]).astype(np.int64)
-        ends = distinct.cumsum().repeat(3)
+        short, monotonous = totals[:, None] < _LENGTH_MARKS, distinct[:, None] < totals[:, None] * _VARIETY_MARKS
+        flagged, flags = np.nonzero(np.column_stack([np.ones(len(texts), bool), short, monotonous]))
+        ends = distinct.cumsum()[flagged]
         return SparseRows(
-            np.insert(rows, ends, np.arange(len(texts)).repeat(3)),
-            np.insert(slots, ends, shapes.ravel()).astype(np.int32),
-            np.insert(np.sqrt(counts / totals[rows]), ends, _SHAPE_VALUE).astype(np.float32),
+            np.insert(rows, ends, flagged),
+            np.insert(slots, ends, 2**self.hash_bits + flags).astype(np.int32),
+            np.insert(np.sqrt(counts / totals[rows]), ends, _FLAG_VALUE).astype(np.float32),
         )
 
     def _ngram_cells(self, texts: pa.Array) -> np.ndarray:
@@ -100,7 +98,7 @@ class Training:
     shard_examples: int = 4000
     mixings: int = 2
     passes: int = 3
-    alpha: float = 2.0
+    alpha: float = 4.0
     beta: float = 0.05
     l1: float = 0.01
     l2: float = 0.001
