@@ -69,8 +69,8 @@ def embedding_groups(vectors: DataFrame, search: CosineSearch = CosineSearch())
     as one node. Other columns are ignored, and an empty table gives an empty result.
     """
     rows = vectors.select("vec_id", "label", "embedding", _digest().alias("digest"))
-    distinct = rows.where("digest IS NOT NULL").groupBy("digest", "label", "embedding")
-    distinct = materialise(distinct.agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies")), "nodes")
+    alike = rows.where("digest IS NOT NULL").groupBy("digest", "label", "embedding")
+    distinct = materialise(alike.agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies")), "nodes")
     found = materialise(_search_tiles(_coded(distinct, search), search), "links")
 
     neighbours = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))

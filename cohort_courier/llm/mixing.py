@@ -100,5 +100,5 @@ def _words_per_weight(sources: DataFrame, share: float) -> float:
 
 def _with_sum_before(rows: DataFrame, name: str, amount: Column, group: str, order: list[Column | str]) -> DataFrame:
     """A prefix sum within each group, over ranges of about equal size, so that a large group takes many tasks."""
-    ranges = materialise(rows.repartitionByRange(group, *order).withColumn("range_no", F.spark_partition_id()), "ranges")
-    return with_total_before(ranges, name, amount, group, "range_no", order)
+    ranges = rows.repartitionByRange(group, *order).withColumn("range_no", F.spark_partition_id())
+    return with_total_before(materialise(ranges, "ranges"), name, amount, group, "range_no", order)

@@ -51,7 +51,7 @@ def textbook_model(texts):
 def test_cross_entropies_are_those_of_the_textbook_in_any_number_of_passes(spark, models, terms_per_pass):
     texts = ["Bado, KENLI 12 mu!", "δελι schä", "xq😀 日本", "a", "a"]
     textbook = [textbook_model([row[1] for row in TRAINING if row[2] == lang]) for lang in models.languages]
-    found = cross_entropies(documents(spark, [(min(n, 3), text) for n, text in enumerate(texts)]), models, terms_per_pass)
+    found = cross_entropies(documents(spark, zip([0, 1, 2, 3, 3], texts)), models, terms_per_pass)
     for text, row in zip(texts, found.orderBy("doc_id").collect(), strict=True):
         grams = ngrams(text)
         expected = [-sum(math.log2(probability(gram)) for gram in grams) / len(grams) for probability in textbook]

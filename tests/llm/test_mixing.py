@@ -43,7 +43,7 @@ def test_each_source_comes_within_one_document_of_its_target(spark, sample, tmp_
             sizes[source] += len(text.encode().split())
         for source, target in targets_by_resharing(sizes).items():
             rows, expected_copies = by_source[source], target / sizes[source]
-            assert [(row.source_size, row.target) for row in rows] == [(sizes[source], pytest.approx(target))] * len(rows)
+            assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in rows)
             assert abs(sum(row.taken for row in rows) - target) <= max(row["size"] for row in rows)
             assert {row.copies for row in rows} <= {math.floor(expected_copies), math.ceil(expected_copies)}
 

@@ -37,7 +37,7 @@ def test_every_stage_has_its_effect(spark, tmp_path):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_with_clashing_columns_and_no_rows_at_all(spark, name, stage):
-    rows = [(*row, None, None if number % 2 else "a", None) for number, row in enumerate(odd_documents(prose(3, 50_000)))]
+    rows = [(*row, None, None if n % 2 else "a", None) for n, row in enumerate(odd_documents(prose(3, 50_000)))]
     docs = with_clashing_columns(documents(spark, rows, COLUMNS))
     result = materialise(stage(spark, docs, "unused"), name)
     assert result.columns == [column for column in docs.columns if (name, column) != ("bpe_encoding", "text")]

@@ -35,7 +35,8 @@ def test_held_out_labels_are_predicted_without_a_shuffle(spark, sample):
 def test_held_out_labels_have_no_influence(spark, sample, tmp_path):
     queries.read_table(spark, sample, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     flipped = "IF(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality) AS quality"
-    queries.read_table(spark, sample, "labels").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = queries.read_table(spark, sample, "labels")
+    labels.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert bag(queries.quality_scores(spark, str(tmp_path))) == bag(queries.quality_scores(spark, sample))
 
 
@@ -82,7 +83,8 @@ def test_odd_rows_and_labels_give_a_score_for_every_row(spark):
     rows = odd_documents(prose(3, 400_000))
     docs = with_clashing_columns(documents(spark, rows))
     labels = labels_of(spark, [(0, 0), (1, 0), (1, 0), (5, None), (None, 1), (999, 1), (-(2**63), 1), (2**63 - 1, 1)])
-    scored = tuples(score_quality(docs, train_quality_model(docs, with_clashing_columns(labels))).select("doc_id", "score"))
+    model = train_quality_model(docs, with_clashing_columns(labels))
+    scored = tuples(score_quality(docs, model).select("doc_id", "score"))
     assert Counter(doc_id for doc_id, _ in scored) == Counter(doc_id for doc_id, _ in rows)
     scores = dict(scored)
     assert 0 < scores[0] == scores[1] < 0.5 < scores[2**63 - 1] < 1

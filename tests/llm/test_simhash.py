@@ -48,7 +48,8 @@ def test_no_link_is_lost_or_invented_in_crowded_cells(spark, configure, max_dist
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
     chance, values = random.Random(max_distance), set()
     for centre in [0] * 150 + [2**64 - 1] * 20 + [chance.getrandbits(64) for _ in range(250)]:
-        values |= {centre, centre ^ sum(1 << bit for bit in chance.sample(range(64), max_distance + chance.randrange(2)))}
+        flipped = chance.sample(range(64), max_distance + chance.randrange(2))
+        values |= {centre, centre ^ sum(1 << bit for bit in flipped)}
     values = [value - 2**63 for value in values]
     links = tuples(close_fingerprints(small_table(spark, zip(values), "fingerprint long"), max_distance, block_rows))
     assert smallest_reachable(values, links) == groups_by_brute_force(dict(zip(values, values)), max_distance)

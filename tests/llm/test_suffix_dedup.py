@@ -60,7 +60,9 @@ def test_the_report_equals_a_search_for_every_window(spark, sample):
     assert tuples(queries.repeated_passages(spark, sample)) == expected
 
 
-@pytest.mark.parametrize(("window", "batches", "shard_bytes"), [(50, 1, 10**6), (50, 5, 300), (8, 3, 2000), (33, 2, 2000)])
+@pytest.mark.parametrize(
+    ("window", "batches", "shard_bytes"), [(50, 1, 10**6), (50, 5, 300), (8, 3, 2000), (33, 2, 2000)]
+)
 def test_the_spans_do_not_depend_on_batches_or_shards(spark, window, batches, shard_bytes):
     rows = patchwork(batches, window)
     found = find_repeats(documents(spark, rows), window, batches, shard_bytes)
