@@ -21,7 +21,7 @@ from cohort_courier.llm.simhash import drop_near_duplicates
 from cohort_courier.llm.suffix_dedup import drop_repeated_passages
 from cohort_courier.llm.tokenizer_files import tokenizer_path
 from cohort_courier.session import start_session
-from cohort_courier.sources.workspace import materialise
+from cohort_courier.sources.workspace import intermediate_path, store, temporary_tables
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +64,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`. Each result is stored as Parquet in the shared folder and reread."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+        path = intermediate_path(spark, name)
+        with temporary_tables(spark):
+            docs = store(stage(spark, docs, sf_dir), path)
     return docs
 
 
@@ -73,7 +75,9 @@ def main() -> None:
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the encoded mix")
     arguments = parser.parse_args()
-    run(start_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
+    spark = start_session("corpus-pipeline")
+    with temporary_tables(spark):
+        run(spark, arguments.tables).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
