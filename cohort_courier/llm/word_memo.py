@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Container, Iterable
+from itertools import filterfalse
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -12,18 +14,26 @@ from cohort_courier.llm.kernels import cut, flattened
 # The pattern that byte-level BPE vocabularies of the GPT-2 family were trained with; no token crosses its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_BYTES = 96 << 20
+_MEMO_BYTES = 80 << 20
 _BYTES_PER_ENTRY = 120
+_ALPHANUMERIC = digits + ascii_letters
+# In UTF-8, all white space beyond ASCII has one of these as its last byte but one.
+_MAYBE_WHITE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
 
 
 class WordMemo:
     """Remembers what `compute` gives for each word, and starts afresh when that takes too much memory.
 
-    A word here runs up to the next blank that follows a printable ASCII character. No match of the pattern spans such
-    a place or depends on what lies beyond it, so a text's tokens are those of its words.
+    Words are cut between a visible character and a blank or line feed, between an ASCII letter or digit and ASCII
+    punctuation, and after a lone line feed. No match of the pattern spans such a place or depends on what lies
+    beyond it, so a text's tokens are those of its words. No cut is made before the `joining` punctuation.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable], max_bytes: int = _MEMO_BYTES) -> None:
+    def __init__(
+        self, compute: Callable[[list[bytes]], Iterable], joining: str = "", max_bytes: int = _MEMO_BYTES
+    ) -> None:
+        self._can_end = _byte_flags(_ALPHANUMERIC + punctuation, _ALPHANUMERIC)
+        self._can_start = _byte_flags(" \n", set(punctuation) - set(joining))
         self._compute = compute
         self._max_bytes = max_bytes
         self._known: dict[bytes, object] = {}
@@ -35,18 +45,33 @@ class WordMemo:
         New words reach `compute` in sorted order.
         """
         data, bounds = flattened(texts)
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+        cuts = self._cuts(data)
         cuts[bounds] = True
         edges = np.flatnonzero(cuts)
         words = cut(data, edges).dictionary_encode()
-        return self._values(words.dictionary.to_pylist()), words.indices.to_numpy(), np.searchsorted(edges, bounds)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return self._values(distinct), words.indices.to_numpy(), np.searchsorted(edges, bounds)
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """Whether a word ends before each byte."""
+        can_end, beyond_ascii = self._can_end[data], np.flatnonzero(data > 0x7F)
+        can_end[beyond_ascii] = ~np.isin(data[beyond_ascii - 1], _MAYBE_WHITE_SPACE)
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[1:-1] = can_end[:-1] & self._can_start[data[1:]]
+        line_starts = np.flatnonzero(cuts[:-2] & (data[:-1] == ord("\n"))) + 1
+        cuts[line_starts] = self._can_end[data[line_starts]]
+        return cuts
 
     def _values(self, words: list[bytes]) -> list:
         if self._bytes > self._max_bytes:
             self._known, self._bytes = {}, 0
         known = self._known
-        new = sorted(word for word in words if word not in known)
+        new = sorted(filterfalse(known.__contains__, words))
         known.update(zip(new, self._compute(new), strict=True))
         self._bytes += _BYTES_PER_ENTRY * len(new) + 3 * sum(map(len, new))
-        return [known[word] for word in words]
+        return list(map(known.__getitem__, words))
+
+
+def _byte_flags(*sets: Container[str]) -> np.ndarray:
+    """For each byte, a bit for each of the sets that it is in."""
+    return np.array([sum((chr(byte) in chars) << bit for bit, chars in enumerate(sets)) for byte in range(256)], "u1")

@@ -3,6 +3,7 @@ import hashlib
 import random
 from collections import Counter
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,7 +21,8 @@ from cohort_courier.sources.workspace import small_table
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns
 from tests.support import bag, plan_of, query, tuples
 
-AWKWARD = st.lists(st.sampled_from([*" \n\t\r\xa0\x1c\x85 'sdtal1.=é😀", "'ll", "  ", "the", "--", "00"])).map("".join)
+AWKWARD_PARTS = [*" \n\n\t\r\xa0\x1c\x85\u2003'sdtal1.=$é😀", "'ll", "  ", "the", "--", "00"]
+AWKWARD = st.lists(st.sampled_from(AWKWARD_PARTS)).map("".join)
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
@@ -28,6 +30,11 @@ def with_library(ranks):
     return Vocabulary(ranks), tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def encoded_differently(texts, vocabulary, library):
+    found = Encoder(vocabulary, split_pattern())(pa.array(texts)).to_pylist()
+    return [text for text, ids in zip(texts, found, strict=True) if ids != library.encode_ordinary(text)]
+
+
 @cache
 def loaded(name=queries.RANK_FILE):
     lines = Path(tokenizer_path(name)).read_bytes().splitlines()
@@ -39,15 +46,19 @@ def loaded(name=queries.RANK_FILE):
 @given(st.lists(AWKWARD | st.text(), min_size=1, max_size=20))
 def test_any_text_is_encoded_as_the_library_does(name, texts):
     vocabulary, library = loaded(name)
-    assert Encoder(vocabulary, split_pattern())(pa.array(texts)).to_pylist() == [library.encode_ordinary(text) for text in texts]
+    assert encoded_differently(texts, vocabulary, library) == []
 
 
 def test_every_character_is_split_off_as_the_library_does():
     vocabulary, library = loaded()
     characters = [chr(point) for point in range(0x34000) if not 0xD800 <= point < 0xE000]
-    texts = [f"{character}'s\n\n{character}" for character in characters]
-    found = Encoder(vocabulary, split_pattern())(pa.array(texts)).to_pylist()
-    assert [text for text, ids in zip(texts, found) if ids != library.encode_ordinary(text)] == []
+    texts = [f"{character}'s\n\n{character} \n{character}\n\n" for character in characters]
+    assert encoded_differently(texts, vocabulary, library) == []
+
+
+def test_no_cut_between_words_changes_a_token():
+    texts = ["".join(text) for text in product(["s", " ", "\n", "'", ".", "1", "é", "\xa0"], repeat=5)]
+    assert encoded_differently(texts, *loaded()) == []
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -58,7 +69,7 @@ def test_ties_and_overlapping_merges_in_a_two_letter_vocabulary(seed):
         first, second, *_ = library.encode_ordinary("".join(chance.choices("aab", k=80)))
         ranks[vocabulary.tokens[first] + vocabulary.tokens[second]] = len(ranks)
     texts = ["".join(chance.choices("aab", k=length)) for length in range(100)]
-    assert Encoder(vocabulary, split_pattern())(pa.array(texts)).to_pylist() == [library.encode_ordinary(text) for text in texts]
+    assert encoded_differently(texts, vocabulary, library) == []
 
 
 def test_appends_and_edits_stay_exact_and_recompute_only_nearby_entries():
@@ -112,7 +123,8 @@ def test_unknown_ids_decode_to_null(spark):
 def test_the_report_equals_the_librarys_tokens_and_takes_one_pass(spark, sample):
     def expected(doc_id, text):
         ids = loaded()[1].encode_ordinary(text)
-        return doc_id, len(ids), *(hashlib.sha256(value.encode()).hexdigest() for value in (" ".join(map(str, ids)), text))
+        digests = (hashlib.sha256(value.encode()).hexdigest() for value in (" ".join(map(str, ids)), text))
+        return doc_id, len(ids), *digests
 
     report = queries.token_round_trip(spark, sample)
     assert tuples(report) == sorted(expected(*row) for row in bag(query(sample, "SELECT #1, #2 FROM documents")))
