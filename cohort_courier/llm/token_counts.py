@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from importlib.metadata import version
@@ -68,7 +69,8 @@ def count_tokens(
     """
     content = docs.select("doc_id", (normalise(whole_text()) if normalise else whole_text()).alias("text"))
     content = content.withColumn("content_digest", F.unhex(F.sha2("text", 256)))
-    digests = materialise(content.selectExpr("doc_id", "content_digest", "bigint(octet_length(text)) n_bytes"), "digests")
+    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
+    digests = materialise(content.select("doc_id", "content_digest", n_bytes), "digests")
     distinct = digests.groupBy("content_digest").agg(F.count("*").alias("n_rows"))
     partition = f"{cache_folder}/tokenizer_digest={counter.digest}"
 
@@ -91,9 +93,12 @@ class _JsonCounter:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._count_words) if _counts_add_up(json.loads(content)) else None
+        special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._memo = WordMemo(self._count_words, joining=special) if _counts_add_up(json.loads(content)) else None
 
     def __call__(self, texts: pa.Array) -> pa.Array:
+        # A task owns one core. The library would start a thread, with its own memory, for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if self._memo is None:
             parts = (self._count(texts[part].to_pylist()) for part in slices(texts, _BYTES_AT_ONCE))
             return pa.array([count for part in parts for count in part], pa.int64())
@@ -118,11 +123,16 @@ class _PieceCounter:
 
 def _counts_add_up(config: dict) -> bool:
     """Whether a tokenizer splits by the byte-level pattern alone, so that a text counts as much as its words."""
+
+    def reaches_beyond_a_word(added: dict) -> bool:
+        has_white_space = any(map(str.isspace, added["content"]))
+        return has_white_space or any(map(added.get, ("lstrip", "rstrip", "single_word")))
+
     splitter = config.get("pre_tokenizer") or {}
     return (
         config.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
-        and not any(" " in added["content"] or added.get("rstrip") for added in config.get("added_tokens", []))
+        and not any(map(reaches_beyond_a_word, config.get("added_tokens", [])))
     )
