@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 from itertools import chain, groupby
 
 import numpy as np
@@ -15,12 +15,14 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_courier.llm.kernels import column_function, cut, flattened, of_texts, with_fields
-from cohort_courier.llm.prefix_table import PrefixTable, Vocabulary
+from cohort_courier.llm.kernels import column_function, cut, flattened, of_texts, slices, whole_text, with_fields
+from cohort_courier.llm.prefix_table import PrefixTable, Vocabulary, common_prefix
 from cohort_courier.llm.tokenizer_files import read_tokenizer_file
 from cohort_courier.llm.word_memo import SPLIT_PATTERN, WordMemo
 
 _ID_BYTES = 4
+# No token spans the place between a visible ASCII character and a blank, whatever surrounds the two.
+_NEXT_SEAM, _LAST_SEAM = regex.compile(rb"[!-~] "), regex.compile(rb"(?r)[!-~] ")
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
@@ -55,6 +57,16 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_fields(docs, of_texts(both, "token_ids array<int>, decoded binary"))
 
 
+def reencode_documents(edited: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Bring `token_ids` from `encode_documents` up to date with a `text` that has since been extended or edited.
+
+    The result is that of encoding anew, but only the stretch from the first change to the last is encoded, with a
+    word on either side. A row whose ids are null or unknown is encoded whole.
+    """
+    kernel = partial(_reencode, Encoder(vocabulary, split_pattern()), Decoder(vocabulary))
+    return edited.withColumn("token_ids", column_function(kernel, "array<int>")("token_ids", whole_text()))
+
+
 @cache
 def split_pattern() -> regex.Pattern:
     """SPLIT_PATTERN, with only those letters and numbers that tiktoken knows as such.
@@ -105,6 +117,7 @@ class Decoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._tokens = pa.array([None, *vocabulary.tokens, None], pa.large_binary())
+        self.lengths = np.array([len(token or b"") for token in vocabulary.tokens])
 
     def __call__(self, id_lists: pa.Array) -> pa.Array:
         ids = id_lists.flatten().fill_null(-1).to_numpy()
@@ -114,3 +127,27 @@ class Decoder:
         unknown = np.flatnonzero(tokens.is_null().to_numpy(zero_copy_only=False))
         sound = pc.and_(id_lists.is_valid(), np.diff(np.searchsorted(unknown, bounds)) == 0)
         return pc.if_else(sound, cut(data, token_bounds[bounds]), None).cast(pa.binary())
+
+
+def _reencode(encode: Encoder, decode: Decoder, id_lists: pa.Array, texts: pa.Array) -> pa.Array:
+    updated = []
+    for part in slices(texts):
+        heads, middles, tails = [], [], []
+        for id_list, old, new in zip(id_lists[part], decode(id_lists[part]), texts[part].cast(pa.binary()).to_pylist()):
+            ids, old = (id_list.values.to_numpy(), old.as_py()) if old.is_valid else (np.empty(0, np.int32), b"")
+            start, end = _unchanged_words(old, new)
+            token_ends = decode.lengths[ids].cumsum()
+            heads.append(ids[token_ends <= start])
+            middles.append(new[start : len(new) - end])
+            tails.append(ids[token_ends > len(old) - end])
+        encoded = encode(pa.array(middles, pa.binary())).to_numpy(zero_copy_only=False)
+        updated += (np.concatenate(pieces, dtype=np.int32) for pieces in zip(heads, encoded, tails))
+    return pa.array(updated, pa.list_(pa.int32()))
+
+
+def _unchanged_words(old: bytes, new: bytes) -> tuple[int, int]:
+    """How many bytes at the start and at the end of two texts are sure to have the same tokens in both."""
+    start = common_prefix(old, new)
+    end = common_prefix(old[start:][::-1], new[start:][::-1])
+    before, after = _LAST_SEAM.search(new, 0, start), _NEXT_SEAM.search(new, len(new) - end)
+    return before.start() + 1 if before else 0, len(new) - after.start() - 1 if after else 0

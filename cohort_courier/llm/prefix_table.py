@@ -94,12 +94,14 @@ class PrefixTable:
             last.append(token)
 
     def move_to(self, data: bytes) -> None:
-        """Hold other data, keeping the entries of the prefix that it shares with the present data."""
-        overlap = min(len(data), len(self.data))
-        difference = int.from_bytes(data[:overlap]) ^ int.from_bytes(self.data[:overlap])
-        shared = overlap - (difference.bit_length() + 7) // 8
-        self._truncate(shared)
-        self.append(data[shared:])
+        """Hold other data, keeping the entries of the prefix, and of a long suffix, that it shares with the present."""
+        start = common_prefix(data, self.data)
+        if len(data) - start > 2 * self._longest:
+            end = common_prefix(data[start:][::-1], self.data[start:][::-1])
+            self.replace(start, len(self.data) - end, data[start : len(data) - end])
+        else:
+            self._truncate(start)
+            self.append(data[start:])
 
     def replace(self, start: int, stop: int, replacement: bytes) -> int:
         """Put other bytes in place of data[start:stop], and return how many entries had to be computed.
@@ -129,3 +131,9 @@ class PrefixTable:
             self._verdicts.clear()
         fits = self._verdicts[before << 32 | token] = before == _NO_TOKEN or self._vocabulary.can_follow(before, token)
         return fits
+
+
+def common_prefix(one: bytes, other: bytes) -> int:
+    """How many bytes the two have in common at their start."""
+    overlap = min(len(one), len(other))
+    return overlap - ((int.from_bytes(one[:overlap]) ^ int.from_bytes(other[:overlap])).bit_length() + 7) // 8
