@@ -10,8 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohort_courier.errors import SchemaError
+from cohort_courier.functions.text import quoted
 from cohort_courier.operators.id_sets import IdSet
 from cohort_courier.sources.bucketed import BucketedTable
+from cohort_courier.sources.workspace import materialise
 
 # Which version of a measurement counts: the one that is greatest in these columns, in this order.
 MEASUREMENT_PRECEDENCE = (
@@ -24,37 +27,46 @@ MEASUREMENT_PRECEDENCE = (
 
 
 def merge_load(table: BucketedTable, load: DataFrame, precedence: Sequence[str]) -> None:
-    """Insert new ids and update known ones, keeping each id's greatest row by `precedence`.
+    """Insert new ids and update known ones, keeping each id's greatest row by the SQL values of `precedence`.
 
     Null ranks lowest and the other columns settle ties, so neither the order nor the division of the
-    loads matters, and an old version that arrives late replaces nothing. Every row must have an id.
+    loads matters, and an old version that arrives late replaces nothing. A load in which a row has no id is
+    refused. New ids are appended; only a bucket in which a stored row loses is rewritten.
     """
-    touched = table.buckets_of(load)
-    stored = table.read(touched)
-    versions = stored.unionByName(load)
-    contested = IdSet.repeated_in(versions, table.key)
-    if contested.fits_broadcast:
-        winners = _greatest_rows(contested.matching(versions), table.key, precedence)
-        table.replace(touched, contested.missing(load).unionByName(winners), kept=contested.missing(stored))
-    else:
-        # Picking out so many ids would shuffle every row anyway.
-        table.replace(touched, _greatest_rows(versions, table.key, precedence))
+    key = table.key
+    if not load.where(F.col(key).isNull()).isEmpty():
+        raise SchemaError(f"rows without a {key} cannot be merged")
+    nearby = table.near(load)
+    versions = load.withColumn("_stored", F.lit(False)).unionByName(nearby.withColumn("_stored", F.lit(True)))
+    contested, uncontested = IdSet.repeated_in(versions, key).split(versions)
+    winners = materialise(_greatest_rows(contested, key, precedence).where("NOT _stored"), "winners")
+    added = uncontested.where("NOT _stored").unionByName(winners).drop("_stored")
+    _exchange(table, added, outdated=winners, stored=nearby)
 
 
 def _greatest_rows(rows: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
     # Spark keeps each task's first row per key before it shuffles, so a hot id sends one row per task.
-    order = [*precedence, *(name for name in rows.columns if name not in (key, *precedence))]
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*map(F.desc_nulls_last, order)))
+    order = [*precedence, *(quoted(name) for name in rows.columns if name not in (key, *precedence))]
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*(F.expr(value).desc_nulls_last() for value in order)))
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def _exchange(table: BucketedTable, added: DataFrame, outdated: DataFrame, stored: DataFrame) -> None:
+    """Add rows, and drop those that the table had of the `outdated` ids. `stored` has all such rows or their ids."""
+    if table.is_new():
+        table.update(added)
+        return
+    ids = IdSet.of(outdated, table.key)
+    table.update(added, table.buckets_of(ids.matching(stored)), keep=ids.missing, regroup=not ids.fits_broadcast)
+
+
 def append_unseen(table: BucketedTable, rows: DataFrame) -> None:
-    """Add each row that the table doesn't have yet, once. Only the partitions of the rows' ids are searched."""
+    """Add each row that the table doesn't have yet, once. Only the ranges of the rows' ids are searched."""
     unseen = rows.distinct()
     if not table.is_new():
-        namesakes = IdSet.of(rows, table.key).matching(table.read(table.buckets_of(rows)))
-        unseen = unseen.subtract(namesakes.select(rows.columns))
-    table.append(unseen)
+        flagged = IdSet.of(rows, table.key).flag(table.near(rows), "_namesake")
+        unseen = unseen.subtract(flagged.where(F.col("_namesake") | F.col(table.key).isNull()).select(rows.columns))
+    table.update(materialise(unseen, "unseen"))
 
 
 def membership_changes(old: DataFrame, new: DataFrame, stored: DataFrame) -> DataFrame:
@@ -76,14 +88,4 @@ def follow_membership(subset: BucketedTable, source: DataFrame, changes: DataFra
     """Delete the rows of the people who left, and add the whole history of the members who have none stored."""
     lacking = changes.where("change_kind != 'left' AND rows_before = 0").select("person_id")
     leavers = changes.where("change_kind = 'left' AND rows_before > 0").select("person_id")
-    histories = IdSet.of(lacking, "person_id").matching(source)
-    touched = subset.buckets_of(leavers.unionByName(histories.select("person_id")))
-    if subset.is_new():
-        subset.replace(touched, histories)
-        return
-    leaving = IdSet.of(leavers, "person_id")
-    staying = leaving.missing(subset.read(touched))
-    if leaving.fits_broadcast:
-        subset.replace(touched, histories, kept=staying)
-    else:
-        subset.replace(touched, histories.unionByName(staying))
+    _exchange(subset, IdSet.of(lacking, "person_id").matching(source), outdated=leavers, stored=leavers)

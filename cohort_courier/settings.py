@@ -85,11 +85,15 @@ class Source:
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables of a submission, and those that are derived because the warehouse lacks them."""
+    """The tables of a submission, and those that are derived because the warehouse lacks them.
+
+    `person_columns` says by which columns a table is cut to the cohort; with none, it is submitted whole.
+    """
 
     built_in: tuple[str, ...] = BUILT_IN_TABLES
     added: tuple[str, ...] = ()
     derived: tuple[DerivedTable, ...] = ()
+    person_columns: dict[str, tuple[str, ...]] = field(default_factory=dict)
     on_bad_time: BadTimePolicy = "fail"
     on_missing_statement: Literal["skip", "fail"] = "skip"
 
@@ -137,7 +141,10 @@ class Cohort:
 
 @dataclass(frozen=True)
 class Screening:
-    """The study's definition of a case, and how many controls each case gets."""
+    """The study's definition of a case, and how many controls each case gets.
+
+    `code_table` names a table of (concept_id, kind) whose codes are added to those listed here.
+    """
 
     start_date: date
     vocabulary_version: str
@@ -146,6 +153,7 @@ class Screening:
     suggestive_diagnoses: tuple[int, ...] = ()
     tests: tuple[int, ...] = ()
     positive_results: tuple[int, ...] = ()
+    code_table: str | None = None
     controls_per_case: int = 2
     least_days_in_care: int = 0
 
@@ -204,13 +212,13 @@ class Template:
 
 @dataclass(frozen=True)
 class Buckets:
-    """The partitions of a table that is updated in place: runs of ids are dealt to them in turn."""
+    """A table that is updated in place is cut into about `count` ranges of ids, or more if those passed `max_rows`."""
 
-    count: int = 64
-    ids_per_run: int = 10_000_000
+    count: int = 16
+    max_rows: int = 10_000_000
 
     def __post_init__(self) -> None:
-        _require(self.count > 0 and self.ids_per_run > 0, "buckets.count and buckets.ids_per_run must be positive")
+        _require(self.count > 0 and self.max_rows > 0, "buckets.count and buckets.max_rows must be positive")
 
 
 @dataclass(frozen=True)
@@ -232,7 +240,7 @@ class Settings:
     schedule: Schedule = field(default_factory=Schedule)
     source: Source = field(default_factory=Source)
     cohort_source: Source | None = None
-    tables: Tables = Tables()
+    tables: Tables = field(default_factory=Tables)
     statements: dict[str, str] = field(default_factory=dict)
     parameters: dict[str, Any] = field(default_factory=dict)
     template: Template | None = None

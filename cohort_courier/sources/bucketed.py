@@ -2,16 +2,17 @@
 
 Spark's own partition overwrite removes a partition before it moves the new one in, so a run that is
 stopped between the two loses rows. Here each bucket has two folders, `side=0` and `side=1`, of which
-one is empty. An update fills the empty side, records that in `_state.json`, and then empties the other.
+one is empty. An update fills the empty sides and records that in `_state.json`. A rewritten bucket's
+other side is then emptied; the new files of a bucket that only grew join its old ones.
 """
 
 from __future__ import annotations
 
-import dataclasses
 import json
 import logging
+import math
 import secrets
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,25 +23,24 @@ from cohort_courier.errors import CourierError, SchemaError
 from cohort_courier.functions.text import quoted
 from cohort_courier.session import in_parallel
 from cohort_courier.settings import Buckets
-from cohort_courier.sources.storage import Storage, Summary
+from cohort_courier.sources.storage import Storage
 from cohort_courier.sources.workspace import small_table, store
 
 log = logging.getLogger(__name__)
 
 _STATE = "_state.json"
 _PARTITION_COLUMNS = ("bucket", "side")
-# The new rows of one bucket are spread over this many tasks; Spark merges small ones and divides large ones.
-_WRITERS_PER_BUCKET = 8
+_PUSHED_RANGES = 64
 _SPARE_FILES_PER_BUCKET = 100
 _SMALL_FILE_BYTES = 4 << 20
 
 
 class BucketedTable:
-    """Rows partitioned by an id, so that all rows of one id share a bucket.
+    """Rows partitioned into ranges of an id, and sorted by it within each file.
 
-    Neighbouring ids share one too: new and corrected rows have recent ids, and so touch few buckets.
-    Layout and columns are fixed when the table is made. It takes one writer at a time, and any Parquet
-    reader can read it between updates.
+    The ranges are cut from the ids themselves, so that they hold about equally many rows whether the id is
+    a row's or a person's. The last range is open, and is divided as new ids fill it. The columns are fixed
+    when the table is made. It takes one writer at a time, and any Parquet reader can read it between updates.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, buckets: Buckets) -> None:
@@ -49,20 +49,22 @@ class BucketedTable:
         self.path = path
         self.key = key
         self._schema = schema.toNullable()
+        self._buckets = buckets
         self._state_path = f"{path}/{_STATE}"
         state = json.loads(self._storage.read_text(self._state_path) or "{}")
-        if not state:
+        if "last_ids" not in state:
             if self._storage.names(path):
-                raise CourierError(f"{path} has files but no {_STATE}, so it cannot be updated safely")
-            self._buckets, self._on_side_one = buckets, set()
+                raise CourierError(f"{path} has files but no {_STATE} with their ranges, so it cannot be updated")
+            self._last_ids, self._rows_added, self._on_side_one = [], 0, set()
             self._record(unsettled=())
             return
         if differing := sorted({name for name, _ in self._columns().items() ^ state["columns"].items()}):
             raise SchemaError(f"{path} and its update differ in {', '.join(differing)}")
-        self._buckets, self._on_side_one = Buckets(**state["layout"]), set(state["on_side_one"])
-        if state["unsettled"]:
+        self._last_ids, self._rows_added = state["last_ids"], state["rows_added"]
+        self._on_side_one = set(state["on_side_one"])
+        if state["unsettled"] or state["grown"]:
             log.warning("tidying up after a stopped update of %s", path)
-            self._settle(state["unsettled"])
+            self._settle(state["unsettled"], state["grown"])
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The stored rows as they are now, or those of some buckets."""
@@ -72,81 +74,127 @@ class BucketedTable:
         rows = self._spark.read.schema(partitioned).parquet(self.path)
         return (rows if buckets is None else rows.where(_is_among(buckets))).drop(*_PARTITION_COLUMNS)
 
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that an update of the rows' ids concerns; in a new table, simply all."""
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that could have the id of one of these. The scan skips other buckets and row groups."""
         if self.is_new():
-            return list(range(self._buckets.count))
-        return [bucket for (bucket,) in self._with_bucket(rows).select("bucket").distinct().collect()]
+            return self._no_rows()
+        key = quoted(self.key)
+        touched = self._placed(rows).groupBy("bucket").agg(F.min(self._id), F.max(self._id)).collect()
+        ranges = sorted((low, high) for _, low, high in touched if low is not None)
+        step = len(ranges) // _PUSHED_RANGES + 1
+        joined = (ranges[first : first + step] for first in range(0, len(ranges), step))
+        wanted = [f"{key} IS NULL", *(f"{key} BETWEEN {part[0][0]} AND {part[-1][1]}" for part in joined)]
+        return self.read([row.bucket for row in touched]).where(" OR ".join(wanted))
+
+    def buckets_of(self, rows: DataFrame) -> dict[int, int]:
+        """The buckets of the rows' ids, each with the number of these rows."""
+        return dict(self._placed(rows).groupBy("bucket").count().collect())
 
     def is_new(self) -> bool:
         """Whether no row has been written yet."""
-        return not self._storage.names(self.path, "bucket=*")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, and merge the files of buckets that have many small ones. A stopped call may add some rows."""
-        self._write(self._gathered(rows), self._on_side_one)
-        littered = [
-            int(name.removeprefix("bucket="))
-            for name in self._storage.names(self.path, "bucket=*")
-            if _has_many_small_files(self._storage.summary(f"{self.path}/{name}"))
-        ]
-        if littered:
-            self.replace(littered, self.read(littered))
-
-    def replace(self, buckets: Collection[int], rows: DataFrame, kept: DataFrame | None = None) -> None:
-        """Make `rows` and `kept` the whole content of these buckets: of all or, after a stop, of none.
-
-        Both may be computed from the table. `kept` is for stored rows that stay; they lie together
-        already, so they are not shuffled.
+        return not self._rows_added
+
+    def update(
+        self,
+        added: DataFrame,
+        rewritten: Collection[int] = (),
+        keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        regroup: bool = False,
+    ) -> None:
+        """Add rows, and leave in the `rewritten` buckets only what `keep` returns: all of it or, after a stop, nothing.
+
+        `added` is read more than once. The files of other buckets stay as they are, unless there are many small
+        ones. Kept rows are shuffled only then, or with `regroup`, which is for a `keep` that has scattered them.
         """
-        if not buckets:
+        arriving = self.buckets_of(added)
+        littered = set(filter(self._has_many_small_files, arriving))
+        rewritten = {*rewritten, *littered}
+        if not arriving and not rewritten:
             return
-        content = self._gathered(rows)
-        if kept is not None:
-            content = content.unionByName(self._with_bucket(kept))
-        was_new, switched = self.is_new(), self._on_side_one ^ set(buckets)
-
-        self._record(unsettled=buckets)
-        self._write(content, switched)
-        self._on_side_one = switched
-        # The update takes effect with this record: the sides that were spare now count.
-        self._record(unsettled=buckets)
-        self._settle(() if was_new else buckets)
-
-    def _write(self, rows: DataFrame, on_side_one: Collection[int]) -> None:
-        writer = rows.withColumn("side", _is_among(on_side_one).cast("int")).write.partitionBy(*_PARTITION_COLUMNS)
+        last_ids = self._last_ids + self._cuts_of_open_range(added, arriving)
+        if last_ids != self._last_ids:
+            rewritten.update(range(len(self._last_ids), len(last_ids) + 1))
+        grown = arriving.keys() - rewritten
+
+        new, kept = (self._placed(rows, last_ids) for rows in (added, keep(self.read(rewritten))))
+        if regroup or littered:
+            content = kept.unionByName(new).hint("rebalance", "bucket")
+        else:
+            content = kept.unionByName(new.hint("rebalance", "bucket"))
+        self._record(unsettled=rewritten | grown)
+        self._fill_spare_sides(content)
+        self._last_ids, self._on_side_one = last_ids, self._on_side_one ^ rewritten
+        self._rows_added += sum(arriving.values())
+        # The update takes effect with this record.
+        self._record(unsettled=rewritten, grown=grown)
+        self._settle(rewritten, grown)
+
+    def _cuts_of_open_range(self, added: DataFrame, arriving: dict[int, int]) -> list[int]:
+        """The ids after which to divide the last range, if the new rows make it two buckets' worth or more."""
+        last = len(self._last_ids)
+        if last not in arriving:
+            return []
+        stored = self.read([last]).select(self._id)
+        rows_in_all = self._rows_added + sum(arriving.values())
+        rows_per_bucket = max(1, min(self._buckets.max_rows, rows_in_all / self._buckets.count))
+        parts = math.floor((arriving[last] + (0 if self.is_new() else stored.count())) / rows_per_bucket)
+        if parts < 2:
+            return []
+        ids = self._placed(added).where(_is_among([last])).select(self._id).union(stored)
+        shares = [part / parts for part in range(1, parts)]
+        return sorted(set(ids.agg(F.percentile_approx("id", shares, max(10_000, 20 * parts))).first()[0] or []))
+
+    def _fill_spare_sides(self, rows: DataFrame) -> None:
+        spare = rows.withColumn("side", (~_is_among(self._on_side_one)).cast("int"))
+        in_order = spare.sortWithinPartitions(*_PARTITION_COLUMNS, quoted(self.key))
+        writer = in_order.write.partitionBy(*_PARTITION_COLUMNS)
         # Under a shared attempt number, Spark would also commit the files that a killed run had left unfinished.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).mode("append").parquet(self.path)
 
-    def _settle(self, buckets: Collection[int]) -> None:
-        """Empty the side of each bucket that doesn't count."""
-        spare = [f"{self.path}/bucket={bucket:d}/side={int(bucket not in self._on_side_one)}" for bucket in buckets]
-        no_rows = self._no_rows()
-        in_parallel(self._spark, partial(store, no_rows), filter(self._storage.exists, spare))
+    def _settle(self, unsettled: Collection[int], grown: Collection[int]) -> None:
+        """Leave no rows on the sides that don't count."""
+
+        def side(bucket: int, counts: bool) -> str:
+            return f"{self.path}/bucket={bucket:d}/side={int((bucket in self._on_side_one) == counts)}"
+
+        spare = filter(self._storage.exists, (side(bucket, False) for bucket in unsettled))
+        in_parallel(self._spark, partial(store, self._no_rows()), spare)
+        moves = [(side(bucket, False), side(bucket, True)) for bucket in grown]
+        in_parallel(self._spark, lambda move: self._storage.move_files(*move), moves)
         self._record(unsettled=())
 
-    def _record(self, unsettled: Collection[int]) -> None:
-        """Note which sides count, and which buckets may have rows on their other side too."""
+    def _record(self, unsettled: Collection[int], grown: Collection[int] = ()) -> None:
+        """Note which sides count. The other side of an `unsettled` bucket may have void rows, of a `grown` one new."""
         state = {
             "columns": self._columns(),
-            "layout": dataclasses.asdict(self._buckets),
+            "last_ids": self._last_ids,
+            "rows_added": self._rows_added,
             "on_side_one": sorted(self._on_side_one),
             "unsettled": sorted(unsettled),
+            "grown": sorted(grown),
         }
         self._storage.write_text(self._state_path, json.dumps(state))
 
     def _columns(self) -> dict[str, str]:
         return {field.name.lower(): field.dataType.simpleString() for field in self._schema}
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """The rows with their bucket, brought together so that each bucket gets few files."""
-        writer = F.pmod(F.xxhash64(quoted(self.key)), F.lit(_WRITERS_PER_BUCKET))
-        placed = self._with_bucket(rows.selectExpr(*map(quoted, self._schema.names))).withColumn("_writer", writer)
-        return placed.hint("rebalance", "bucket", "_writer").drop("_writer")
+    def _placed(self, rows: DataFrame, last_ids: Sequence[int] | None = None) -> DataFrame:
+        """The rows with their `bucket`: the number of ranges that end below their id, by binary search."""
+        last_ids = self._last_ids if last_ids is None else last_ids
+        if not last_ids:
+            return rows.withColumn("bucket", F.lit(0))
+        steps = ", ".join(str(1 << power) for power in reversed(range(len(last_ids).bit_length())))
+        beyond = f"get(array({', '.join(f'{last}L' for last in last_ids)}), found + step - 1) < {quoted(self.key)}"
+        search = f"aggregate(array({steps}), 0, (found, step) -> IF({beyond}, found + step, found))"
+        return rows.withColumn("bucket", F.expr(search))
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        run = f"coalesce({quoted(self.key)} DIV {self._buckets.ids_per_run}, 0)"
-        return rows.selectExpr("*", f"CAST(pmod({run}, {self._buckets.count}) AS int) AS bucket")
+    @property
+    def _id(self) -> Column:
+        return F.col(quoted(self.key)).cast("long").alias("id")
+
+    def _has_many_small_files(self, bucket: int) -> bool:
+        files = self._storage.summary(f"{self.path}/bucket={bucket:d}")
+        return bool(files) and files.file_count > _SPARE_FILES_PER_BUCKET + files.byte_count // _SMALL_FILE_BYTES
 
     def _no_rows(self) -> DataFrame:
         return small_table(self._spark, [], self._schema)
@@ -154,7 +202,3 @@ class BucketedTable:
 
 def _is_among(buckets: Collection[int]) -> Column:
     return F.expr(f"bucket IN ({', '.join(map(str, buckets))})" if buckets else "false")
-
-
-def _has_many_small_files(bucket: Summary) -> bool:
-    return bucket.file_count > _SPARE_FILES_PER_BUCKET + bucket.byte_count // _SMALL_FILE_BYTES

@@ -122,6 +122,14 @@ class Storage:
         elif not system.rename(self._path(draft), target):
             raise OSError(f"cannot write {path}")
 
+    def move_files(self, folder: str, target: str) -> None:
+        """Move a folder's files, but for Spark's markers, into another folder, where their names must be free."""
+        system, located = self._locate(target)
+        system.mkdirs(located)
+        for name in self.names(folder):
+            if self.exists(f"{target}/{name}") or not system.rename(self._path(folder, name), self._path(target, name)):
+                raise OSError(f"cannot move {folder}/{name} to {target}")
+
     def can_concatenate(self, path: str) -> bool:
         system, located = self._locate(path)
         return system.hasPathCapability(located, "fs.capability.paths.concat")

@@ -13,10 +13,10 @@ from cohort_courier import examples
 from cohort_courier.model import EVENT_TABLES
 from cohort_courier.operators import cohort
 from cohort_courier.operators.id_sets import IdSet
-from cohort_courier.operators.updates import append_unseen
+from cohort_courier.operators.updates import append_unseen, merge_load
 from cohort_courier.plans.run import Input, Run
 from cohort_courier.settings import Settings
-from cohort_courier.sources.workspace import temporary_tables
+from cohort_courier.sources.workspace import materialise, temporary_tables
 from cohort_courier.streaming.feed import arriving, follow
 
 
@@ -29,8 +29,9 @@ def stream_cohort(spark: SparkSession, source: Input, settings: Settings = examp
 
     def absorb(batch: DataFrame, _: int) -> None:
         append_unseen(mentions, batch)
-        touched = mentions.buckets_of(batch)
-        members.replace(touched, _describe_members(mentions.read(touched)))
+        concerned = _describe_members(IdSet.of(batch, "person_id").matching(mentions.near(batch)))
+        # Nobody stops being a case or loses a control, so the greater description is the newer one.
+        merge_load(members, materialise(concerned, "members"), ["role = 'case'", "control_count"])
 
     follow(run, "cohort", arrivals, absorb)
     return members.read()

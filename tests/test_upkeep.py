@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -12,7 +12,7 @@ from cohort_courier.settings import Buckets
 from cohort_courier.sources import bucketed
 from cohort_courier.sources.bucketed import BucketedTable
 from cohort_courier.sources.workspace import small_table
-from tests.support import bag, query, tuples
+from tests.support import bag, plan_of, query, tuples
 from tests.warehouse import named_rows, odd_rows, write_warehouse
 
 WINNERS = """
@@ -26,7 +26,7 @@ WINNERS = """
 
 @pytest.fixture
 def site(placed):
-    return placed().changed("buckets", count=4, ids_per_run=2)
+    return placed().changed("buckets", count=4)
 
 
 @pytest.fixture
@@ -61,6 +61,36 @@ def test_a_load_rewrites_only_the_partitions_of_its_ids(merge, tmp_path):
     assert {path.parents[1].name for path in changed} == {"bucket=1"}
 
 
+@pytest.mark.parametrize("broadcasts", ["10MB", "-1"])
+def test_a_load_with_null_ids_is_refused_at_any_size(merge, configure, broadcasts):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcasts})
+    merge(values((1, 1.0)))
+    with pytest.raises(SchemaError, match="without a measurement_id"):
+        merge(values((2, 1.0), (None, 1.0), (None, 2.0)))
+    assert tuples(merge([]).select("measurement_id")) == [(1,)]
+
+
+def test_with_the_default_settings_only_a_correction_rewrites_a_file(spark, sample, placed, tmp_path):
+    def files_lost_to(*rows):
+        before = set((tmp_path / "site").rglob("part-*"))
+        upkeep.merge_measurements(spark, write_warehouse(tmp_path / "load", measurement=list(rows)), placed())
+        return len(before - set((tmp_path / "site").rglob("part-*"))) / len(before)
+
+    (row,) = upkeep.merge_measurements(spark, sample, placed()).limit(1).toArrow().to_pylist()
+    assert files_lost_to(row, row | {"measurement_id": -1}, row | {"measurement_id": 2**60}) == 0
+    assert 0 < files_lost_to(row | {"measurement_datetime": datetime(2200, 1, 1)}) < 0.15
+
+
+def test_with_the_default_settings_only_a_leaver_rewrites_a_file(spark, sample, placed, tmp_path):
+    def files_after(people):
+        upkeep.refresh_subset(spark, sample, placed(), "visit_occurrence", small_table(spark, people, "person_id long"))
+        return set((tmp_path / "site/standing_subset").rglob("part-*"))
+
+    joiner, leaver, *others = sorted(bag(query(sample, "SELECT person_id FROM visit_occurrence")))
+    first, second, third = map(files_after, ([leaver, *others], [joiner, leaver, *others], [joiner, *others]))
+    assert first < second and 0 < len(second - third) / len(second) < 0.15
+
+
 @pytest.mark.parametrize("steps_done", range(3))
 def test_a_load_that_stops_after_any_step_is_all_or_nothing_and_can_be_repeated(merge, monkeypatch, steps_done):
     def merged(*pairs):
@@ -71,10 +101,10 @@ def test_a_load_that_stops_after_any_step_is_all_or_nothing_and_can_be_repeated(
     merged(*before)
     record, steps = BucketedTable._record, itertools.count()
 
-    def record_or_stop(table, unsettled):
+    def record_or_stop(table, **buckets):
         if next(steps) == steps_done:
             raise KeyboardInterrupt
-        record(table, unsettled)
+        record(table, **buckets)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(BucketedTable, "_record", record_or_stop)
@@ -97,17 +127,30 @@ def test_an_append_does_not_adopt_the_files_of_a_killed_one(spark, tmp_path):
     rows = spark.range(3)
     table = BucketedTable(spark, str(tmp_path), rows.schema, "id", Buckets())
     rows.write.parquet(f"{tmp_path}/_temporary/0/task_200001010000_0001_m_000000/bucket=0/side=0")
-    table.append(rows)
+    table.update(rows)
     assert tuples(table.read()) == [(0,), (1,), (2,)]
 
 
 def test_the_small_files_of_many_appends_are_merged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(bucketed, "_SPARE_FILES_PER_BUCKET", 4)
-    table = BucketedTable(spark, str(tmp_path), spark.range(0).schema, "id", Buckets())
+    monkeypatch.setattr(bucketed, "_SPARE_FILES_PER_BUCKET", 7)
+    table = BucketedTable(spark, str(tmp_path), spark.range(0).schema, "id", Buckets(count=1))
+    files = []
     for number in range(5):
-        table.append(spark.range(number, number + 1))
+        table.update(spark.range(number, number + 1))
+        files.append(len(bag(table.read().selectExpr("input_file_name()"))))
     assert tuples(table.read()) == [(number,) for number in range(5)]
-    assert len(bag(table.read().selectExpr("input_file_name()"))) == 1
+    assert files == [1, 2, 3, 4, 1]
+
+
+def test_the_last_range_is_divided_as_ids_grow_and_a_search_reads_only_its_ranges(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), spark.range(0).schema, "id", Buckets(count=2, max_rows=50))
+    for start in range(0, 600, 120):
+        table.update(spark.range(start, start + 120))
+    sizes = table.buckets_of(table.read())
+    assert tuples(table.read()) == [(number,) for number in range(600)] and max(sizes.values()) < 100
+    assert sizes == {bucket: table.read([bucket]).count() for bucket in sizes}
+    nearby = table.near(small_table(spark, [(3,), (5,), (590,)], "id long"))
+    assert tuples(nearby) == [(3,), (4,), (5,), (590,)] and "GreaterThanOrEqual(id,590)" in plan_of(nearby)
 
 
 @pytest.fixture
