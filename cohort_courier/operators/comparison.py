@@ -40,7 +40,7 @@ def _balance(extract: DataFrame, file: DeliveredFile, keys: list[str]) -> DataFr
         return rows.selectExpr(*keys, f"{row_hash(map(quoted, rows.columns))} AS _hash", f"{sign} AS _sign")
 
     expected = as_read_back(extract, file.dialect).selectExpr("*", f"CAST(NULL AS string) AS {MALFORMED}")
-    reread = file.rows(extract.schema, keep_malformed=True)
+    reread = file.rows(extract.schema, keep_malformed=True, by_shape=bool(keys))
     hashes_cancel = " AND ".join(f"sum(_sign * {part}) = 0" for part in summable_parts("_hash"))
     return (
         hashed(expected, -1)

@@ -25,12 +25,12 @@ def load_file(file: DeliveredFile, schema: StructType, table_path: str, quaranti
     file.check_header(schema.names)
     row = F.col("row")
     parsed = file.records().withColumn("row", file.parse(schema, keep_malformed=True))
-    judged = parsed.withColumn("sound", row[MALFORMED].isNull() & F.col("record").endswith('"'))
+    judged = parsed.withColumn("sound", row[MALFORMED].isNull())
 
     rejects = Tally(judged, "NOT sound")
     rows = store(rejects.rows.where("sound").select("row.*").drop(MALFORMED), table_path)
 
-    reason = F.when(file.quote_count() == 2 * len(schema), "bad_value").otherwise("wrong_field_count")
+    reason = F.when(file.has_fields(len(schema)), "bad_value").otherwise("wrong_field_count")
     row_id = row[schema.names[0]].alias(schema.names[0])
     rejected = judged.where("NOT sound" if rejects.total else "false").select(row_id, reason.alias("reason"), "record")
     return Loaded(rows, store(rejected, quarantine_path))

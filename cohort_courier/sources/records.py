@@ -1,20 +1,31 @@
 """Reading delivered files back in parallel, although their fields may hold line breaks.
 
 Spark's CSV reader takes such a file in one task. That suits pieces, which are bounded in size, but
-not a single file of any size, so the records of those are found by their quotes instead.
+not a single file of any size, so the records of those are found by their quotes instead. The start of
+a record is told by its shape, so a lost quote or a stray line harms no record but its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cohort_courier.errors import DeliveryError
-from cohort_courier.functions.running import with_total_before
-from cohort_courier.sources.delimited import BACKSLASH, HEADER_PIECE, MALFORMED, RECORD_PIECES, Dialect, reader
+from cohort_courier.sources.delimited import (
+    BACKSLASH,
+    DOUBLED,
+    HEADER_PIECE,
+    MALFORMED,
+    RECORD_PIECES,
+    Dialect,
+    reader,
+)
 from cohort_courier.sources.storage import Storage
 
+# What may stand between a field's quotes. Possessive repeats need no stack, however long the text is.
+_FIELD_TEXT = {BACKSLASH: r'(?:[^"\\]++|\\.)*+', DOUBLED: r'(?:[^"]++|"")*+'}
+
 
 class DeliveredFile:
     """One delivered table, stored whole or as pieces."""
@@ -39,10 +50,14 @@ class DeliveredFile:
         if self.columns != columns:
             raise DeliveryError(f"{self.path} does not begin with the header of {', '.join(columns)}")
 
-    def rows(self, schema: StructType, keep_malformed: bool = False) -> DataFrame:
-        """The records as typed rows. A malformed one fails the job, or shows in the column MALFORMED."""
+    def rows(self, schema: StructType, keep_malformed: bool = False, by_shape: bool = False) -> DataFrame:
+        """The records as typed rows. A malformed one fails the job, or shows in the column MALFORMED.
+
+        Pieces are left to Spark's faster reader, in which a lost quote can spoil the next record too, unless
+        their records are to be found `by_shape` like those of a single file.
+        """
         self.check_header(schema.names)
-        if self._whole:
+        if self._whole or by_shape:
             return self.records().select(self.parse(schema, keep_malformed).alias("row")).select("row.*")
         schema, options = _leniency(schema, keep_malformed)
         return reader(self._spark, schema, self.dialect).options(**self._selection, **options).load(self.path)
@@ -55,10 +70,11 @@ class DeliveredFile:
         """The raw text of each record after the header, without its line end, in the column `record`."""
         lines = self._spark.read.options(**self._selection)
         if self.dialect == BACKSLASH:
-            found = _cut_before_quotes(lines.text(self.path, lineSep='\n"'))
+            found = _cut_at_quotes(lines.text(self.path, lineSep='\n"'))
         else:
             found = _join_open_lines(lines.text(self.path, lineSep="\n"))
-        return (found.where("NOT opens_file") if self._whole else found).select("record")
+        is_header = F.col("opens_file") & (F.col("record") == self.header)
+        return (found.where(~is_header) if self._whole else found).select("record")
 
     def record_marks(self) -> DataFrame:
         """A row without columns for each record, found in the cheapest way. This is for counting them."""
@@ -71,15 +87,21 @@ class DeliveredFile:
         return self.records().selectExpr(f"try_cast({first_field} AS bigint) AS {name}", "record")
 
     def parse(self, schema: StructType, keep_malformed: bool) -> Column:
-        """The column `record` as a struct of typed fields."""
+        """The column `record` as a struct of typed fields.
+
+        Spark's parser would guess at a record of the wrong shape, or quote it in an error. In its place the parser
+        gets one that is plainly malformed and holds nothing but the record's id, if that is legible.
+        """
+        row_id = F.regexp_extract("record", r'\A"?(-?\d+)"?(?:\||\z)', 1)
+        stand_in = F.concat(F.lit('"'), row_id, F.lit('"' + '|""' * len(schema)))
+        record = F.when(self.has_fields(len(schema)), F.col("record")).otherwise(stand_in)
         schema, options = _leniency(schema, keep_malformed)
-        return F.from_csv("record", schema.toNullable().toDDL(), self.dialect.options | options)
+        return F.from_csv(record, schema.toNullable().toDDL(), self.dialect.options | options)
 
-    def quote_count(self) -> Column:
-        """How many quotes in the column `record` open or close a field: two for each field."""
-        if self.dialect == BACKSLASH:
-            return F.expr(_unescaped_quotes("record"))
-        return F.expr(_quotes("""regexp_replace(record, '(?:"[^"]*+")++', '""')"""))
+    def has_fields(self, count: int) -> Column:
+        """Whether the column `record` is exactly so many quoted fields."""
+        field = f'"{_FIELD_TEXT[self.dialect]}"'
+        return F.col("record").rlike(rf"(?s)\A{field}(?:\|{field}){{{count - 1}}}+\z")
 
 
 def _leniency(schema: StructType, keep_malformed: bool) -> tuple[StructType, dict[str, str]]:
@@ -89,49 +111,112 @@ def _leniency(schema: StructType, keep_malformed: bool) -> tuple[StructType, dic
     return StructType([*schema, StructField(MALFORMED, StringType())]), options
 
 
-def _quotes(text: str) -> str:
-    return f"""(octet_length({text}) - octet_length(replace({text}, '"')))"""
-
-
-def _unescaped_quotes(text: str) -> str:
-    # Spark computes an expression that occurs twice for every row, even where an AND would skip it.
-    return rf"""octet_length(regexp_replace({text}, r'(?s)\\.?|[^"\\]+', ''))"""
-
-
-def _cut_before_quotes(fragments: DataFrame) -> DataFrame:
+def _cut_at_quotes(fragments: DataFrame) -> DataFrame:
     """Restore records that were cut at every line feed followed by a quote.
 
-    With trimmed text and backslashes before inner quotes, that pair occurs only between records.
+    With trimmed text and backslashes before inner quotes, a line feed meets a bare quote only between records.
     The cut takes the opening quote from all records but a file's first, and leaves the last its line end.
+    A line that lacks its opening quote is still attached to the record before it, and is cut off here.
     """
-    return fragments.selectExpr(
-        f"""startswith(value, '"') AND {_unescaped_quotes("value")} % 2 = 0 AS opens_file""",
+    # Of the fragments that start with a quote, only these can be records whose first field is empty.
+    in_doubt = r"""value RLIKE r'\A"(?:[|\n]|\z)'"""
+    even_quotes = r"""octet_length(regexp_replace(value, r'(?s)\\.?|[^"\\]+', '')) % 2 = 0"""
+    restored = fragments.selectExpr(
+        f"""startswith(value, '"') AND (NOT {in_doubt} OR {even_quotes}) AS opens_file""",
         "IF(endswith(value, chr(10)), left(value, length(value) - 1), value) AS body",
-    ).selectExpr("""IF(opens_file, body, concat('"', body)) AS record""", "opens_file")
+    ).selectExpr("""IF(opens_file, body, concat('"', body)) AS text""", "opens_file")
+    up_to_a_closing_quote = r'(?s)(?=.)((?:[^"\\]++|\\.?|"(?!\n))*+"?)\n?'
+    parts = F.when(F.col("text").contains('"\n'), F.regexp_extract_all("text", F.lit(up_to_a_closing_quote), 1))
+    cut = restored.withColumn("part", F.explode_outer(parts))
+    return cut.select(F.coalesce("part", "text").alias("record"), "opens_file")
 
 
 def _join_open_lines(lines: DataFrame) -> DataFrame:
-    """Put together the records of a file with doubled quotes, which no local sign separates.
+    """Put together the records of a file with doubled quotes, where a line alone need not show what it is.
 
-    Lines with an odd number of quotes come in pairs: a record runs from the first to the second.
-    A group is thus the lines of one record.
+    Each block of the file is worked through by its own task. What it must know of earlier blocks comes from a
+    summary with a row per block. A group is the lines of one record.
     """
-    placed = lines.selectExpr(
-        "value",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS position",
-        f"{_quotes('value')} % 2 AS odd",
+    shaped = _line_shapes(lines)
+    in_block = Window.partitionBy("file", "block").orderBy("position")
+    marked = _with_starts(shaped.join(_block_entries(shaped), ["file", "block"]), in_block)
+
+    later_starts = F.count_if("starts").over(Window.partitionBy("file", "block")) - F.count_if("starts").over(in_block)
+    began_here = F.max("starts").over(in_block)
+    numbered = marked.withColumns(
+        {
+            "opens_file": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
+            "stands_alone": F.col("starts") & F.lead("starts", default=False).over(in_block),
+            # Records are numbered from their block's end, so the one that runs on into later blocks is always 0.
+            "home_block": F.when(began_here, F.col("block")).otherwise(F.col("last_block_with_start")),
+            "record_no": F.when(began_here, later_starts).otherwise(0),
+        }
     )
-    counted = with_total_before(placed, "odd_before", F.col("odd"), "file", "block", ["position"])
-    first_of_block = F.row_number().over(Window.partitionBy("file", "block").orderBy("position")) == 1
-    marked = counted.withColumn("opens_file", (F.col("block") == 0) & first_of_block)
-    stands_alone = F.expr("odd = 0 AND odd_before % 2 = 0")
     in_order = F.array_sort(F.collect_list(F.struct("block", "position", "value")))
     joined = (
-        marked.where(~stands_alone)
-        .groupBy("file", F.expr("odd_before DIV 2"))
+        numbered.where("NOT stands_alone")
+        .groupBy("file", "home_block", "record_no")
         .agg(F.array_join(in_order["value"], "\n").alias("record"), F.max("opens_file").alias("opens_file"))
     )
-    alone = marked.where(stands_alone).select(F.col("value").alias("record"), "opens_file")
+    alone = numbered.where("stands_alone").select(F.col("value").alias("record"), "opens_file")
     return alone.unionByName(joined.select(alone.columns))
+
+
+def _line_shapes(lines: DataFrame) -> DataFrame:
+    """What each line does to the question of whether a field is open.
+
+    Most lines make sense only as a record's first line or only as a later one, or are damaged. Such a line
+    `settles` the question, and `bit` is 1 if it leaves a field open. Any other line flips the answer if `bit` is 1.
+    """
+    text, line = _FIELD_TEXT[DOUBLED], F.col("value")
+    rest = rf'{text}(?:"\|"{text})*+"?\z'
+    measured = lines.select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).alias("quotes"),
+        line.rlike(rf'\A"{rest}').alias("can_open"),
+        line.rlike(rf"\A{rest}").alias("can_continue"),
+    )
+    return measured.selectExpr(
+        "* EXCEPT (quotes, can_open, can_continue)",
+        "can_open AND NOT can_continue AS must_open",
+        "quotes > 0 AND NOT (can_open AND can_continue) AS settles",
+        """CASE WHEN can_open OR quotes = 0 THEN quotes % 2
+                WHEN can_continue THEN 1 - quotes % 2
+                ELSE int(NOT endswith(value, '"')) END AS bit""",
+    )
+
+
+def _block_entries(shaped: DataFrame) -> DataFrame:
+    """For each block, whether a field is `open_at_entry`, and in which block that field's record began."""
+    supposed_open = shaped.drop("value").withColumn("open_at_entry", F.lit(1))
+    traced = _with_starts(supposed_open, Window.partitionBy("file", "block").orderBy("position"))
+    open_at_exit = F.max_by(F.expr("IF(settles, bit, (is_open + bit) % 2)"), "position")
+    # A block as a whole acts like one line.
+    blocks = traced.groupBy("file", "block").agg(
+        F.max("settles").alias("settles"),
+        F.when(F.max("settles"), open_at_exit).otherwise(1 - open_at_exit).alias("bit"),
+        F.max("starts").alias("starts_anyway"),
+    )
+    in_file = Window.partitionBy("file").orderBy("block")
+    entered = _with_is_open(blocks.withColumn("open_at_entry", F.lit(0)), in_file)
+    with_start = F.max(F.expr("IF(is_open = 0 OR starts_anyway, block, NULL)")).over(_before(in_file))
+    entries = entered.withColumn("last_block_with_start", with_start)
+    return entries.selectExpr("file", "block", "is_open AS open_at_entry", "last_block_with_start")
+
+
+def _with_starts(lines: DataFrame, order: WindowSpec) -> DataFrame:
+    return _with_is_open(lines, order).withColumn("starts", F.expr("is_open = 0 OR must_open"))
+
+
+def _with_is_open(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Whether a field is open before each step: the parity of the bits from the last step that settled it."""
+    counted = steps.withColumn("bits_before", F.coalesce(F.sum("bit").over(_before(order)), F.lit(0)))
+    settled_at = F.max(F.when(F.col("settles"), F.col("bits_before"))).over(_before(order))
+    return counted.withColumn("is_open", (F.col("bits_before") + F.coalesce(settled_at, "open_at_entry")) % 2)
+
+
+def _before(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, -1)

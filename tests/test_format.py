@@ -44,7 +44,7 @@ def test_every_short_text_survives_wherever_the_file_is_split(spark, tmp_path, c
     configure({"spark.sql.files.maxPartitionBytes": "1009", "spark.sql.files.openCostInBytes": "1"})
     file = delivery.file("texts")
     records = sorted(f"{field(a, dialect)}|{field(b, dialect)}" for a, b in zip(SHORT_TEXTS, SHORT_TEXTS[::-1]))
-    assert tuples(file.records().withColumn("quotes", file.quote_count())) == [(record, 4) for record in records]
+    assert tuples(file.records().withColumn("sound", file.has_fields(2))) == [(record, True) for record in records]
     assert bag(file.rows(rows.schema)) == bag(as_read_back(rows, dialect))
     assert file.record_marks().count() == len(SHORT_TEXTS)
 
@@ -125,3 +125,39 @@ def test_loading_keeps_malformed_records_with_their_text_and_reason(spark, tmp_p
     assert tuples(loaded.quarantine) == malformed
     with pytest.raises(DeliveryError, match="header"):
         load_file(file, StructType.fromDDL("id long, remark string, amount double"), *paths)
+
+
+@each_dialect
+@pytest.mark.parametrize("block_bytes", [53, 1_000_000])
+def test_a_lost_quote_or_a_stray_line_harms_only_its_own_record(spark, tmp_path, configure, dialect, block_bytes):
+    def text_of(row):
+        return "|".join(field(value and str(value), dialect) for value in row)
+
+    shapes = [("plain", None), (None, "a|b"), ("three\n\nlines", 'and "more"\nhere')]
+    rows, lines, sound, damaged = [], ['"id"|"a"|"b"'], [], []
+
+    def add_sound_record():
+        sound.append((len(rows) + 1, *shapes[len(sound) % 3]))
+        rows.append(sound[-1])
+        lines.append(text_of(sound[-1]))
+
+    for shape, lost in product([("plain", None), (None, "last"), ("two\nlines", "last")], range(6)):
+        add_sound_record()
+        rows.append((len(rows) + 1, *shape))
+        parts = text_of(rows[-1]).split('"')
+        damaged.append('"'.join(parts[: lost + 1]) + '"'.join(parts[lost + 1 :]))
+        lines.append(damaged[-1])
+    for stray in ("a stray line", 'one " quote', '"half', 'half"'):
+        add_sound_record()
+        damaged.append(stray)
+        lines.append(stray)
+    add_sound_record()
+
+    configure({"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.openCostInBytes": "1"})
+    file = file_with(spark, tmp_path, "\n".join([*lines, ""]), dialect)
+    extract = small_table(spark, rows, "id long, a string, b string")
+    loaded = load_file(file, extract.schema, str(tmp_path / "rows"), str(tmp_path / "quarantine"))
+    assert tuples(loaded.rows) == sound
+    assert tuples(loaded.quarantine.select("record")) == sorted(zip(damaged))
+    assert tuples(verify_file(extract, file)) == [(len(rows), len(rows) + 4, False)]
+    assert {row[0] for row in bag(damaged_records(extract, file, "id"))} == {None, *range(2, 37, 2)}
