@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable
 
+from cohort_courier.functions.text import quoted
+
 _PART_BITS = 22
 KEYED_RANGE = 2**62
 
@@ -17,6 +19,16 @@ def row_hash(values: Iterable[str]) -> str:
     return "xxhash64(" + ", ".join(f"{value}, {value} IS NULL" for value in values) + ")"
 
 
+def row_digest(columns: Iterable[tuple[str, str]]) -> str:
+    """A SHA-256 of columns, given with their types, that can stand for the whole row in a comparison.
+
+    Rows have one digest exactly if Spark would group them together: null equals null, and -0.0 equals 0.0.
+    """
+    exact = {"double": "{} + 0", "float": "{} + 0", "timestamp": "unix_micros({})", "timestamp_ntz": "string({})"}
+    values = [f"{exact.get(kind, '{}').format(quoted(name))} AS c{place}" for place, (name, kind) in enumerate(columns)]
+    return f"unhex(sha2(to_json(struct({', '.join(values)})), 256))"
+
+
 def summable_parts(hashed: str) -> list[str]:
     """A hash in parts so small that trillions of them add up in a bigint, which is far cheaper than a decimal.
 

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohort_courier.functions.hashing import row_digest
 from cohort_courier.functions.text import quoted, trimmed_or_null
 from cohort_courier.functions.times import at_seconds, clock_seconds, under_policy
 from cohort_courier.model import EVENT_TABLES
@@ -27,21 +28,20 @@ LINKS = {
 }
 
 
-def versions(rows: DataFrame) -> DataFrame:
-    """Each distinct row with its number of `copies`. Nulls are equal and text is compared exactly."""
-    return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("copies"))
-
-
 def duplicate_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's repeated ids, with their rows and how many different versions are among these.
 
-    The ids are searched first, so that whole rows are shuffled only where an id repeats.
+    Only ids and digests of rows are shuffled. The ids are searched first, which usually spares most digests too.
     """
 
     def report(name: str) -> DataFrame:
         rows, key = tables[name], f"{name}_id"
-        suspects = IdSet.repeated_in(rows, key).matching(rows)
-        return labelled(name, versions(suspects).selectExpr(f"{key} AS row_id", "copies"))
+        repeated, digest = IdSet.repeated_in(rows, key), f"{row_digest(rows.dtypes)} AS digest"
+        if repeated.fits_broadcast:
+            suspects = repeated.matching(rows).selectExpr(key, digest)
+        else:
+            suspects = repeated.matching(rows.selectExpr(key, digest))
+        return labelled(name, suspects.groupBy(F.col(key).alias("row_id"), "digest").agg(F.count("*").alias("copies")))
 
     spark = next(iter(tables.values())).sparkSession
     return (

@@ -8,11 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohort_courier.functions.hashing import row_digest
 from cohort_courier.functions.text import quoted
 from cohort_courier.model import EventTable
 from cohort_courier.operators.id_sets import IdSet
-from cohort_courier.operators.integrity import versions
-from cohort_courier.sources.workspace import Tally, materialise
+from cohort_courier.sources.workspace import intermediate_path, materialise
 
 EXPORTED = "exported"
 
@@ -32,43 +32,63 @@ def triage(rows: DataFrame, event: EventTable, person: DataFrame, run_date: date
 
     Of identical rows all but one are a repeat. Each other row gets the first that applies of
     conflicting_id, unknown_person and future_date, or else EXPORTED. The suspect ids are found from
-    three columns; only their rows are compared with each other.
+    three columns. If they can be broadcast, no other row is shuffled; if not, every row is, once.
     """
     known = IdSet.of(person, "person_id")
     future = (F.col(event.date).try_cast("date") > F.lit(run_date)).eqNullSafe(True)
     faulty = known.flag(rows.select(event.id, "person_id", event.date), "_known").where(~F.col("_known") | future)
     # Listing the faulty rows' ids a second time puts them in one set with the ids that really repeat.
     suspect_ids = IdSet.repeated_in(rows.select(event.id).unionByName(faulty.select(event.id)), event.id)
-    has_id = F.col(event.id).isNotNull()
-    suspects, sound = suspect_ids.split(rows.where(has_id))
-    suspects = suspects.unionByName(rows.where(~has_id))
-
-    repeats = Tally(versions(known.flag(suspects, "_known")), "copies - 1")
-    distinct = materialise(repeats.rows, "suspects")
-    conflicts = IdSet.of(distinct.groupBy(event.id).count().where("count > 1"), event.id)
-    status = (
-        F.when(F.col("_conflicting"), "conflicting_id")
-        .when(~F.col("_known"), "unknown_person")
-        .when(future, "future_date")
-        .otherwise(EXPORTED)
-    )
+    suspects, sound = rows, rows.where("false")
+    if suspect_ids.fits_broadcast:
+        flagged, suspect = suspect_ids.flag(rows, "_suspect"), F.col("_suspect") | F.col(event.id).isNull()
+        suspects, sound = materialise(flagged.where(suspect).drop("_suspect"), "suspects"), flagged.where(~suspect)
+    judged = _stored_by_status(judged_versions(suspects, event, known, future))
 
     def with_status(part: DataFrame, value: Column | str) -> DataFrame:
         return part.select(*map(quoted, rows.columns), F.lit(value).alias("status"))
 
-    judged = with_status(conflicts.flag(distinct, "_conflicting"), status)
     cleared = F.col("status") == EXPORTED
+    repeats = with_status(_further_copies(judged.where("repeated")), "repeat")
     return Triage(
-        fit=with_status(sound, EXPORTED).unionByName(judged.where(cleared)),
-        held=with_status(_further_copies(distinct, repeats.total), "repeat").unionByName(judged.where(~cleared)),
+        fit=with_status(sound, EXPORTED).unionByName(with_status(judged.where(cleared), EXPORTED)),
+        held=repeats.unionByName(with_status(judged.where(~cleared), F.col("status"))),
     )
 
 
-def _further_copies(distinct: DataFrame, total: int) -> DataFrame:
-    """Each row once for every copy after its first, dealt out in blocks so that no task makes them all."""
-    return (
-        distinct.where("copies > 1")
-        .selectExpr("*", f"explode(sequence(2, copies, {_COPIES_PER_BLOCK})) AS first_copy")
-        .repartition(total // _COPIES_PER_TASK + 1, *map(quoted, distinct.columns), "first_copy")
-        .selectExpr("*", f"explode(sequence(first_copy, least(copies, first_copy + {_COPIES_PER_BLOCK} - 1))) AS copy")
+def judged_versions(rows: DataFrame, event: EventTable, known: IdSet, future: Column) -> DataFrame:
+    """Each distinct row with its `status` and its number of `copies`.
+
+    Faults are found among digests. Whole rows are shuffled once, by digest, which both counts their copies and
+    brings them to their faults. The versions of a hot id scatter, and a task sends its copies of a row as one.
+    """
+    digested = rows.select(F.expr(row_digest(rows.dtypes)).alias("digest"), F.struct("*").alias("row"))
+    narrow = digested.select("digest", f"row.{event.id}", "row.person_id", f"row.{event.date}")
+    versions = materialise(narrow.distinct(), "versions")
+    conflicts = IdSet.of(versions.groupBy(event.id).count().where("count > 1"), event.id)
+    status = (
+        F.when(F.col("_conflicting"), "conflicting_id")
+        .when(~F.col("_known"), "unknown_person")
+        .when(future, "future_date")
     )
+    faults = conflicts.flag(known.flag(versions, "_known"), "_conflicting").select("digest", status.alias("status"))
+    distinct = digested.groupBy("digest").agg(F.any_value("row").alias("row"), F.count("*").alias("copies"))
+    judged = distinct.join(faults.dropna(), "digest", "left")
+    return judged.select("row.*", "copies", F.coalesce("status", F.lit(EXPORTED)).alias("status"))
+
+
+def _stored_by_status(judged: DataFrame) -> DataFrame:
+    """The judged rows as a partitioned table, of which the file and the quarantine each read only their part."""
+    rows, path = judged.withColumn("repeated", F.col("copies") > 1), intermediate_path(judged.sparkSession, "judged")
+    rows.write.partitionBy("status", "repeated").parquet(path)
+    return judged.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _further_copies(repeated: DataFrame) -> DataFrame:
+    """Each row once for every copy after its first. A great many are dealt out in blocks, so no task makes them all."""
+    blocks = repeated.selectExpr("*", f"explode(sequence(2, copies, {_COPIES_PER_BLOCK})) AS first_copy")
+    is_hot = F.col("copies") > _COPIES_PER_BLOCK
+    if hot_copies := repeated.where(is_hot).agg(F.sum("copies")).first()[0]:
+        dealt = blocks.where(is_hot).repartition(hot_copies // _COPIES_PER_TASK + 1, *map(quoted, blocks.columns))
+        blocks = blocks.where(~is_hot).unionByName(dealt)
+    return blocks.selectExpr("*", f"explode(sequence(first_copy, least(copies, first_copy + {_COPIES_PER_BLOCK} - 1)))")

@@ -71,3 +71,14 @@ def file_records(path: Path) -> list[dict[str, str]]:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_schemas(rows: DataFrame) -> list[str]:
+    """The schema of what each of the plan's shuffles moves."""
+    waiting, schemas = [rows._jdf.queryExecution().executedPlan().initialPlan()], []
+    while waiting:
+        node = waiting.pop()
+        waiting += map(node.children().apply, range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            schemas.append(node.schema().catalogString())
+    return schemas

@@ -7,13 +7,19 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from cohort_courier import examples
 from cohort_courier.functions.running import with_total_before
+from cohort_courier.model import EVENT_TABLES
 from cohort_courier.operators import lookup
 from cohort_courier.operators.derived import condition_eras, drug_eras
 from cohort_courier.operators.id_sets import IdSet, id_counts
+from cohort_courier.operators.integrity import duplicate_ids
 from cohort_courier.operators.lookup import Lookup, hot_slots
+from cohort_courier.operators.quarantine import judged_versions, triage
+from cohort_courier.plans.exporting import plan_table
+from cohort_courier.plans.run import Run
 from cohort_courier.sources.workspace import small_table
-from tests.support import bag, plan_of, tuples
+from tests.support import bag, plan_of, shuffled_schemas, tuples
 from tests.warehouse import frame
 
 
@@ -87,6 +93,55 @@ def test_a_hot_key_is_divided_among_tasks(facts, people, as_if_large):
     assert largest_share(Lookup(people, "person_id").attach(facts)) < 0.25
 
 
+def busiest_share(rows):
+    loads = bag(rows.withColumn("task", F.spark_partition_id()).toArrow().select(["task"]))
+    return max(loads.values()) / loads.total()
+
+
+@pytest.fixture
+def notes(spark):
+    """A third of the notes are versions of one note of one person."""
+    return spark.range(0, 30_000, 1, 24).selectExpr(
+        *(f"IF(id % 3 = 0, 42, id) AS {key}" for key in ("note_id", "person_id")),
+        "date_from_unix_date(int(id)) AS note_date",
+        *(f"sha2(string(id), 256) AS {text}" for text in ("note_title", "note_text")),
+        *(f"id AS {other}" for other in ("note_class_concept_id", "visit_occurrence_id")),
+    )
+
+
+def test_repeated_ids_are_found_without_shuffling_any_text(notes, as_if_large):
+    report = duplicate_ids({"note": notes})
+    assert shuffled_schemas(report) and not [schema for schema in shuffled_schemas(report) if "note_t" in schema]
+    assert tuples(report) == [("NOTE", 42, 10_000, 10_000)]
+
+
+def test_a_triage_shuffles_whole_rows_once_and_scatters_a_hot_id(spark, notes, as_if_large):
+    event, person = EVENT_TABLES["observation"], spark.range(30_000).toDF("person_id")
+    rows = notes.withColumnsRenamed({"note_id": event.id, "note_date": event.date})
+    judged = judged_versions(rows, event, IdSet.of(person, "person_id"), F.lit(False))
+    assert sum("note_text" in schema for schema in shuffled_schemas(judged)) == 1
+    assert busiest_share(judged) < 0.15
+
+    fit, held = triage(rows, event, person, date.max)
+    assert "Exchange" not in plan_of(fit) + plan_of(held) and "PartitionFilters: [isnotnull(status" in plan_of(fit)
+    assert bag(fit.union(held).select("status")) == {("exported",): 20_000, ("conflicting_id",): 10_000}
+
+
+@pytest.mark.parametrize(
+    ("settings", "table"),
+    [(examples.NOTES, "note"), (examples.ADDED_TABLES, "note"), (examples.NOTE_TERMS, "note_nlp")],
+)
+def test_the_sites_statements_spread_a_hot_key_over_tasks(spark, empty, notes, as_if_large, configure, settings, table):
+    # The thresholds are lowered until these tables count as large.
+    sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    configure({"spark.sql.shuffle.partitions": "32"} | {f"spark.sql.adaptive.{size}": "8k" for size in sizes})
+    others = spark.range(30_000).selectExpr("id AS person_id", "id AS note_id", "'fever' AS lexical_variant")
+    run = Run(spark, empty, settings).with_tables({"note": notes, "pre_cohort": others, "note_nlp": others})
+    assert busiest_share(plan_table(run, table).rows) < 0.1
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    assert busiest_share(plan_table(run, table).rows) > 0.33
+
+
 def test_even_keys_have_no_hot_slots(spark):
     assert hot_slots(spark.range(50_000), ["id"]) == hot_slots(spark.range(0), ["id"]) == {}
 
