@@ -14,6 +14,7 @@ from cohort_courier.plans.inspection import inventory
 from cohort_courier.plans.run import Input, Run
 from cohort_courier.settings import Settings
 from cohort_courier.sources import transfer
+from cohort_courier.sources.delimited import BACKSLASH, DOUBLED
 from cohort_courier.sources.delivery import DATA_COUNTS, MANIFEST, Delivery, data_path
 from cohort_courier.sources.workspace import shared_folder, small_table
 
@@ -21,12 +22,13 @@ log = logging.getLogger(__name__)
 
 
 class Published(NamedTuple):
-    """A delivered file. The last two fields are None if checksums were switched off."""
+    """A delivered file. The last three fields come from reading it back, and are None if that was switched off."""
 
     path: str
     byte_count: int
     crc32c: str | None
-    matches: bool | None
+    matches: bool | None = None
+    quoted_lines: int | None = None
 
 
 def publish_with_checksums(
@@ -67,20 +69,27 @@ def publish(staged: Delivery, delivery: Delivery, verify_checksums: bool = True)
 
     sent = transfer.copy_files(staged.spark, targets, delivery.single_files, verify_checksums).values()
     if verify_checksums:
-        arrived = transfer.checksums(staged.spark, targets.values()).values()
-        published = [Published(path, *found, found == expected) for path, expected, found in zip(paths, sent, arrived)]
+        arrived = zip(paths, sent, transfer.read_back(staged.spark, targets.values()).values())
+        published = [Published(path, *found, found == expected, lines) for path, expected, (found, lines) in arrived]
         if differing := [file.path for file in published if not file.matches]:
             raise DeliveryError(f"checksum mismatch in {', '.join(differing)}")
     else:
-        published = [Published(path, *checksum, None) for path, checksum in zip(paths, sent)]
+        published = [Published(path, *checksum) for path, checksum in zip(paths, sent)]
     delivery.storage.put_in_place(waiting_counts, f"{delivery.folder}/{DATA_COUNTS}")
     log.info("published %s as %s", staged.folder, delivery.folder)
     return published
 
 
 def _report(delivery: Delivery, published: list[Published]) -> DataFrame:
-    sums = small_table(delivery.spark, published, "path string, byte_count long, crc32c string, matches boolean")
-    return inventory(delivery).select("path", "record_count").join(sums, "path")
+    """With backslashes, the quoted lines of a data file are its header and records, which spares reading it again."""
+    rows, columns = [file[:-1] for file in published], "byte_count long, crc32c string, matches boolean"
+    if delivery.dialect != BACKSLASH or published[0].quoted_lines is None:
+        sums = small_table(delivery.spark, rows, f"path string, {columns}")
+        return inventory(delivery).select("path", "record_count").join(sums, "path")
+    lines = {file.path: file.quoted_lines for file in published}
+    lines |= {name: len(DOUBLED.fields(delivery.top_file(name) or "")) for name in (MANIFEST, DATA_COUNTS)}
+    counted = [(path, lines[path] - 1, *rest) for path, *rest in rows]
+    return small_table(delivery.spark, counted, f"path string, record_count long, {columns}")
 
 
 def _refuse_other_pieces(staged: Delivery, delivery: Delivery) -> None:

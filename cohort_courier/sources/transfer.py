@@ -54,8 +54,15 @@ class _Range(NamedTuple):
     bytes_after: int
 
 
-def checksums(spark: SparkSession, paths: Iterable[str]) -> dict[str, Checksum]:
-    """Size and CRC of each file; a folder of pieces counts as the file that they make up."""
+class Reading(NamedTuple):
+    """What one pass over a file found: its checksum and, along with a CRC, its lines that begin with a quote."""
+
+    checksum: Checksum
+    quoted_lines: int
+
+
+def read_back(spark: SparkSession, paths: Iterable[str]) -> dict[str, Reading]:
+    """Read each file once; a folder of pieces counts as the file that they make up."""
     storage, paths = Storage(spark), list(paths)
     return dict(zip(paths, _transfer(spark, [_Route(storage.qualified(path)) for path in paths], with_crc=True)))
 
@@ -74,17 +81,24 @@ def copy_files(
             elif single_files and not whole:
                 target = unfinished.enter_context(_concatenated(storage, target))
             routes.append(_Route(storage.qualified(source), target, at_offsets))
-        return dict(zip(targets, _transfer(spark, routes, with_crc)))
+        return {source: read.checksum for source, read in zip(targets, _transfer(spark, routes, with_crc))}
 
 
 @contextmanager
 def single_file(spark: SparkSession, target: str) -> Iterator[str]:
-    """A path to write pieces to. When the block ends they become the file `target` and are removed."""
+    """A path to write pieces to. When the block ends they become the file `target` and are removed.
+
+    Not every network share keeps writes from several hosts apart, so a file joined on one is read back first.
+    """
     storage = Storage(spark)
     if storage.is_mounted(target):
         with scratch_folder(spark) as scratch:
             yield f"{scratch}/pieces"
-            copy_files(spark, {f"{scratch}/pieces": target}, single_files=True)
+            with _mounted_draft(storage, storage.qualified(target)) as draft:
+                (sent,) = _transfer(spark, [_Route(storage.qualified(f"{scratch}/pieces"), draft)], with_crc=True)
+                (joined,) = _transfer(spark, [_Route(draft)], with_crc=True, ranges=_file_ranges(spark, draft))
+                if joined.checksum != sent.checksum:
+                    raise DeliveryError(f"the file joined for {target} differs from its pieces")
     else:
         with _concatenated(storage, target) as pieces:
             yield pieces
@@ -109,17 +123,19 @@ def _concatenated(storage: Storage, target: str) -> Iterator[str]:
         storage.put_in_place(storage.concatenate(f"{scratch}/pieces"), target)
 
 
-def _transfer(spark: SparkSession, routes: list[_Route], with_crc: bool) -> list[Checksum]:
-    """Send every range along its route, and add up the sizes and CRC shares of each route's ranges."""
+def _transfer(
+    spark: SparkSession, routes: list[_Route], with_crc: bool, ranges: DataFrame | None = None
+) -> list[Reading]:
+    """Send every range along its route, and add up the sizes, CRC shares and lines of each route's ranges."""
     storage = Storage(spark)
-    ranges = _ranges(spark, routes)
+    ranges = _ranges(spark, routes) if ranges is None else ranges
     tasks = sum(storage.summary(route.source).byte_count for route in routes) // RANGE_BYTES + 1
     move = partial(_move_ranges, routes, with_crc)
-    shares = map_batches(ranges.repartition(tasks), move, "route int, length long, crc long")
-    totals = [(0, 0)] * len(routes)
-    for route, size, crc in shares.groupBy("route").agg(F.sum("length"), F.bit_xor("crc")).collect():
-        totals[route] = size, crc
-    return [Checksum(size, f"{crc:08x}" if with_crc else None) for size, crc in totals]
+    shares = map_batches(ranges.repartition(tasks), move, "route int, length long, crc long, lines long")
+    totals = [(0, 0, 0)] * len(routes)
+    for route, *sums in shares.groupBy("route").agg(F.sum("length"), F.bit_xor("crc"), F.sum("lines")).collect():
+        totals[route] = sums
+    return [Reading(Checksum(size, f"{crc:08x}" if with_crc else None), lines) for size, crc, lines in totals]
 
 
 def _ranges(spark: SparkSession, routes: list[_Route]) -> DataFrame:
@@ -151,17 +167,32 @@ def _ranges(spark: SparkSession, routes: list[_Route]) -> DataFrame:
     )
 
 
+def _file_ranges(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of _Range for one file, even if it is hidden from Spark's listings."""
+    size = Storage(spark).summary(path).byte_count
+    return spark.range(0, size, RANGE_BYTES, 1).selectExpr(
+        "0 AS route",
+        f"{literal(path)} AS piece",
+        "id AS start",
+        f"least({RANGE_BYTES}, {size} - id) AS length",
+        "id AS position",
+        f"greatest({size} - id - {RANGE_BYTES}, 0) AS bytes_after",
+    )
+
+
 def _move_ranges(routes: list[_Route], with_crc: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shares = [_move(_Range(**fields), routes[fields["route"]], with_crc) for fields in batch.to_pylist()]
-        yield batch.select(["route", "length"]).append_column("crc", pa.array(shares, pa.int64()))
+        columns = pa.array(shares, pa.struct({"crc": pa.int64(), "lines": pa.int64()})).flatten()
+        yield pa.record_batch([batch["route"], batch["length"], *columns], ["route", "length", "crc", "lines"])
 
 
-def _move(part: _Range, route: _Route, with_crc: bool) -> int:
-    """Stream one range and return its share of the file's CRC. A second attempt writes the same bytes."""
-    crc = 0
+def _move(part: _Range, route: _Route, with_crc: bool) -> tuple[int, int]:
+    """Stream one range, and return its shares of the CRC and the quoted lines. Each attempt writes the same bytes."""
+    crc = lines = 0
     system, path = _file_system(part.piece)
     with system.open_input_file(path) as piece, _sink(part, route) as write:
+        byte_before = piece.read_at(1, part.start - 1) if part.start else b"\n"
         piece.seek(part.start)
         for remaining in range(part.length, 0, -_BLOCK_BYTES):
             wanted = min(remaining, _BLOCK_BYTES)
@@ -171,7 +202,9 @@ def _move(part: _Range, route: _Route, with_crc: bool) -> int:
             write(block)
             if with_crc:
                 crc = advance(crc, wanted) ^ crc32c(block)
-    return advance(crc, part.bytes_after) if with_crc else 0
+                lines += (byte_before + block).count(b'\n"')
+                byte_before = block[-1:]
+    return advance(crc, part.bytes_after), lines
 
 
 @contextmanager

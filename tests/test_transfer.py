@@ -57,8 +57,8 @@ def test_pieces_arrive_in_name_order_with_the_crc_of_the_whole(spark, tmp_path,
     assert file_bytes(target) == whole
     assert target.is_dir() == (way == "as pieces")
     assert list(target.parent.iterdir()) == [target]
-    arrived = transfer.checksums(spark, [str(target)])
-    assert sent[str(pieces)] == arrived[str(target)] == (len(whole), f"{crc32c(whole):08x}")
+    arrived = transfer.read_back(spark, [str(target)])
+    assert sent[str(pieces)] == arrived[str(target)].checksum == (len(whole), f"{crc32c(whole):08x}")
 
 
 def test_a_file_system_that_cannot_join_files_is_refused(spark, tmp_path, monkeypatch):
@@ -105,11 +105,16 @@ def test_bounded_files_hold_every_row_once_in_id_order(spark, tmp_path, placed,
     assert [record["path"] for record in listed] == [row[1] for row in index]
 
 
+@pytest.mark.parametrize("quoting", ["backslash", "doubled"])
 @pytest.mark.parametrize(("single_files", "keep"), [(True, False), (False, True)])
-def test_published_files_have_the_reported_size_and_crc(spark, odd, placed, tmp_path, single_files, keep):
+def test_published_files_have_the_reported_size_and_crc(
+    spark, odd, placed, tmp_path, monkeypatch, single_files, keep, quoting
+):
+    monkeypatch.setattr(transfer, "RANGE_BYTES", 9000)
+    monkeypatch.setattr(transfer, "_BLOCK_BYTES", 50)
     (tmp_path / "staging").mkdir()
     (tmp_path / "staging/unrelated").write_text("stays")
-    site = placed(tables=("person", "observation"), single_files=single_files)
+    site = placed(tables=("person", "observation"), single_files=single_files, quoting=quoting)
     site = site.changed("staging", folder=f"{tmp_path}/staging", keep=keep)
     report = tuples(publishing.publish_with_checksums(spark, odd, site))
 
@@ -159,3 +164,17 @@ def test_pieces_are_not_published_over_an_earlier_delivery(spark, odd, placed):
         publishing.publish_with_checksums(spark, odd, site)
     with pytest.raises(DeliveryError, match="holds pieces"):
         publishing.publish_with_checksums(spark, odd, site.changed("output", single_files=True))
+
+
+def test_a_joined_file_that_differs_from_its_pieces_never_gets_its_name(spark, tmp_path, monkeypatch):
+    file_ranges = transfer._file_ranges
+
+    def after_a_lost_write(*arguments):
+        with open(tmp_path / "DATAFILES/.IDS.csv.draft", "r+b") as draft:
+            draft.write(bytes(8))
+        return file_ranges(*arguments)
+
+    monkeypatch.setattr(transfer, "_file_ranges", after_a_lost_write)
+    with pytest.raises(DeliveryError, match="differs from its pieces"):
+        Delivery(spark, str(tmp_path), single_files=True).write_table("ids", spark.range(100))
+    assert not (tmp_path / "DATAFILES/IDS.csv").exists()
