@@ -1,8 +1,10 @@
 """The settings of an invented site, which a job uses when it is called without any.
 
 `site.toml` is complete; each other file is laid over it and shows one thing that a site can ask for.
+None names an output folder, so a job that is tried out with them cannot touch a real delivery.
 """
 
+import secrets
 from importlib.resources import files
 
 from cohort_courier.settings import Settings, load_settings
@@ -17,7 +19,10 @@ ACTIVITY_TEMPLATE = _site_with("activity_template")
 ADDED_TABLES = _site_with("added_tables")
 ALL_TABLES = _site_with("all_tables")
 CONNECTOR = _site_with("connector")
-DATE_SHIFT = _site_with("date_shift")
+CORE_TABLES = _site_with("core_tables")
+# No secret is published: each process draws its own.
+DATE_SHIFT = _site_with("date_shift").changed("date_shift", secret_variable=None, secret=secrets.token_hex())
+EVENTS_AND_NOTES = _site_with("events_only", "notes")
 EVENTS_ONLY = _site_with("events_only")
 FREE_TEXT = _site_with("notes", "free_text")
 LENIENT_TIMES = _site_with("lenient_times")
@@ -27,6 +32,7 @@ REHEARSAL = _site_with("without_manifest")
 SHIFTED_UPSTREAM = _site_with("shifted_upstream")
 SINGLE_FILES = _site_with("single_files")
 SMALL_FILES = _site_with("small_files")
+STUDY = _site_with("all_tables", "study")
 TRIAL = _site_with("trial", "without_manifest")
 VERBATIM_NOTES = _site_with("verbatim_notes")
 WARD_STAYS = _site_with("ward_stays")

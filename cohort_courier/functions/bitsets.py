@@ -16,16 +16,25 @@ from cohort_courier.functions.text import quoted
 
 
 class BitPlace(NamedTuple):
-    """The number of an id's `word`, and the `mask` in which only the id's own bit is set. Both are null for null."""
+    """Where the ids of a column lie in a set. Unless they are `whole_numbers`, each has a word to itself."""
 
-    word: str
-    mask: str
+    column: str
+    whole_numbers: bool
+
+    @property
+    def word(self) -> str:
+        """The number of an id's word; null for null."""
+        value = quoted(self.column)
+        return f"shiftright(CAST({value} AS bigint), 6)" if self.whole_numbers else value
+
+    @property
+    def mask(self) -> str:
+        """A word in which only the id's own bit is set; null for null."""
+        value = quoted(self.column)
+        if not self.whole_numbers:
+            return f"IF({value} IS NULL, NULL, 1L)"
+        return f"shiftleft(1L, CAST(CAST({value} AS bigint) & 63 AS int))"
 
 
 def bit_place(rows: DataFrame, column: str) -> BitPlace:
-    """Where the ids of a column lie in a set. An id that is no whole number has a word to itself."""
-    value = quoted(column)
-    if not isinstance(rows.selectExpr(value).schema[0].dataType, IntegralType):
-        return BitPlace(value, f"IF({value} IS NULL, NULL, 1L)")
-    number = f"CAST({value} AS bigint)"
-    return BitPlace(f"shiftright({number}, 6)", f"shiftleft(1L, CAST({number} & 63 AS int))")
+    return BitPlace(column, isinstance(rows.selectExpr(quoted(column)).schema[0].dataType, IntegralType))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_courier.errors import SchemaError
 from cohort_courier.functions.hashing import KEYED_RANGE, keyed_number
+from cohort_courier.functions.text import quoted
+from cohort_courier.operators.id_sets import IdSet
 from cohort_courier.operators.lookup import Lookup
-from cohort_courier.operators.tables import per_table, union_all
+from cohort_courier.operators.tables import has_column, per_table, union_all
 from cohort_courier.sources.workspace import materialise, small_table
 
 ROLES = ("case", "control", "outside")
@@ -34,9 +36,24 @@ def mentions(control_map: DataFrame) -> DataFrame:
     return control_map.select(both.alias("person_id", "is_case", "control_id")).where("person_id IS NOT NULL")
 
 
+def person_columns(rows: DataFrame) -> list[str]:
+    """The columns that by their names hold people's ids: person_id, and any that ends in _person_id."""
+    return [name for name in rows.columns if f"_{name}".lower().endswith("_person_id")]
+
+
+def of_members(rows: DataFrame, columns: Sequence[str], people: IdSet) -> DataFrame:
+    """The rows that name somebody in these columns, and nobody but these people; without columns, all rows."""
+    if missing := [name for name in columns if not has_column(rows, name)]:
+        raise SchemaError(f"tables.person_columns names {', '.join(missing)}, which its table does not have")
+    for name in columns:
+        flagged = people.in_column(name).flag(rows, "_member")
+        rows = flagged.where(F.col("_member") | F.col(quoted(name)).isNull()).drop("_member")
+    return rows.where(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true")
+
+
 def named_by(rows: DataFrame, key: str, referrers: Iterable[DataFrame]) -> DataFrame:
     """The rows of a table of places or providers whose id some row of the other tables names."""
-    ids = [table.select(F.col(key).alias(key)) for table in referrers if key in map(str.lower, table.columns)]
+    ids = [table.select(F.col(key).alias(key)) for table in referrers if has_column(table, key)]
     if not ids:
         raise SchemaError(f"rows cannot be cut to the cohort by {key}: none of the tables cut with them names it")
     return rows.join(union_all(ids).distinct(), key, "left_semi").select(rows.columns)

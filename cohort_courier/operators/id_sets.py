@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,12 @@ class IdSet:
         twice = f"({present} ^ bit_xor({place.mask}))"
         return cls(rows, place, f"IF(count(*) = bit_count({present}) + bit_count({twice}), {twice}, {present})")
 
+    def in_column(self, column: str) -> IdSet:
+        """The same set, for tables that have its ids in another column."""
+        other = copy.copy(self)
+        other._place = self._place._replace(column=column)
+        return other
+
     @property
     def fits_broadcast(self) -> bool:
         """Whether filtered rows stay in their partitions."""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohort_courier.errors import SchemaError
 from cohort_courier.functions.running import with_total_before
 from cohort_courier.operators.tables import union_all
 from cohort_courier.settings import Screening
@@ -16,9 +19,28 @@ MATCH_LEVELS = {
     "gender_and_decade": ("gender_concept_id", "birth_decade"),
 }
 
+# The kinds of entry in a study's code list, and the rule that each belongs to. Other kinds decide nothing.
+CODE_KINDS = {
+    "diagnosis": "certain_diagnoses",
+    "related": "suggestive_diagnoses",
+    "test": "tests",
+    "positive": "positive_results",
+}
+MAX_CODES = 100_000
+
 _LOTTERY_BLOCK_BITS = 10
 
 
+def with_listed_codes(rules: Screening, code_list: DataFrame) -> Screening:
+    """The rules with the codes of a list of (concept_id, kind). As literals, they reach the scans of the events."""
+    entries = code_list.where(F.col("kind").isin(*CODE_KINDS)).select("kind", F.col("concept_id").cast("long"))
+    found = sorted(entries.dropna().distinct().take(MAX_CODES + 1))
+    if len(found) > MAX_CODES:
+        raise SchemaError(f"a study's code list cannot have more than {MAX_CODES} codes")
+    listed = {rule: tuple(row.concept_id for row in found if row.kind == kind) for kind, rule in CODE_KINDS.items()}
+    return dataclasses.replace(rules, **{rule: getattr(rules, rule) + codes for rule, codes in listed.items()})
+
+
 def screen(
     person: DataFrame, visits: DataFrame, conditions: DataFrame, measurements: DataFrame, rules: Screening
 ) -> DataFrame:

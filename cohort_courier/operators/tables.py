@@ -15,6 +15,10 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def has_column(rows: DataFrame, name: str) -> bool:
+    return name.lower() in map(str.lower, rows.columns)
+
+
 def labelled(table: str, rows: DataFrame) -> DataFrame:
     """The rows with the table's name in capitals in front, as `table_name`."""
     return rows.selectExpr(f"{literal(table.upper())} AS table_name", "*")

@@ -6,21 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_courier import examples
-from cohort_courier.errors import SchemaError
 from cohort_courier.model import EVENT_TABLES
 from cohort_courier.operators import balance, cohort, screening
 from cohort_courier.operators.groups import tied_groups
-from cohort_courier.operators.id_sets import IdSet
-from cohort_courier.operators.tables import per_table, row_counts
-from cohort_courier.plans.exporting import listed_tables, run_export
+from cohort_courier.operators.tables import has_column, per_table, row_counts
+from cohort_courier.plans.exporting import listed_tables
 from cohort_courier.plans.inspection import delivered_text, people_in_files
 from cohort_courier.plans.run import Input, Run
-from cohort_courier.session import in_parallel
-from cohort_courier.settings import Settings
-from cohort_courier.sources.workspace import materialise, store
+from cohort_courier.plans.subsetting import Derivations, export_subset, store_subset
+from cohort_courier.settings import Screening, Settings
+from cohort_courier.sources.workspace import materialise, small_table, store
 
-# Tables whose rows belong to nobody, in an order in which each can be named by those before it.
-_SHARED_TABLES = (("location", "provider"), ("care_site",))
 _SCREENED_TABLES = ("person", "visit_occurrence", "condition_occurrence", "measurement")
 
 
@@ -63,10 +59,25 @@ def subset_warehouse(spark: SparkSession, source: Input, settings: Settings = ex
 def export_cohort(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
     """Go from the case-control map to a submission: store the cohort, store the tables cut to it, export those."""
     run, names = Run(spark, source, settings), listed_tables(settings)
-    run_export(run.with_tables(store_subset(run, _store_cohort(run), names, "subset")))
+    export_subset(run, _store_cohort(run), "subset")
     return row_counts(run.tables(names), "source_count").join(people_in_files(run.delivery, names), "table_name")
 
 
+def submit_study(
+    spark: SparkSession, source: Input, settings: Settings = examples.STUDY, derive: Derivations | None = None
+) -> DataFrame:
+    """Make the submission of `export_cohort`, and report what the receiver will find in each file.
+
+    That is its declared count, its records and the people it names. For a listed table that the warehouse lacks,
+    `derive` may hold a function that makes it from the cut tables.
+    """
+    run = Run(spark, source, settings)
+    names = list(export_subset(run, _store_cohort(run), "subset", derive))
+    declared = [(name.upper(), count) for name, count in run.delivery.declared_counts().items()]
+    found = people_in_files(run.delivery, names, settings.tables.person_columns)
+    return small_table(spark, declared, "table_name string, declared_count long").join(found, "table_name")
+
+
 def export_cohort_with_controls(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
     """Submit all cases and their matched controls."""
     return export_cohort(spark, source, settings.changed("cohort", include_controls=True))
@@ -82,9 +93,9 @@ def sample_trial_submission(spark: SparkSession, source: Input, settings: Settin
     run, names = Run(spark, source, settings), listed_tables(settings)
     members = cohort.members(run.table("control_map"), settings.cohort.include_controls)
     drawn = store(cohort.draw(members, settings.trial.share, settings.trial.key), run.site_path("trial_cohort.parquet"))
-    run_export(run.with_tables(store_subset(run, drawn, names, "trial")))
+    export_subset(run, drawn, "trial")
 
-    files = {name: rows for name, rows in delivered_text(run.delivery, names).items() if _has(rows, "person_id")}
+    files = {name: rows for name, rows in delivered_text(run.delivery, names).items() if has_column(rows, "person_id")}
     labels = {name: f"{EVENT_TABLES[name].prefix if name in EVENT_TABLES else name}_rows" for name in files}
     return (
         per_table(files, lambda _, rows: rows.select(F.col("person_id").cast("long")))
@@ -99,7 +110,8 @@ def select_cases_and_controls(spark: SparkSession, source: Input, settings: Sett
 
     The report is the map, with the reason for each case and the closeness of each match.
     """
-    run, rules = Run(spark, source, settings), settings.required("screening")
+    run = Run(spark, source, settings)
+    rules = _screening_rules(run)
     screened = materialise(screening.screen(*run.tables(_SCREENED_TABLES).values(), rules), "screened")
     versions = [F.lit(getattr(rules, name)).alias(name) for name in ("vocabulary_version", "phenotype_version")]
     store(screened.select("person_id", *versions), run.site_path("pre_cohort.parquet"))
@@ -108,8 +120,8 @@ def select_cases_and_controls(spark: SparkSession, source: Input, settings: Sett
 
 def screening_attrition(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
     """Count the patients whom each rule of the screening admits or excludes, to try out the study's codes."""
-    tables = Run(spark, source, settings).tables(_SCREENED_TABLES)
-    return screening.attrition(*tables.values(), settings.required("screening"))
+    run = Run(spark, source, settings)
+    return screening.attrition(*run.tables(_SCREENED_TABLES).values(), _screening_rules(run))
 
 
 def cohort_coverage(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
@@ -139,43 +151,15 @@ def case_propensity(spark: SparkSession, source: Input, settings: Settings = exa
     return balance.propensity_scores(balance.propensity_features(_features(run), run.table("condition_occurrence")))
 
 
-def store_subset(run: Run, members: DataFrame, names: list[str], dataset: str) -> dict[str, DataFrame]:
-    """Cut tables to these people and store them, under their stored names, as a dataset in the site folder.
-
-    Places and providers are kept where a kept row names them. Any other table without person_id
-    follows the table that it points to, as the terms found in a note follow the note.
-    """
-    sources, people, kept = run.tables(names), IdSet.of(members, "person_id"), {}
-
-    def cut(name: str) -> DataFrame:
-        rows = sources[name]
-        if name in personal:
-            return people.matching(rows)
-        if any(name in stage for stage in _SHARED_TABLES):
-            return cohort.named_by(rows, f"{name}_id", kept.values())
-        for parent in personal:
-            if _has(rows, key := f"{parent}_id"):
-                return IdSet.of(kept[parent], key).matching(rows)
-        raise SchemaError(f"{name} cannot be cut to the cohort: it names neither a person nor a person's row")
-
-    def keep(name: str) -> DataFrame:
-        return store(cut(name), run.site_path(f"{dataset}/{run.dataset.stored_name(name)}.parquet"))
-
-    personal = [name for name in names if _has(sources[name], "person_id")]
-    for stage in (personal, *_SHARED_TABLES, names):
-        due = [name for name in stage if name in sources and name not in kept]
-        kept.update(zip(due, in_parallel(run.spark, keep, due, run.settings.output.parallel_tables)))
-    return kept
-
-
 def _store_cohort(run: Run) -> DataFrame:
     members = cohort.members(run.table("control_map"), run.settings.cohort.include_controls)
     return store(members, run.site_path("cohort.parquet"))
 
 
-def _features(run: Run) -> DataFrame:
-    return balance.cohort_features(*run.tables(["control_map", "person", "visit_occurrence"]).values())
+def _screening_rules(run: Run) -> Screening:
+    rules = run.settings.required("screening")
+    return screening.with_listed_codes(rules, run.table(rules.code_table)) if rules.code_table else rules
 
 
-def _has(rows: DataFrame, column: str) -> bool:
-    return column in map(str.lower, rows.columns)
+def _features(run: Run) -> DataFrame:
+    return balance.cohort_features(*run.tables(["control_map", "person", "visit_occurrence"]).values())

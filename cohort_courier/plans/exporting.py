@@ -97,7 +97,12 @@ def site_statement(
 
 def run_export(run: Run) -> dict[str, Written]:
     """Export the listed tables. Started again after a stop, it keeps the tables that were finished."""
-    return deliver(run, plan_tables(run), Journal(run.delivery) if run.settings.output.folder else None)
+    return deliver(run, plan_tables(run), open_journal(run))
+
+
+def open_journal(run: Run) -> Journal | None:
+    """The delivery's journal. Without a folder in the settings, no later run could take this one up."""
+    return Journal(run.delivery) if run.settings.output.folder else None
 
 
 def deliver(run: Run, exports: Sequence[TableExport], journal: Journal | None = None) -> dict[str, Written]:
@@ -120,13 +125,19 @@ def deliver(run: Run, exports: Sequence[TableExport], journal: Journal | None =
 
 
 def check_amendable(run: Run) -> None:
-    """Fail unless a single table may be put into the delivery.
+    """Fail unless a single file may be put into the delivery.
 
     A delivery with a manifest is a finished submission. It may have been cut to a cohort or shifted,
-    which the new table would not be, so it is changed only if the settings ask for that.
+    which the new file would not reflect, so it is changed only if the settings ask for that.
     """
     if run.delivery.top_file(MANIFEST) and not run.settings.output.amend:
-        raise DeliveryError(f"{run.delivery.folder} holds a submission; set output.amend to change one of its tables")
+        raise DeliveryError(f"{run.delivery.folder} holds a submission; set output.amend to change one of its files")
+
+
+def check_nothing_finished(run: Run, instead: str) -> None:
+    """Fail if a check, which exports all patients with their true dates, would take the place of a real delivery."""
+    if run.delivery.top_file(MANIFEST) or run.delivery.is_complete():
+        raise DeliveryError(f"{run.delivery.folder} holds a delivery; check it with {instead}, or choose a new folder")
 
 
 def deliver_table(run: Run, name: str) -> DataFrame:
@@ -147,18 +158,18 @@ def _write(run: Run, export: TableExport) -> Written:
 
 
 def _write_or_keep(run: Run, export: TableExport, journal: Journal | None) -> Written:
-    recipe = _recipe(run, export) if journal else None
-    if recipe is None:
+    path, recipe = run.delivery.path(export.name), journal and recipe_for(run, export.reads)
+    if not recipe:
         return _write(run, export)
-    if kept := journal.counts(export.name, recipe):
+    if kept := journal.counts(path, recipe):
         log.info("%s is kept from the stopped attempt", export.name)
         return Written(*kept, reused=True)
     written = _write(run, export)
-    journal.record(export.name, recipe, [written.record_count, written.declared_count])
+    journal.record(path, recipe, [written.record_count, written.declared_count])
     return written
 
 
-def _recipe(run: Run, export: TableExport) -> str | None:
-    """All that decides a file's content, or None if that includes a caller's DataFrame."""
-    versions = [run.dataset.version(stored) for name in export.reads for stored in run.inputs_of(name)]
+def recipe_for(run: Run, reads: Iterable[str]) -> str | None:
+    """All that decides what is made from these source tables, or None if that includes a caller's DataFrame."""
+    versions = [run.dataset.version(stored) for name in reads for stored in run.inputs_of(name)]
     return repr((run.settings, versions)) if all(versions) else None

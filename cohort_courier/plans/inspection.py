@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from cohort_courier.functions.text import quoted
+from cohort_courier.operators.cohort import person_columns
 from cohort_courier.operators.tables import per_table, union_all
 from cohort_courier.session import in_parallel
 from cohort_courier.sources.delimited import DOUBLED
@@ -37,11 +39,19 @@ def delivered_text(delivery: Delivery, tables: Iterable[str]) -> dict[str, DataF
     return dict(zip(tables, in_parallel(delivery.spark, lambda table: delivery.file(table).text_rows(), tables)))
 
 
-def people_in_files(delivery: Delivery, tables: Iterable[str]) -> DataFrame:
-    """Each file's records and distinct people; the latter is null for a file without person_id."""
+def people_in_files(
+    delivery: Delivery, tables: Iterable[str], columns: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
+    """Each file's records and the distinct people that it names; null for a file without such a column.
 
-    def count(_: str, rows: DataFrame) -> DataFrame:
-        people = "count(DISTINCT person_id)" if "person_id" in map(str.lower, rows.columns) else "CAST(NULL AS bigint)"
-        return rows.selectExpr("count(1) AS record_count", f"{people} AS person_count")
+    `columns` adds, for some tables, columns whose names don't give them away.
+    """
+
+    def count(table: str, rows: DataFrame) -> DataFrame:
+        named = {name.lower() for name in (*person_columns(rows), *(columns or {}).get(table, ()))}
+        if not (ids := [quoted(name) for name in rows.columns if name.lower() in named]):
+            return rows.selectExpr("count(1) AS record_count", "CAST(NULL AS bigint) AS person_count")
+        people = rows.selectExpr(f"posexplode(array({', '.join(ids)})) AS (place, person)")
+        return people.selectExpr("count_if(place = 0) AS record_count", "count(DISTINCT person) AS person_count")
 
     return per_table(delivered_text(delivery, tables), count)

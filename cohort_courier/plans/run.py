@@ -94,10 +94,10 @@ class Run:
         """A table in the site folder that is updated in place; it is made if it doesn't exist."""
         return BucketedTable(self.spark, self.site_path(name), schema, key, self.settings.buckets)
 
-    def with_tables(self, tables: Mapping[str, DataFrame]) -> Run:
-        """The same run, reading these DataFrames instead of the tables of their names."""
+    def with_tables(self, tables: Mapping[str, DataFrame], stored: bool = False) -> Run:
+        """The same run, reading these DataFrames instead of the tables of their names; see `Dataset.with_tables`."""
         other = copy.copy(self)
-        other.dataset = self.dataset.with_tables(tables)
+        other.dataset = self.dataset.with_tables(tables, stored)
         return other
 
     def with_delivery(self, delivery: Delivery) -> Run:

@@ -37,6 +37,7 @@ class Dataset:
         self._cohort_source = cohort_source or source
         self.given = dict(given or {})
         self._opened = dict(self.given)
+        self._whole_files: set[str] = set()
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
@@ -49,9 +50,14 @@ class Dataset:
         in_parallel(self.spark, self.__getitem__, set(names) - set(self._opened))
         return {name: self[name] for name in names}
 
-    def with_tables(self, tables: Mapping[str, DataFrame]) -> Dataset:
-        """This dataset with the caller's DataFrames beside, or instead of, its stored tables."""
-        return Dataset(self.spark, self._source, self._cohort_source, self.given | dict(tables))
+    def with_tables(self, tables: Mapping[str, DataFrame], stored: bool = False) -> Dataset:
+        """This dataset with the caller's DataFrames beside, or instead of, its stored tables.
+
+        `stored` promises that each is nothing but the content of its files, which then give it a version.
+        """
+        other = Dataset(self.spark, self._source, self._cohort_source, self.given | dict(tables))
+        other._whole_files = self._whole_files | tables.keys() if stored else self._whole_files - tables.keys()
+        return other
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table's files as they arrive, read with the model's schema or, for an added table, its present one."""
@@ -74,7 +80,7 @@ class Dataset:
         A connector's table has no files, so its version tells only where it lies.
         """
         if table in self.given:
-            return None
+            return repr(sorted(self[table].inputFiles())) if table in self._whole_files else None
         source = self._source_of(table)
         on_files = source.format != CATALOG and source.path
         summary = Storage(self.spark).summary(self._fill(source.path, table)) if on_files else None

@@ -15,7 +15,7 @@ def _digest(*facts: object) -> str:
 
 
 class Journal:
-    """Receipts for the finished tables of one unfinished delivery, kept outside the delivery.
+    """Receipts for the finished files and subset tables of one unfinished delivery, kept outside the delivery.
 
     A receipt holds only while the table's recipe, which stands for its settings and sources, is the
     same and its files are untouched. Closing the journal voids them all: the next export is a new one.
@@ -27,22 +27,22 @@ class Journal:
         self._receipts = json.loads(delivery.storage.read_text(self._path) or "{}")
         self._lock = threading.Lock()
 
-    def counts(self, table: str, recipe: str) -> list[int] | None:
-        """The counts recorded for the table, if its file can be kept."""
-        receipt = self._receipts.get(table)
-        return receipt["counts"] if receipt and receipt["seal"] == self._seal(table, recipe) else None
+    def counts(self, path: str, recipe: str) -> list[int] | None:
+        """The counts recorded for the table at this path, if it can be kept."""
+        receipt = self._receipts.get(path)
+        return receipt["counts"] if receipt and receipt["seal"] == self._seal(path, recipe) else None
 
-    def record(self, table: str, recipe: str, counts: list[int]) -> None:
-        receipt = {"seal": self._seal(table, recipe), "counts": counts}
+    def record(self, path: str, recipe: str, counts: list[int]) -> None:
+        receipt = {"seal": self._seal(path, recipe), "counts": counts}
         with self._lock:
-            self._save(self._receipts | {table: receipt})
+            self._save(self._receipts | {path: receipt})
 
     def close(self) -> None:
         if self._receipts:
             self._save({})
 
-    def _seal(self, table: str, recipe: str) -> str:
-        return _digest(recipe, self._delivery.storage.summary(self._delivery.path(table)))
+    def _seal(self, path: str, recipe: str) -> str:
+        return _digest(recipe, self._delivery.storage.summary(path))
 
     def _save(self, receipts: dict) -> None:
         self._delivery.storage.write_text(self._path, json.dumps(receipts))

@@ -12,7 +12,9 @@ from cohort_courier import SchemaError, examples
 from cohort_courier.operators import balance, cohort, screening
 from cohort_courier.plans import cohorts, submissions
 from cohort_courier.plans.run import Run
+from cohort_courier.plans.subsetting import store_subset
 from cohort_courier.settings import Screening, Source
+from cohort_courier.sources.delivery import Delivery
 from cohort_courier.sources.workspace import small_table
 from tests.support import bag, file_records, query, tuples
 from tests.warehouse import frame, odd_rows
@@ -106,6 +108,15 @@ def test_the_screening_feeds_the_export(spark, sample, placed, tmp_path):
     assert file_records(tmp_path / "delivery/MANIFEST.csv")[0]["PHENOTYPE_VERSION"] == "7.0"
 
 
+def test_the_studys_code_list_screens_as_its_codes_in_the_settings_would(spark, sample):
+    entries = bag(query(sample, "SELECT kind, concept_id FROM study_concept"))
+    codes = {rule: tuple(code for its, code in entries if its == kind) for kind, rule in screening.CODE_KINDS.items()}
+    by_table = examples.SITE.changed("screening", code_table="study_concept", **dict.fromkeys(codes, ()))
+    found = bag(cohorts.screening_attrition(spark, sample, by_table))
+    assert found == bag(cohorts.screening_attrition(spark, sample, examples.SITE.changed("screening", **codes)))
+    assert {outcome for outcome, *_ in found} == {"case", "possible_control", "excluded"}
+
+
 def test_tables_without_people_follow_the_rows_that_are_kept(spark, empty, placed):
     tables = {
         "care_site": frame(spark, "care_site", "care_site_id", (1,), (2,), (3,)),
@@ -115,13 +126,54 @@ def test_tables_without_people_follow_the_rows_that_are_kept(spark, empty, place
         "note": frame(spark, "note", "note_id person_id", (10, 1), (10, 1), (20, 2)),
     }
     run, members = Run(spark, empty, placed()).with_tables(tables), small_table(spark, [(1,)], "person_id long")
-    kept = cohorts.store_subset(run, members, list(tables), "subset")
+    kept = store_subset(run, members, list(tables), "subset")
     ids = {name: [row[0] for row in tuples(rows)] for name, rows in kept.items()}
     assert ids == {"person": [1], "note": [10, 10], "provider": [5], "care_site": [1, 2], "note_nlp": [10, 10]}
-    with pytest.raises(SchemaError, match="control_map cannot be cut"):
-        cohorts.store_subset(run, members, ["control_map"], "subset")
+    with pytest.raises(SchemaError, match="note_nlp cannot be cut"):
+        store_subset(run, members, ["note_nlp"], "subset")
     with pytest.raises(SchemaError, match="cannot be cut to the cohort by provider_id"):
-        cohorts.store_subset(run, members, ["provider"], "subset")
+        store_subset(run, members, ["provider"], "subset")
+
+
+def test_the_settings_name_a_tables_people_or_let_it_pass_whole(spark, empty, placed):
+    pairs = small_table(spark, [(1, 2), (1, 3), (1, None), (None, 2), (None, None)], "mother long, child int")
+    columns = {"birth": ("mother", "CHILD"), "codes": (), "odd": ("father",)}
+    run = Run(spark, empty, placed().changed("tables", person_columns=columns))
+    run = run.with_tables(dict.fromkeys(columns, pairs))
+    members = small_table(spark, [(1,), (2,)], "person_id long")
+    kept = store_subset(run, members, ["birth", "codes"], "subset")
+    assert tuples(kept["birth"]) == [(None, 2), (1, None), (1, 2)] and bag(kept["codes"]) == bag(pairs)
+    with pytest.raises(SchemaError, match="father"):
+        store_subset(run, members, ["odd"], "subset")
+
+
+def test_no_file_of_a_cases_only_submission_names_a_mere_control(spark, sample, placed, tmp_path):
+    cohorts.export_cohort_cases_only(spark, sample, placed(examples.ADDED_TABLES, tables=("person", "death")))
+    cases = {str(person) for (person,) in bag(query(sample, "SELECT case_person_id FROM control_map"))}
+    for table in ("PERSON", "DEATH", "NOTE", "CONTROL_MAP"):
+        rows = Delivery(spark, f"{tmp_path}/delivery").file(table).text_rows()
+        named = {person for row in bag(rows.select(rows.colRegex("`.*person_id`"))) for person in row}
+        assert named and named <= cases
+
+
+def test_a_stopped_cohort_export_keeps_its_subset_and_its_finished_files(spark, odd, placed, tmp_path, monkeypatch):
+    settings, write_table = placed(tables=("person", "measurement"), parallel_tables=1), Delivery.write_table
+
+    def write_or_stop(delivery, table, rows):
+        if table == "measurement":
+            raise KeyboardInterrupt
+        return write_table(delivery, table, rows)
+
+    def pieces():
+        return {*(tmp_path / "site/subset").rglob("part-*"), *(tmp_path / "delivery").rglob("part-*")}
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Delivery, "write_table", write_or_stop)
+        cohorts.export_cohort(spark, odd, settings)
+    finished = pieces()
+    resumed = tuples(cohorts.export_cohort(spark, odd, settings))
+    assert {piece.parent.name for piece in pieces() ^ finished} == {"MEASUREMENT.csv"}
+    assert tuples(cohorts.export_cohort(spark, odd, settings)) == resumed and not finished & pieces()
 
 
 def test_the_stored_subset_is_a_source_for_other_exports(spark, odd, placed, tmp_path):

@@ -16,7 +16,8 @@ _SCHEMAS = SCHEMAS | {
     "note": """
         note_id bigint, person_id bigint, note_date date, note_datetime timestamp_ntz, note_type_concept_id bigint,
         note_class_concept_id bigint, note_title string, note_text string, provider_id bigint,
-        visit_occurrence_id bigint"""
+        visit_occurrence_id bigint""",
+    "study_concept": "entry_id bigint, concept_id bigint, kind string, concept_name string",
 }
 _TYPES = {
     "bigint": pa.int64(),
@@ -26,7 +27,7 @@ _TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
-STORED_TABLES = ("person", "location", "provider", *EVENT_TABLES, "note", "pre_cohort", "control_map")
+STORED_TABLES = ("person", "location", "provider", *EVENT_TABLES, "note", "pre_cohort", "control_map", "study_concept")
 
 AWKWARD_TEXTS = [
     *("", " ", "\t\n", " padded ", "\xa0hard\xa0", "NA", "null", "007", "#1", "MRN-1", "see mrn-1.", "1 Elm (\\E) St"),
