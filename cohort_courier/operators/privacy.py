@@ -16,7 +16,7 @@ from cohort_courier.model import column_types
 from cohort_courier.operators.extracts import Extract
 from cohort_courier.operators.id_sets import IdSet
 from cohort_courier.operators.lookup import Lookup
-from cohort_courier.operators.tables import per_table
+from cohort_courier.operators.tables import has_column, per_table
 
 # The free text that an export passes on untouched.
 FREE_TEXT = {"observation": "value_as_string", "note": "note_text"}
@@ -36,7 +36,7 @@ def shift_dates(rows: DataFrame, secret: str, max_days: int, keep: tuple[str, ..
     times = {name: kind for name, kind in rows.dtypes if kind in movers and name not in keep}
     if not times:
         return rows
-    if "person_id" not in map(str.lower, rows.columns):
+    if not has_column(rows, "person_id"):
         raise SchemaError(f"{', '.join(times)} cannot be shifted in a table without person_id")
     shift = f"CAST({keyed_number(secret, 'person_id')} % {2 * max_days + 1} - {max_days} AS int)"
     moved = {name: F.expr(movers[kind](quoted(name))) for name, kind in times.items()}
@@ -87,16 +87,18 @@ def leaked_identifiers(tables: Mapping[str, DataFrame], person: DataFrame, locat
     )
 
 
-def flag_leaks(table: str, rows: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The table's rows with `leaks`: whether they have FREE_TEXT and any version of their id is among the leaks."""
-    key = f"{table}_id"
-    ids = IdSet.of(leaks.where(F.col("table_name") == table.upper()).selectExpr(f"row_id AS {key}"), key)
-    return ids.flag(rows, "leaks").withColumn("leaks", F.col("leaks") & F.col(FREE_TEXT[table]).isNotNull())
+def leaking_ids(table: str, leaks: DataFrame) -> IdSet:
+    """The table's ids of which some version is among the leaks."""
+    return IdSet.of(leaks.where(F.col("table_name") == table.upper()), "row_id").in_column(f"{table}_id")
 
 
-def blank_leaks(table: str, flagged: DataFrame) -> DataFrame:
-    """The flagged rows in their old shape, without the texts that leak."""
-    return flagged.withColumn(FREE_TEXT[table], F.when(~F.col("leaks"), F.col(FREE_TEXT[table]))).drop("leaks")
+def blank_leaks(table: str, rows: DataFrame, ids: IdSet) -> DataFrame:
+    """All of the rows, without the FREE_TEXT of these ids. A row without an id cannot be cleared, and loses it too."""
+    key, text = f"{table}_id", FREE_TEXT[table]
+    if not (has_column(rows, key) and has_column(rows, text)):
+        raise SchemaError(f"leaks cannot be blanked unless the statement for {table} passes on {key} and {text}")
+    is_safe = ~F.col("_leaks") & F.col(key).isNotNull()
+    return ids.flag(rows, "_leaks").withColumn(text, F.when(is_safe, F.col(text))).drop("_leaks")
 
 
 def lookalike_groups(people: DataFrame, location: DataFrame, smallest_safe_group: int) -> DataFrame:

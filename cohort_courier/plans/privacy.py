@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohort_courier import examples
 from cohort_courier.errors import DeliveryError
 from cohort_courier.operators import cohort, privacy
 from cohort_courier.operators.extracts import EXTRACTS
 from cohort_courier.operators.tables import per_table
-from cohort_courier.plans.exporting import listed_among, run_export
+from cohort_courier.plans.exporting import (
+    TableExport,
+    check_nothing_finished,
+    deliver,
+    listed_among,
+    plan_tables,
+    run_export,
+)
 from cohort_courier.plans.inspection import delivered_text
 from cohort_courier.plans.run import Input, Run
 from cohort_courier.session import in_parallel
@@ -20,6 +28,7 @@ from cohort_courier.sources.workspace import materialise, small_table
 def deidentification_audit(spark: SparkSession, source: Input, settings: Settings = examples.WITHHOLDING) -> DataFrame:
     """Export the listed tables, and prove from the files that every withheld column is absent or empty."""
     run = Run(spark, source, settings)
+    check_nothing_finished(run, instead="audit_delivery")
     run_export(run)
     return _audit(run)
 
@@ -54,17 +63,29 @@ def identifier_leaks(spark: SparkSession, source: Input, settings: Settings = ex
 
 
 def export_without_leaks(spark: SparkSession, source: Input, settings: Settings = examples.FREE_TEXT) -> DataFrame:
-    """Export the listed tables with every free text blanked that `identifier_leaks` would find, and count those."""
+    """Export the listed tables with every free text blanked that `identifier_leaks` would find.
+
+    Texts are blanked after the site's statements have run, so the files have the same records as without this
+    job. The report counts in each file the records, the texts that remain and the records of leaking ids.
+    """
     run = Run(spark, source, settings)
-    texts = run.tables(listed_among(settings, privacy.FREE_TEXT))
+    texts, exports = run.tables(listed_among(settings, privacy.FREE_TEXT)), plan_tables(run)
     leaks = materialise(privacy.leaked_identifiers(texts, **run.tables(["person", "location"])), "leaks")
-    flagged = {name: privacy.flag_leaks(name, rows, leaks) for name, rows in texts.items()}
-    run_export(run.with_tables({name: privacy.blank_leaks(name, rows) for name, rows in flagged.items()}))
+    ids = {name: privacy.leaking_ids(name, leaks) for name in texts}
+
+    def blanked(export: TableExport) -> TableExport:
+        name = export.name
+        return export._replace(rows=privacy.blank_leaks(name, export.rows, ids[name])) if name in ids else export
 
-    def count(name: str, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(f"count({privacy.FREE_TEXT[name]}) AS text_count", "count_if(leaks) AS blanked_count")
+    def count(name: str, records: DataFrame) -> DataFrame:
+        has_text = F.col(privacy.FREE_TEXT[name]).isNotNull().alias("has_text")
+        flagged = ids[name].flag(records.select(F.col(f"{name}_id").cast("long"), has_text), "leaks")
+        return flagged.selectExpr(
+            "count(*) AS record_count", "count_if(has_text) AS text_count", "count_if(leaks) AS blanked_count"
+        )
 
-    return per_table(flagged, count)
+    deliver(run, [blanked(export) for export in exports])
+    return per_table(delivered_text(run.delivery, texts), count)
 
 
 def reidentification_risk(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:

@@ -1,7 +1,11 @@
--- The free texts of both tables, and those whose id has a version that holds its own person's identifier.
+-- The delivered records of both tables; blanked are those whose id has a version with its own person's identifier.
 WITH texts AS (
-    SELECT 'OBSERVATION' AS table_name, observation_id AS row_id, person_id, value_as_string AS text FROM observation
-    UNION ALL SELECT 'NOTE', note_id, person_id, note_text FROM note
+    SELECT 'OBSERVATION' AS table_name, observation_id AS row_id, person_id, value_as_string AS text, true AS sent
+    FROM observation
+    UNION ALL
+    SELECT 'NOTE', note_id, person_id, note_text,
+           note_text IS NOT NULL AND person_id IN (SELECT person_id FROM pre_cohort)
+    FROM note
 ), identifiers AS (
     SELECT person_id, trim(person_source_value, ' ') AS identifier FROM person
     UNION ALL SELECT person_id, trim(address_1, ' ') FROM person JOIN patient_location USING (location_id)
@@ -13,7 +17,9 @@ WITH texts AS (
         translate(identifier, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
     )
 )
-SELECT table_name, count(text) AS text_count, count(text) FILTER (leaking) AS blanked_count
+SELECT table_name, count(*) FILTER (sent) AS record_count,
+       count(*) FILTER (sent AND leaking IS NULL AND regexp_matches(text, '[^\x00-\x20]')) AS text_count,
+       count(*) FILTER (sent AND leaking) AS blanked_count
 FROM (VALUES ('OBSERVATION'), ('NOTE')) AS listed (table_name)
 LEFT JOIN texts USING (table_name)
 LEFT JOIN leaks USING (table_name, row_id)

@@ -1,7 +1,9 @@
 """Date shifting, leaks and the audit of delivered files. All secrets and identifiers are made up for the tests."""
 
+import dataclasses
 from collections import Counter
 from datetime import date, datetime, timedelta
+from importlib.resources import files
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +11,10 @@ from pyspark.sql import functions as F
 from cohort_courier import DeliveryError, SchemaError, SettingsError, examples
 from cohort_courier.functions.hashing import KEY_PATTERN
 from cohort_courier.operators.privacy import shift_dates
-from cohort_courier.plans import extracts, privacy, submissions
+from cohort_courier.plans import extracts, privacy, statements, submissions
 from cohort_courier.plans.run import Run
-from tests.support import file_bytes, file_records, tuples
+from cohort_courier.sources.delimited import as_read_back
+from tests.support import bag, file_bytes, file_records, tuples
 from tests.warehouse import named_rows, odd_rows, write_warehouse
 
 
@@ -68,11 +71,32 @@ def test_leaking_texts_are_blanked_and_all_others_are_delivered(spark, placed, t
         note=named_rows("note_id person_id note_text", *texts),
     )
     report = privacy.export_without_leaks(spark, warehouse, placed(examples.FREE_TEXT))
-    assert tuples(report) == [("NOTE", 4, 2), ("OBSERVATION", 4, 2)]
+    assert tuples(report) == [("NOTE", 4, 2, 2), ("OBSERVATION", 4, 2, 2)]
     observations = file_records(tmp_path / "delivery/DATAFILES/OBSERVATION.csv")
     assert sorted(record["value_as_string"] for record in observations) == ["", "", "fine", "not my MRN-1"]
     notes = file_records(tmp_path / "delivery/DATAFILES/NOTE.csv")
-    assert sorted(record["note_text"] for record in notes) == ["fine", "not my MRN-1"]
+    assert sorted(record["note_text"] for record in notes) == ["", "", "fine", "not my MRN-1"]
+
+
+def test_blanking_changes_neither_the_notes_that_are_sent_nor_their_other_fields(spark, sample, placed):
+    settings = placed(examples.FREE_TEXT)
+    assert all(row.blanked_count for row in privacy.export_without_leaks(spark, sample, settings).collect())
+    selected, delivery = statements.export_notes(spark, sample), Run(spark, sample, settings).delivery
+    sent = delivery.file("note").rows(selected.schema)
+    assert bag(sent.drop("note_text")) == bag(as_read_back(selected.drop("note_text"), delivery.dialect))
+
+
+@pytest.mark.parametrize("columns", ["person_id, note_text", "note_id, note_text AS body"])
+def test_a_statement_that_hides_the_id_or_the_text_from_blanking_is_refused(spark, odd, placed, tmp_path, columns):
+    settings = dataclasses.replace(placed(examples.FREE_TEXT), statements={"note": f"SELECT {columns} FROM note"})
+    with pytest.raises(SchemaError, match="passes on note_id and note_text"):
+        privacy.export_without_leaks(spark, odd, settings)
+    assert not (tmp_path / "delivery").exists()
+
+
+def test_no_example_holds_a_secret():
+    texts = "".join(file.read_text() for file in files(examples).iterdir() if file.is_file())
+    assert examples.DATE_SHIFT.date_shift.reveal_secret() not in texts and "\nsecret =" not in texts
 
 
 def test_the_key_can_be_kept_out_of_logged_plans(spark, configure, capsys):
