@@ -34,13 +34,15 @@ def completeness(rows: DataFrame) -> DataFrame:
     )
 
 
-def format_losses(extract: DataFrame) -> DataFrame:
-    """For each text and timestamp column, the values that the trimming format will null, trim or cut."""
+def format_losses(extract: DataFrame, trims: bool) -> DataFrame:
+    """For each text and timestamp column, the values that a format will null, cut or, if it `trims`, trim."""
 
     def measures(value: str, kind: str) -> list[str]:
         nulled = trimmed = cut = "0L"
-        if kind == "string":
+        if kind == "string" and trims:
             nulled, trimmed = f"count_if({is_blank(value)})", f"count_if({is_padded(value)})"
+        elif kind == "string":
+            nulled = f"count_if({value} = '')"
         else:
             cut = f"count_if(unix_micros({value}) % 1000000 != 0)"
         counts = {"value": f"count({value})", "nulled": nulled, "trimmed": trimmed, "cut": cut}

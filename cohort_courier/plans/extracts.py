@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohort_courier import examples
 from cohort_courier.errors import DeliveryError
 from cohort_courier.operators.tables import row_counts
-from cohort_courier.plans.exporting import deliver_table, listed_tables, plan_tables
+from cohort_courier.plans.exporting import check_amendable, deliver_table, listed_tables, plan_tables
 from cohort_courier.plans.run import Input, Run
 from cohort_courier.settings import Settings
 from cohort_courier.sources.delivery import MANIFEST, data_path
@@ -103,6 +103,7 @@ def extract_condition_era(spark: SparkSession, source: Input, settings: Settings
 def manifest(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:
     """Write MANIFEST.csv and return its one row."""
     run = Run(spark, source, settings)
+    check_amendable(run)
     row = spark.createDataFrame(run.manifest().toArrow())
     run.delivery.write_manifest(row)
     return row
@@ -111,6 +112,7 @@ def manifest(spark: SparkSession, source: Input, settings: Settings = examples.S
 def manifest_text(spark: SparkSession, source: Input, settings: Settings = examples.SHIFTED_UPSTREAM) -> DataFrame:
     """Write MANIFEST.csv and return the exact text of its header and its record."""
     run = Run(spark, source, settings)
+    check_amendable(run)
     run.delivery.write_manifest(run.manifest())
     lines = run.delivery.top_file(MANIFEST).removesuffix("\n").split("\n", 1)
     return small_table(spark, enumerate(lines, start=1), "line_no int, line string")
@@ -119,12 +121,18 @@ def manifest_text(spark: SparkSession, source: Input, settings: Settings = examp
 def data_counts(spark: SparkSession, source: Input, settings: Settings = examples.NOTES) -> DataFrame:
     """Write DATA_COUNTS.csv: all rows of each listed table's source, whatever its statement lets through."""
     run = Run(spark, source, settings)
+    check_amendable(run)
     unfinished = [data_path(table) for table in run.delivery.tables() if not run.delivery.is_finished(table)]
     if unfinished:
         raise DeliveryError(f"counts would make a stopped export look complete: {', '.join(unfinished)} is unfinished")
     counts = row_counts(run.tables(listed_tables(settings)))
     found = counts.collect()
-    run.delivery.declare(dict(found))
+    counted = {table.lower(): count for table, count in found}
+    declared = run.delivery.declared_counts()
+    changed = [table for table in run.delivery.tables() if declared.get(table) not in (None, counted.get(table))]
+    if changed and not settings.output.amend:
+        raise DeliveryError(f"the counts of {', '.join(changed)} would change; set output.amend if they should")
+    run.delivery.declare(counted)
     return small_table(spark, found, counts.schema)
 
 

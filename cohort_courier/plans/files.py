@@ -8,14 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_courier import examples
-from cohort_courier.errors import DeliveryError
+from cohort_courier.errors import DeliveryError, SettingsError
+from cohort_courier.functions.text import quoted
 from cohort_courier.model import SCHEMAS, column_types
 from cohort_courier.operators.comparison import damaged_records, verify_file
 from cohort_courier.operators.extracts import EXTRACTS
 from cohort_courier.operators.id_sets import id_counts
 from cohort_courier.operators.profiles import format_losses
 from cohort_courier.operators.tables import per_table
-from cohort_courier.plans.exporting import TableExport, check_amendable, deliver, deliver_table, plan_table, plan_tables
+from cohort_courier.plans.exporting import (
+    TableExport,
+    check_amendable,
+    check_nothing_finished,
+    deliver,
+    deliver_table,
+    plan_table,
+    plan_tables,
+)
 from cohort_courier.plans.inspection import inventory
 from cohort_courier.plans.run import Input, Run, chosen
 from cohort_courier.session import in_parallel
@@ -80,25 +89,29 @@ def roundtrip_note(spark: SparkSession, source: Input, settings: Settings = exam
     return roundtrip_table(spark, source, settings, "note")
 
 
-def format_loss_report(
-    spark: SparkSession,
-    source: Input,
-    settings: Settings = examples.SITE,
-    tables: tuple[str, ...] = ("person", "visit_occurrence", "measurement", "observation"),
-) -> DataFrame:
-    """Count, before anything is sent, the texts and datetimes that the trimming format will alter."""
-    run = Run(spark, source, settings)
-
-    def report(table: str, _: DataFrame) -> DataFrame:
-        exposed = [name for name, kind in column_types(table).items() if kind in ("string", "timestamp_ntz")]
-        return format_losses(run.extract(table).select([n for n in exposed if n not in EXTRACTS[table].withheld]))
-
-    return per_table(run.tables(tables), report)
+def format_loss_report(spark: SparkSession, source: Input, settings: Settings = examples.CORE_TABLES) -> DataFrame:
+    """Count, before anything is sent, the listed tables' texts and datetimes that the site's format will alter."""
+    run, exposed = Run(spark, source, settings), {}
+    for name, rows, *_ in plan_tables(run):
+        model = column_types(name) if name in EXTRACTS else {}
+        # Withheld columns are always empty, and what the model calls a date has no fraction of a second to lose.
+        safe = [column for column, kind in model.items() if kind == "date" or column in EXTRACTS[name].withheld]
+        columns = [
+            F.col(quoted(column)).cast(kind.removesuffix("_ntz"))
+            for column, kind in rows.dtypes
+            if kind.startswith(("string", "timestamp")) and column.lower() not in safe
+        ]
+        if columns:
+            exposed[name] = rows.select(columns)
+    if not exposed:
+        raise SettingsError("this job needs a listed table that has texts or datetimes")
+    return per_table(exposed, lambda _, rows: format_losses(rows, run.delivery.dialect.trims))
 
 
 def verify_delivery(spark: SparkSession, source: Input, settings: Settings = examples.REHEARSAL) -> DataFrame:
     """Export the listed tables, then read every file back and compare its records with the extract."""
     run = Run(spark, source, settings)
+    check_nothing_finished(run, instead="recheck_delivery")
     exports = plan_tables(run)
     deliver(run, exports)
     return _verify(run, exports)
@@ -123,7 +136,8 @@ def _verify(run: Run, exports: list[TableExport]) -> DataFrame:
         comparison = verify_file(export.rows, run.delivery.file(export.name)).first()
         if not comparison.content_match:
             log.warning("%s differs from its extract", run.delivery.path(export.name))
-        return export.name.upper(), run.table(export.name).count(), *comparison
+        source_count = comparison.extracted_count if export.counted is None else export.counted.count()
+        return export.name.upper(), source_count, *comparison
 
     schema = "table_name string, source_count long, extracted_count long, reread_count long, content_match boolean"
     return small_table(run.spark, in_parallel(run.spark, check, exports, run.settings.output.parallel_tables), schema)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohort_courier import examples
+from cohort_courier.errors import SettingsError
 from cohort_courier.model import EVENT_TABLES
 from cohort_courier.operators import integrity, profiles
 from cohort_courier.operators.chains import trace_visits
-from cohort_courier.operators.tables import per_table, stack_events
+from cohort_courier.operators.tables import has_column, per_table, stack_events
 from cohort_courier.operators.units import propose_units
 from cohort_courier.plans.exporting import listed_tables
 from cohort_courier.plans.run import Input, Run
@@ -21,13 +22,18 @@ _SKETCHES_PER_TASK = 8192
 
 
 def check_duplicate_ids(
-    spark: SparkSession,
-    source: Input,
-    settings: Settings = examples.SITE,
-    tables: tuple[str, ...] = (*EVENT_TABLES, "note"),
+    spark: SparkSession, source: Input, settings: Settings = examples.EVENTS_AND_NOTES
 ) -> DataFrame:
-    """Row ids that occur more than once; a single version means plain copies, several mean a conflict."""
-    return integrity.duplicate_ids(Run(spark, source, settings).tables(tables))
+    """Row ids that occur more than once; a single version means plain copies, several mean a conflict.
+
+    Every listed table is checked that is stored and has an id of its own name.
+    """
+    run = Run(spark, source, settings)
+    stored = run.tables(name for name in listed_tables(settings) if not run.is_derived(name))
+    with_ids = {name: rows for name, rows in stored.items() if has_column(rows, f"{name}_id")}
+    if not with_ids:
+        raise SettingsError("this job needs a listed table that has a column <table>_id")
+    return integrity.duplicate_ids(with_ids)
 
 
 def check_references(spark: SparkSession, source: Input, settings: Settings = examples.SITE) -> DataFrame:

@@ -8,13 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_courier import examples
+from cohort_courier.errors import SettingsError
+from cohort_courier.functions.text import quoted
 from cohort_courier.functions.times import utc_date
-from cohort_courier.model import EVENT_TABLES
+from cohort_courier.model import EVENT_TABLES, column_types
 from cohort_courier.operators.extracts import EXTRACTS
 from cohort_courier.operators.privacy import shift_dates
 from cohort_courier.operators.quarantine import triage
-from cohort_courier.operators.tables import per_table, row_counts
-from cohort_courier.plans.exporting import deliver, deliver_table, listed_among, plan_table, plan_tables, run_export
+from cohort_courier.operators.tables import has_column, per_table, row_counts
+from cohort_courier.plans.exporting import (
+    deliver,
+    deliver_table,
+    listed_among,
+    listed_tables,
+    plan_table,
+    plan_tables,
+    run_export,
+)
 from cohort_courier.plans.inspection import delivered_text, inventory
 from cohort_courier.plans.run import Input, Run, chosen
 from cohort_courier.settings import Settings
@@ -55,24 +65,43 @@ def export_fitting_tables(spark: SparkSession, source: Input, settings: Settings
 
 
 def export_to_update_date(spark: SparkSession, source: Input, settings: Settings = examples.EVENTS_ONLY) -> DataFrame:
-    """Export events only up to the manifest's update date, and count those held back for the next submission."""
-    run = Run(spark, source, settings)
-    events = run.tables(listed_among(settings, EVENT_TABLES))
+    """Export rows only up to the manifest's update date, and count those held back for the next submission.
+
+    Every listed table that has a date is cut by its first one. Derived tables are made from the cut events.
+    """
+    run, names = Run(spark, source, settings), listed_tables(settings)
     update_date = F.lit(settings.schedule.update_date)
-    late = {name: F.col(EVENT_TABLES[name].date).try_cast("date") > update_date for name in events}
-    run_export(run.with_tables({name: rows.where(~late[name] | late[name].isNull()) for name, rows in events.items()}))
+    stored = list(dict.fromkeys(table for name in names for table in run.inputs_of(name)))
+    dates, held = {}, {}
+    for stage in (stored, [name for name in names if run.is_derived(name)]):
+        for name, rows in run.tables(stage).items():
+            if column := _date_column(name, rows):
+                late = (F.col(quoted(column)).try_cast("date") > update_date).eqNullSafe(True)
+                run, dates[name], held[name] = run.with_tables({name: rows.where(~late)}), column, rows.where(late)
+    cut = [name for name in names if name in dates]
+    if not cut:
+        raise SettingsError("this job needs a listed table that has a date")
+    run_export(run)
 
     def describe(name: str, rows: DataFrame) -> DataFrame:
-        last_date = F.max(F.col(EVENT_TABLES[name].date).cast("date"))
-        return rows.agg(F.count("*").alias("record_count"), last_date.alias("last_date"))
+        day = F.col(quoted(dates[name])) if has_column(rows, dates[name]) else F.lit(None)
+        return rows.agg(F.count("*").alias("record_count"), F.max(day.try_cast("date")).alias("last_date"))
 
     return (
-        per_table(delivered_text(run.delivery, events), describe)
-        .join(row_counts({name: rows.where(late[name]) for name, rows in events.items()}, "held_count"), "table_name")
+        per_table(delivered_text(run.delivery, cut), describe)
+        .join(row_counts({name: held[name] for name in cut}, "held_count"), "table_name")
         .select("table_name", update_date.alias("update_date"), "record_count", "held_count", "last_date")
     )
 
 
+def _date_column(table: str, rows: DataFrame) -> str | None:
+    """The column that says when a row's event began: the first date or, in an added table without one, time."""
+    types = column_types(table) if table in EXTRACTS else dict(rows.dtypes)
+    dates = [name for name, kind in types.items() if kind == "date" or name.lower().endswith("_date")]
+    times = [name for name, kind in types.items() if kind.startswith("timestamp") and table not in EXTRACTS]
+    return next(iter(dates + times), None)
+
+
 def export_date_shifted(spark: SparkSession, source: Input, settings: Settings = examples.DATE_SHIFT) -> DataFrame:
     """Export with each person's dates moved by a secret number of days, and say so in the manifest.
 

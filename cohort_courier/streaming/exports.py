@@ -10,6 +10,7 @@ from cohort_courier.errors import DeliveryError
 from cohort_courier.model import EVENT_TABLES
 from cohort_courier.operators.extracts import EXTRACTS
 from cohort_courier.operators.tables import stack_events
+from cohort_courier.plans.exporting import check_amendable
 from cohort_courier.plans.run import Input, Run, chosen
 from cohort_courier.settings import Settings
 from cohort_courier.sources import delimited
@@ -20,14 +21,17 @@ from cohort_courier.streaming.feed import arriving, follow
 def stream_export(spark: SparkSession, source: Input, settings: Settings, table: str) -> DataFrame:
     """De-identify a built-in table's rows as they arrive and append them to its file; return it as read back.
 
-    Each batch has its own folder of pieces, so a repeated batch replaces its first attempt.
+    Each batch has its own folder of pieces, so a repeated batch replaces its first attempt. The table's declared
+    count is withdrawn, since the file is about to grow.
     """
-    run = Run(spark, source, settings)
+    run = Run(spark, source, settings.changed("output", single_files=False))
+    check_amendable(run)
     delivery, path, name = run.delivery, run.delivery.path(table), f"export_{table}"
     rows = chosen(table, EXTRACTS).apply(arriving(run, table), settings.tables.on_bad_time)
     has_records = any(piece != delimited.HEADER_PIECE for piece in delivery.storage.names(path))
     if has_records and not delivery.storage.exists(run.site_path(f"progress/{name}")):
         raise DeliveryError(f"{path} holds records that this stream did not write")
+    delivery.begin_table(table)
     delimited.write_header(rows, path, delivery.dialect)
 
     def append(batch: DataFrame, number: int) -> None:

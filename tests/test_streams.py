@@ -5,9 +5,10 @@ import pytest
 from cohort_courier import DeliveryError
 from cohort_courier.model import EVENT_TABLES
 from cohort_courier.plans import extracts
+from cohort_courier.sources.delivery import Delivery
 from cohort_courier.streaming import cohorts, exports, feed
 from tests.support import assert_agrees_with_sql, bag, file_records, query
-from tests.warehouse import arrive, odd_rows
+from tests.warehouse import arrive, named_rows, odd_rows
 
 
 def stop_after_absorbing(run, name, rows, absorb, *mode):
@@ -32,7 +33,7 @@ def stop_after_absorbing(run, name, rows, absorb, *mode):
 )
 def test_no_row_is_lost_or_taken_twice(spark, tmp_path, placed, monkeypatch, module, job, streamed):
     warehouse = tmp_path / "in"
-    settings = placed().changed("stream", files_per_batch=1).changed("buckets", count=3, ids_per_run=2)
+    settings = placed().changed("stream", files_per_batch=1).changed("buckets", count=3)
 
     def send(quarter):
         for table in streamed:
@@ -73,3 +74,24 @@ def test_a_stream_does_not_append_to_the_file_of_a_batch_export(spark, odd, plac
     extracts.extract_measurement(spark, odd, placed())
     with pytest.raises(DeliveryError, match="did not write"):
         exports.stream_export_measurement(spark, odd, placed())
+
+
+def test_one_late_match_rewrites_little_of_the_cohort_with_the_default_settings(spark, tmp_path, placed):
+    def matched(*pairs):
+        arrive(tmp_path / "in", "control_map", named_rows("case_person_id control_person_id", *pairs))
+        members = cohorts.stream_cohort(spark, f"{tmp_path}/in", placed())
+        assert_agrees_with_sql(cohorts.stream_cohort, members, f"{tmp_path}/in")
+        return set((tmp_path / "site/streamed").rglob("part-*"))
+
+    before = matched(*((case, case + 1) for case in range(0, 400, 2)))
+    after = matched((101, 7))
+    assert len(before) >= 32 and len(before - after) == 1
+
+
+def test_a_growing_file_has_no_declared_count(spark, tmp_path, placed):
+    settings, rows = placed(tables=("measurement",)), odd_rows("measurement")
+    for load, total in ((rows[:50], 50), (rows[50:], len(rows))):
+        arrive(tmp_path / "in", "measurement", load)
+        exports.stream_export_measurement(spark, f"{tmp_path}/in", settings)
+        assert not Delivery(spark, settings.output.folder).is_complete()
+        assert bag(extracts.data_counts(spark, f"{tmp_path}/in", settings)) == {("MEASUREMENT", total): 1}

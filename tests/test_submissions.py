@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from cohort_courier import DeliveryError, SchemaError, SettingsError, examples
 from cohort_courier.model import EVENT_TABLES
 from cohort_courier.operators import quarantine
-from cohort_courier.plans import extracts, files, submissions
+from cohort_courier.plans import cohorts, extracts, files, privacy, quality, submissions
 from cohort_courier.plans.exporting import deliver_table, run_export
 from cohort_courier.plans.run import Run
 from cohort_courier.sources.delivery import Delivery, data_path
+from cohort_courier.streaming import exports
 from tests.support import bag, file_bytes, file_records, tuples
 from tests.warehouse import STORED_TABLES, frame, odd_rows, write_warehouse
 
@@ -198,6 +199,52 @@ def test_events_after_the_update_date_are_held_back(spark, odd, placed, tmp_path
     assert file_records(tmp_path / "delivery/DATA_COUNTS.csv")[1]["row_count"] == str(len(sent))
 
 
+def test_no_dated_table_gets_past_the_update_date(spark, placed, tmp_path):
+    dates = {"device_exposure": "device_exposure_start_date", "drug_era": "drug_era_start_date", "note": "note_date"}
+    warehouse = write_warehouse(tmp_path / "in", **{table: odd_rows(table) for table in (*dates, *EVENT_TABLES)})
+    settings = placed(tables=("device_exposure", "drug_era", "death", "observation_period"))
+    settings = with_statements(settings.changed("tables", derived=("death", "observation_period")), note="FROM note")
+    report = {row[0].lower(): row[2:] for row in tuples(submissions.export_to_update_date(spark, warehouse, settings))}
+    for table, column in dates.items():
+        late = sum((row[column] or date.min) > date(2024, 3, 1) for row in odd_rows(table))
+        assert late and report[table] == (len(odd_rows(table)) - late, late, date(2024, 3, 1))
+    assert report["death"][2] <= date(2024, 3, 1)
+    periods = file_records(tmp_path / "delivery/DATAFILES/OBSERVATION_PERIOD.csv")
+    assert max(period["observation_period_end_date"] for period in periods) == "2024-03-01 00:00:00"
+
+
+@pytest.mark.parametrize("export", [cohorts.export_cohort_cases_only, submissions.export_date_shifted])
+def test_no_check_and_no_single_file_changes_a_finished_submission(spark, odd, placed, tmp_path, export):
+    settings = placed(examples.DATE_SHIFT, tables=("person", "visit_occurrence"))
+    export(spark, odd, settings)
+    sent = file_bytes(tmp_path / "delivery")
+    checks = (files.verify_delivery, privacy.deidentification_audit)
+    parts = (extracts.data_counts, extracts.manifest, extracts.manifest_text, exports.stream_export_measurement)
+    for job in checks + parts:
+        with pytest.raises(DeliveryError, match="holds a"):
+            job(spark, odd, settings.changed("output", amend=job in checks))
+        assert file_bytes(tmp_path / "delivery") == sent
+
+
+def test_a_trial_without_a_manifest_keeps_its_counts_and_files_too(spark, odd, placed):
+    settings = placed(examples.TRIAL, tables=("person",))
+    cohorts.sample_trial_submission(spark, odd, settings)
+    with pytest.raises(DeliveryError, match="counts of person would change"):
+        extracts.data_counts(spark, odd, settings)
+    with pytest.raises(DeliveryError, match="recheck_delivery"):
+        files.verify_delivery(spark, odd, settings)
+
+
+def test_reports_follow_the_sites_tables_and_quoting(spark, odd, placed):
+    settings = placed(tables=("drug_exposure", "location", "death"))
+    assert set(bag(quality.check_duplicate_ids(spark, odd, settings).select("table_name"))) == {("DRUG_EXPOSURE",)}
+    lots = [row["lot_number"] for row in odd_rows("drug_exposure") if row["lot_number"] is not None]
+    losses = files.format_loss_report(spark, odd, settings.changed("output", quoting="doubled"))
+    nothing_trimmed = {(table.upper(), 0) for table in settings.tables.built_in}
+    assert set(bag(losses.select("table_name", "trimmed_count"))) == nothing_trimmed
+    assert ("DRUG_EXPOSURE", "lot_number", len(lots), lots.count(""), 0, 0) in bag(losses)
+
+
 def test_quarantined_rows_stay_whole_and_at_the_site(spark, odd, placed, tmp_path):
     submissions.export_with_quarantine(spark, odd, placed())
     ids = [int(record["measurement_id"]) for record in file_records(tmp_path / "delivery/DATAFILES/MEASUREMENT.csv")]
