@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_courier.session import send_code_along
+from cohort_courier.session import send_code_along, session_setting
 
 SLICE_BYTES = 4 << 20
 
@@ -54,6 +55,11 @@ def map_groups(groups: GroupedData, kernel: Callable[[pa.Table], pa.Table], sche
     return groups.applyInArrow(lambda group: kernel(group), schema)
 
 
+def discarding_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the steps of a loop: Spark frees the shuffle files of queries made in this block as soon as they end."""
+    return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts that together pass `slice_bytes` by less than one text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1

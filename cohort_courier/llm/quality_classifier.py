@@ -7,6 +7,7 @@ task carries the shared state through its shard, and the tasks' changes are aver
 from __future__ import annotations
 
 import math
+import string
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -17,16 +18,27 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_courier.llm.kernels import cut, flattened, map_groups, of_texts, run_starts, slices, whole_text
+from cohort_courier.llm.kernels import (
+    cut,
+    discarding_shuffles,
+    flattened,
+    map_groups,
+    of_texts,
+    run_starts,
+    slices,
+    whole_text,
+)
 from cohort_courier.operators.lookup import Lookup
 
 _SLICE_BYTES = 2 << 20
+# A shard changes most slots, so its changes travel as dense blocks.
+_CHANGES = "block long, change binary"
+_BLOCK_FLOATS = 1 << 17
 _MIXER = np.uint64(0x9E37_79B9_7F4A_7C15)
 _SPACE, _WORD, _MARK = range(3)
-_BYTE_KINDS = np.array(
-    [_SPACE if bytes([byte]).isspace() else _WORD if byte > 127 or chr(byte).isalnum() else _MARK for byte in range(256)],
-    np.uint8,
-)
+_BYTE_KINDS = np.full(256, _WORD, np.uint8)
+_BYTE_KINDS[list(string.whitespace.encode())] = _SPACE
+_BYTE_KINDS[list(string.punctuation.encode())] = _MARK
 # After the hashed slots come the intercept, and a flag for each of these marks that a text stays below.
 _LENGTH_MARKS = (16, 64, 256, 1024, 4096)
 _VARIETY_MARKS = (0.05, 0.1, 0.2, 0.3, 0.4, 0.5)
@@ -131,8 +143,8 @@ def train_quality_model(
     as their mean, and a repeated document counts each time. Without any example, every score is 0.5. The model does
     not depend on how the input is partitioned.
     """
-    known = labels.select("doc_id", F.col("label").cast("double")).dropna()
-    known = known.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.avg("label").alias("label"))
+    usable = labels.select("doc_id", F.col("label").cast("double")).dropna().join(docs, "doc_id", "left_semi")
+    known = usable.groupBy("doc_id").agg(F.avg("label").alias("label"))
     drawn = known.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
     sample = Lookup.stored(drawn.orderBy("draw", "doc_id").limit(training.max_examples), "doc_id")
     shards = max(1, math.ceil(sample.rows.count() / training.shard_examples))
@@ -142,10 +154,11 @@ def train_quality_model(
     state = np.zeros((2, features.width), np.float32)
     for _ in range(training.mixings):
         learn = partial(_follow_leader, features, training, state.copy())
-        changes = map_groups(dealt, learn, "slot long, pull float, squares float")
-        summed = changes.groupBy("slot").agg(F.sum("pull"), F.sum("squares")).toArrow()
-        slots, *sums = (column.to_numpy() for column in summed.columns)
-        state[:, slots] += np.array(sums) / shards
+        with discarding_shuffles(docs.sparkSession):
+            changes = map_groups(dealt, learn, _CHANGES)
+            summed = map_groups(changes.groupBy("block"), _add_up, _CHANGES).toArrow().sort_by("block")
+        if len(summed):
+            state += _floats(summed["change"]).reshape(state.shape) / shards
     return QualityModel(features, training.weights(*state))
 
 
@@ -176,9 +189,17 @@ def _follow_leader(features: Features, training: Training, start: np.ndarray, sh
         gradient = (_sigmoid(weights @ values) - labels[example]) * values
         squares[slots] = new_squares = old_squares + gradient**2
         pull[slots] = old_pull + gradient - (np.sqrt(new_squares) - np.sqrt(old_squares)) / training.alpha * weights
-    change = state - start
-    changed = np.flatnonzero(change.any(axis=0))
-    return pa.table({"slot": changed, "pull": change[0, changed], "squares": change[1, changed]})
+    blocks = np.array_split((state - start).ravel(), math.ceil(state.size / _BLOCK_FLOATS))
+    return pa.table({"block": range(len(blocks)), "change": [block.tobytes() for block in blocks]})
+
+
+def _add_up(changes: pa.Table) -> pa.Table:
+    total = _floats(changes["change"]).reshape(len(changes), -1).sum(axis=0, dtype=np.float64)
+    return pa.table({"block": changes["block"][:1], "change": [total.astype(np.float32).tobytes()]})
+
+
+def _floats(blocks: pa.ChunkedArray) -> np.ndarray:
+    return flattened(blocks.combine_chunks())[0].view(np.float32)
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_courier.llm.kernels import cut, flattened, map_groups, run_starts, slices, whole_text
+from cohort_courier.llm.kernels import cut, discarding_shuffles, flattened, map_groups, run_starts, slices, whole_text
 from cohort_courier.llm.suffix_arrays import (
     MergeScan,
     Sampling,
@@ -33,7 +33,7 @@ from cohort_courier.llm.suffix_arrays import (
     joined_spans,
     lowest_in_class,
 )
-from cohort_courier.session import map_batches, session_setting, shuffle_partitions
+from cohort_courier.session import map_batches, shuffle_partitions
 from cohort_courier.sources.storage import Storage
 from cohort_courier.sources.workspace import materialise, scratch_folder
 
@@ -120,8 +120,7 @@ class SuffixIndex:
 
         new = self._new_level(batches)
         scan = partial(_scan_shard, self._layout.sampling, len(self._levels), len(merging) if remember else None)
-        # Nothing reads the batch's shuffle once its level is stored, so its files can go at once.
-        with session_setting(self._spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        with discarding_shuffles(self._spark):
             map_groups(self._with_levels(batch).groupBy("shard"), scan, _LEVEL).write.insertInto(new.table)
         spans = materialise(self._spark.table(new.table).select(F.inline("spans")), "spans")
 
