@@ -30,14 +30,24 @@ def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     return Vocabulary.from_rank_file(read_tokenizer_file(spark, path))
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """The documents with `token_ids`, in place of any column of that name.
 
     Each match of SPLIT_PATTERN is encoded on its own, and there are no special tokens. A null or empty text has no
     tokens. The time is linear in a text's length, even for one endless word. Each row is encoded on its own, so
     repeated rows and null ids make no difference, and an empty table stays empty.
+
+    With `verify`, all ids are decoded again, and the job fails unless that gives back every text.
     """
-    return docs.withColumn("token_ids", of_texts(Encoder(vocabulary, split_pattern()), "array<int>"))
+    encode, decode = Encoder(vocabulary, split_pattern()), Decoder(vocabulary)
+
+    def verified(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        if not decode(ids).equals(texts.cast(pa.binary())):
+            raise ValueError("some tokens do not decode to their text")
+        return ids
+
+    return docs.withColumn("token_ids", of_texts(verified if verify else encode, "array<int>"))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
