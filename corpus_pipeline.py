@@ -46,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row `token_ids` and `n_tokens` in place of its text. A null or empty text has no tokens."""
-    encoded = encode_documents(docs, load_vocabulary(spark, tokenizer_path(queries.RANK_FILE)))
+    """Replace each text with `token_ids` that decode to it, and their number. A null or empty text has no tokens."""
+    encoded = encode_documents(docs, load_vocabulary(spark, tokenizer_path(queries.RANK_FILE)), verify=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
