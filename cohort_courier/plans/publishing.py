@@ -14,7 +14,7 @@ from cohort_courier.plans.inspection import inventory
 from cohort_courier.plans.run import Input, Run
 from cohort_courier.settings import Settings
 from cohort_courier.sources import transfer
-from cohort_courier.sources.delimited import BACKSLASH, DOUBLED
+from cohort_courier.sources.delimited import BACKSLASH, DOUBLED, HEADER_PIECE
 from cohort_courier.sources.delivery import DATA_COUNTS, MANIFEST, Delivery, data_path
 from cohort_courier.sources.workspace import shared_folder, small_table
 
@@ -41,7 +41,7 @@ def publish_with_checksums(
         staged = Delivery(spark, folder, run.delivery.dialect)
         # What would stop the copy is better found before the export than after it.
         run.delivery.check_room([table.name for table in exports], settings.output.manifest)
-        _refuse_other_pieces(staged, run.delivery)
+        _refuse_other_pieces(run.delivery)
         deliver(run.with_delivery(staged), exports)
         return _report(run.delivery, publish(staged, run.delivery, staging.verify_checksums))
 
@@ -60,7 +60,7 @@ def publish(staged: Delivery, delivery: Delivery, verify_checksums: bool = True)
     if not staged.is_complete():
         raise DeliveryError(f"{staged.folder} holds no complete export")
     tables, manifest = list(staged.declared_counts()), bool(staged.top_file(MANIFEST))
-    _refuse_other_pieces(staged, delivery)
+    _refuse_other_pieces(delivery, staged)
     delivery.begin(tables, manifest)
     paths = [*map(data_path, tables), *([MANIFEST] if manifest else []), DATA_COUNTS]
     waiting_counts = f"{delivery.folder}/{DATA_COUNTS}.unverified"
@@ -92,10 +92,17 @@ def _report(delivery: Delivery, published: list[Published]) -> DataFrame:
     return small_table(delivery.spark, counted, f"path string, record_count long, {columns}")
 
 
-def _refuse_other_pieces(staged: Delivery, delivery: Delivery) -> None:
-    """A copied piece replaces one of its own name, as left by a stopped attempt, but would mix with any others."""
-    if delivery.single_files:
-        return
-    for table in delivery.tables():
-        if set(delivery.storage.names(delivery.path(table))) - set(staged.storage.names(staged.path(table))):
-            raise DeliveryError(f"{delivery.path(table)} is from another export; publish pieces to a new folder")
+def _refuse_other_pieces(delivery: Delivery, staged: Delivery | None = None) -> None:
+    """Copied pieces replace those of an earlier publication that had no more of them, but would mix with any others.
+
+    As long as nothing is `staged`, only the names of the earlier pieces can be judged.
+    """
+    for table in () if delivery.single_files else delivery.tables():
+        present = set(delivery.storage.names(delivery.path(table))) - {HEADER_PIECE}
+        if staged and table in staged.tables():
+            copies = transfer.count_pieces(staged.spark, staged.path(table))
+            replaced = map(transfer.copied_name, range(1, copies))
+        else:
+            replaced = filter(transfer.COPIED_NAME.fullmatch, present)
+        if present - set(replaced):
+            raise DeliveryError(f"{delivery.path(table)} has pieces that would stay; publish to a new folder")

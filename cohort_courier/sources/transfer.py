@@ -6,6 +6,7 @@ its range at its own offset; elsewhere the file system is asked to concatenate t
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from functools import partial
@@ -21,10 +22,13 @@ from cohort_courier.errors import DeliveryError
 from cohort_courier.functions.crc32c import advance, crc32c
 from cohort_courier.functions.text import literal
 from cohort_courier.session import map_batches, shuffle_partitions
+from cohort_courier.sources.delimited import HEADER_PIECE
 from cohort_courier.sources.storage import Storage
 from cohort_courier.sources.workspace import scratch_folder
 
 RANGE_BYTES = 64 << 20
+COPIED_NAME = re.compile(r"part-\d{9}\.csv")
+
 _BLOCK_BYTES = 1 << 20
 
 
@@ -48,6 +52,7 @@ class _Range(NamedTuple):
 
     route: int
     piece: str
+    piece_no: int
     start: int
     length: int
     position: int
@@ -84,6 +89,16 @@ def copy_files(
         return {source: read.checksum for source, read in zip(targets, _transfer(spark, routes, with_crc))}
 
 
+def copied_name(piece_no: int) -> str:
+    """Copied pieces are numbered on from their header, so that a later copy writes over an earlier one."""
+    return f"part-{piece_no:09d}.csv"
+
+
+def count_pieces(spark: SparkSession, path: str) -> int:
+    """How many files a copy of this file or folder has."""
+    return _pieces(spark, [path]).count()
+
+
 @contextmanager
 def single_file(spark: SparkSession, target: str) -> Iterator[str]:
     """A path to write pieces to. When the block ends they become the file `target` and are removed.
@@ -138,17 +153,19 @@ def _transfer(
     return [Reading(Checksum(size, f"{crc:08x}" if with_crc else None), lines) for size, crc, lines in totals]
 
 
+def _pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).where("length > 0")
+
+
 def _ranges(spark: SparkSession, routes: list[_Route]) -> DataFrame:
     """The sources' pieces in name order, cut into rows of _Range. Only their names and sizes are read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     cases = " ".join(
         f"WHEN startswith(concat(path, '/'), {literal(route.source + '/')}) "
         f"THEN struct({number} AS route, {f'{RANGE_BYTES}L' if route.at_offsets else 'length'} AS step)"
         for number, route in enumerate(routes)
     )
     pieces = (
-        listing.load([route.source for route in routes])
-        .where("length > 0")
+        _pieces(spark, [route.source for route in routes])
         .selectExpr("path AS piece", "length AS size", f"inline(array(CASE {cases} END))")
         .coalesce(shuffle_partitions(spark))
     )
@@ -156,10 +173,12 @@ def _ranges(spark: SparkSession, routes: list[_Route]) -> DataFrame:
         "*",
         "sum(size) OVER (PARTITION BY route ORDER BY piece) - size AS bytes_before",
         "sum(size) OVER (PARTITION BY route) AS total",
+        "row_number() OVER (PARTITION BY route ORDER BY piece) - 1 AS piece_no",
     )
     return placed.selectExpr("*", "explode(sequence(0L, size - 1, step)) AS start").selectExpr(
         "route",
         "piece",
+        "piece_no",
         "start",
         "least(step, size - start) AS length",
         "bytes_before + start AS position",
@@ -173,6 +192,7 @@ def _file_ranges(spark: SparkSession, path: str) -> DataFrame:
     return spark.range(0, size, RANGE_BYTES, 1).selectExpr(
         "0 AS route",
         f"{literal(path)} AS piece",
+        "0 AS piece_no",
         "id AS start",
         f"least({RANGE_BYTES}, {size} - id) AS length",
         "id AS position",
@@ -216,7 +236,9 @@ def _sink(part: _Range, route: _Route) -> Iterator[Callable[[bytes], object]]:
             stream.seek(part.position)
             yield stream.write
     else:
-        system, path = _file_system(route.target + part.piece.removeprefix(route.source))
+        name = part.piece.removeprefix(route.source)
+        name = name if name in ("", f"/{HEADER_PIECE}") else f"/{copied_name(part.piece_no)}"
+        system, path = _file_system(route.target + name)
         system.create_dir(path.rpartition("/")[0])
         with system.open_output_stream(path, compression=None) as stream:
             yield stream.write

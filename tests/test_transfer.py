@@ -157,6 +157,17 @@ def test_a_copy_that_differs_fails_unless_the_check_is_off(spark, odd, placed, t
     assert set(tuples(unchecked.select("crc32c", "matches"))) == {(None, None)}
 
 
+def test_a_publication_as_pieces_can_be_repeated_unless_old_pieces_would_stay(spark, odd, empty, placed, tmp_path):
+    site = placed(tables=("person", "observation"))
+    assert tuples(publishing.publish_with_checksums(spark, empty, site))[0][1] == 0
+    first, second = (tuples(publishing.publish_with_checksums(spark, odd, site)) for _ in range(2))
+    assert first == second and first[0][1] == len(odd_rows("observation"))
+    sent = file_bytes(tmp_path / "delivery")
+    with pytest.raises(DeliveryError, match="pieces that would stay"):
+        publishing.publish_with_checksums(spark, empty, site)
+    assert file_bytes(tmp_path / "delivery") == sent
+
+
 def test_pieces_are_not_published_over_an_earlier_delivery(spark, odd, placed):
     site = placed(tables=("person",))
     Delivery(spark, site.output.folder).write_table("person", spark.range(3))
