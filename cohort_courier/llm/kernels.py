@@ -67,12 +67,24 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)]))
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The integer columns of a stream that is sorted by its first, in parts that divide no value of that column."""
+    waiting = None
+    for batch in filter(len, batches):
+        arrived = np.array([column.to_numpy() for column in batch.columns], np.int64)
+        columns = arrived if waiting is None else np.hstack([waiting, arrived])
+        whole, waiting = np.hsplit(columns, [np.searchsorted(columns[0], columns[0, -1])])
+        yield whole
+    if waiting is not None:
+        yield waiting
+
+
 def flattened(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values in a row, and the len(values) + 1 places at which values start or end."""
     values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
 def cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_courier.llm.kernels import of_texts
+from cohort_courier.llm.kernels import of_texts, whole_groups
 from cohort_courier.llm.selection import copies_of, row_key
 from cohort_courier.llm.tiles import TILE, spanning_links, with_tiles
 from cohort_courier.operators.components import smallest_connected
@@ -117,13 +117,7 @@ def _segment_counts() -> Column:
 
 
 def _links_in_tiles(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search a stream that is sorted by tile. A batch's last tile may go on, so it waits for the next batch."""
-    waiting = np.empty((3, 0), np.int64)
-    for batch in filter(len, batches):
-        rows = np.hstack([waiting, [column.to_numpy() for column in batch.columns]])
-        whole, waiting = np.hsplit(rows, [np.searchsorted(rows[0], rows[0, -1])])
-        yield _links(max_distance, *whole)
-    yield _links(max_distance, *waiting)
+    return (_links(max_distance, *columns) for columns in whole_groups(batches))
 
 
 def _links(max_distance: int, tiles: np.ndarray, fingerprints: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:

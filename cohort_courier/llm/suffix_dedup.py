@@ -6,13 +6,16 @@ from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_courier.llm.kernels import column_function, whole_text
+from cohort_courier.llm.kernels import column_function, run_starts, whole_groups, whole_text
+from cohort_courier.llm.suffix_arrays import joined_spans
 from cohort_courier.llm.suffix_index import SHARD_BYTES, SuffixIndex, fitting_layout
 from cohort_courier.operators.lookup import Lookup
+from cohort_courier.session import map_batches
 from cohort_courier.sources.workspace import intermediate_path, store, temporary_tables
 
 
@@ -72,13 +75,17 @@ def _by_ascending_id(docs: DataFrame, batches: int) -> list[DataFrame]:
 
 def _maximal_runs(spans: DataFrame) -> DataFrame:
     """Join each document's overlapping or touching spans. Their number is bounded by the document's length."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "stop")
-    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("opens", F.col("start") > reached)
-    run_no = F.count_if("opens").over(in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    runs = marked.withColumn("run_no", run_no).groupBy("doc_id", "run_no")
-    runs = runs.agg(F.struct(F.min("start").alias("start"), F.max("stop").alias("stop")).alias("span"))
-    return runs.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    by_document = spans.repartition("doc_id").sortWithinPartitions("doc_id")
+    return map_batches(by_document, _runs_per_document, "doc_id long, spans array<struct<start: int, stop: int>>")
+
+
+def _runs_per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for columns in whole_groups(batches):
+        doc_ids, *edges = joined_spans(*columns).flatten()
+        firsts = np.flatnonzero(run_starts(doc_ids.to_numpy()))
+        runs = pa.StructArray.from_arrays(edges, ["start", "stop"])
+        spans = pa.ListArray.from_arrays(np.append(firsts, len(runs)), runs)
+        yield pa.record_batch({"doc_id": doc_ids.take(firsts), "spans": spans})
 
 
 def _without_spans(join: Callable[[Iterator[bytes]], bytes | str], kind: pa.DataType) -> Column:

@@ -45,6 +45,7 @@ _LEVEL = f"shard int, entries binary, {_SPANS}"
 # A row holds megabytes, so Parquet must look at the size of its pages and row groups after each one.
 _LEVEL_OPTIONS = {
     "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 2,
     "parquet.enable.dictionary": "false",
     "parquet.block.size": 8 << 20,
     "parquet.page.size.row.check.min": 1,
