@@ -149,7 +149,8 @@ def train_quality_model(
     sample = Lookup.stored(drawn.orderBy("draw", "doc_id").limit(training.max_examples), "doc_id")
     shards = max(1, math.ceil(sample.rows.count() / training.shard_examples))
     examples = sample.attach(docs.select("doc_id", whole_text().alias("text")), "inner")
-    dealt = examples.select("text", "label", "draw", F.pmod("draw", F.lit(shards)).alias("shard")).groupBy("shard")
+    examples = examples.select("text", "label", "draw", F.pmod("draw", F.lit(shards)).cast("int").alias("shard"))
+    dealt = examples.repartitionById(shards, "shard").groupBy("shard")
 
     state = np.zeros((2, features.width), np.float32)
     for _ in range(training.mixings):
