@@ -52,22 +52,26 @@ class Lookup:
     def fits_broadcast(self) -> bool:
         return self.byte_count <= _broadcast_limit(self.rows.sparkSession)
 
-    def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """The facts with the other columns of their key's row; with "inner", only those that have one."""
+    def attach(self, facts: DataFrame, how: str = "left", fact_keys: DataFrame | None = None) -> DataFrame:
+        """The facts with the other columns of their key's row; with "inner", only those that have one.
+
+        Where keys are costly to compute, `fact_keys` can name a narrow table that has the key of each fact already.
+        Hot keys are then sought there, and the facts are read only once.
+        """
         if self.fits_broadcast:
             joined = facts.join(F.broadcast(self.rows), self._keys, how)
         else:
-            joined = self._shuffled_join(facts, how)
+            joined = self._shuffled_join(facts, how, facts if fact_keys is None else fact_keys)
         added = [name for name in self.rows.columns if name not in self._keys]
         return joined.selectExpr(*map(quoted, facts.columns + added))
 
-    def _shuffled_join(self, facts: DataFrame, how: str) -> DataFrame:
+    def _shuffled_join(self, facts: DataFrame, how: str, fact_keys: DataFrame) -> DataFrame:
         # Cast to one type, an id hashes alike whether a side stores it as int, bigint or decimal.
         keys = [F.col(field.name).try_cast(field.dataType) for field in self.rows.select(self._keys).schema]
         # Where a task's share of these rows fits in memory, the facts need not be sorted.
         share = self.byte_count / shuffle_partitions(facts.sparkSession)
         method = "shuffle_hash" if share <= _HASH_TABLE_BYTES else "merge"
-        hot = hot_slots(facts, keys)
+        hot = hot_slots(fact_keys, keys)
         if not hot:
             return facts.join(self.rows.hint(method), self._keys, how)
         # The input partition divides even identical rows, and is the same when a lost task runs again.

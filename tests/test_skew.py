@@ -142,6 +142,13 @@ def test_the_sites_statements_spread_a_hot_key_over_tasks(spark, empty, notes, a
     assert busiest_share(plan_table(run, table).rows) > 0.33
 
 
+def test_hot_keys_can_be_found_without_reading_the_facts(spark, facts, as_if_large):
+    people = Lookup(spark.range(30_000).selectExpr("id AS person_id", "-id AS detail"), "person_id")
+    unreadable = facts.withColumn("person_id", F.expr("IF(person_id > 0, raise_error('read'), person_id)"))
+    assert "_salt" in plan_of(people.attach(unreadable, fact_keys=facts.select("person_id")))
+    assert bag(people.attach(facts, fact_keys=facts.limit(0))) == bag(people.attach(facts))
+
+
 def test_even_keys_have_no_hot_slots(spark):
     assert hot_slots(spark.range(50_000), ["id"]) == hot_slots(spark.range(0), ["id"]) == {}
 
