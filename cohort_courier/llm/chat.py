@@ -17,6 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohort_courier.llm.prefix_sums import with_sum_before
+from cohort_courier.operators.lookup import Lookup
+
 TURNS_PER_PART = 1024
 
 
@@ -98,30 +101,47 @@ class ChatTemplate:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Rows (conv_id, turn, role, text) as training examples: `conv_id`, `part_no`, `formatted` and `segments`.
+    """Rows (conv_id, turn, role, text) as examples: `conv_id`, `part_no`, `n_parts`, `formatted` and `segments`.
 
-    `segments` is the loss mask: the formatted text in consecutive pieces, each marked as learned or not. A part
-    covers `turns_per_part` turn numbers, so an endless conversation is spread over many tasks; its parts in the order
-    of `part_no` make up the whole. Each part is parsed once more as a whole, and the job fails unless that gives back
-    its turns.
+    `segments` is the loss mask: the formatted text in consecutive pieces, each marked as learned or not. A part holds
+    up to `turns_per_part` turns, however they are numbered, so an endless conversation is spread over many tasks; its
+    parts in the order of `part_no` make up the whole. Each part is parsed once more as a whole, and the job fails
+    unless that gives back its turns.
 
     A null role or text is empty, and texts of any length are kept whole. Turns without a number come last. Turns of
     the same number are ordered by role and text, and repeated rows all stay. Rows without a `conv_id` are one
     conversation. Other columns are ignored, and an empty table gives an empty result.
     """
+    if turns_per_part < 1:
+        raise ValueError("a part needs room for at least one turn")
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     said = _each_field(F.struct("role", "text"), lambda value: F.coalesce(F.make_valid_utf8(value), F.lit("")))
     rows = turns.select("conv_id", number.alias("number"), said.alias("said"))
-    parts = rows.groupBy("conv_id", F.expr(f"number DIV {turns_per_part:d} AS part_no"))
+    parts = _with_parts(rows, turns_per_part).groupBy("conv_id", "part_no", "n_parts")
     parts = parts.agg(F.sort_array(F.collect_list(F.struct("number", "said")))["said"].alias("turns"))
 
     rendered = parts.withColumn("rendered", F.array_join(F.transform("turns", template.render), ""))
     failure = F.raise_error(F.format_string("conversation %s cannot be recovered from its formatted text", "conv_id"))
     proven = F.when(template.parse(F.col("rendered")) == F.col("turns"), F.col("rendered")).otherwise(failure)
-    formatted = rendered.select("conv_id", "part_no", proven.alias("formatted"))
+    formatted = rendered.select("conv_id", "part_no", "n_parts", proven.alias("formatted"))
     return formatted.withColumn("segments", template.segments(F.col("formatted")))
 
 
+def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """The turns with `part_no` and `n_parts`. Only those of conversations with several parts are put in order."""
+    # Wrapped in a struct, a null id can be joined by.
+    keyed = rows.withColumn("conversation", F.struct("conv_id"))
+    sizes = keyed.groupBy("conversation").agg(F.ceil(F.count("*") / turns_per_part).alias("n_parts"))
+    long = Lookup.stored(sizes.where("n_parts > 1"), "conversation")
+    one_part = {"part_no": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    if not long.byte_count:
+        return keyed.withColumns(one_part)
+    sized = long.attach(keyed)
+    placed = with_sum_before(sized.where("n_parts > 1"), "place", F.lit(1), "conversation", ["number", "said"])
+    divided = placed.withColumn("part_no", F.expr(f"place DIV {turns_per_part:d}")).drop("place")
+    return sized.where("n_parts IS NULL").withColumns(one_part).unionByName(divided)
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 

@@ -16,7 +16,6 @@ from cohort_courier.llm.simhash import simhash_groups
 from cohort_courier.llm.suffix_dedup import cut_repeats, find_repeats
 from cohort_courier.llm.token_counts import TokenCounter, count_tokens
 from cohort_courier.llm.tokenizer_files import tokenizer_path
-from cohort_courier.operators.id_sets import IdSet
 from cohort_courier.sources.workspace import unused_path
 
 GOOD_SCORE = 0.3
@@ -124,27 +123,12 @@ def conversation_digests(
     SHA-256 takes its input in one piece, so the parts of a long conversation meet again here. Others skip that step.
     """
 
-    def read_back(rows: DataFrame) -> DataFrame:
-        parts = format_conversations(rows, template, turns_per_part)
-        lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-        learned = F.transform(F.filter("segments", lambda segment: segment["loss"])["text"], template.unescape)
-        part = F.struct(
-            "part_no",
-            F.size("turns").alias("n_turns"),
-            F.length("formatted").alias("chars"),
-            F.array_join(lines, "").alias("lines"),
-            F.array_join(learned, "").alias("learned"),
-        )
-        return parts.withColumn("turns", template.parse(F.col("formatted"))).select("conv_id", part.alias("part"))
-
     def total(numbers: Column) -> Column:
         return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
 
-    turns = turns.select("conv_id", "turn", "role", "text")
-    in_parts = IdSet.repeated_in(format_conversations(turns, template, turns_per_part), "conv_id")
-    flagged, is_long = in_parts.flag(turns, "in_parts"), F.expr("in_parts OR conv_id IS NULL")
-    long = read_back(flagged.where(is_long)).groupBy("conv_id").agg(F.sort_array(F.collect_list("part")))
-    whole = read_back(flagged.where(~is_long)).select("conv_id", F.array("part").alias("parts")).union(long)
+    parts = _read_back(format_conversations(turns, template, turns_per_part), template)
+    long = parts.where("n_parts > 1").groupBy("conv_id").agg(F.sort_array(F.collect_list("part")))
+    whole = parts.where("n_parts = 1").select("conv_id", F.array("part").alias("parts")).union(long)
     return whole.select(
         "conv_id",
         total(F.col("parts.n_turns")).alias("n_turns"),
@@ -155,6 +139,21 @@ def conversation_digests(
     )
 
 
+def _read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    """What the parser and the loss mask find in each formatted part, as the struct `part`."""
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    learned = F.transform(F.filter("segments", lambda segment: segment["loss"])["text"], template.unescape)
+    part = F.struct(
+        "part_no",
+        F.size("turns").alias("n_turns"),
+        F.length("formatted").alias("chars"),
+        F.array_join(lines, "").alias("lines"),
+        F.array_join(learned, "").alias("learned"),
+    )
+    parsed = formatted.withColumn("turns", template.parse(F.col("formatted")))
+    return parsed.select("conv_id", "n_parts", part.alias("part"))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 

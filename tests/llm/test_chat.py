@@ -88,5 +88,16 @@ def test_odd_rows_and_a_conversation_in_many_parts(spark, either_size):
     assert bag(parts.where("conv_id = 4").select(F.size("segments"))) == {(150,): 40}
 
 
+def test_parts_are_bounded_however_the_turns_are_numbered(spark, either_size):
+    rows = [(None, None, "user", f"no number {n}") for n in range(230)] + [(1, 0, "assistant", "the same row")] * 230
+    rows += [(2, 10**9 * n, "user", "numbered by the clock") for n in range(50)]
+    turns = turns_of(spark, rows)
+    parts = format_conversations(turns, turns_per_part=50)
+    expected = [(conv_id, n, 5, size) for conv_id in (None, 1) for n, size in enumerate([50, 50, 50, 50, 30])]
+    assert tuples(parts.selectExpr(*parts.columns[:3], "size(segments) DIV 3")) == [*expected, (2, 0, 1, 50)]
+    report = conversation_digests(turns, turns_per_part=50)
+    assert bag(report.drop("formatted_chars")) == Counter(digests_from_the_source(rows))
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert conversation_digests(turns_of(spark, [])).collect() == []
