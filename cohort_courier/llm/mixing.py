@@ -13,8 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_courier.functions.running import with_total_before
 from cohort_courier.llm.kernels import whole_text
+from cohort_courier.llm.prefix_sums import with_sum_before
 from cohort_courier.llm.selection import copies_of, row_key
 from cohort_courier.operators.lookup import Lookup
 from cohort_courier.sources.workspace import materialise
@@ -63,7 +63,7 @@ def plan_mix(docs: DataFrame, weight: Column, share: float = 1.0, max_copies: in
         }
     )
     rated = Lookup.stored(sources, "source_key").attach(sizes).withColumn("tie", F.xxhash64(F.lit(seed), "row_key"))
-    lined_up = _with_sum_before(rated, "before", F.col("expected"), "source_no", ["size", "tie", "row_key"])
+    lined_up = with_sum_before(rated, "before", F.col("expected"), "source_no", ["size", "tie", "row_key"])
     copies = F.expr("bigint(floor(offset + before + expected) - floor(offset + before)) AS copies")
     return lined_up.select("doc_id", "row_key", "source", "size", "source_size", "target", copies)
 
@@ -72,13 +72,13 @@ def mix_documents(docs: DataFrame, weight: Column, share: float = 1.0, max_copie
     """The mix of `plan_mix` itself: each document with all its columns, id included, once for each of its copies."""
     plan = plan_mix(docs, weight, share, max_copies, seed)
     wanted = plan.groupBy("row_key").agg(F.count("*").alias("n_rows"), F.sum("copies").alias("copies"))
-    return copies_of(docs, wanted, ["source", "text"])
+    return copies_of(docs, wanted, ["source", "text"], all_keys=plan)
 
 
 def _targets(sizes: DataFrame, weight: Column, share: float, max_copies: int) -> DataFrame:
     """Each source's number, size and target. There may be as many sources as documents."""
     totals = sizes.groupBy("source", "source_key").agg(F.sum("size").alias("source_size"), F.lit(0).alias("corpus"))
-    numbered = _with_sum_before(totals, "source_no", F.lit(1), "corpus", [F.col("source").asc_nulls_last()])
+    numbered = with_sum_before(totals, "source_no", F.lit(1), "corpus", [F.col("source").asc_nulls_last()])
     room = F.col("source_size").cast("double") * max_copies
     sources = materialise(numbered.withColumns({"weight": F.greatest(weight, F.lit(0.0)), "room": room}), "sources")
     target = F.least("room", F.col("weight") * _words_per_weight(sources, share))
@@ -96,9 +96,3 @@ def _words_per_weight(sources: DataFrame, share: float) -> float:
         if full <= full_before or higher is None:
             return rate
         rate, full_before = higher, full
-
-
-def _with_sum_before(rows: DataFrame, name: str, amount: Column, group: str, order: list[Column | str]) -> DataFrame:
-    """A prefix sum within each group, over ranges of about equal size, so that a large group takes many tasks."""
-    ranges = rows.repartitionByRange(group, *order).withColumn("range_no", F.spark_partition_id())
-    return with_total_before(materialise(ranges, "ranges"), name, amount, group, "range_no", order)

@@ -16,21 +16,22 @@ def row_key(*columns: str) -> Column:
     return F.concat_ws(":", "doc_id", F.expr(row_hash(columns))).alias("row_key")
 
 
-def one_row_each(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def one_row_each(rows: DataFrame, wanted: DataFrame, key: str, all_keys: DataFrame) -> DataFrame:
     """One of the rows for each wanted key, with the other columns of `wanted`.
 
     `wanted.n_rows` says how many of the rows have that key. Only keys with several are grouped, after each task
-    has dropped its own repeats, so a text with a billion copies moves once per task.
+    has dropped its own repeats, so a text with a billion copies moves once per task. `all_keys` is a narrow table
+    with the key of every row, which spares a pass over the texts in search of hot keys.
     """
     lookup = Lookup.stored(wanted, key)
-    found = lookup.attach(rows, "inner")
+    found = lookup.attach(rows, "inner", all_keys)
     if not lookup.rows.where("n_rows > 1").isEmpty():
         found = found.where("n_rows = 1").unionByName(found.where("n_rows > 1").dropDuplicates([key]))
     return found.drop("n_rows")
 
 
-def copies_of(docs: DataFrame, wanted: DataFrame, key_columns: Sequence[str]) -> DataFrame:
+def copies_of(docs: DataFrame, wanted: DataFrame, key_columns: Sequence[str], all_keys: DataFrame) -> DataFrame:
     """The documents with all their columns, each as often as `wanted` (row_key, n_rows, copies) says."""
     packed = docs.select(row_key(*key_columns), F.struct("*").alias("document"))
-    found = one_row_each(packed, wanted.where("copies > 0"), "row_key")
+    found = one_row_each(packed, wanted.where("copies > 0"), "row_key", all_keys)
     return found.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")

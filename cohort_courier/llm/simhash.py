@@ -66,9 +66,10 @@ def simhash_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row of each group of `simhash_groups`, with all its columns: the one with the smallest id."""
-    first = simhash_groups(docs, shingle_words, max_distance).where("doc_id <=> component_id")
+    groups = simhash_groups(docs, shingle_words, max_distance)
+    first = groups.where("doc_id <=> component_id")
     wanted = first.groupBy("row_key").agg(F.count("*").alias("n_rows"), F.lit(1).alias("copies"))
-    return copies_of(docs, wanted, ["text"])
+    return copies_of(docs, wanted, ["text"], all_keys=groups)
 
 
 def close_fingerprints(points: DataFrame, max_distance: int, block_rows: int) -> DataFrame:

@@ -1,7 +1,8 @@
 """Token counts through a cache, so that a text is tokenized once per tokenizer, however often it comes back.
 
-The cache is a Parquet table of (tokenizer_digest, content_digest, n_tokens), partitioned by the first. It is only
-ever appended to. A new vocabulary or library version has another digest, and so never meets stale counts.
+The cache is a Parquet table of (tokenizer_digest, run, content_digest, n_tokens), partitioned by the first two. Each
+run appends a partition of its own, so runs that overlap don't disturb each other's writes. A new vocabulary or
+library version has another digest, and so never meets stale counts.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from importlib.metadata import version
@@ -27,8 +29,9 @@ from cohort_courier.llm.selection import one_row_each
 from cohort_courier.llm.tokenizer_files import read_tokenizer_file
 from cohort_courier.llm.word_memo import WordMemo
 from cohort_courier.operators.lookup import Lookup
-from cohort_courier.sources.workspace import Tally, materialise, stored_or_empty
+from cohort_courier.sources.workspace import Tally, materialise, store, stored_or_empty
 
+_CACHE = "content_digest binary, n_tokens long, run string"
 # The libraries build a large object for each input and each token, so they get little at a time.
 _WORDS_AT_ONCE = 4096
 _BYTES_AT_ONCE = 256 << 10
@@ -71,21 +74,28 @@ def count_tokens(
     content = content.withColumn("content_digest", F.unhex(F.sha2("text", 256)))
     n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
     digests = materialise(content.select("doc_id", "content_digest", n_bytes), "digests")
-    distinct = digests.groupBy("content_digest").agg(F.count("*").alias("n_rows"))
-    partition = f"{cache_folder}/tokenizer_digest={counter.digest}"
-
-    def cached() -> DataFrame:
-        return stored_or_empty(docs.sparkSession, partition, StructType.fromDDL("content_digest binary, n_tokens long"))
 
-    missing = Tally(distinct.join(cached(), "content_digest", "left_anti"))
-    misses = materialise(missing.rows, "misses")
+    partition = f"{cache_folder}/tokenizer_digest={counter.digest}"
+    cached = stored_or_empty(docs.sparkSession, partition, StructType.fromDDL(_CACHE)).drop("run")
+    joined = _first_holders(digests).join(cached, "content_digest", "left").dropDuplicates(["content_digest"])
+    missing = Tally(joined, "n_tokens IS NULL")
+    distinct = materialise(missing.rows, "distinct")
+    counts = distinct.where("n_tokens IS NOT NULL").select("content_digest", "n_tokens")
     if missing.total:
-        texts = one_row_each(content.drop("doc_id"), misses, "content_digest")
-        counted = texts.select("content_digest", of_texts(counter.count, "long").alias("n_tokens"))
-        counted.write.mode("append").parquet(partition)
-
-    needed = cached().join(distinct, "content_digest", "left_semi").dropDuplicates(["content_digest"])
-    return Lookup.stored(needed, "content_digest").attach(digests).drop("content_digest")
+        # A miss is fetched from one document, so its copies are neither grouped nor a hot key.
+        holder = F.struct("content_digest", "doc_id").alias("holder")
+        misses = distinct.where("n_tokens IS NULL").select(holder, "n_rows")
+        texts = one_row_each(content.select(holder, "text"), misses, "holder", all_keys=digests.select(holder))
+        counted = texts.select("holder.content_digest", of_texts(counter.count, "long").alias("n_tokens"))
+        counts = counts.union(store(counted, f"{partition}/run={uuid.uuid4()}"))
+    return Lookup.stored(counts, "content_digest").attach(digests).drop("content_digest")
+
+
+def _first_holders(digests: DataFrame) -> DataFrame:
+    """Each distinct digest with the smallest `doc_id` that has it, and the `n_rows` that have both."""
+    holders = digests.groupBy("content_digest", "doc_id").agg(F.count("*").alias("n_rows"))
+    first = holders.groupBy("content_digest").agg(F.min(F.struct("doc_id", "n_rows")).alias("first"))
+    return first.select("content_digest", "first.*")
 
 
 class _JsonCounter:

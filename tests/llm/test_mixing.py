@@ -55,9 +55,10 @@ def test_the_mix_depends_on_the_seed_and_not_on_partitions(spark, configure):
     assert bag(plan_mix(docs.repartition(11), weight)) == first != bag(plan_mix(docs, weight, seed=1))
 
 
-def test_copies_of_one_text_in_one_source_are_summed_by_many_tasks(spark, as_if_large, configure):
-    configure({"spark.sql.shuffle.partitions": "24"})
-    docs = spark.range(6000).selectExpr("id AS doc_id", "'one text' AS text", "'hot' AS source")
+@pytest.mark.parametrize("doc_id", ["id", "7L"], ids=["copies", "repeated rows"])
+def test_copies_of_one_text_in_one_source_are_summed_by_many_tasks(spark, as_if_large, configure, doc_id):
+    configure({"spark.sql.shuffle.partitions": "24", "spark.sql.files.minPartitionNum": "24"})
+    docs = spark.range(0, 6000, 1, 24).selectExpr(f"{doc_id} AS doc_id", "'one text' AS text", "'hot' AS source")
     plan = plan_mix(docs, named_weights({"hot": 1}), share=0.25)
     loads = plan.groupBy(F.spark_partition_id()).agg(F.sum("copies")).collect()
     assert sum(copies for _, copies in loads) == 1500 and max(copies for _, copies in loads) < 400

@@ -57,10 +57,25 @@ def test_only_distinct_misses_are_counted_and_appended(spark, tmp_path, either_s
 def test_an_entry_that_was_appended_twice_doubles_no_row(spark, tmp_path):
     docs, partition = documents(spark, [(1, "a")]), f"{tmp_path}/tokenizer_digest=made-up"
     count_tokens(docs, always(7), str(tmp_path))
-    spark.read.parquet(partition).write.mode("append").parquet(partition)
+    spark.read.parquet(partition).drop("run").write.parquet(f"{partition}/run=overlapping")
     assert tuples(count_tokens(docs, always(8), str(tmp_path))) == [(1, 1, 7)]
 
 
+def test_what_an_unfinished_run_has_written_is_neither_read_nor_removed(spark, tmp_path):
+    unfinished = tmp_path / "tokenizer_digest=made-up" / "run=unfinished" / "_temporary" / "part-0.parquet"
+    unfinished.parent.mkdir(parents=True)
+    unfinished.write_text("half a file, made up for the test")
+    assert tuples(count_tokens(documents(spark, [(1, "a")]), always(7), str(tmp_path))) == [(1, 1, 7)]
+    assert unfinished.exists()
+
+
+def test_copies_repeated_rows_and_rows_without_an_id_are_counted_once(spark, tmp_path, either_size):
+    rows = [(n, "copy") for n in range(300)] + [(300, "repeat")] * 300 + [(None, "no id")] * 2 + [(None, "copy")]
+    counts = count_tokens(documents(spark, rows), always(5), str(tmp_path))
+    assert bag(counts) == Counter((doc_id, len(text), 5) for doc_id, text in rows)
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+
+
 def test_odd_rows_each_get_their_count(spark, tmp_path):
     rows, counter = odd_documents(prose(3, 100_000)), TokenCounter.from_file(spark, tokenizer_path("byte_bpe_50k.json"))
     texts = [text or "" for _, text in rows]
