@@ -29,11 +29,12 @@ from cohort_courier.llm.kernels import (
     whole_text,
 )
 from cohort_courier.operators.lookup import Lookup
+from cohort_courier.sources.workspace import Tally, materialise, temporary_tables
 
 _SLICE_BYTES = 2 << 20
 # A shard changes most slots, so its changes travel as dense blocks.
 _CHANGES = "block long, change binary"
-_BLOCK_FLOATS = 1 << 17
+_BLOCK_FLOATS = 1 << 15
 _MIXER = np.uint64(0x9E37_79B9_7F4A_7C15)
 _SPACE, _WORD, _MARK = range(3)
 _BYTE_KINDS = np.full(256, _WORD, np.uint8)
@@ -102,12 +103,14 @@ class Training:
     """How a classifier is fitted.
 
     At most `max_examples` labelled documents are used, chosen by a hash of their id. They are dealt into shards of
-    about `shard_examples`. Each task makes `passes` over its shard, and the tasks are averaged `mixings` times.
-    `alpha` and `beta` set each slot's learning rate; `l1` keeps the weights sparse and `l2` small.
+    about `shard_examples`, or fewer where these would have more than `shard_bytes` of text. Each task makes `passes`
+    over its shard, and the tasks are averaged `mixings` times. `alpha` and `beta` set each slot's learning rate; `l1`
+    keeps the weights sparse and `l2` small.
     """
 
     max_examples: int = 200_000
     shard_examples: int = 4000
+    shard_bytes: int = 32 << 20
     mixings: int = 2
     passes: int = 3
     alpha: float = 4.0
@@ -116,6 +119,10 @@ class Training:
     l2: float = 0.001
     seed: int = 0
 
+    def shards(self, examples: int, text_bytes: int) -> int:
+        wanted = math.ceil(max(examples / self.shard_examples, text_bytes / self.shard_bytes))
+        return max(1, min(wanted, examples))
+
     def weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The leader: the weights that minimise the regularised loss so far, given its two running sums."""
         shrunk = pull - pull.clip(-self.l1, self.l1)
@@ -143,24 +150,13 @@ def train_quality_model(
     as their mean, and a repeated document counts each time. Without any example, every score is 0.5. The model does
     not depend on how the input is partitioned.
     """
-    usable = labels.select("doc_id", F.col("label").cast("double")).dropna().join(docs, "doc_id", "left_semi")
-    known = usable.groupBy("doc_id").agg(F.avg("label").alias("label"))
-    drawn = known.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
-    sample = Lookup.stored(drawn.orderBy("draw", "doc_id").limit(training.max_examples), "doc_id")
-    shards = max(1, math.ceil(sample.rows.count() / training.shard_examples))
-    examples = sample.attach(docs.select("doc_id", whole_text().alias("text")), "inner")
-    examples = examples.select("text", "label", "draw", F.pmod("draw", F.lit(shards)).cast("int").alias("shard"))
-    dealt = examples.repartitionById(shards, "shard").groupBy("shard")
-
-    state = np.zeros((2, features.width), np.float32)
-    for _ in range(training.mixings):
-        learn = partial(_follow_leader, features, training, state.copy())
-        with discarding_shuffles(docs.sparkSession):
-            changes = map_groups(dealt, learn, _CHANGES)
-            summed = map_groups(changes.groupBy("block"), _add_up, _CHANGES).toArrow().sort_by("block")
-        if len(summed):
-            state += _floats(summed["change"]).reshape(state.shape) / shards
-    return QualityModel(features, training.weights(*state))
+    with temporary_tables(docs.sparkSession):
+        texts = docs.select("doc_id", whole_text().alias("text"))
+        # The corpus is read once. Every pass over the examples starts from this small table.
+        text_bytes = Tally(_drawn_labels(docs, labels, training).attach(texts, "inner"), "octet_length(text)")
+        examples = materialise(text_bytes.rows, "examples")
+        shards = training.shards(examples.count(), text_bytes.total)
+        return QualityModel(features, _fitted_weights(examples, shards, features, training))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -172,6 +168,31 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.withColumn("score", of_texts(model.scores, "double", _SLICE_BYTES))
 
 
+def _drawn_labels(docs: DataFrame, labels: DataFrame, training: Training) -> Lookup:
+    """The `label` and random `draw` of the `max_examples` labelled documents with the lowest draws."""
+    usable = labels.select("doc_id", F.col("label").cast("double")).dropna().join(docs, "doc_id", "left_semi")
+    known = Tally(usable.groupBy("doc_id").agg(F.avg("label").alias("label")))
+    drawn = materialise(known.rows, "labels").withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
+    # Draws are uniform, so only about twice the wanted number has to reach the task that ranks them.
+    share = (2 * training.max_examples + 100) / max(known.total, 1)
+    low = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share)
+    return Lookup.stored(low.orderBy("draw", "doc_id").limit(training.max_examples), "doc_id")
+
+
+def _fitted_weights(examples: DataFrame, shards: int, features: Features, training: Training) -> np.ndarray:
+    sharded = examples.select("text", "label", "draw", F.pmod("draw", F.lit(shards)).cast("int").alias("shard"))
+    dealt = sharded.repartitionById(shards, "shard").groupBy("shard")
+    state = np.zeros((2, features.width), np.float32)
+    for _ in range(training.mixings):
+        learn = partial(_follow_leader, features, training, state.copy())
+        with discarding_shuffles(examples.sparkSession):
+            changes = map_groups(dealt, learn, _CHANGES)
+            summed = map_groups(changes.groupBy("block"), _add_up, _CHANGES).toArrow().sort_by("block")
+        if len(summed):
+            state += _floats(summed["change"]).reshape(state.shape) / shards
+    return training.weights(*state)
+
+
 def _follow_leader(features: Features, training: Training, start: np.ndarray, shard: pa.Table) -> pa.Table:
     """How the running sums change when the shard's examples are learned one after another."""
     shard = shard.sort_by([("draw", "ascending"), ("text", "ascending")])

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cohort_courier.llm import queries
 from cohort_courier.llm.quality_classifier import Features, Training, score_quality, train_quality_model
@@ -79,6 +80,19 @@ def test_shards_learn_word_order_together_however_the_input_is_partitioned(spark
     assert score_quality(docs, one).where("doc_id >= 300 AND round(score) = doc_id % 2").count() > 95
 
 
+def test_a_bounded_sample_is_that_of_the_lowest_draws(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "concat('made-up text ', id) AS text")
+    labels, training = docs.selectExpr("doc_id", "doc_id % 2 AS label"), Training(max_examples=30, mixings=1)
+    lowest = labels.orderBy(F.xxhash64(F.lit(training.seed), "doc_id")).limit(30)
+    one, other = (train_quality_model(docs, known, Features(hash_bits=12), training) for known in (labels, lowest))
+    assert one.weights.any() and np.array_equal(one.weights, other.weights)
+
+
+def test_long_texts_make_for_more_shards():
+    training = Training(shard_examples=100, shard_bytes=1000)
+    assert [training.shards(*size) for size in [(0, 0), (250, 900), (250, 7500), (2, 10**9)]] == [1, 3, 8, 2]
+
+
 def test_odd_rows_and_labels_give_a_score_for_every_row(spark):
     rows = odd_documents(prose(3, 400_000))
     docs = with_clashing_columns(documents(spark, rows))
