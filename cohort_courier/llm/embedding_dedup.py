@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_courier.llm.binary_codes import Quantiser, unit_rows
-from cohort_courier.llm.kernels import column_function, cut, flattened, map_groups, with_fields
+from cohort_courier.llm.kernels import column_function, cut, discarding_shuffles, flattened, map_groups, with_fields
 from cohort_courier.llm.tiles import TILE, spanning_links, with_tiles
 from cohort_courier.operators.components import smallest_connected
 from cohort_courier.operators.lookup import Lookup
@@ -35,16 +36,22 @@ class CosineSearch:
 
     No pair below `threshold` is ever linked. A pair at or above it is overlooked with at most `miss_probability`,
     whatever the size of the table: half of that is allowed to the codes' bound and half to the hyperplanes.
+
+    Each table of hyperplanes shuffles the vectors once. The tables are searched `tables_per_pass` at a time and each
+    pass frees its shuffle, so the room needed on the executors doesn't grow with their number.
     """
 
     threshold: float = 0.93
     miss_probability: float = 1e-6
     block_rows: int = 2048
+    tables_per_pass: int = 2
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold < 1 and 0 < self.miss_probability < 1 and self.block_rows > 0):
-            raise ValueError("threshold and miss_probability must lie between 0 and 1, and block_rows above 0")
+        if not (0 < self.threshold < 1 and 0 < self.miss_probability < 1):
+            raise ValueError("threshold and miss_probability must lie between 0 and 1")
+        if min(self.block_rows, self.tables_per_pass) < 1:
+            raise ValueError("block_rows and tables_per_pass must be at least 1")
 
     def hyperplanes(self, vectors: int) -> tuple[int, int]:
         """The number of tables, and of planes in each, for so many vectors; no planes if tiles alone cost less."""
@@ -71,7 +78,7 @@ def embedding_groups(vectors: DataFrame, search: CosineSearch = CosineSearch())
     rows = vectors.select("vec_id", "label", "embedding", _digest().alias("digest"))
     alike = rows.where("digest IS NOT NULL").groupBy("digest", "label", "embedding")
     distinct = materialise(alike.agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies")), "nodes")
-    found = materialise(_search_tiles(_coded(distinct, search), search), "links")
+    found = reduce(DataFrame.union, _search_in_passes(_coded(distinct, search), search))
 
     neighbours = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
     components = smallest_connected(found.where("node != root").selectExpr("node AS one", "root AS other"))
@@ -102,10 +109,20 @@ def _coded(distinct: DataFrame, search: CosineSearch) -> DataFrame:
     return materialise(with_fields(sizes.attach(shaped), encode("embedding", "dimensions", "peers")), "codes")
 
 
-def _search_tiles(coded: DataFrame, search: CosineSearch) -> DataFrame:
-    placed = coded.select("*", F.posexplode("buckets").alias("table_no", "bucket")).drop("buckets")
+def _search_in_passes(coded: DataFrame, search: CosineSearch) -> Iterator[DataFrame]:
+    """The stored findings of each pass. A label drops out once it has no further table."""
+    tables = coded.agg(F.max(F.size("buckets"))).first()[0] or 1
+    for first in range(0, tables, search.tables_per_pass):
+        buckets = F.posexplode(F.slice("buckets", first + 1, search.tables_per_pass)).alias("table_no", "bucket")
+        placed = coded.select("*", buckets).withColumn("table_no", F.col("table_no") + first).drop("buckets")
+        with discarding_shuffles(coded.sparkSession):
+            found = materialise(_search_tiles(placed, search), "links")
+        yield found
+
+
+def _search_tiles(placed: DataFrame, search: CosineSearch) -> DataFrame:
     tiled = with_tiles(placed, _CELL, "digest", search.block_rows).drop("digest")
-    tiles = tiled.repartition(shuffle_partitions(coded.sparkSession), *_CELL, *TILE).groupBy(*_CELL, *TILE)
+    tiles = tiled.repartition(shuffle_partitions(placed.sparkSession), *_CELL, *TILE).groupBy(*_CELL, *TILE)
     return map_groups(tiles, _Searcher(search).link, "node long, root long, neighbours long")
 
 

@@ -55,7 +55,7 @@ def test_the_bound_rules_out_nearly_all_unrelated_pairs():
 
 @pytest.mark.parametrize(("block_rows", "hyperplanes"), [(2048, False), (50, False), (8, True)])
 def test_links_and_groups_equal_those_of_all_pairs_however_the_work_is_divided(spark, block_rows, hyperplanes):
-    rows, search = planted_rows(), CosineSearch(block_rows=block_rows)
+    rows, search = planted_rows(), CosineSearch(block_rows=block_rows, tables_per_pass=9)
     assert bool(search.hyperplanes(378)[1]) == hyperplanes
     units = {vec_id: (unit_rows(np.array([vector]))[0], label) for vec_id, vector, label in rows}
     links = [(a, b) for (a, (u, k)), (b, (v, m)) in combinations(units.items(), 2) if k == m and u @ v >= 0.93]
