@@ -60,6 +60,14 @@ def discarding_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries run in this block send rows to Python a slice at a time.
+
+    By default a batch has 10,000 texts, and lies in memory several times over: outside the JVM's heap and in Python.
+    """
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES)
+
+
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts that together pass `slice_bytes` by less than one text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1

@@ -23,7 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_courier.llm.kernels import cut, discarding_shuffles, flattened, map_groups, run_starts, slices, whole_text
+from cohort_courier.llm.kernels import (
+    cut,
+    discarding_shuffles,
+    flattened,
+    map_groups,
+    run_starts,
+    slices,
+    small_batches,
+    whole_text,
+)
 from cohort_courier.llm.suffix_arrays import (
     MergeScan,
     Sampling,
@@ -121,7 +130,7 @@ class SuffixIndex:
 
         new = self._new_level(batches)
         scan = partial(_scan_shard, self._layout.sampling, len(self._levels), len(merging) if remember else None)
-        with discarding_shuffles(self._spark):
+        with discarding_shuffles(self._spark), small_batches(self._spark):
             map_groups(self._with_levels(batch).groupBy("shard"), scan, _LEVEL).write.insertInto(new.table)
         spans = materialise(self._spark.table(new.table).select(F.inline("spans")), "spans")
 
