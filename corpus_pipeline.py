@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLE_FOLDER OUTPUT_FOLDER
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the tables, and works on all that the stage
-before it kept. All but the last return the columns that they were given.
+before it kept. All but the last return the columns that they were given. In every stage, texts of any length are read
+whole, further columns pass through whatever their names or values, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -30,23 +31,35 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies, repeated rows and near copies: the one with the smallest id."""
+    """Keep one row of each group of copies, repeated rows and near copies: the one with the smallest id.
+
+    Null and empty texts are one group. A row without an id stays only if no row of its group has one.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what a document with a smaller id has too. Every row stays, and `n_chars` follows the text."""
+    """Cut out what a document with a smaller id has too. Every row stays, and `n_chars` follows the text.
+
+    Null and empty texts, and rows without an id, are unchanged. Repeated rows are one document and are cut alike.
+    """
     shortened = drop_repeated_passages(docs, queries.REPEAT_BYTES)
     return shortened.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else shortened
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source, null included, has its share. Repeats keep their id."""
+    """Leave out or repeat documents until each source, null included, has its share. Repeats keep their id.
+
+    Null and empty texts weigh nothing but are drawn like others. Repeated rows each count; a hash settles ties.
+    """
     return mix_documents(docs, repeating_weights(queries.SOURCE_WEIGHTS), max_copies=queries.MAX_COPIES)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text with `token_ids` that decode to it, and their number. A null or empty text has no tokens."""
+    """Replace each text with `token_ids` that decode to it, and their number. A null or empty text has no tokens.
+
+    Each row is encoded on its own, repeated or not. Columns named `token_ids` or `n_tokens` are replaced.
+    """
     encoded = encode_documents(docs, load_vocabulary(spark, tokenizer_path(queries.RANK_FILE)), verify=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
