@@ -70,9 +70,7 @@ def plan_mix(docs: DataFrame, weight: Column, share: float = 1.0, max_copies: in
 
 def mix_documents(docs: DataFrame, weight: Column, share: float = 1.0, max_copies: int = 3, seed: int = 0) -> DataFrame:
     """The mix of `plan_mix` itself: each document with all its columns, id included, once for each of its copies."""
-    plan = plan_mix(docs, weight, share, max_copies, seed)
-    wanted = plan.groupBy("row_key").agg(F.count("*").alias("n_rows"), F.sum("copies").alias("copies"))
-    return copies_of(docs, wanted, ["source", "text"], all_keys=plan)
+    return copies_of(docs, plan_mix(docs, weight, share, max_copies, seed), F.sum("copies"), ["source", "text"])
 
 
 def _targets(sizes: DataFrame, weight: Column, share: float, max_copies: int) -> DataFrame:

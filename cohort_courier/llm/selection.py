@@ -24,14 +24,24 @@ def one_row_each(rows: DataFrame, wanted: DataFrame, key: str, all_keys: DataFra
     with the key of every row, which spares a pass over the texts in search of hot keys.
     """
     lookup = Lookup.stored(wanted, key)
-    found = lookup.attach(rows, "inner", all_keys)
-    if not lookup.rows.where("n_rows > 1").isEmpty():
-        found = found.where("n_rows = 1").unionByName(found.where("n_rows > 1").dropDuplicates([key]))
-    return found.drop("n_rows")
+    return _without_repeats(lookup.attach(rows, "inner", all_keys), key, lookup)
 
 
-def copies_of(docs: DataFrame, wanted: DataFrame, key_columns: Sequence[str], all_keys: DataFrame) -> DataFrame:
-    """The documents with all their columns, each as often as `wanted` (row_key, n_rows, copies) says."""
+def copies_of(docs: DataFrame, decisions: DataFrame, copies: Column, key_columns: Sequence[str]) -> DataFrame:
+    """The documents with all their columns, each as often as the aggregate `copies` over its decisions says.
+
+    `decisions` has a row with the `row_key` of each row of `docs`. Only documents that go, multiply or have several
+    rows are looked up, so a sparse selection is broadcast for a far larger corpus than all decisions could be.
+    """
+    counted = decisions.groupBy("row_key").agg(F.count("*").alias("n_rows"), copies.alias("copies"))
+    changes = Lookup.stored(counted.where("n_rows > 1 OR copies != 1"), "row_key")
     packed = docs.select(row_key(*key_columns), F.struct("*").alias("document"))
-    found = one_row_each(packed, wanted.where("copies > 0"), "row_key", all_keys)
+    staying = changes.attach(packed, fact_keys=decisions).fillna({"n_rows": 1, "copies": 1}).where("copies > 0")
+    found = _without_repeats(staying, "row_key", changes)
     return found.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+
+
+def _without_repeats(found: DataFrame, key: str, lookup: Lookup) -> DataFrame:
+    if not lookup.rows.where("n_rows > 1").isEmpty():
+        found = found.where("n_rows = 1").unionByName(found.where("n_rows > 1").dropDuplicates([key]))
+    return found.drop("n_rows")

@@ -54,22 +54,24 @@ def simhash_groups(
     fingerprint = of_texts(partial(_fingerprints, shingle_words), "long").alias("fingerprint")
     signed = materialise(docs.select("doc_id", row_key("text"), fingerprint), "fingerprints")
     # However many copies a text has, they are one point from here on.
-    points = materialise(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "points")
+    alike = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"))
+    points = materialise(alike, "points")
     links = materialise(close_fingerprints(points, max_distance, block_rows), "links")
 
     roots = smallest_connected(links).toDF("fingerprint", "root")
-    grouped = points.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    grouped = materialise(grouped, "groups")
-    names = Lookup.stored(grouped.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root")
-    return Lookup.stored(names.attach(grouped).select("fingerprint", "component_id"), "fingerprint").attach(signed)
+    # Most documents are a group by themselves. Only the others have to be looked up.
+    shared = points.join(roots, "fingerprint", "left").where("n_rows > 1 OR root IS NOT NULL")
+    grouped = materialise(shared.withColumn("root", F.coalesce("root", "fingerprint")), "groups")
+    names = Lookup(grouped.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root")
+    named = Lookup.stored(names.attach(grouped).select("fingerprint", "component_id"), "fingerprint").attach(signed)
+    return named.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row of each group of `simhash_groups`, with all its columns: the one with the smallest id."""
     groups = simhash_groups(docs, shingle_words, max_distance)
-    first = groups.where("doc_id <=> component_id")
-    wanted = first.groupBy("row_key").agg(F.count("*").alias("n_rows"), F.lit(1).alias("copies"))
-    return copies_of(docs, wanted, ["text"], all_keys=groups)
+    is_first = F.expr("max(int(doc_id <=> component_id))")
+    return copies_of(docs, groups, is_first, ["text"])
 
 
 def close_fingerprints(points: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
