@@ -60,6 +60,8 @@ _LEVEL_OPTIONS = {
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 1,
 }
+# Spans are a small part of a level. With a file for each bucket, most files would be tiny.
+_BUCKETS_PER_SPAN_FILE = 8
 _SAMPLED_SHARE = 0.01
 _MOST_CROWDED_KEYS = 1 << 16
 
@@ -132,7 +134,8 @@ class SuffixIndex:
         scan = partial(_scan_shard, self._layout.sampling, len(self._levels), len(merging) if remember else None)
         with discarding_shuffles(self._spark), small_batches(self._spark):
             map_groups(self._with_levels(batch).groupBy("shard"), scan, _LEVEL).write.insertInto(new.table)
-        spans = materialise(self._spark.table(new.table).select(F.inline("spans")), "spans")
+        found = self._spark.table(new.table).select(F.inline("spans"))
+        spans = materialise(found.coalesce(math.ceil(self._layout.buckets / _BUCKETS_PER_SPAN_FILE)), "spans")
 
         for level in merging if remember else [new]:
             level.cleanup.close()
