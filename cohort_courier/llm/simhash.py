@@ -14,7 +14,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterator
 from functools import partial
-from itertools import count, cycle, islice, repeat
+from itertools import cycle, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_courier.llm.kernels import of_texts, whole_groups
+from cohort_courier.llm.kernels import of_texts, run_starts, whole_groups
 from cohort_courier.llm.selection import copies_of, row_key
 from cohort_courier.llm.tiles import TILE, spanning_links, with_tiles
 from cohort_courier.operators.components import smallest_connected
@@ -124,17 +124,23 @@ def _links_in_tiles(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Ite
 
 
 def _links(max_distance: int, tiles: np.ndarray, fingerprints: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    bits, counts = fingerprints.view(np.uint64), counts.view(np.uint64)
+    """Compare each row with the one 1, 2, 3, ... places on, for as long as its tile has so many rows.
+
+    With the largest tiles first, the rows in play lie side by side and need no gathering. Some pairs then straddle
+    two tiles, which does no harm: they are verified like all others.
+    """
+    sizes = np.diff(np.flatnonzero(run_starts(tiles)), append=len(tiles))
+    sizes = sizes.repeat(sizes)
+    order = (-sizes).argsort(kind="stable")
+    fingerprints, counts = fingerprints[order], counts[order].view(np.uint64)
     # With the counts 0, 1, 2 written as 00, 01, 11, one popcount sums the differences over all axes.
-    unary = counts | (counts >> 1 & _LOW_BITS)
+    bits, unary = fingerprints.view(np.uint64), counts | (counts >> 1 & _LOW_BITS)
+    in_larger_tiles = len(sizes) - np.bincount(sizes).cumsum()
     one = other = np.empty(0, np.int64)
-    places = np.arange(len(tiles))
-    for step in count(1):
-        places = places[places + step < len(tiles)]
-        places = places[tiles[places] == tiles[places + step]]
-        if not len(places):
-            break
-        in_range = places[np.bitwise_count(unary[places] ^ unary[places + step]) <= max_distance]
+    for step, end in enumerate(in_larger_tiles[1:-1].tolist(), start=1):
+        in_range = np.flatnonzero(np.bitwise_count(unary[: end - step] ^ unary[step:end]) <= max_distance)
+        if not len(in_range):
+            continue
         close = in_range[np.bitwise_count(bits[in_range] ^ bits[in_range + step]) <= max_distance]
         one, other = np.append(one, fingerprints[close]), np.append(other, fingerprints[close + step])
         if len(one) > 2 * len(tiles):
