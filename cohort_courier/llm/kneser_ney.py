@@ -10,9 +10,11 @@ A model is therefore just a table of terms, and can be applied in as many pieces
 from __future__ import annotations
 
 import math
+import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +35,7 @@ UNIFORM_BITS = math.log2(CODE_POINTS)
 
 _BLANK = ord(" ")
 _HASH_BASE = 0x9E37_79B9_7F4A_7C15
+_STRETCH_CHARACTERS = 1_000_000
 
 
 class Ngrams(NamedTuple):
@@ -43,12 +46,27 @@ class Ngrams(NamedTuple):
     per_text: np.ndarray
 
 
-def ngrams_of(texts: pa.Array, order: int) -> Ngrams:
+def ngrams_in_parts(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, Ngrams]]:
+    """All n-grams of the texts, with the numbers of the texts that they are from. A long text comes in stretches."""
+    strings = texts.to_pylist()
+    is_long = np.array([len(text) > _STRETCH_CHARACTERS for text in strings], bool)
+    if len(rows := np.flatnonzero(~is_long)):
+        yield rows, ngrams_of([strings[row] for row in rows], order)
+    for row in np.flatnonzero(is_long):
+        context = ""
+        for stretch in re.finditer(rf"(?s).{{1,{_STRETCH_CHARACTERS}}}\S*", strings[row]):
+            # The folded end of what came before gives the first n-grams their context, but is not counted again.
+            distinct, sequence, per_text = ngrams_of([context + stretch[0]], order)
+            if len(sequence) > len(context):
+                yield np.array([row]), Ngrams(distinct, sequence[len(context) :], per_text - len(context))
+                context = "".join(map(chr, distinct[sequence[-1], 1:])).lstrip()
+
+
+def ngrams_of(strings: Sequence[str], order: int) -> Ngrams:
     """One n-gram for each character of the folded texts; before a text's start lie blanks.
 
     Folding lower-cases the letters, keeps their combining marks, and ends each run of them with one blank.
     """
-    strings = texts.to_pylist()
     points = np.frombuffer(" ".join([*strings, ""]).encode("utf-32-le"), np.uint32)
     folding = np.bincount(points).astype(bool).astype(np.uint32)
     present = np.flatnonzero(folding)
@@ -115,14 +133,15 @@ class HashArrays:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """For each text its number of `characters`, and per model the sum of the terms, as `bits`."""
-        grams = ngrams_of(texts, self._order)
-        filled = grams.per_text > 0
-        starts = (grams.per_text.cumsum() - grams.per_text)[filled]
-        sums = np.zeros((len(texts), len(self._arrays)))
-        for model, bits in enumerate(self.bits_of(grams.distinct)):
-            sums[filled, model] = np.add.reduceat(bits[grams.sequence], starts)
+        characters, sums = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(self._arrays)))
+        for rows, grams in ngrams_in_parts(texts, self._order):
+            characters[rows] += grams.per_text
+            filled = grams.per_text > 0
+            starts = (grams.per_text.cumsum() - grams.per_text)[filled]
+            for model, bits in enumerate(self.bits_of(grams.distinct)):
+                sums[rows[filled], model] += np.add.reduceat(bits[grams.sequence], starts)
         per_model = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(self._arrays), sums.ravel())
-        return pa.StructArray.from_arrays([grams.per_text, per_model], ["characters", "bits"])
+        return pa.StructArray.from_arrays([characters, per_model], ["characters", "bits"])
 
     def bits_of(self, grams: np.ndarray) -> Iterator[np.ndarray]:
         """For each model, by how many bits the last character of each n-gram is likelier than by chance."""
@@ -165,8 +184,8 @@ def _count_batches(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         models = batch["model"].to_numpy()
         for model in np.unique(models):
             texts = batch["text"].filter(models == model)
-            for part in slices(texts):
-                grams = ngrams_of(texts[part], order)
+            for _, grams in chain.from_iterable(ngrams_in_parts(texts[part], order) for part in slices(texts)):
                 strings = pa.array(grams.distinct.view(f"U{order}").ravel().tolist(), pa.string())
-                counts = np.bincount(grams.sequence)
-                yield pa.record_batch({"model": np.full(len(counts), model), "gram": strings, "n": counts})
+                counts = np.bincount(grams.sequence, minlength=len(strings))
+                counted = pa.record_batch({"model": np.full(len(counts), model), "gram": strings, "n": counts})
+                yield counted.filter(counts > 0)

@@ -7,10 +7,10 @@ rules spare the costly ones. The order changes the time taken and the reason giv
 from __future__ import annotations
 
 import time
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +40,16 @@ def _bytes_outside(unwanted: bytes, text: Measures) -> int:
 
 
 def _words_in_repeated_windows(text: Measures) -> int:
-    words = text["words"]
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
+    # Each word stands for the place where it first occurs, and sorting brings equal windows together.
+    words = np.fromiter(map({}.setdefault, text["words"], count()), np.int64, text["n_words"])
+    pairs, thirds = words[:-2] << 32 | words[1:-1], words[2:]
+    order = np.lexsort([thirds, pairs])
+    pairs, thirds = pairs[order], thirds[order]
+    same = (pairs[1:] == pairs[:-1]) & (thirds[1:] == thirds[:-1])
+    if not same.any():
         return 0
-    repeated = np.fromiter(map(counts.__getitem__, windows), np.int64, len(windows)) > 1
+    repeated = np.zeros(len(order), bool)
+    repeated[order[1:][same]] = repeated[order[:-1][same]] = True
     return np.count_nonzero(np.convolve(repeated, [True, True, True]))
 
 

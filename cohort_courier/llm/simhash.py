@@ -12,6 +12,7 @@ two points within range share a cell in at least one of them (the covering schem
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import cycle, islice, repeat
@@ -35,6 +36,7 @@ HASH_SEED = 42
 _SEGMENTS = 32
 _LOW_BITS = 0x5555_5555_5555_5555
 _WIDEST_RANGE = 7
+_STRETCH = re.compile(rb"(?s).{1,1000000}\S*")
 
 
 def simhash_groups(
@@ -104,15 +106,23 @@ def grid_masks(max_distance: int) -> list[int]:
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     majorities = np.zeros((len(texts), 64), bool)
     for row, text in enumerate(texts.cast(pa.large_binary()).to_pylist()):
-        if words := text.lower().split():
-            columns = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
-            shingles = map(b" ".join, zip(*columns))
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-            votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-            majorities[row] = votes > len(hashes) // 2
+        votes = shingles = 0
+        for hashes in _shingle_hashes(shingle_words, text):
+            votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+            shingles += len(hashes)
+        majorities[row] = votes > shingles // 2
     return pa.array(np.packbits(majorities).view(np.int64))
 
 
+def _shingle_hashes(shingle_words: int, text: bytes) -> Iterator[np.ndarray]:
+    """The hashes of all shingles, a stretch of the text at a time. Each stretch takes over the last few words."""
+    size, words = min(shingle_words, len(text.split(maxsplit=shingle_words))), []
+    for stretch in _STRETCH.finditer(text):
+        words = words[max(0, len(words) - size + 1) :] + stretch[0].lower().split()
+        shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(size))))
+        yield np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+
+
 def _segment_counts() -> Column:
     """The point of a fingerprint: each segment's count of ones, held in the segment's own two bits."""
     shifted = "shiftrightunsigned(fingerprint, 1)"

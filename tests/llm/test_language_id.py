@@ -3,11 +3,12 @@
 import math
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
 
-from cohort_courier.llm import queries
+from cohort_courier.llm import kneser_ney, queries
 from cohort_courier.llm.language_id import cross_entropies, identify_languages, train_language_models
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns
 from tests.support import bag, tuples
@@ -58,6 +59,22 @@ def test_cross_entropies_are_those_of_the_textbook_in_any_number_of_passes(spark
         assert row.entropies == pytest.approx(expected, abs=1e-4)
 
 
+@pytest.mark.parametrize("order", [2, 4, 6])
+def test_a_text_has_the_same_ngrams_whole_and_in_stretches(monkeypatch, order):
+    texts = pa.array([text or "" for _, text in odd_documents("1 2 3 4 A b İ 12 -- 34 !! ?? c, d. Ende")])
+
+    def found():
+        per_text = [[] for _ in texts]
+        for rows, grams in kneser_ney.ngrams_in_parts(texts, order):
+            for row, gram in zip(rows.repeat(grams.per_text), grams.distinct[grams.sequence].tolist(), strict=True):
+                per_text[row].append(gram)
+        return per_text
+
+    whole = found()
+    monkeypatch.setattr(kneser_ney, "_STRETCH_CHARACTERS", 2)
+    assert found() == whole
+
+
 def test_known_languages_are_accepted_and_unknown_ones_rejected(spark, models):
     kinds = SYLLABLES | {"und": "fi gra lo ki de wy"}
     rows = [(number, prose(("new", number), 60, kinds[lang]), lang) for number, lang in enumerate([*kinds] * 50)]

@@ -3,10 +3,11 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 import xxhash
 
-from cohort_courier.llm import queries
+from cohort_courier.llm import queries, simhash
 from cohort_courier.llm.simhash import close_fingerprints, drop_near_duplicates, grid_masks, simhash_groups
 from cohort_courier.llm.tiles import TILE, with_tiles
 from cohort_courier.sources.workspace import small_table
@@ -35,6 +36,14 @@ def test_the_report_equals_a_comparison_of_all_pairs(spark, sample):
     assert len(set(groups.values())) < len(set(fingerprints.values()))
 
 
+@pytest.mark.parametrize("shingle_words", [1, 2, 4])
+def test_a_fingerprint_does_not_depend_on_the_stretches_in_which_its_text_is_read(monkeypatch, shingle_words):
+    monkeypatch.setattr(simhash, "_STRETCH", re.compile(rb"(?s).{1,5}\S*"))
+    texts = [text or "" for _, text in odd_documents(f"Far{' ' * 30}Apart")]
+    found = simhash._fingerprints(shingle_words, pa.array(texts)).to_pylist()
+    assert [value % 2**64 for value in found] == [fingerprint(text, shingle_words) for text in texts]
+
+
 @pytest.mark.parametrize("max_distance", range(6))
 def test_some_grid_avoids_any_axes_in_which_close_points_can_differ(max_distance):
     masks = grid_masks(max_distance)
