@@ -1,20 +1,29 @@
 """Tasks that are lost and run again change no result."""
 
+import pyarrow.compute as pc
 import pytest
 from pyspark import cloudpickle
 
 import tests
+from cohort_courier.llm.chat import format_conversations
 from cohort_courier.llm.mixing import named_weights, plan_mix
 from cohort_courier.llm.simhash import simhash_groups
 from cohort_courier.llm.suffix_dedup import find_repeats
+from cohort_courier.llm.token_counts import TokenCounter, count_tokens
+from cohort_courier.sources.workspace import unused_path
 from tests.llm.corpus import documents, prose
 from tests.support import bag
 from tests.test_retries import failing_once
 
+AS_TURNS = ("source AS conv_id", "doc_id % 3 AS turn", "'user' AS role", "text")
+# Made up: a tokenizer with a token for each byte.
+BYTES = TokenCounter(lambda texts: pc.binary_length(texts).cast("int64"), "bytes")
 OPERATORS = {
     "simhash": simhash_groups,
     "suffix arrays": lambda docs: find_repeats(docs, batches=2).selectExpr("doc_id", "string(spans)"),
     "mixing": lambda docs: plan_mix(docs, named_weights({"0": 1, "1": 4})),
+    "chat": lambda docs: format_conversations(docs.selectExpr(*AS_TURNS), turns_per_part=7).drop("segments"),
+    "token counts": lambda docs: count_tokens(docs, BYTES, unused_path(docs.sparkSession, "cache")),
 }
 
 
