@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import pairwise
 
@@ -33,10 +33,10 @@ def find_repeats(docs: DataFrame, window: int = 50, batches: int = 8, shard_byte
     spark, docs = docs.sparkSession, docs.select("doc_id", "text")
     path = intermediate_path(spark, "repeats")
     with temporary_tables(spark):
-        *earlier, last = _by_ascending_id(docs, batches)
+        *earlier, last = by_ascending_id(docs, batches)
         with SuffixIndex(spark, fitting_layout(docs, window, shard_bytes)) as index:
             found = [*map(index.add, earlier), index.add(last, remember=False)]
-        return store(_maximal_runs(reduce(DataFrame.union, found)), path)
+        return store(maximal_runs(found), path)
 
 
 def cut_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -54,18 +54,23 @@ def cut_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 50, batches: int = 8) -> DataFrame:
-    """All rows and columns, with the spans of `find_repeats` cut out of `text`.
+    """The documents `without_repeats`, as `find_repeats` finds them among these documents."""
+    return without_repeats(docs, find_repeats(docs, window, batches))
+
+
+def without_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+    """All rows and columns, with the spans of `repeats` cut out of `text`.
 
     A character that loses some of its bytes goes entirely. A text that is all repeats becomes empty; null stays null.
     """
     packed = docs.select("doc_id", F.struct("*").alias("document"))
-    rows = Lookup(find_repeats(docs, window, batches), "doc_id").attach(packed)
+    rows = Lookup(repeats, "doc_id").attach(packed)
     rows = rows.withColumn("text", F.col("document.text")).withColumn("content", whole_text().cast("binary"))
     shortened = _without_spans(lambda parts: "".join(part.decode(errors="ignore") for part in parts), pa.string())
     return rows.select(F.col("document").withField("text", F.coalesce(shortened, "text")).alias("row")).select("row.*")
 
 
-def _by_ascending_id(docs: DataFrame, batches: int) -> list[DataFrame]:
+def by_ascending_id(docs: DataFrame, batches: int) -> list[DataFrame]:
     """Ranges of ids with about equally many rows. Where files are in id order, a batch reads only its own."""
     shares = [number / batches for number in range(1, batches)]
     ends = sorted(set(docs.agg(F.percentile_approx("doc_id", [*shares, 1.0])).first()[0] or []))[:-1]
@@ -73,9 +78,9 @@ def _by_ascending_id(docs: DataFrame, batches: int) -> list[DataFrame]:
     return [docs.where(past_start & ~past_end) for past_start, past_end in pairwise(above)]
 
 
-def _maximal_runs(spans: DataFrame) -> DataFrame:
+def maximal_runs(found: Iterable[DataFrame]) -> DataFrame:
     """Join each document's overlapping or touching spans. Their number is bounded by the document's length."""
-    by_document = spans.repartition("doc_id").sortWithinPartitions("doc_id")
+    by_document = reduce(DataFrame.union, found).repartition("doc_id").sortWithinPartitions("doc_id")
     return map_batches(by_document, _runs_per_document, "doc_id long, spans array<struct<start: int, stop: int>>")
 
 

@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -34,6 +34,7 @@ from cohort_courier.llm.kernels import (
     whole_text,
 )
 from cohort_courier.llm.suffix_arrays import (
+    OUTSIDE,
     MergeScan,
     Sampling,
     Suffixes,
@@ -44,10 +45,11 @@ from cohort_courier.llm.suffix_arrays import (
 )
 from cohort_courier.session import map_batches, shuffle_partitions
 from cohort_courier.sources.storage import Storage
-from cohort_courier.sources.workspace import materialise, scratch_folder
+from cohort_courier.sources.workspace import materialise, shared_folder
 
 SHARD_BYTES = 2 << 20
 
+_TEXTS = "doc_id long, text binary"
 _SPANS = "spans array<struct<doc_id: long, start: int, stop: int>>"
 _PARCEL = f"shard int, entries binary, doc_ids binary, counts binary, places binary, {_SPANS}"
 _LEVEL = f"shard int, entries binary, {_SPANS}"
@@ -82,30 +84,39 @@ class Layout:
 
 def fitting_layout(docs: DataFrame, window: int, shard_bytes: int = SHARD_BYTES) -> Layout:
     """A layout for a corpus like `docs`, with a shard for each `shard_bytes` of its text."""
-    sampling = Sampling(window)
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    sampling, total = Sampling(window), text_bytes(docs)
     shards = max(1, math.ceil(total / shard_bytes))
-    share = min(1.0, max(_SAMPLED_SHARE, SHARD_BYTES / max(total, 1)))
+    buckets = min(shards, shuffle_partitions(docs.sparkSession))
+    return Layout(sampling, shards, buckets, crowded_keys(docs, sampling, total, shard_bytes))
+
+
+def text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def crowded_keys(docs: DataFrame, sampling: Sampling, total_bytes: int, shard_bytes: int) -> tuple[int, ...]:
+    """The keys whose distinct entries alone would take up as many bytes as the text of a shard, going by a sample."""
+    share = min(1.0, max(_SAMPLED_SHARE, SHARD_BYTES / max(total_bytes, 1)))
     sample = map_batches(_texts(docs.sample(share, seed=0)), partial(_hashes, sampling), "key long, entry long")
-    # A key is crowded if its distinct entries alone would take up as many bytes as the text of a shard.
     keys = sample.distinct().groupBy("key").count().where(F.col("count") * sampling.width > shard_bytes * share)
-    crowded = keys.orderBy(F.desc("count")).take(_MOST_CROWDED_KEYS)
-    buckets = min(shards, shuffle_partitions(docs.sparkSession))
-    return Layout(sampling, shards, buckets, tuple(row.key for row in crowded))
+    return tuple(row.key for row in keys.orderBy(F.desc("count")).take(_MOST_CROWDED_KEYS))
 
 
-class _Level(NamedTuple):
+class Level(NamedTuple):
+    """The suffix array of so many batches. Its `cleanup` drops the table, and the folder unless that is to be kept."""
+
     batches: int
     table: str
+    folder: str
     cleanup: ExitStack
 
 
 class SuffixIndex:
-    """An index that lasts for one `with` block. Its levels lie in the shared folder and outlive any executor."""
+    """An index that is open for one `with` block. Its `levels`, oldest first, are stored and outlive any executor."""
 
     def __init__(self, spark: SparkSession, layout: Layout) -> None:
-        self._spark, self._layout = spark, layout
-        self._levels: list[_Level] = []
+        self._spark, self.layout = spark, layout
+        self.levels: list[Level] = []
         self._cleanup = ExitStack()
 
     def __enter__(self) -> SuffixIndex:
@@ -117,7 +128,7 @@ class SuffixIndex:
     @property
     def level_sizes(self) -> list[int]:
         """How many batches each level holds, oldest first."""
-        return [level.batches for level in self._levels]
+        return [level.batches for level in self.levels]
 
     def add(self, batch: DataFrame, remember: bool = True) -> DataFrame:
         """Index a batch of documents, and return the stretches (doc_id, start, stop) of their bytes that repeat.
@@ -125,43 +136,72 @@ class SuffixIndex:
         A window repeats if an earlier batch has it, or a document of this batch with a smaller id. Stretches may
         overlap. Without `remember`, the batch is only searched for and the index stays as it is.
         """
-        staying, batches = list(self._levels), 1
+        return self._add(_texts(batch), remember)
+
+    def add_all(self, batches: Sequence[DataFrame], keep_in: str) -> list[DataFrame]:
+        """`add` each batch. The levels that are left after the last one lie in `keep_in`, and stay there."""
+        found, before = [], sum(self.level_sizes)
+        for number, batch in enumerate(batches, start=before + 1):
+            # The level made now is as large as the lowest bit of its number, and merges that many batches later.
+            lasts = number + (number & -number) > before + len(batches)
+            found.append(self._add(_texts(batch), keep_in=keep_in if lasts else None))
+        return found
+
+    def adopt(self, batches: int, folder: str) -> None:
+        """Continue with a level that an earlier index of this layout has kept. Its folder is only ever read."""
+        self.levels.append(self._named_level(batches, folder, self._cleanup.enter_context(ExitStack())))
+
+    def scatter(self, keys: Iterable[int]) -> None:
+        """Treat these keys as crowded from now on. What the levels hold of them is indexed again, window by window."""
+        new = sorted(set(keys) - set(self.layout.crowded_keys))
+        self.layout = replace(self.layout, crowded_keys=(*self.layout.crowded_keys, *new))
+        if new and self.levels:
+            stored = reduce(DataFrame.union, (self._spark.table(level.table) for level in self.levels))
+            holders = stored.where(F.col("shard").isin({key % self.layout.shards for key in new})).select("entries")
+            self._add(map_batches(holders, partial(_texts_around, self.layout.sampling, new), _TEXTS))
+
+    def _add(self, texts: DataFrame, remember: bool = True, keep_in: str | None = None) -> DataFrame:
+        staying, batches = list(self.levels), 1
         while remember and staying and staying[-1].batches == batches:
             batches += staying.pop().batches
-        merging = self._levels[len(staying) :]
+        merging = self.levels[len(staying) :]
 
-        new = self._new_level(batches)
-        scan = partial(_scan_shard, self._layout.sampling, len(self._levels), len(merging) if remember else None)
+        new = self._new_level(batches, keep_in)
+        scan = partial(_scan_shard, self.layout.sampling, len(self.levels), len(merging) if remember else None)
         with discarding_shuffles(self._spark), small_batches(self._spark):
-            map_groups(self._with_levels(batch).groupBy("shard"), scan, _LEVEL).write.insertInto(new.table)
+            map_groups(self._with_levels(texts).groupBy("shard"), scan, _LEVEL).write.insertInto(new.table)
         found = self._spark.table(new.table).select(F.inline("spans"))
-        spans = materialise(found.coalesce(math.ceil(self._layout.buckets / _BUCKETS_PER_SPAN_FILE)), "spans")
+        spans = materialise(found.coalesce(math.ceil(self.layout.buckets / _BUCKETS_PER_SPAN_FILE)), "spans")
 
         for level in merging if remember else [new]:
             level.cleanup.close()
         if remember:
-            self._levels = [*staying, new]
+            self.levels = [*staying, new]
         return spans
 
-    def _with_levels(self, batch: DataFrame) -> DataFrame:
-        """The batch's parcels of entries and the levels' rows, partitioned alike."""
-        parcels = map_batches(_texts(batch), partial(_parcels, self._layout), _PARCEL)
-        tables = [parcels.repartition(self._layout.buckets, "shard").withColumn("level_no", F.lit(-1))]
-        for number, level in enumerate(self._levels):
+    def _with_levels(self, texts: DataFrame) -> DataFrame:
+        """The parcels of a batch's entries and the levels' rows, partitioned alike."""
+        parcels = map_batches(texts, partial(_parcels, self.layout), _PARCEL)
+        tables = [parcels.repartition(self.layout.buckets, "shard").withColumn("level_no", F.lit(-1))]
+        for number, level in enumerate(self.levels):
             tables.append(self._spark.table(level.table).select("shard", "entries", F.lit(number).alias("level_no")))
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
-    def _new_level(self, batches: int) -> _Level:
-        """An empty table. Spark keeps bucketing only in a catalog, so the table is named there while it lasts."""
-        level = _Level(batches, f"suffix_level_{uuid.uuid4().hex}", self._cleanup.enter_context(ExitStack()))
-        folder = Storage(self._spark).qualified(level.cleanup.enter_context(scratch_folder(self._spark)))
-        location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    def _new_level(self, batches: int, keep_in: str | None) -> Level:
+        cleanup = self._cleanup.enter_context(ExitStack())
+        folder = Storage(self._spark).scratch_folder(keep_in or shared_folder(self._spark), keep=bool(keep_in))
+        return self._named_level(batches, cleanup.enter_context(folder), cleanup)
+
+    def _named_level(self, batches: int, folder: str, cleanup: ExitStack) -> Level:
+        """Spark keeps bucketing only in a catalog, so the folder is named there as an external table while in use."""
+        level = Level(batches, f"suffix_level_{uuid.uuid4().hex}", Storage(self._spark).qualified(folder), cleanup)
+        location = level.folder.replace("\\", "\\\\").replace("'", "\\'")
         options = ", ".join(f"'{name}' '{value}'" for name, value in _LEVEL_OPTIONS.items())
         self._spark.sql(
             f"CREATE TABLE {level.table} ({_LEVEL}) USING parquet OPTIONS ({options})"
-            f" CLUSTERED BY (shard) INTO {self._layout.buckets} BUCKETS LOCATION '{location}'"
+            f" CLUSTERED BY (shard) INTO {self.layout.buckets} BUCKETS LOCATION '{location}'"
         )
-        level.cleanup.callback(self._spark.sql, f"DROP TABLE {level.table}")
+        cleanup.callback(self._spark.sql, f"DROP TABLE {level.table}")
         return level
 
 
@@ -180,6 +220,16 @@ def _hashes(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield pa.record_batch({"key": hash_rows(entries[:, : sampling.key]), "entry": hash_rows(entries)})
 
 
+def _texts_around(sampling: Sampling, keys: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each stored entry with one of the keys, as a short text that has just the entry's windows."""
+    for batch in batches:
+        entries = flattened(batch["entries"])[0].reshape(-1, sampling.width)
+        wanted = entries[np.isin(hash_rows(entries[:, : sampling.key]), keys)]
+        texts = [row.tobytes().strip(bytes([OUTSIDE])) for row in sampling.in_text_order(wanted)]
+        if texts:
+            yield pa.record_batch({"doc_id": np.zeros(len(texts), np.int64), "text": texts})
+
+
 def _parcels(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The entries of some documents, packed into one row for each shard that they go to."""
     for suffixes in _suffixes(layout.sampling, batches):

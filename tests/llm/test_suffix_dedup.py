@@ -96,7 +96,7 @@ def test_neither_copies_nor_a_passage_in_every_document_crowd_a_shard(spark):
     docs = documents(spark, rows)
 
     def largest_share(layout):
-        parcels = SuffixIndex(spark, layout)._with_levels(docs)
+        parcels = SuffixIndex(spark, layout)._with_levels(suffix_index._texts(docs))
         loads = tuples(parcels.groupBy("shard").agg(F.sum(F.length("entries") + F.length("places"))).drop("shard"))
         return loads[-1][0] / sum(load for (load,) in loads)
 
