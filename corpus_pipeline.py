@@ -1,6 +1,6 @@
 """From raw documents to token ids for training: filter, deduplicate twice, mix and encode.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLE_FOLDER OUTPUT_FOLDER
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLE_FOLDER OUTPUT_FOLDER [--work FOLDER]
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the tables, and works on all that the stage
 before it kept. All but the last return the columns that they were given. In every stage, texts of any length are read
@@ -10,6 +10,8 @@ whole, further columns pass through whatever their names or values, and an empty
 from __future__ import annotations
 
 import argparse
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,13 @@ from cohort_courier.llm.simhash import drop_near_duplicates
 from cohort_courier.llm.suffix_dedup import drop_repeated_passages
 from cohort_courier.llm.tokenizer_files import tokenizer_path
 from cohort_courier.session import start_session
+from cohort_courier.sources.storage import Storage
 from cohort_courier.sources.workspace import intermediate_path, store, temporary_tables
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_RECEIPT = ".finished"
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects, null and empty texts among them. Repeated rows all stay."""
@@ -73,24 +80,56 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is stored as Parquet in the shared folder and reread."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents`. Each result is stored as Parquet and reread.
+
+    Without a `work_folder`, the results go to a new place in the shared folder. With one, a run that was stopped
+    goes on after its last finished stage. A stage is done again if its input or its stored result has changed since;
+    after a change of code or tokenizer, take a new folder.
+    """
+    docs, path = queries.read_table(spark, sf_dir, "documents"), f"{sf_dir}/documents.parquet"
     for name, stage in STAGES:
-        path = intermediate_path(spark, name)
-        with temporary_tables(spark):
-            docs = store(stage(spark, docs, sf_dir), path)
+        if work_folder:
+            path = _result_in(work_folder, f"{name}-{_version(spark, path)}", stage, docs, sf_dir)
+            docs = spark.read.parquet(path)
+        else:
+            docs = _store_stage(stage, docs, sf_dir, intermediate_path(spark, name))
     return docs
 
 
+def _store_stage(stage: Stage, docs: DataFrame, sf_dir: str, path: str) -> DataFrame:
+    with temporary_tables(docs.sparkSession):
+        return store(stage(docs.sparkSession, docs, sf_dir), path)
+
+
+def _result_in(folder: str, label: str, stage: Stage, docs: DataFrame, sf_dir: str) -> str:
+    """The path of a result with this label that still fits its receipt. Failing that, a new attempt is made."""
+    spark, storage = docs.sparkSession, Storage(docs.sparkSession)
+    for receipt in storage.names(folder, f"{label}-*{_RECEIPT}"):
+        path = f"{folder}/{receipt.removesuffix(_RECEIPT)}"
+        if storage.exists(path) and storage.read_text(path + _RECEIPT) == _version(spark, path):
+            return path
+    path = f"{folder}/{label}-{uuid.uuid4().hex}"
+    _store_stage(stage, docs, sf_dir, path)
+    storage.write_text(path + _RECEIPT, _version(spark, path))
+    return path
+
+
+def _version(spark: SparkSession, path: str) -> str:
+    """A hash of the name, size and time of each file of a table. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the encoded mix")
+    parser.add_argument("--work", help="a folder that keeps each stage's result, so that a stopped run can go on")
     arguments = parser.parse_args()
     spark = start_session("corpus-pipeline")
     with temporary_tables(spark):
-        run(spark, arguments.tables).write.parquet(arguments.output)
+        run(spark, arguments.tables, arguments.work).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
