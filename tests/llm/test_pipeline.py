@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 
 import corpus_pipeline
@@ -43,3 +45,29 @@ def test_each_stage_takes_odd_rows_with_clashing_columns_and_no_rows_at_all(spar
     assert result.columns == [column for column in docs.columns if (name, column) != ("bpe_encoding", "text")]
     assert set(bag(result.select("`a.b`", "row_key", "copies", "kept"))) == {("extra",) * 4}
     assert stage(spark, docs.limit(0), "unused").collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage_unless_the_tables_changed(spark, tmp_path, monkeypatch):
+    started, broken = [], {"c"}
+
+    def stage(letter, spark, docs, sf_dir):
+        started.append(letter)
+        added = "raise_error('made-up failure')" if letter in broken else f"'{letter}'"
+        return docs.selectExpr("doc_id", f"concat(text, {added}) AS text")
+
+    def run():
+        started.clear()
+        texts = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work").select("text")
+        return "".join(started), sorted(text for (text,) in texts.collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(letter, partial(stage, letter)) for letter in "abc"])
+    documents(spark, [(1, "1")]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Exception, match="made-up failure"):
+        run()
+    broken.clear()
+    assert run() == ("c", ["1abc"])
+    assert run() == ("", ["1abc"])
+    next(tmp_path.glob("work/b-*/part-*")).write_bytes(b"made-up damage")
+    assert run() == ("bc", ["1abc"])
+    documents(spark, [(2, "2")]).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    assert run() == ("abc", ["1abc", "2abc"])
