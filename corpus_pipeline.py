@@ -12,6 +12,7 @@ from __future__ import annotations
 import argparse
 import uuid
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from cohort_courier.llm.suffix_dedup import drop_repeated_passages
 from cohort_courier.llm.tokenizer_files import tokenizer_path
 from cohort_courier.session import start_session
 from cohort_courier.sources.storage import Storage
-from cohort_courier.sources.workspace import intermediate_path, store, temporary_tables
+from cohort_courier.sources.workspace import intermediate_path, scratch_folder, store, temporary_tables
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -80,21 +81,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is stored as Parquet and reread.
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the table `documents`. Each result is stored as Parquet in the shared folder and reread.
 
-    Without a `work_folder`, the results go to a new place in the shared folder. With one, a run that was stopped
-    goes on after its last finished stage. A stage is done again if its input or its stored result has changed since;
-    after a change of code or tokenizer, take a new folder.
+    A result is removed as soon as the next one is stored, so no more than two take up room at a time.
     """
-    docs, path = queries.read_table(spark, sf_dir, "documents"), f"{sf_dir}/documents.parquet"
+    docs, (*earlier, (last_name, last_stage)) = queries.read_table(spark, sf_dir, "documents"), STAGES
+    with ExitStack() as results:
+        previous = ExitStack()
+        for name, stage in earlier:
+            current = results.enter_context(ExitStack())
+            docs = _store_stage(stage, docs, sf_dir, f"{current.enter_context(scratch_folder(spark))}/{name}")
+            previous.close()
+            previous = current
+        return _store_stage(last_stage, docs, sf_dir, intermediate_path(spark, last_name))
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
+    """`run`, but every result stays in `work_folder`, and a run that was stopped goes on after its last finished stage.
+
+    A stage is done again if its input or its stored result has changed since. After a change of code or tokenizer,
+    take a new folder.
+    """
+    path = f"{sf_dir}/documents.parquet"
     for name, stage in STAGES:
-        if work_folder:
-            path = _result_in(work_folder, f"{name}-{_version(spark, path)}", stage, docs, sf_dir)
-            docs = spark.read.parquet(path)
-        else:
-            docs = _store_stage(stage, docs, sf_dir, intermediate_path(spark, name))
-    return docs
+        path = _result_in(work_folder, f"{name}-{_version(spark, path)}", stage, spark.read.parquet(path), sf_dir)
+    return spark.read.parquet(path)
 
 
 def _store_stage(stage: Stage, docs: DataFrame, sf_dir: str, path: str) -> DataFrame:
@@ -129,7 +141,9 @@ def main() -> None:
     arguments = parser.parse_args()
     spark = start_session("corpus-pipeline")
     with temporary_tables(spark):
-        run(spark, arguments.tables, arguments.work).write.parquet(arguments.output)
+        tables, work = arguments.tables, arguments.work
+        encoded = run_resumably(spark, tables, work) if work else run(spark, tables)
+        encoded.write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
