@@ -6,7 +6,7 @@ import corpus_pipeline
 from cohort_courier.llm import queries
 from cohort_courier.llm.bpe import decode_documents, load_vocabulary
 from cohort_courier.llm.tokenizer_files import tokenizer_path
-from cohort_courier.sources.workspace import materialise
+from cohort_courier.sources import workspace
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns
 from tests.support import bag
 
@@ -41,7 +41,7 @@ def test_every_stage_has_its_effect(spark, tmp_path):
 def test_each_stage_takes_odd_rows_with_clashing_columns_and_no_rows_at_all(spark, name, stage):
     rows = [(*row, None, None if n % 2 else "a", None) for n, row in enumerate(odd_documents(prose(3, 50_000)))]
     docs = with_clashing_columns(documents(spark, rows, COLUMNS))
-    result = materialise(stage(spark, docs, "unused"), name)
+    result = workspace.materialise(stage(spark, docs, "unused"), name)
     assert result.columns == [column for column in docs.columns if (name, column) != ("bpe_encoding", "text")]
     assert set(bag(result.select("`a.b`", "row_key", "copies", "kept"))) == {("extra",) * 4}
     assert stage(spark, docs.limit(0), "unused").collect() == []
@@ -57,7 +57,7 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage_unless_the_tables_c
 
     def run():
         started.clear()
-        texts = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work").select("text")
+        texts = corpus_pipeline.run_resumably(spark, str(tmp_path), f"{tmp_path}/work").select("text")
         return "".join(started), sorted(text for (text,) in texts.collect())
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(letter, partial(stage, letter)) for letter in "abc"])
@@ -71,3 +71,19 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage_unless_the_tables_c
     assert run() == ("bc", ["1abc"])
     documents(spark, [(2, "2")]).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
     assert run() == ("abc", ["1abc", "2abc"])
+
+
+def test_a_result_goes_once_the_next_is_stored(spark, tmp_path, monkeypatch):
+    def stored():
+        return sorted(marker.parent.name[0] for marker in tmp_path.glob("shared/**/_SUCCESS"))
+
+    def stage(spark, docs, sf_dir):
+        seen.append(stored())
+        return docs
+
+    seen = []
+    monkeypatch.setattr(workspace, "shared_folder", lambda spark: f"{tmp_path}/shared")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(letter, stage) for letter in "abcd"])
+    documents(spark, [(1, "text")]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert bag(corpus_pipeline.run(spark, str(tmp_path))) == {(1, "text"): 1}
+    assert [*seen, stored()] == [[], ["a"], ["b"], ["c"], ["d"]]
