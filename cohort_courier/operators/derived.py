@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohort_courier import model
 from cohort_courier.model import EVENT_TABLES, EventTable
-from cohort_courier.operators.lookup import hot_slots, with_splits
+from cohort_courier.operators.lookup import hot_slots, sample_of_files, with_splits
 
 ERA_GAP_DAYS = 30
 
@@ -61,21 +61,25 @@ def _eras(rows: DataFrame, event: EventTable, gap_days: int) -> DataFrame:
     """Merge the mapped events of each person and concept that lie at most `gap_days` apart.
 
     Ordinary groups are shuffled once, after which every step is local. Hot groups are first shrunk
-    to the days on which their events start, so that little of them has to meet in one task.
+    to the days on which their events start, so that little of them has to meet in one task. Both
+    ways give the same eras, so a sample of the files is enough to tell which groups are hot.
     """
-    spans = rows.where(F.col(event.concept) != model.UNMAPPED).select(
+    spans, hot = _spans(rows, event), hot_slots(_spans(sample_of_files(rows), event), _ERA_KEYS)
+    if not hot:
+        return _merge_spans(_one_by_one(spans), gap_days)
+    marked = with_splits(spans, _ERA_KEYS, hot)
+    ordinary, crowded = _one_by_one(marked.where("_splits = 1")), _day_by_day(marked.where("_splits > 1"))
+    return _merge_spans(ordinary, gap_days).unionByName(_merge_spans(crowded, gap_days))
+
+
+def _spans(rows: DataFrame, event: EventTable) -> DataFrame:
+    return rows.where(F.col(event.concept) != model.UNMAPPED).select(
         "person_id",
         F.col(event.concept).alias("concept_id"),
         F.col(event.id).alias("id"),
         F.col(event.date).alias("start"),
         F.greatest(event.date, event.end_date).alias("end"),
     )
-    hot = hot_slots(spans, _ERA_KEYS)
-    if not hot:
-        return _merge_spans(_one_by_one(spans), gap_days)
-    marked = with_splits(spans, _ERA_KEYS, hot)
-    ordinary, crowded = _one_by_one(marked.where("_splits = 1")), _day_by_day(marked.where("_splits > 1"))
-    return _merge_spans(ordinary, gap_days).unionByName(_merge_spans(crowded, gap_days))
 
 
 def _one_by_one(spans: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -20,6 +21,8 @@ _HASH_TABLE_BYTES = 32 << 20
 _SLOTS = 1 << 16
 _PIECES_PER_TASK = 16
 _FIELD_BYTES = 8
+_SAMPLED_FILES = 1000
+_OUTSIZE_FILE_BYTES = 2 << 30
 
 
 class Lookup:
@@ -97,6 +100,23 @@ def hot_slots(rows: DataFrame, keys: Sequence[Column | str]) -> dict[int, int]:
     return {slot: math.ceil(load * pieces / total) for slot, load in loads.items() if load * shares > total}
 
 
+def sample_of_files(rows: DataFrame, files: int = _SAMPLED_FILES, outsize: int = _OUTSIZE_FILE_BYTES) -> DataFrame:
+    """The rows of about so many of a table's files, in which to seek hot keys. The other files are never opened.
+
+    A table that was written by key has a hot key in one file, so files of `outsize` bytes are always taken. Rows that
+    don't come straight from one table of files are returned whole.
+    """
+    present = len(rows.inputFiles())
+    if present <= files:
+        return rows
+    try:
+        file = rows.metadataColumn("_metadata")
+        drawn = F.pmod(F.xxhash64(file["file_path"]), F.lit(present)) < files
+        return rows.where(drawn | (file["file_size"] >= outsize))
+    except AnalysisException:
+        return rows
+
+
 def with_splits(rows: DataFrame, keys: Sequence[Column | str], hot: dict[int, int]) -> DataFrame:
     """The rows with the column `_splits`, which is above 1 where the key falls in a hot slot."""
     at_most_all_slots = F.broadcast(small_table(rows.sparkSession, hot.items(), "_slot long, _splits int"))

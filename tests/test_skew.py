@@ -14,7 +14,7 @@ from cohort_courier.operators import lookup
 from cohort_courier.operators.derived import condition_eras, drug_eras
 from cohort_courier.operators.id_sets import IdSet, id_counts
 from cohort_courier.operators.integrity import duplicate_ids
-from cohort_courier.operators.lookup import Lookup, hot_slots
+from cohort_courier.operators.lookup import Lookup, hot_slots, sample_of_files
 from cohort_courier.operators.quarantine import judged_versions, triage
 from cohort_courier.plans.exporting import plan_table
 from cohort_courier.plans.run import Run
@@ -159,6 +159,27 @@ def test_running_totals_carry_over_from_block_to_block(spark):
     assert tuples(totals) == [(number, sum(range(number % 2, number, 2))) for number in range(200)]
 
 
+def test_a_sample_of_files_finds_the_hot_key_without_opening_the_others(spark, facts, tmp_path):
+    facts.write.parquet(f"{tmp_path}/facts")
+    table = spark.read.parquet(f"{tmp_path}/facts")
+    drawn = {name for (name,) in bag(sample_of_files(table, files=12).select("_metadata.file_name"))}
+    others = [path for path in tmp_path.glob("facts/*.parquet") if path.name not in drawn]
+    for path in others:
+        # Made-up damage, which any reader of the file would fail on.
+        path.write_bytes(bytes(path.stat().st_size))
+    found = hot_slots(sample_of_files(table, files=12), ["person_id"])
+    assert others and len(found) == 1 and found.keys() == hot_slots(facts, ["person_id"]).keys()
+
+
+def test_outsize_files_and_rows_without_a_file_of_their_own_are_not_sampled(spark, facts, tmp_path):
+    facts.repartition(24, "person_id").write.parquet(f"{tmp_path}/facts")
+    table = spark.read.parquet(f"{tmp_path}/facts")
+    ((hot_file_bytes,),) = bag(table.where("person_id = 42").select("_metadata.file_size"))
+    assert sample_of_files(table, files=0, outsize=hot_file_bytes).where("person_id = 42").count() == 10_000
+    for rows in (facts, table.union(table), table.groupBy("person_id").count()):
+        assert sample_of_files(rows, files=1).count() == rows.count()
+
+
 def eras_day_by_day(events):
     eras = defaultdict(list)
     for event, person, concept, start, end in sorted(events, key=lambda event: event[3]):
