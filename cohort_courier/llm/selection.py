@@ -1,4 +1,9 @@
-"""Fetching the wide rows that a narrow table of decisions asks for, with as little text shuffled as possible."""
+"""Fetching the wide rows that a narrow table of decisions asks for, with as little text shuffled as possible.
+
+Nearly every document has an id of its own, and its fate fits in three bits. Packed into words of 64 neighbouring ids,
+the fates of some 100 million documents make one broadcast, and their texts stay where they are. Only rows that an id
+cannot tell apart are looked up by a longer key. For a larger corpus, or a more scattered one, texts are shuffled once.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohort_courier.functions.bitsets import bit_place
 from cohort_courier.functions.hashing import row_hash
 from cohort_courier.operators.lookup import Lookup
 
+_PLANES = ("_plane_0", "_plane_1", "_plane_2")
+_BY_KEY = 2 ** len(_PLANES) - 1
+
 
 def row_key(*columns: str) -> Column:
     """A key that tells documents apart even where `doc_id` is null or repeated, as long as `columns` differ."""
@@ -17,31 +26,75 @@ def row_key(*columns: str) -> Column:
 
 
 def one_row_each(rows: DataFrame, wanted: DataFrame, key: str, all_keys: DataFrame) -> DataFrame:
-    """One of the rows for each wanted key, with the other columns of `wanted`.
+    """One of the rows for each wanted key. All three tables have `doc_id`, and rows with one key have one id.
 
-    `wanted.n_rows` says how many of the rows have that key. Only keys with several are grouped, after each task
-    has dropped its own repeats, so a text with a billion copies moves once per task. `all_keys` is a narrow table
-    with the key of every row, which spares a pass over the texts in search of hot keys.
+    `wanted.n_rows` says how many of the rows have that key. `all_keys` is a narrow table with the key of every row.
     """
-    lookup = Lookup.stored(wanted, key)
-    return _without_repeats(lookup.attach(rows, "inner", all_keys), key, lookup)
+    present = all_keys.selectExpr("doc_id", "1 AS n_rows", "0 AS code")
+    codes = _Codes(present.union(wanted.selectExpr("doc_id", "0", "1")))
+    coded = codes.attach(rows)
+    found = coded.where("_code = 1").select(rows.columns)
+    if not codes.need_keys:
+        return found
+    by_key = _fetch(_undecided(coded), _undecided(codes.attach(wanted)).select(key, "n_rows"), key, all_keys)
+    return found.unionByName(by_key)
 
 
 def copies_of(docs: DataFrame, decisions: DataFrame, copies: Column, key_columns: Sequence[str]) -> DataFrame:
-    """The documents with all their columns, each as often as the aggregate `copies` over its decisions says.
+    """The documents with all their columns, each as often as its decision says.
 
-    `decisions` has a row with the `row_key` of each row of `docs`. Only documents that go, multiply or have several
-    rows are looked up, so a sparse selection is broadcast for a far larger corpus than all decisions could be.
+    `decisions` has a row with the `doc_id`, `row_key` and `copies` of each row of `docs`. For repeated rows, the
+    aggregate `copies` over their decisions counts. A document that stays just once takes up no room in any lookup.
     """
-    counted = decisions.groupBy("row_key").agg(F.count("*").alias("n_rows"), copies.alias("copies"))
-    changes = Lookup.stored(counted.where("n_rows > 1 OR copies != 1"), "row_key")
-    packed = docs.select(row_key(*key_columns), F.struct("*").alias("document"))
-    staying = changes.attach(packed, fact_keys=decisions).fillna({"n_rows": 1, "copies": 1}).where("copies > 0")
-    found = _without_repeats(staying, "row_key", changes)
+    codes = _Codes(decisions.selectExpr("doc_id", "1 AS n_rows", "copies ^ 1 AS code"))
+    coded = codes.attach(docs.select("doc_id", row_key(*key_columns), F.struct("*").alias("document")))
+    found = coded.where(f"_code NOT IN (1, {_BY_KEY})").selectExpr("document", "_code ^ 1 AS copies")
+    if codes.need_keys:
+        undecided = _undecided(codes.attach(decisions))
+        wanted = undecided.groupBy("row_key").agg(F.count("*").alias("n_rows"), copies.alias("copies"))
+        by_key = _fetch(_undecided(coded), wanted.where("copies > 0"), "row_key", undecided)
+        found = found.union(by_key.select("document", "copies"))
     return found.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
-def _without_repeats(found: DataFrame, key: str, lookup: Lookup) -> DataFrame:
+class _Codes:
+    """A small number for each id, with each of its bits in a word that 64 ids share. Words of zeros are not stored.
+
+    It is built from rows (doc_id, n_rows, code), and an id has the highest of its codes. It has _BY_KEY instead if
+    that code is too high, if the id is null, or if its `n_rows` add up to several.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._place = place = bit_place(rows, "doc_id")
+        code = f"IF(doc_id IS NULL OR sum(n_rows) > 1, {_BY_KEY}, least(max(code), {_BY_KEY})) AS code"
+        ids = rows.groupBy("doc_id").agg(F.expr(code)).where("code != 0")
+        planes = [f"bit_or(getbit(code, {bit}) * {place.mask}) AS {name}" for bit, name in enumerate(_PLANES)]
+        self._words = Lookup.stored(ids.groupBy(F.expr(f"{place.word} AS _word")).agg(*map(F.expr, planes)), "_word")
+
+    @property
+    def need_keys(self) -> bool:
+        """Whether any id has _BY_KEY."""
+        return not self._words.rows.where(f"_word IS NULL OR ({' & '.join(_PLANES)}) != 0").isEmpty()
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """The rows with the `_code` of their id."""
+        bits = " + ".join(f"IF(({name} & {self._place.mask}) != 0, {2**bit}, 0)" for bit, name in enumerate(_PLANES))
+        with_words = self._words.attach(rows.selectExpr("*", f"{self._place.word} AS _word"))
+        return with_words.withColumn("_code", F.expr(f"IF(doc_id IS NULL, {_BY_KEY}, {bits})")).drop("_word", *_PLANES)
+
+
+def _undecided(coded: DataFrame) -> DataFrame:
+    return coded.where(F.col("_code") == _BY_KEY).drop("_code")
+
+
+def _fetch(rows: DataFrame, wanted: DataFrame, key: str, all_keys: DataFrame) -> DataFrame:
+    """One of the rows for each wanted key, with the other columns of `wanted` but `n_rows`.
+
+    Only keys with several rows are grouped, after each task has dropped its own repeats, so a text with a billion
+    copies moves once per task. Hot keys are sought in `all_keys`, which spares a pass over the texts.
+    """
+    lookup = Lookup.stored(wanted, key)
+    found = lookup.attach(rows, "inner", all_keys)
     if not lookup.rows.where("n_rows > 1").isEmpty():
         found = found.where("n_rows = 1").unionByName(found.where("n_rows > 1").dropDuplicates([key]))
     return found.drop("n_rows")

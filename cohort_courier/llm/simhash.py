@@ -72,8 +72,8 @@ def simhash_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row of each group of `simhash_groups`, with all its columns: the one with the smallest id."""
     groups = simhash_groups(docs, shingle_words, max_distance)
-    is_first = F.expr("max(int(doc_id <=> component_id))")
-    return copies_of(docs, groups, is_first, ["text"])
+    decisions = groups.withColumn("copies", F.expr("int(doc_id <=> component_id)"))
+    return copies_of(docs, decisions, F.max("copies"), ["text"])
 
 
 def close_fingerprints(points: DataFrame, max_distance: int, block_rows: int) -> DataFrame:

@@ -84,8 +84,8 @@ def count_tokens(
     if missing.total:
         # A miss is fetched from one document, so its copies are neither grouped nor a hot key.
         holder = F.struct("content_digest", "doc_id").alias("holder")
-        misses = distinct.where("n_tokens IS NULL").select(holder, "n_rows")
-        texts = one_row_each(content.select(holder, "text"), misses, "holder", all_keys=digests.select(holder))
+        misses = distinct.where("n_tokens IS NULL").select("doc_id", holder, "n_rows")
+        texts = one_row_each(content.select("doc_id", holder, "text"), misses, "holder", digests.select("*", holder))
         counted = texts.select("holder.content_digest", of_texts(counter.count, "long").alias("n_tokens"))
         counts = counts.union(store(counted, f"{partition}/run={uuid.uuid4()}"))
     return Lookup.stored(counts, "content_digest").attach(digests).drop("content_digest")

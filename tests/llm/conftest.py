@@ -1,8 +1,17 @@
 import pytest
 
+from cohort_courier.operators import lookup
+
 
 @pytest.fixture(params=["small", "as if large"])
 def either_size(request) -> None:
     """Runs a test once with broadcast joins and once with shuffled ones."""
     if request.param == "as if large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def small_broadcasts(configure, monkeypatch) -> None:
+    """Lets 10 KB be broadcast, so that a few thousand rows are too many but their bits are not."""
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 10_000)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})

@@ -19,7 +19,7 @@ CLASHING_NAMES = """
     score kept rejected_by n_words fingerprint component_id row_key document n_rows copies size target weight source_no
     spans content content_digest n_bytes n_tokens token_ids decoded model language entropies digest node col row shard
     number said part_no n_parts conversation place _origin _range _salt _splits _slot _word _bits
-    holder a.b""".split()
+    holder _code _plane_0 code a.b""".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], more_columns: str = "") -> DataFrame:

@@ -1,14 +1,21 @@
+import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from cohort_courier.llm.selection import copies_of, row_key
-from cohort_courier.operators import lookup
+from cohort_courier.llm.selection import copies_of, one_row_each, row_key
+from tests.llm.corpus import documents
 from tests.support import bag, shuffled_schemas
 
 
 def selected(docs, copies):
-    return copies_of(docs, docs.select(row_key("text"), F.expr(copies).alias("copies")), F.sum("copies"), ["text"])
+    decisions = docs.select("doc_id", row_key("text"), F.expr(copies).alias("copies"))
+    return copies_of(docs, decisions, F.sum("copies"), ["text"])
+
+
+def text_shuffles(rows):
+    return sum("text" in schema for schema in shuffled_schemas(rows))
 
 
 def test_documents_go_stay_and_multiply_and_repeated_rows_add_up(spark, either_size):
@@ -17,10 +24,42 @@ def test_documents_go_stay_and_multiply_and_repeated_rows_add_up(spark, either_s
     assert bag(selected(docs, "doc_id % 3")) == expected
 
 
-def test_few_changes_shuffle_no_text_even_if_all_decisions_are_too_large_to_broadcast(spark, configure, monkeypatch):
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 10_000)
-    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
-    docs = spark.range(5000).selectExpr("id AS doc_id", "string(id) AS text")
-    few, many = selected(docs, "int(doc_id % 100 != 0)"), selected(docs, "doc_id % 2")
-    assert not shuffled_schemas(few) and sum("text" in schema for schema in shuffled_schemas(many)) == 1
+def test_any_id_gets_any_number_of_copies(spark, either_size):
+    chance = random.Random(0)
+    ids = [*range(-130, 130), 2**63 - 1, -(2**63), *chance.choices(range(-64, 64), k=40), *[None] * 30]
+    rows = [(doc_id, str(chance.randrange(11))) for doc_id in ids]
+    expected = Counter(row for row in rows for _ in range(int(row[1])))
+    assert bag(selected(documents(spark, rows), "int(text)")) == expected
+
+
+@pytest.mark.parametrize("doc_id", ["string(id)", "int(id)", "bigint(NULL)"])
+def test_ids_of_other_types_or_none_at_all(spark, doc_id):
+    docs = spark.range(200).selectExpr(f"{doc_id} AS doc_id", "string(id) AS text")
+    assert bag(selected(docs, "int(text) % 3").select("text")) == Counter({(str(n),): n % 3 for n in range(200)})
+
+
+def test_neighbouring_ids_shuffle_no_text_even_if_most_documents_change(spark, small_broadcasts):
+    chosen = selected(spark.range(5000).selectExpr("id AS doc_id", "string(id) AS text"), "doc_id % 4")
+    assert not shuffled_schemas(chosen) and chosen.count() == 7500
+
+
+def test_few_changes_shuffle_no_text_even_if_all_decisions_are_too_large_to_broadcast(spark, small_broadcasts):
+    scattered = spark.range(5000).selectExpr("xxhash64(id) AS doc_id", "string(id) AS text")
+    few, many = selected(scattered, "int(int(text) % 100 != 0)"), selected(scattered, "int(text) % 2")
+    assert not shuffled_schemas(few) and text_shuffles(many) == 1
     assert (few.count(), many.count()) == (4950, 2500)
+
+
+def test_many_wanted_rows_are_fetched_without_a_shuffle(spark, small_broadcasts):
+    rows = spark.range(5000).selectExpr("id AS doc_id", "string(id) AS text").select("*", row_key("text"))
+    wanted = rows.where("doc_id % 5 != 0")
+    found = one_row_each(rows, wanted.selectExpr("doc_id", "row_key", "1 AS n_rows"), "row_key", rows.drop("text"))
+    assert not shuffled_schemas(found) and bag(found) == bag(wanted)
+
+
+def test_of_the_texts_under_one_id_only_the_wanted_one_is_fetched(spark, either_size):
+    texts = [(1, "wanted"), (1, "wanted"), (1, "other"), (2, "wanted"), (3, "other"), (None, "wanted"), (None, "other")]
+    rows = documents(spark, texts).select("*", row_key("text"))
+    wanted = rows.where("text = 'wanted'").groupBy("doc_id", "row_key").agg(F.count("*").alias("n_rows"))
+    found = one_row_each(rows, wanted, "row_key", rows.drop("text"))
+    assert bag(found.drop("row_key")) == Counter((doc_id, "wanted") for doc_id in (1, 2, None))
