@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohort_courier.llm.kernels import column_function, run_starts, whole_groups, whole_text
 from cohort_courier.llm.suffix_arrays import joined_spans
 from cohort_courier.llm.suffix_index import SHARD_BYTES, SuffixIndex, fitting_layout
+from cohort_courier.operators.id_sets import IdSet
 from cohort_courier.operators.lookup import Lookup
 from cohort_courier.session import map_batches
 from cohort_courier.sources.workspace import intermediate_path, store, temporary_tables
@@ -44,7 +45,7 @@ def cut_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
 
     A span can end within a character, so the kept bytes need not be UTF-8.
     """
-    rows = Lookup(repeats, "doc_id").attach(docs.select("doc_id", whole_text().cast("binary").alias("content")))
+    rows = _with_spans(docs.select("doc_id", whole_text().cast("binary").alias("content")), repeats)
     return rows.select(
         "doc_id",
         F.octet_length("content").cast("long").alias("n_bytes"),
@@ -63,8 +64,7 @@ def without_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
 
     A character that loses some of its bytes goes entirely. A text that is all repeats becomes empty; null stays null.
     """
-    packed = docs.select("doc_id", F.struct("*").alias("document"))
-    rows = Lookup(repeats, "doc_id").attach(packed)
+    rows = _with_spans(docs.select("doc_id", F.struct("*").alias("document")), repeats)
     rows = rows.withColumn("text", F.col("document.text")).withColumn("content", whole_text().cast("binary"))
     shortened = _without_spans(lambda parts: "".join(part.decode(errors="ignore") for part in parts), pa.string())
     return rows.select(F.col("document").withField("text", F.coalesce(shortened, "text")).alias("row")).select("row.*")
@@ -84,6 +84,14 @@ def maximal_runs(found: Iterable[DataFrame]) -> DataFrame:
     return map_batches(by_document, _runs_per_document, "doc_id long, spans array<struct<start: int, stop: int>>")
 
 
+def _with_spans(rows: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The rows with their `spans`, or null. If only the ids fit a broadcast, texts without spans are not shuffled."""
+    spans = Lookup(repeats, "doc_id")
+    if spans.fits_broadcast or not (affected := IdSet.of(repeats, "doc_id")).fits_broadcast:
+        return spans.attach(rows)
+    return spans.attach(affected.matching(rows)).unionByName(affected.missing(rows), allowMissingColumns=True)
+
+
 def _runs_per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for columns in whole_groups(batches):
         doc_ids, *edges = joined_spans(*columns).flatten()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohort_courier.llm import queries, suffix_index
 from cohort_courier.llm.suffix_arrays import Sampling
-from cohort_courier.llm.suffix_dedup import cut_repeats, drop_repeated_passages, find_repeats
+from cohort_courier.llm.suffix_dedup import cut_repeats, drop_repeated_passages, find_repeats, without_repeats
 from cohort_courier.llm.suffix_index import Layout, SuffixIndex, fitting_layout
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns
 from tests.support import bag, plan_of, query, tuples
@@ -123,5 +123,15 @@ def test_shortened_texts_stay_valid_and_keep_their_other_columns(spark):
     assert shortened.columns == docs.columns and bag(shortened.drop("text")) == bag(docs.drop("text"))
 
 
+def test_texts_without_spans_bypass_the_shuffle_when_the_spans_are_too_large_to_broadcast(spark, small_broadcasts):
+    docs = spark.range(3001).selectExpr("nullif(id, 3000) AS doc_id", "'abcdef' AS text")
+    repeats = spark.range(0, 3000, 3).selectExpr("id AS doc_id", "array(struct(1 AS start, 4 AS stop)) AS spans")
+    shortened = without_repeats(docs, repeats)
+    # Each branch of a union ends in its scan of the documents.
+    joined, bypass, _ = plan_of(shortened).split("Range (0, 3001")
+    assert "Union" in joined and "ShuffledHashJoin" in joined and "ShuffledHashJoin" not in bypass
+    assert tuples(shortened) == [(None, "abcdef"), *((n, "abcdef" if n % 3 else "aef") for n in range(3000))]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_passages(documents(spark, [])).collect() == []
