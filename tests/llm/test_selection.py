@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cohort_courier.llm.selection import copies_of, one_row_each, row_key
+from cohort_courier.llm.selection import _Codes, copies_of, one_row_each, row_key
 from tests.llm.corpus import documents
 from tests.support import bag, shuffled_schemas
 
@@ -63,3 +63,14 @@ def test_of_the_texts_under_one_id_only_the_wanted_one_is_fetched(spark, either_
     wanted = rows.where("text = 'wanted'").groupBy("doc_id", "row_key").agg(F.count("*").alias("n_rows"))
     found = one_row_each(rows, wanted, "row_key", rows.drop("text"))
     assert bag(found.drop("row_key")) == Counter((doc_id, "wanted") for doc_id in (1, 2, None))
+
+
+@pytest.mark.parametrize("hot_id", ["7", "NULL"])
+def test_a_third_of_the_texts_under_one_id_are_spread_over_many_tasks(spark, as_if_large, configure, hot_id):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    numbers = spark.range(30_000, numPartitions=16)
+    docs = numbers.selectExpr(f"IF(id % 3 = 0, {hot_id}, id) AS doc_id", "string(id) AS text")
+    coded = _Codes(docs.selectExpr("doc_id", "1 AS n_rows", "3 AS code")).attach(docs).where("_code > 0")
+    for rows, total in ((coded, 30_000), (selected(docs, "2"), 60_000)):
+        loads = bag(rows.select(F.spark_partition_id())).values()
+        assert sum(loads) == total and max(loads) < 0.2 * total
